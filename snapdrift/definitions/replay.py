@@ -1,0 +1,434 @@
+"""Rebuilding raw catalogs from definition scripts, to prove that the scripts are complete.
+
+The statements that this package writes have a fixed layout, so regular expressions recover the
+catalog rows that running them in an empty database would create. Module text stays unparsed. All
+ids and made-up names are new, as they would be on another server.
+"""
+
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
+
+from snapdrift.catalog import layout, model
+from snapdrift.catalog.model import OBJECT, is_kind
+from snapdrift.definitions import tables
+from snapdrift.definitions.objects import UNREADABLE
+from snapdrift.definitions.scripts import NOT_EXPORTED
+from snapdrift.functions import names
+from snapdrift.functions.columns import (
+    ColumnOrName,
+    as_column,
+    entries,
+    is_true,
+    lookup,
+    or_zero,
+)
+from snapdrift.functions.literals import LITERAL_PATTERN, literal_text
+from snapdrift.functions.scripts import STATEMENT_END
+from snapdrift.functions.text import substitute, unless_blank
+from snapdrift.operators.joins import join_summary, union_all
+from snapdrift.session import concurrently
+from snapdrift.sources.schemas import SCHEMAS
+from snapdrift.sources.scratch import materialize
+
+_NAME = names.QUOTED_PATTERN
+_PAIR = rf"{_NAME}\.{_NAME}"
+_LIST = rf"(?:{_NAME}(?: ASC| DESC)?(?:, )?)++"
+_TYPE = rf"(?:(?<typeSchema>{_NAME})\.)?(?<typeName>{_NAME})(?:\((?<size>\w+),?(?<scale>\d*)\))?"
+_CONSTRAINT = rf"(?:CONSTRAINT (?<name>{_NAME}) )?"
+_IGNORES = rf"(?<ignores>{re.escape(tables.IGNORE_DUPLICATES)})?"
+
+_HEADER = rf"-- (?<type>\w+) (?:(?<schema>{_NAME})\.)?(?<name>{_NAME})(?: ON (?<parent>{_PAIR}))?"
+_TABLE = (
+    rf"CREATE (?:TABLE|TYPE) {_PAIR}(?: AS TABLE)?\r\n\(\r\n    (?<body>.*)\r\n\)"
+    rf"(?:\r\nWITH \(SYSTEM_VERSIONING = ON \(HISTORY_TABLE = (?<history>{_PAIR})\)\))?"
+)
+_COLUMN = (
+    rf"(?<column>{_NAME}) (?:AS (?<formula>.*?)(?<persisted> PERSISTED(?: NOT NULL)?)?|{_TYPE}"
+    r"(?<sparse> SPARSE)?(?: (?<period>GENERATED ALWAYS AS ROW \w+))?(?<hidden> HIDDEN)?"
+    r"(?: IDENTITY\((?<start>[^,]+),(?<step>[^)]+)\))?(?<guid> ROWGUIDCOL)?"
+    rf" (?<required>NOT )?NULL(?: {_CONSTRAINT}DEFAULT (?<default>.*))?)"
+)
+_INDEX = (
+    rf"(?:{_CONSTRAINT}(?<role>PRIMARY KEY|UNIQUE)|CREATE(?<unique> UNIQUE)?) "
+    rf"(?<type>(?:NON)?CLUSTERED(?: COLUMNSTORE)?)(?: INDEX (?<index>{_NAME}) ON {_PAIR})?"
+    rf"(?: \((?<keys>{_LIST})\))?(?: INCLUDE \((?<included>{_LIST})\))?"
+    rf"(?: WHERE (?<filter>.*?))?{_IGNORES}"
+)
+_CHECK = rf"{_CONSTRAINT}CHECK (?<expression>.*)"
+_DISABLE = rf"ALTER TABLE {_PAIR} NOCHECK CONSTRAINT (?<disabled>{_NAME})"
+_FOREIGN_KEY = (
+    rf"ALTER TABLE {_PAIR} WITH (?<untrusted>NO)?CHECK ADD {_CONSTRAINT}FOREIGN KEY "
+    rf"\((?<own>{_LIST})\)\s+REFERENCES (?<target>{_PAIR}) \((?<foreign>{_LIST})\)"
+    rf"(?: ON DELETE (?<delete>.+?))?(?: ON UPDATE (?<update>.+?))?(?:;\s+{_DISABLE})?"
+)
+_PROPERTY = (
+    rf"(?:DECLARE @text sql_variant = (?<text>{LITERAL_PATTERN});\s+)?EXEC \S+ "
+    rf"@name = (?<name>{LITERAL_PATTERN}), @value = (?:@text|(?<value>{LITERAL_PATTERN})),.*?"
+    rf"(?:@level2type = N'COLUMN', @level2name = (?<column>{LITERAL_PATTERN}))?;"
+)
+_NAMED_OBJECT = (
+    rf"CREATE (?:SCHEMA {_NAME}(?: AUTHORIZATION (?<owner>{_NAME}))?"
+    rf"|SYNONYM {_PAIR} FOR (?<target>.*)|(?:TYPE|SEQUENCE) {_PAIR} (?:FROM|AS) {_TYPE}"
+    r"(?: (?<nullability>.*)|\s+START WITH (?<start>\S+)\s+INCREMENT BY (?<step>\S+)"
+    r"\s+MINVALUE (?<min>\S+)\s+MAXVALUE (?<max>\S+)\s+(?<once>NO )?CYCLE"
+    r"\s+(?<uncached>NO )?CACHE ?(?<cache>\d*)))"
+)
+
+_INDEX_TYPES = {
+    "CLUSTERED": tables.CLUSTERED,
+    "NONCLUSTERED": tables.NONCLUSTERED,
+    "CLUSTERED COLUMNSTORE": tables.CLUSTERED_COLUMNSTORE,
+    "NONCLUSTERED COLUMNSTORE": tables.COLUMNSTORE,
+}
+
+
+class RawCatalog(NamedTuple):
+    objects: DataFrame
+    columns: DataFrame
+    indexes: DataFrame
+
+
+class _Match:
+    """The named groups of a pattern that covers a whole text; null where a group is absent."""
+
+    def __init__(self, text: ColumnOrName, pattern: str):
+        self.text = as_column(text)
+        self.pattern = rf"(?s)\A(?:{pattern})\z"
+        self.groups = re.findall(r"\(\?<(\w+)>", pattern)
+
+    def __getitem__(self, group: str) -> Column:
+        return unless_blank(F.regexp_extract(self.text, self.pattern, self.groups.index(group) + 1))
+
+    def fits(self) -> Column:
+        return self.text.rlike(self.pattern)
+
+    def has(self, group: str) -> Column:
+        return self[group].isNotNull()
+
+    def name(self, group: str) -> Column:
+        return _unquoted(self[group])
+
+    def terms(self, group: str) -> Column:
+        listed = F.coalesce(self[group], F.lit(""))
+        return F.regexp_extract_all(listed, F.lit(rf"{_NAME}(?: DESC)?"), 0)
+
+    def type_fields(self) -> list[Column]:
+        name, size = self.name("typeName"), self["size"].try_cast("int")
+        width = F.when(name.isin(*names.CHARACTER_LENGTH_TYPES), 2).otherwise(1)
+        values = [
+            name,
+            self.name("typeSchema"),
+            F.coalesce(size * width, F.lit(-1)),
+            F.coalesce(size, F.lit(names.DEFAULT_FLOAT_PRECISION)),
+            F.coalesce(self["scale"].try_cast("int"), size),
+        ]
+        return [value.alias(field) for value, field in zip(values, names.TYPE_FIELDS)]
+
+
+def _unquoted(term: Column) -> Column:
+    return substitute(F.regexp_extract(term, r"(?s)\A\[(.*)\]", 1), "]]", "]")
+
+
+def _object_id(qualified_name: Column) -> Column:
+    return F.when(qualified_name.isNotNull(), F.xxhash64(qualified_name))
+
+
+def _as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows the declared layout of a raw table; columns they lack are false or null."""
+
+    def value(field) -> Column:
+        given = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        typed = given.cast(field.dataType)
+        return (is_true(typed) if field.dataType == BooleanType() else typed).alias(field.name)
+
+    return materialize(rows.select(*map(value, StructType.fromDDL(SCHEMAS[name]))))
+
+
+def is_notice(statement: Column) -> Column:
+    """Whether a statement is only a comment in place of something that could not be exported."""
+    return (statement == UNREADABLE) | statement.startswith(f"-- {NOT_EXPORTED}")
+
+
+def read_scripts(files: DataFrame) -> DataFrame:
+    """Add what each `content` creates: a new `object_id`, its kind and names, and `statements`.
+
+    `creation` is the statement that creates the object, and `follow_ups` are those after it.
+    """
+    header = _Match(F.substring_index("content", "\r\n", 1), _HEADER)
+    kinds = {object_type: kind for kind, (_, object_type) in layout.FILE_KINDS.items()}
+    body = F.substr("content", F.instr("content", "\r\n\r\n") + 4)
+    position = F.when(is_kind(model.TABLE, *model.MODULES), 2).otherwise(0)
+    # Types, schemas and database triggers each have a name space of their own.
+    space = F.when(is_kind(model.ALIAS_TYPE, model.TABLE_TYPE), "type").when(
+        is_kind(model.SCHEMA, model.DATABASE_TRIGGER), F.col("kind")
+    )
+    return files.withColumns(
+        {
+            "kind": lookup(header["type"], kinds),
+            "schema_name": F.coalesce(header.name("schema"), F.lit("")),
+            "object_name": header.name("name"),
+            "parent_id": _object_id(header["parent"]),
+            "statements": F.array_remove(F.split(body, STATEMENT_END), ""),
+        }
+    ).withColumns(
+        {
+            "object_id": _object_id(F.concat_ws(" ", space, names.qualified())),
+            "creation": F.get("statements", position),
+            "follow_ups": F.slice("statements", position + 2, F.size("statements")),
+        }
+    )
+
+
+def _column_mentions(clauses: DataFrame) -> DataFrame:
+    """A `column_id` for every column that a clause declares or, in a view, merely names."""
+    column, index = _Match("clause", _COLUMN), _Match("clause", _INDEX)
+    prop, key = _Match("clause", _PROPERTY), _Match("clause", _FOREIGN_KEY)
+    indexed = F.transform(F.concat(index.terms("keys"), index.terms("included")), _unquoted)
+    mentions = [
+        (column, "object_id", F.array(column.name("column"))),
+        (prop, "object_id", F.array(literal_text(prop["column"]))),
+        (index, "object_id", indexed),
+        (key, _object_id(key["target"]), F.transform(key.terms("foreign"), _unquoted)),
+    ]
+    in_order = Window.partitionBy(*OBJECT).orderBy("first", "column_name")
+    return (
+        union_all(
+            clauses.where(match.fits()).select(
+                "db_id",
+                as_column(owner).alias("object_id"),
+                F.struct(F.lit(rank).alias("rank"), "place").alias("mention"),
+                F.explode(F.array_compact(mentioned)).alias("column_name"),
+            )
+            for rank, (match, owner, mentioned) in enumerate(mentions)
+        )
+        .groupBy(*OBJECT, "column_name")
+        .agg(F.min("mention").alias("first"))
+        .select(*OBJECT, "column_name", F.row_number().over(in_order).alias("column_id"))
+    )
+
+
+def _columns(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
+    column = _Match("clause", _COLUMN)
+    is_required = column.has("required") | is_true(column["persisted"].endswith("NOT NULL"))
+    period_kinds = {clause: kind for kind, clause in tables.PERIOD_CLAUSES.items()}
+    default = F.struct(column.name("name"), column["default"], ~column.has("name"))
+    computed = F.struct(column["formula"], column.has("persisted"))
+    declared = clauses.where(column.fits()).select(
+        *OBJECT,
+        column.name("column").alias("column_name"),
+        *column.type_fields(),
+        (~is_required).alias("is_nullable"),
+        column.has("sparse").alias("is_sparse"),
+        column.has("guid").alias("is_rowguid"),
+        column.has("hidden").alias("is_hidden"),
+        or_zero(lookup(column["period"], period_kinds)).alias("period_kind"),
+        F.when(column.has("start"), F.struct(column["start"], column["step"])).alias(
+            "identity_info"
+        ),
+        F.when(column.has("formula"), computed).alias("computed_info"),
+        F.when(column.has("default"), default).alias("default_info"),
+    )
+    return _as_table(mentions.join(declared, [*OBJECT, "column_name"], "left"), "sys_columns")
+
+
+def _column_ids(mentions: DataFrame, role: str) -> DataFrame:
+    ids = F.map_from_entries(F.collect_list(F.struct("column_name", "column_id")))
+    owner = F.col("object_id").alias(f"{role}_id")
+    return mentions.groupBy("db_id", owner).agg(ids.alias(f"{role}_columns"))
+
+
+def _name_or_made_up(name: Column, group: Column) -> Column:
+    """A nameless constraint borrows the name before it, which keeps its place in name order."""
+    so_far = Window.partitionBy(*OBJECT, group).orderBy("place")
+    return F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(""))
+
+
+def _indexes(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
+    index = _Match("clause", _INDEX)
+    name = F.coalesce(index.name("index"), index.name("name"))
+
+    def entry(term: Column, offset: Column) -> Column:
+        is_key = offset < F.size("keys")
+        return F.struct(
+            offset + 1,
+            F.try_element_at("object_columns", _unquoted(term)),
+            F.when(is_key, offset + 1).otherwise(0),
+            term.endswith(" DESC"),
+            ~is_key,
+        )
+
+    rows = (
+        clauses.where(index.fits())
+        .withColumn("keys", index.terms("keys"))
+        .join(_column_ids(mentions, "object"), OBJECT, "left")
+        .select(
+            *OBJECT,
+            F.col("place").alias("index_id"),
+            _name_or_made_up(name, index["role"]).alias("index_name"),
+            lookup(index["type"], _INDEX_TYPES).alias("index_type"),
+            (index.has("unique") | index.has("role")).alias("is_unique"),
+            (index["role"] == "PRIMARY KEY").alias("is_primary_key"),
+            (index["role"] == "UNIQUE").alias("is_unique_constraint"),
+            name.isNull().alias("is_system_named"),
+            index.has("ignores").alias("ignore_dup_key"),
+            index["filter"].alias("filter_definition"),
+            F.transform(F.concat("keys", index.terms("included")), entry).alias("index_columns"),
+        )
+    )
+    return _as_table(rows, "sys_indexes")
+
+
+def _checks(clauses: DataFrame) -> DataFrame:
+    check, disable = _Match("clause", _CHECK), _Match("clause", _DISABLE)
+    switched_off = clauses.where(disable.fits()).select(
+        *OBJECT, disable.name("disabled").alias("given_name"), F.lit(True).alias("is_disabled")
+    )
+    return (
+        clauses.where(check.fits())
+        .withColumn("given_name", check.name("name"))
+        .join(switched_off.distinct(), [*OBJECT, "given_name"], "left")
+        .select(
+            *OBJECT,
+            "place",
+            F.lit(model.CHECK).alias("kind"),
+            _name_or_made_up(F.col("given_name"), F.lit(0)).alias("object_name"),
+            F.col("given_name").isNull().alias("is_system_named"),
+            "is_disabled",
+            check["expression"].alias("definition"),
+        )
+    )
+
+
+def _foreign_keys(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
+    key = _Match("clause", _FOREIGN_KEY)
+
+    def pair(term: Column, offset: Column) -> Column:
+        return F.struct(
+            offset + 1,
+            F.try_element_at("object_columns", _unquoted(term)),
+            F.try_element_at("referenced_columns", _unquoted(F.get(key.terms("foreign"), offset))),
+        )
+
+    actions = [
+        F.coalesce(F.translate(key[event], " ", "_"), F.lit("NO_ACTION"))
+        for event in ("delete", "update")
+    ]
+    return (
+        clauses.where(key.fits())
+        .withColumn("referenced_id", _object_id(key["target"]))
+        .join(_column_ids(mentions, "object"), OBJECT)
+        .transform(join_summary, _column_ids(mentions, "referenced"), ["db_id", "referenced_id"])
+        .select(
+            *OBJECT,
+            "place",
+            F.lit(model.FOREIGN_KEY).alias("kind"),
+            F.coalesce(key.name("name"), F.lit("")).alias("object_name"),
+            (~key.has("name")).alias("is_system_named"),
+            key.has("disabled").alias("is_disabled"),
+            "referenced_id",
+            F.struct(*actions, key.has("untrusted")).alias("fk_info"),
+            F.transform(key.terms("own"), pair).alias("fk_columns"),
+        )
+    )
+
+
+def _vendor_objects(scripts: DataFrame, clauses: DataFrame) -> DataFrame:
+    """Tables that scripts point to but do not create, and that must have come with the server."""
+    named = scripts.select("db_id", _Match("creation", _TABLE)["history"].alias("name")).union(
+        clauses.select("db_id", _Match("clause", _FOREIGN_KEY)["target"])
+    )
+    parts = _Match("name", rf"(?<schema>{_NAME})\.(?<name>{_NAME})")
+    return (
+        named.dropna()
+        .distinct()
+        .select(
+            "db_id",
+            _object_id(F.col("name")).alias("object_id"),
+            F.lit(model.TABLE).alias("kind"),
+            parts.name("schema").alias("schema_name"),
+            parts.name("name").alias("object_name"),
+            F.lit(True).alias("is_shipped"),
+        )
+        .join(scripts, OBJECT, "left_anti")
+    )
+
+
+def _scripted_objects(scripts: DataFrame, clauses: DataFrame, mentions: DataFrame) -> DataFrame:
+    prop, named = _Match("clause", _PROPERTY), _Match("creation", _NAMED_OBJECT)
+    entry = F.struct(
+        or_zero("column_id"),
+        literal_text(prop["name"]),
+        literal_text(F.coalesce(prop["text"], prop["value"])),
+    )
+    properties = (
+        clauses.where(prop.fits())
+        .withColumn("column_name", literal_text(prop["column"]))
+        .join(mentions, [*OBJECT, "column_name"], "left")
+        .groupBy(*OBJECT)
+        .agg(F.collect_list(entry).alias("properties"))
+    )
+    sequence = F.struct(
+        *(named[bound] for bound in ("start", "step", "min", "max")),
+        ~named.has("once"),
+        ~named.has("uncached"),
+        named["cache"].try_cast("int"),
+    )
+    module_text = F.when(is_kind(*model.MODULES), F.col("creation"))
+    return scripts.join(properties, OBJECT, "left").select(
+        *OBJECT,
+        "kind",
+        "schema_name",
+        "object_name",
+        "parent_id",
+        _object_id(_Match("creation", _TABLE)["history"]).alias("history_id"),
+        F.get("follow_ups", 0).startswith("DISABLE TRIGGER").alias("is_disabled"),
+        F.coalesce(module_text, named["target"], named["nullability"]).alias("definition"),
+        (F.get("statements", 0) != "SET ANSI_NULLS OFF").alias("uses_ansi_nulls"),
+        (F.get("statements", 1) != "SET QUOTED_IDENTIFIER OFF").alias("uses_quoted_identifier"),
+        named.name("owner").alias("owner_name"),
+        F.when(named.has("typeName"), F.struct(*named.type_fields())).alias("base_type"),
+        F.when(named.has("start"), sequence).alias("sequence_info"),
+        "properties",
+    )
+
+
+def replay(scripts: DataFrame) -> RawCatalog:
+    """The catalogs that the scripts, from `read_scripts`, create in empty databases.
+
+    Of several scripts for one name only the first takes effect.
+    """
+    first = F.min_by(F.struct(*scripts.drop("content").columns), "content").alias("script")
+    runnable = scripts.where(~is_notice(F.col("creation")))
+    scripts = materialize(runnable.groupBy(*OBJECT).agg(first).select("script.*"))
+    body = F.split(_Match("creation", _TABLE)["body"], tables.BODY_SEPARATOR)
+    clauses = materialize(
+        scripts.select(
+            *OBJECT, F.posexplode(F.concat(entries(body), "follow_ups")).alias("place", "clause")
+        )
+    )
+    mentions = materialize(_column_mentions(clauses))
+
+    def objects() -> DataFrame:
+        # Ids rise with the place, which settles the order of constraints that share a name.
+        children = union_all([_checks(clauses), _foreign_keys(clauses, mentions)]).withColumns(
+            {
+                "parent_id": F.col("object_id"),
+                "object_id": F.shiftright(F.xxhash64("object_id"), 1) + F.col("place"),
+            }
+        )
+        created = _scripted_objects(scripts, clauses, mentions)
+        rows = union_all([created, children, _vendor_objects(scripts, clauses)])
+        return _as_table(rows, "sys_objects")
+
+    return RawCatalog(
+        *concurrently(
+            scripts.sparkSession,
+            objects,
+            lambda: _columns(clauses, mentions),
+            lambda: _indexes(clauses, mentions),
+        )
+    )
