@@ -12,7 +12,7 @@ from snapdrift.control.targets import active_targets
 from snapdrift.operators.joins import union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.scratch import materialize, materialize_counting
+from snapdrift.sources.scratch import materialize
 from snapdrift.sources.text_files import write_lines
 from snapdrift.sources.warehouse import Warehouse
 
@@ -110,16 +110,13 @@ def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         )
 
     keys = concurrently(spark, *(partial(load, *entry) for entry in staging.items()))
-    repeats_a_key = F.col("n_rows") > F.col("n_keys")
-    counts, n_broken = materialize_counting(
+    counts = materialize(
         union_all(keys)
         .groupBy("db_id", "relation")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")),
-        repeats_a_key,
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
     )
-    if n_broken:
-        first = counts.where(repeats_a_key).first()
-        raise ValueError(f"Relation {first.relation} of database {first.db_id} repeats a key.")
+    if broken := counts.where(F.col("n_rows") > F.col("n_keys")).first():
+        raise ValueError(f"Relation {broken.relation} of database {broken.db_id} repeats a key.")
     return counts.drop("n_keys")
 
 

@@ -1,16 +1,37 @@
 """The control tables as they are kept in the warehouse."""
 
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.control import requests
+from snapdrift.control.requests import SOURCE_KEY
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
 
 
+def _with_list(owners: DataFrame, column: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Fold the rows of a control table back into their owners' list column."""
+    fields = owners.schema[column].dataType.elementType.names
+    lists = rows.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias("merged"))
+    merged = owners.join(lists, key, "left").withColumn(column, F.coalesce("merged", column))
+    return merged.select(*owners.columns)
+
+
+def _with_registration(sources: DataFrame, registered: DataFrame) -> DataFrame:
+    """Overlay the input's sources with their merged registration."""
+    names = [name for name in registered.columns if name not in SOURCE_KEY]
+    overlay = registered.select(*SOURCE_KEY, F.struct(*names).alias("merged"))
+    return (
+        sources.join(overlay, SOURCE_KEY, "full")
+        .withColumns({name: F.coalesce(f"merged.{name}", name) for name in names})
+        .select(*sources.columns)
+    )
+
+
 @dataclass(frozen=True)
 class ControlTables:
     """Merges the fleet's requests into the stored tables, which start out as the fleet's own.
@@ -65,6 +86,25 @@ class ControlTables:
         refused = requests.set_aside(wanted, self.sources())
         return self.warehouse.table("rejected_requests").write(refused)
 
+    def configured_fleet(self) -> Fleet:
+        """The fleet with its servers and sources as the merges so far have left them.
+
+        The state in which a database is found still comes from the input, so a newly registered
+        one counts as absent until it appears there.
+        """
+
+        def was_merged(*names: str) -> bool:
+            return any(self.warehouse.table(name).versions() for name in names)
+
+        fleet = copy(self.fleet)
+        if was_merged("settings", "job_patterns"):
+            servers = _with_list(fleet.servers, "settings", self.settings(), ["server_id"])
+            fleet.servers = _with_list(servers, "job_patterns", self.patterns(), ["server_id"])
+        if was_merged("sources", "table_specs"):
+            sources = _with_registration(fleet.sources, self.sources())
+            fleet.sources = _with_list(sources, "table_specs", self.specs(), SOURCE_KEY)
+        return fleet
+
     def _save(self, name: str, merged: DataFrame) -> DataFrame:
         merged = materialize(merged)
         self.warehouse.table(name).write(merged.drop("change"))

@@ -172,7 +172,7 @@ def read_scripts(files: DataFrame) -> DataFrame:
             "schema_name": F.coalesce(header.name("schema"), F.lit("")),
             "object_name": header.name("name"),
             "parent_id": _object_id(header["parent"]),
-            "statements": F.array_remove(F.split(body, STATEMENT_END), ""),
+            "statements": F.array_remove(F.split(body, rf"{STATEMENT_END}(?:\r\n|\z)"), ""),
         }
     ).withColumns(
         {

@@ -11,11 +11,7 @@ WITH jobs AS (
 paired AS (
     SELECT prod_server_id, test_server_id, job_key,
         arg_min(j, job_id) FILTER (server_id = prod_server_id) AS p,
-        arg_min(j, job_id) FILTER (server_id = test_server_id) AS t,
-        concat_ws(',',
-            if(p.settings IS DISTINCT FROM t.settings, 'settings', NULL),
-            if(p.steps IS DISTINCT FROM t.steps, 'steps', NULL),
-            if(p.schedules IS DISTINCT FROM t.schedules, 'schedules', NULL)) AS differing
+        arg_min(j, job_id) FILTER (server_id = test_server_id) AS t
     FROM (
         SELECT *, unnest([prod_server_id, test_server_id]) AS server_id FROM twins
         WHERE prod_server_id <> test_server_id
@@ -27,4 +23,10 @@ SELECT prod_server_id, test_server_id, job_key,
     CASE WHEN t IS NULL THEN 'only_prod' WHEN p IS NULL THEN 'only_test'
         WHEN differing = '' THEN 'same' ELSE 'different' END AS status,
     if(status = 'different', differing, NULL) AS differences
-FROM paired
+FROM (
+    SELECT *, concat_ws(',',
+        if(p.settings IS DISTINCT FROM t.settings, 'settings', NULL),
+        if(p.steps IS DISTINCT FROM t.steps, 'steps', NULL),
+        if(p.schedules IS DISTINCT FROM t.schedules, 'schedules', NULL)) AS differing
+    FROM paired
+)

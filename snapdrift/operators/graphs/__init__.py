@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.operators.graphs import by_joins, in_task
-from snapdrift.sources.scratch import materialize, materialize_counting
+from snapdrift.sources.scratch import materialize
 
 TASK_EDGES = 50_000
 
@@ -22,15 +22,12 @@ def _by_size(
     solve_small: Callable[[DataFrame], DataFrame],
     solve_large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    edges, n_edges = materialize_counting(edges.select("graph", "src", "dst").distinct())
-    if n_edges <= task_edges:
+    edges = materialize(edges.select("graph", "src", "dst").distinct())
+    large_graphs = edges.groupBy("graph").count().where(F.col("count") > task_edges)
+    if large_graphs.isEmpty():
         return solve_small(edges)
-    large_graphs, n_large = materialize_counting(
-        edges.groupBy("graph").count().where(F.col("count") > task_edges)
-    )
+    large_graphs = materialize(large_graphs)
     small = solve_small(edges.join(large_graphs, "graph", "left_anti"))
-    if not n_large:
-        return small
     large = solve_large(materialize(edges.join(large_graphs, "graph", "left_semi")))
     return small.unionByName(large)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
 from snapdrift.operators.joins import union_all
-from snapdrift.sources.scratch import materialize, materialize_counting
+from snapdrift.sources.scratch import materialize
 
 # Searches advance one edge at a time up to this distance, which is cheapest for the usual
 # shallow graphs, and double their range from there on.
@@ -42,8 +42,7 @@ def _leaders(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     state = materialize(_nodes(edges, keys).withColumn("leader", F.col("node")))
     rank = F.struct(F.xxhash64("leader"), "leader")
-    n_changed = True
-    while n_changed:
+    while True:
         known = state.select(*keys, "node", "leader")
         hops = edges.unionByName(known.toDF(*keys, "src", "dst"))
         offers = hops.join(known.withColumnRenamed("node", "dst"), [*keys, "dst"])
@@ -53,13 +52,13 @@ def _leaders(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
                 known.withColumn("before", F.col("leader")),
             ]
         )
-        state, n_changed = materialize_counting(
+        state = materialize(
             choices.groupBy(*keys, "node").agg(
                 F.min(rank)["leader"].alias("leader"), F.max("before").alias("before")
-            ),
-            F.col("leader") != F.col("before"),
+            )
         )
-    return state.drop("before")
+        if state.where(F.col("leader") != F.col("before")).isEmpty():
+            return state.drop("before")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -70,8 +69,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     nodes = _nodes(edges, ["graph"])
     settled = []
-    n_edges = True
-    while n_edges:
+    while not settled or not edges.isEmpty():
         both_ways = edges.withColumn("forward", F.lit(True)).unionByName(
             _reversed(edges).withColumn("forward", F.lit(False))
         )
@@ -83,7 +81,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(leaders.agg(pair.alias("pair")))
         agree = F.col("pair.ahead") == F.col("pair.behind")
         settled.append(leaders.where(agree).select("graph", "node", "pair.ahead"))
-        edges, n_edges = materialize_counting(
+        edges = materialize(
             _at_both_ends(edges, leaders.where(~agree), "pair")
             .where(F.col("src_pair") == F.col("dst_pair"))
             .select("graph", "src", "dst")
@@ -99,8 +97,7 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
     """In a graph without cycles, each node's `level` and the `end` of a path of that length."""
     start = _nodes(edges, ["graph"]).withColumns({"end": F.col("node"), "level": F.lit(0)})
     state = materialize(start)
-    n_changed = True
-    while n_changed:
+    while True:
         known = state.select("graph", "node", "end", "level")
         shortcuts = known.toDF("graph", "src", "dst", "length")
         hops = edges.withColumn("length", F.lit(1)).unionByName(shortcuts)
@@ -111,15 +108,15 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
             (F.col("length") + F.col("level")).alias("level"),
         )
         choices = union_all([offers, known.withColumn("before", F.col("level"))])
-        state, n_changed = materialize_counting(
+        state = materialize(
             choices.groupBy("graph", "node").agg(
                 F.max_by("end", "level").alias("end"),
                 F.max("level").alias("level"),
                 F.max("before").alias("before"),
-            ),
-            F.col("level") != F.col("before"),
+            )
         )
-    return state.drop("before")
+        if state.where(F.col("level") != F.col("before")).isEmpty():
+            return state.drop("before")
 
 
 def _clusters(edges: DataFrame) -> DataFrame:
@@ -147,11 +144,9 @@ def reach(edges: DataFrame) -> DataFrame:
     """How many nodes each node reaches, by a breadth-first search from all nodes at once."""
     direct = edges.withColumn("distance", F.lit(1))
     found, covered = [direct], 1
-    n_frontier = True
-    while n_frontier:
+    while not (frontier := found[-1].where(F.col("distance") == covered)).isEmpty():
         known = union_all(found)
         onward, stride = (direct, 1) if covered < SINGLE_STEPS else (known, covered)
-        frontier = found[-1].where(F.col("distance") == covered)
         further = (
             frontier.select("graph", "src", F.col("dst").alias("via"))
             .join(onward.withColumnRenamed("src", "via"), ["graph", "via"])
@@ -160,9 +155,8 @@ def reach(edges: DataFrame) -> DataFrame:
             .agg((F.min("distance") + covered).alias("distance"))
             .join(known, ["graph", "src", "dst"], "left_anti")
         )
+        found.append(materialize(further))
         covered += stride
-        further, n_frontier = materialize_counting(further, F.col("distance") == covered)
-        found.append(further)
     return (
         union_all(found)
         .groupBy("graph", F.col("src").alias("node"))

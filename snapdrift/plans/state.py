@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdrift.control.tables import ControlTables
 from snapdrift.drift import compare
+from snapdrift.functions.text import BOM, text_if
+from snapdrift.functions.times import utc_now
 from snapdrift.operators.documents import as_single_part
 from snapdrift.operators.joins import union_all
 from snapdrift.snapshot.deliveries import DELIVERY, current_rows
 from snapdrift.sources.fleet import Fleet
+from snapdrift.sources.tree import read_artifact_tree, write_tree
 from snapdrift.sources.warehouse import Warehouse
 
 FILE_COLUMNS = ["file_path", "object_type", "schema_name", "object_name", "part_no", "content"]
@@ -34,8 +38,9 @@ class State:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> "State":
-        """The state for the input tables under `data_dir` and the warehouse at `out_dir`."""
-        return cls(Fleet(spark, data_dir), Warehouse(spark, out_dir))
+        """The state at `out_dir`, with the configuration that has been applied there."""
+        warehouse = Warehouse(spark, out_dir)
+        return cls(ControlTables(Fleet(spark, data_dir), warehouse).configured_fleet(), warehouse)
 
     @property
     def spark(self) -> SparkSession:
@@ -66,6 +71,19 @@ class State:
         files = self.warehouse.table(STORED_TREE).read_or(lambda: self.fleet.repo_files)
         return compare.stored_hashes(compare.file_digests(files))
 
+    def check_out(self) -> str:
+        """Lay the stored tree out as real files in a new folder, and return its root."""
+        return write_tree(self.tree(), self.warehouse.new_folder("checkout"))
+
+    def check_in(self, root: str) -> None:
+        """Make a folder of real files, such as a working copy with edits, the stored tree."""
+        files = read_artifact_tree(self.spark, root).select(
+            "file_path",
+            F.concat(text_if("has_bom", BOM), "content").alias("content"),
+            utc_now().alias("modified_at"),
+        )
+        self.warehouse.table(STORED_TREE).write(as_single_part(files))
+
     def runs(self) -> DataFrame:
         """All runs. One that was opened but never closed has no `finished_at`."""
         given = self.fleet.export_runs

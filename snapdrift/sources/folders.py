@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    name: str
     is_folder: bool
     modified_ms: int
 
@@ -22,15 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The entries of a small folder, such as a table's versions; none if it does not exist."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a small folder, such as a table's versions; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [
-        Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-        for status in file_system.listStatus(location)
-    ]
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def describe(spark: SparkSession, path: str) -> Entry:
+    """What is at a path that exists."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return Entry(status.isDirectory(), status.getModificationTime())
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -8,7 +8,8 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +21,7 @@ from snapdrift.functions.text import BOM, without_bom
 from snapdrift.functions.workers import send_with_tasks
 from snapdrift.operators.joins import join_summary, union_all
 from snapdrift.sources.folders import full_uri
-from snapdrift.sources.scratch import materialize_counting
+from snapdrift.sources.scratch import materialize
 
 send_with_tasks(__name__)
 
@@ -61,7 +62,7 @@ def storable_files(files: DataFrame) -> DataFrame:
 
 
 def write_tree(files: DataFrame, folder: str) -> str:
-    """Lay out the storable files below a new folder, and return the root of the tree.
+    """Lay out the storable files, whole or in parts, below a new folder; return the tree's root.
 
     Each file is written beside the tree and then moved into it, so a task that is lost or run
     twice never leaves half a file.
@@ -77,17 +78,22 @@ def write_tree(files: DataFrame, folder: str) -> str:
         file_system, base = open_file_system(uri)
         staging = f"{base}/_staging/{uuid.uuid4().hex}"
         file_system.create_dir(staging)
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                target = f"{base}/tree/{path}"
-                with file_system.open_output_stream(f"{staging}/file", compression=None) as stream:
+        parts = (
+            part for batch in batches for part in zip(batch["file_path"].to_pylist(), batch["content"])
+        )
+        for path, own_parts in groupby(parts, key=itemgetter(0)):
+            with file_system.open_output_stream(f"{staging}/file", compression=None) as stream:
+                for _, content in own_parts:
                     stream.write(content.as_buffer())
-                file_system.create_dir(target.rpartition("/")[0])
-                file_system.move(f"{staging}/file", target)
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    rows = spread(storable_files(files).select("file_path", "content"), "file_path")
-    rows.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
+            target = f"{base}/tree/{path}"
+            file_system.create_dir(target.rpartition("/")[0])
+            file_system.move(f"{staging}/file", target)
+        return iter(())
+
+    order = [name for name in ("file_path", "part_no") if name in files.columns]
+    rows = spread(storable_files(files).select(*order, "content"), "file_path")
+    writing = rows.sortWithinPartitions(*order).mapInArrow(write, "file_path string")
+    writing.write.format("noop").mode("append").save()
     file_system.open_output_stream(f"{base}/_SUCCESS").close()
     return f"{folder}/tree"
 
@@ -121,11 +127,9 @@ def list_tree(spark: SparkSession, root: str, start: list[str] | None = None) ->
     pending = spark.range(1).select(F.explode(F.lit(start or [""])).alias("file_path")).coalesce(1)
     passes = []
     while True:
-        listed, n_folders = materialize_counting(
-            pending.mapInArrow(walk, "file_path string, is_folder boolean"), F.col("is_folder")
-        )
+        listed = materialize(pending.mapInArrow(walk, "file_path string, is_folder boolean"))
         passes.append(listed)
-        if not n_folders:
+        if listed.where("is_folder").isEmpty():
             return union_all(passes).where(~F.col("is_folder")).select("file_path")
         pending = spread(listed.where("is_folder"), "file_path")
 

@@ -42,7 +42,7 @@ class VersionedTable:
         self._complete: set[str] = set()
 
     def _started(self) -> list[Version]:
-        names = (entry.name for entry in folders.list_folder(self.spark, self.path))
+        names = folders.list_folder(self.spark, self.path)
         found = [
             Version(int(match[1]), match[2], f"{self.path}/{match[0]}")
             for match in map(_VERSION_NAME.fullmatch, names)

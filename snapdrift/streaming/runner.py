@@ -29,19 +29,17 @@ def table_stream(
 ) -> DataFrame:
     """A table as a stream that works off what is there in about `batches` batches.
 
-    A folder of several files is streamed in place, and files added later are picked up. A file
-    source cannot cut a single file into batches, so such a table is first split by arrival time.
+    A folder is streamed in place, and files added later are picked up. A file source cannot cut a
+    single file into batches, so such a table is first split by arrival time.
     """
     spark, path = fleet.spark, table_path(fleet.data_dir, name)
     rows = getattr(fleet, name)
-    n_files = len(rows.inputFiles())
-    if n_files < batches:
-        changed = max((entry.modified_ms for entry in folders.list_folder(spark, path)), default=0)
+    entry = folders.describe(spark, path)
+    if not entry.is_folder:
         landing = warehouse.table(f"landed_{name}")
-        split = landing.write_once(
-            str(changed), lambda: rows.repartitionByRange(batches, "received_at")
-        )
-        path, n_files = f"{landing.path}/*", len(split.inputFiles())
+        by_arrival = rows.repartitionByRange(batches, "received_at")
+        path, rows = f"{landing.path}/*", landing.write_once(str(entry.modified_ms), lambda: by_arrival)
+    n_files = len(rows.inputFiles())
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(
         maxFilesPerTrigger=max(math.ceil(n_files / batches), 1), maxFileAge="36500d"

@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from snapdrift import sql
 
 
 def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,6 +48,17 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         )
 
 
+def assert_agrees_with_sql(spark: SparkSession, job: Callable, data_dir: str) -> None:
+    """Fail unless the job gives the rows that its SQL statement does, and there are some."""
+    expected = sql_engine(data_dir).sql(sql.fixed_columns(job))
+    result = job(spark, data_dir)
+    if sql.whole_result(job):
+        assert result.columns == expected.columns
+    rows = expected.fetchall()
+    assert rows, "the input does not exercise this job"
+    assert_rows(result.select(*expected.columns), rows)
+
+
 def by_key(df: DataFrame, key: str, value: str) -> dict:
     """Two columns as a dictionary."""
     return dict(df.select(key, value).collect())
