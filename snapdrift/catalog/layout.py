@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.catalog import model
-from snapdrift.functions.columns import lookup
+from snapdrift.functions.columns import ColumnOrName, lookup, reused
 from snapdrift.functions.names import dotted, safe
 from snapdrift.functions.paths import path_key
 from snapdrift.functions.text import fill
@@ -35,6 +35,26 @@ def config_data_path() -> Column:
     return fill("ConfigData/{}.sql", safe(dotted()))
 
 
+@reused
+def sub_path(name: ColumnOrName | None = None) -> Column:
+    """The sub path of an object's script, which by default is named `schema.name`."""
+    directory = lookup("kind", {kind: names[0] for kind, names in FILE_KINDS.items()})
+    return fill("{}/{}.sql", directory, safe(dotted() if name is None else name))
+
+
+@reused
+def _script_name() -> Column:
+    return (
+        F.when(model.is_kind(model.SCHEMA), F.col("object_name"))
+        .when(model.is_kind(model.DATABASE_TRIGGER), fill("DB_{}", "object_name"))
+        .when(
+            model.is_kind(model.TRIGGER),
+            fill("{}.{}.{}", "parent_schema", "parent_name", "object_name"),
+        )
+        .otherwise(dotted())
+    )
+
+
 def scripted_objects(objects: DataFrame) -> DataFrame:
     """The objects that get a file, with its `sub_path` and `object_type`.
 
@@ -45,19 +65,9 @@ def scripted_objects(objects: DataFrame) -> DataFrame:
         model.user_objects(objects, model.TRIGGER), model.user_objects(objects), "parent", "inner"
     )
     others = model.user_objects(objects, *(kind for kind in FILE_KINDS if kind != model.TRIGGER))
-    name = (
-        F.when(model.is_kind(model.SCHEMA), F.col("object_name"))
-        .when(model.is_kind(model.DATABASE_TRIGGER), fill("DB_{}", "object_name"))
-        .when(
-            model.is_kind(model.TRIGGER),
-            fill("{}.{}.{}", "parent_schema", "parent_name", "object_name"),
-        )
-        .otherwise(dotted())
-    )
-    directory = lookup("kind", {kind: names[0] for kind, names in FILE_KINDS.items()})
     return others.unionByName(triggers, allowMissingColumns=True).withColumns(
         {
-            "sub_path": fill("{}/{}.sql", directory, safe(name)),
+            "sub_path": sub_path(_script_name()),
             "object_type": lookup("kind", {kind: names[1] for kind, names in FILE_KINDS.items()}),
         }
     )

@@ -9,7 +9,7 @@ or constraints, whose number the database server limits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column, entries
+from snapdrift.functions.columns import ColumnOrName, as_column, entries, reused
 
 OBJECT = ["db_id", "object_id"]
 COLUMN = [*OBJECT, "column_id"]
@@ -31,6 +31,7 @@ DESCRIPTION_PROPERTY = "MS_Description"
 TOOL_SUPPORT_PROPERTY = "microsoft_database_tools_support"
 
 
+@reused
 def is_kind(*kinds: str) -> Column:
     """Whether the object is of one of these kinds."""
     return F.col("kind").isin(*kinds)
@@ -49,6 +50,7 @@ def description(column_id: Column | int = 0) -> Column:
     return _property(DESCRIPTION_PROPERTY, column_id)["property_value"]
 
 
+@reused
 def is_user_object() -> Column:
     """Whether the object neither came with the server nor was put there by its tools."""
     return ~F.col("is_shipped") & _property(TOOL_SUPPORT_PROPERTY, 0).isNull()
@@ -76,11 +78,16 @@ def with_related(rows: DataFrame, objects: DataFrame, role: str, how: str = "lef
 
 
 def with_alias_type(columns: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add `alias_base`: the built-in type behind a column's alias type, if that is known."""
+    """Add `alias_base`: the built-in type behind a column's alias type, if that is known.
+
+    Most columns have no alias type, and bypass the join rather than meet on its null key.
+    """
     aliases = objects.where(F.col("base_type").isNotNull()).select(
         "db_id", F.col("object_id").alias("user_type_id"), F.col("base_type").alias("alias_base")
     )
-    return columns.join(aliases, ["db_id", "user_type_id"], "left")
+    has_alias = F.col("user_type_id").isNotNull()
+    resolved = columns.where(has_alias).join(aliases, ["db_id", "user_type_id"], "left")
+    return columns.where(~has_alias).unionByName(resolved, allowMissingColumns=True)
 
 
 def real_indexes(indexes: DataFrame) -> DataFrame:

@@ -104,20 +104,19 @@ def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     def load(name: str, relation: relations.Relation) -> DataFrame:
         table = warehouse.scoped_table(f"staging_{name}", ["db_id"])
-        key = F.to_json(F.struct(*relation.key)).alias("key")
-        return table.replace(relation.rows, databases).select(
-            "db_id", F.lit(name).alias("relation"), key
-        )
+        written = table.replace(relation.rows, databases)
+        return written.select("db_id", F.lit(name).alias("relation"), *relation.key)
 
-    keys = concurrently(spark, *(partial(load, *entry) for entry in staging.items()))
+    keys = union_all(concurrently(spark, *(partial(load, *entry) for entry in staging.items())))
     counts = materialize(
-        union_all(keys)
+        keys.groupBy(*keys.columns)
+        .count()
         .groupBy("db_id", "relation")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
+        .agg(F.sum("count").alias("n_rows"), (F.max("count") > 1).alias("repeats_a_key"))
     )
-    if broken := counts.where(F.col("n_rows") > F.col("n_keys")).first():
+    if broken := counts.where("repeats_a_key").first():
         raise ValueError(f"Relation {broken.relation} of database {broken.db_id} repeats a key.")
-    return counts.drop("n_keys")
+    return counts.drop("repeats_a_key")
 
 
 def catalog_integrity_check(

@@ -63,26 +63,20 @@ def column_rows(objects: DataFrame, columns: DataFrame) -> DataFrame:
         model.TABLE_FUNCTION,
         model.TABLE_TYPE,
     )
+    base_type = F.when(F.col("user_type_id").isNull(), F.col("declared_type")).otherwise(
+        type_text("alias_base")
+    )
     rows = (
-        columns.join(owners.select(*OBJECT, "properties"), OBJECT)
+        model.with_alias_type(columns, objects)
+        .join(owners.select(*OBJECT, "properties"), OBJECT)
         .withColumns(
-            {
-                "description": model.description(F.col("column_id")),
-                "declared_type": type_text(),
-            }
-        )
-        .drop("properties")
-        .withColumn(
-            "position", F.row_number().over(Window.partitionBy(*OBJECT).orderBy("column_id"))
+            {"description": model.description(F.col("column_id")), "declared_type": type_text()}
         )
     )
-    base_type = F.when(F.col("user_type_id").isNull(), F.col("declared_type")).otherwise(
-        type_text("alias_base")
-    )
-    return model.with_alias_type(rows, objects).select(
+    return rows.select(
         *COLUMN,
         "column_name",
-        "position",
+        F.row_number().over(Window.partitionBy(*OBJECT).orderBy("column_id")).alias("position"),
         "declared_type",
         base_type.alias("base_type"),
         "is_nullable",

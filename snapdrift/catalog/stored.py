@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdrift.catalog.records import RECORD_SCHEMA
-from snapdrift.functions.columns import entries
+from snapdrift.functions.columns import computed_once, entries
 from snapdrift.functions.json import STANDARD_JSON, is_json_object, json_array, json_string
 from snapdrift.functions.names import dotted
 from snapdrift.functions.text import lines_of, trim_blanks
@@ -15,20 +15,21 @@ from snapdrift.functions.text import lines_of, trim_blanks
 _OUTLINE = "type variant, schema variant, name variant, file variant, columns variant"
 
 
-def _outlined_lines(files: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Each non-blank `line` with its `line_no`, and its `outline` if it is one JSON object."""
-    outline = F.when(is_json_object("line"), F.from_json("line", _OUTLINE, STANDARD_JSON))
+def file_lines(files: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Each non-blank `line` of the files' content, with its `line_no` from 1."""
     return (
         files.select(*file, F.posexplode(lines_of("content")).alias("offset", "line"))
         .where(trim_blanks("line") != "")
         .select(*file, (F.col("offset") + 1).cast("bigint").alias("line_no"), "line")
-        # One file can hold a large share of all lines, so they are spread before they are parsed.
-        .repartition(*file, "line_no")
-        # A generator keeps Spark from parsing the line again for every use of the outline.
-        .withColumn("outline", F.explode(F.array(outline)))
     )
 
 
+def _with_outline(lines: DataFrame) -> DataFrame:
+    """Add the `outline` of each line that is one JSON object."""
+    outline = F.when(is_json_object("line"), F.from_json("line", _OUTLINE, STANDARD_JSON))
+    return lines.withColumn("outline", computed_once(outline))
+
+
 def classify_lines(files: DataFrame) -> DataFrame:
     """Give each line of the catalog files a `status`: malformed, incomplete, repeated or ok.
 
@@ -41,7 +42,9 @@ def classify_lines(files: DataFrame) -> DataFrame:
         *(text.alias(name) for name, text in texts.items()),
         F.size(entries(json_array("outline.columns"))).alias("n_columns"),
     )
-    lines = _outlined_lines(files, ["file_path"]).select(
+    # One file can hold a large share of all lines, so they are spread before they are parsed.
+    spread = file_lines(files, ["file_path"]).repartition("file_path", "line_no")
+    lines = _with_outline(spread).select(
         "file_path",
         "line_no",
         "line",
@@ -65,24 +68,21 @@ def typed_record() -> Column:
     return F.from_json("line", RECORD_SCHEMA, STANDARD_JSON)
 
 
-def table_columns(files: DataFrame, file: Sequence[str]) -> DataFrame:
-    """The `column_type` of every `table_key` and `column_key` that each catalog file describes.
+def table_columns(lines: DataFrame) -> DataFrame:
+    """Replace each `line` that describes a table by its `table_key`, `column_key`, `column_type`.
 
-    Keys are lower-cased names; where they repeat, the least type counts.
+    The keys are lower-cased names. Other lines, and entries without a name or type, are skipped.
     """
     table_key = F.lower(dotted(json_string("outline.schema"), json_string("outline.name")))
+    name, column_type = (
+        json_string(F.variant_get("column", path, "variant")) for path in ("$.name", "$.type")
+    )
+    described = F.struct(F.lower(name).alias("column_key"), column_type.alias("column_type"))
     return (
-        _outlined_lines(files, file)
+        _with_outline(lines)
         .where(json_string("outline.type") == "TABLE")
-        .select(*file, table_key.alias("table_key"), json_array("outline.columns").alias("columns"))
-        .withColumn("column", F.explode_outer("columns"))
-        .select(
-            *file,
-            "table_key",
-            F.lower(json_string(F.variant_get("column", "$.name", "variant"))).alias("column_key"),
-            json_string(F.variant_get("column", "$.type", "variant")).alias("column_type"),
-        )
+        .withColumn("table_key", table_key)
+        .withColumn("column", F.explode(json_array("outline.columns")))
+        .select(*lines.drop("line").columns, "table_key", F.inline(F.array(described)))
         .dropna()
-        .groupBy(*file, "table_key", "column_key")
-        .agg(F.min("column_type").alias("column_type"))
     )

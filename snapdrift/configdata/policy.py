@@ -88,6 +88,11 @@ def latest_dates(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*OBJECT).agg(F.max("captured_on").alias("captured_on"))
 
 
+def value_columns(columns: DataFrame) -> DataFrame:
+    """The catalog's columns that match a value column; no other can bear on an export."""
+    return columns.where(F.lower("column_name").isin(VALUE_COLUMNS))
+
+
 def exported_columns() -> Column:
     """The names of the value columns that the spec does not exclude, in table order."""
     return F.array_except(F.lit(VALUE_COLUMNS), "excluded")

@@ -103,7 +103,7 @@ def export_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of every capture in its table's export order, so that reruns match."""
     fleet = Fleet(spark, data_dir)
     tables = order.with_sort_steps(_config_tables(fleet), fleet.sys_columns, fleet.sys_indexes)
-    rows = join_summary(fleet.config_rows, tables.select(*OBJECT, "order_rule", "sort_steps"), OBJECT)
+    rows = join_summary(fleet.config_rows, tables.select(*OBJECT, "order_rule", "key_steps"), OBJECT)
     shown = ["order_rule", "entry_no", "entry_key"]
     return order.number_for_export(rows, shown).select(*CAPTURE, "row_no", *shown)
 

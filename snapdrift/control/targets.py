@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column, lookup
+from snapdrift.functions.columns import ColumnOrName, as_column, lookup, reused
 from snapdrift.functions.names import safe
 from snapdrift.functions.text import CRLF, fill, unless_blank
 from snapdrift.operators.joins import join_many_to_many
@@ -19,6 +19,7 @@ FACT_SHEET = "database.json"
 HEALTH_LEVELS = {"ok": "INFO", "absent": "WARN", "offline": "WARN", "failed": "ERROR"}
 
 
+@reused
 def _setting(key: str) -> Column:
     matches = F.filter("settings", lambda entry: entry["setting_key"] == key)
     return F.get(matches, 0)["setting_value"]

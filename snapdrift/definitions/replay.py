@@ -217,9 +217,14 @@ def _columns(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
     period_kinds = {clause: kind for kind, clause in tables.PERIOD_CLAUSES.items()}
     default = F.struct(column.name("name"), column["default"], ~column.has("name"))
     computed = F.struct(column["formula"], column.has("persisted"))
-    declared = clauses.where(column.fits()).select(
+    first_by_name = (
+        clauses.where(column.fits())
+        .groupBy(*OBJECT, column.name("column").alias("column_name"))
+        .agg(F.min_by("clause", "place").alias("clause"))
+    )
+    declared = first_by_name.select(
         *OBJECT,
-        column.name("column").alias("column_name"),
+        "column_name",
         *column.type_fields(),
         (~is_required).alias("is_nullable"),
         column.has("sparse").alias("is_sparse"),
@@ -241,10 +246,11 @@ def _column_ids(mentions: DataFrame, role: str) -> DataFrame:
     return mentions.groupBy("db_id", owner).agg(ids.alias(f"{role}_columns"))
 
 
-def _name_or_made_up(name: Column, group: Column) -> Column:
-    """A nameless constraint borrows the name before it, which keeps its place in name order."""
-    so_far = Window.partitionBy(*OBJECT, group).orderBy("place")
-    return F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(""))
+def _name_or_made_up(name: Column, *group: Column) -> Column:
+    """A nameless constraint extends the name before it, which keeps its place in name order."""
+    so_far = Window.partitionBy(*OBJECT, *group).orderBy("place")
+    before = F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(""))
+    return F.coalesce(name, F.format_string("%s\0%09d", before, "place"))
 
 
 def _indexes(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -295,7 +301,7 @@ def _checks(clauses: DataFrame) -> DataFrame:
             *OBJECT,
             "place",
             F.lit(model.CHECK).alias("kind"),
-            _name_or_made_up(F.col("given_name"), F.lit(0)).alias("object_name"),
+            _name_or_made_up(F.col("given_name")).alias("object_name"),
             F.col("given_name").isNull().alias("is_system_named"),
             "is_disabled",
             check["expression"].alias("definition"),
@@ -326,7 +332,7 @@ def _foreign_keys(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
             *OBJECT,
             "place",
             F.lit(model.FOREIGN_KEY).alias("kind"),
-            F.coalesce(key.name("name"), F.lit("")).alias("object_name"),
+            _name_or_made_up(key.name("name")).alias("object_name"),
             (~key.has("name")).alias("is_system_named"),
             key.has("disabled").alias("is_disabled"),
             "referenced_id",
@@ -399,7 +405,7 @@ def _scripted_objects(scripts: DataFrame, clauses: DataFrame, mentions: DataFram
 def replay(scripts: DataFrame) -> RawCatalog:
     """The catalogs that the scripts, from `read_scripts`, create in empty databases.
 
-    Of several scripts for one name only the first takes effect.
+    Of several scripts or columns with one name, only the first takes effect.
     """
     first = F.min_by(F.struct(*scripts.drop("content").columns), "content").alias("script")
     runnable = scripts.where(~is_notice(F.col("creation")))
@@ -413,12 +419,8 @@ def replay(scripts: DataFrame) -> RawCatalog:
     mentions = materialize(_column_mentions(clauses))
 
     def objects() -> DataFrame:
-        # Ids rise with the place, which settles the order of constraints that share a name.
         children = union_all([_checks(clauses), _foreign_keys(clauses, mentions)]).withColumns(
-            {
-                "parent_id": F.col("object_id"),
-                "object_id": F.shiftright(F.xxhash64("object_id"), 1) + F.col("place"),
-            }
+            {"parent_id": F.col("object_id"), "object_id": F.xxhash64("object_id", "place")}
         )
         created = _scripted_objects(scripts, clauses, mentions)
         rows = union_all([created, children, _vendor_objects(scripts, clauses)])

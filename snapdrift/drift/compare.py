@@ -59,17 +59,11 @@ def compare_files(
 
 
 def first_differences(statuses: DataFrame, limit: int = REPORT_LIMIT) -> DataFrame:
-    """Each server's first differences in reading order, with `position` and `n_more`.
+    """Each server's first differences in reading order, with their `position`.
 
-    Changed and missing files come before those that are only stored. `statuses` is read twice.
+    Changed and missing files come before those that are only stored.
     """
     differences = statuses.where(F.col("status") != UNCHANGED)
     order = [F.col("status") == STORED_ONLY, "path_key"]
-    rest = differences.groupBy("server_id").agg(
-        F.greatest(F.count("*") - limit, F.lit(0)).alias("n_more")
-    )
-    return (
-        first_rows(differences, order, ["server_id"], limit, "position")
-        .join(rest, "server_id")
-        .select("server_id", "position", "path_key", "status", "n_more")
-    )
+    first = first_rows(differences, order, ["server_id"], limit, "position")
+    return first.select("server_id", "position", "path_key", "status")

@@ -40,9 +40,9 @@ def by_folder(files: DataFrame) -> DataFrame:
     return files.withColumn("folder", F.explode(ancestors("path_key", min_segments=2)))
 
 
-def claimed_paths(tree: DataFrame, claims: DataFrame) -> DataFrame:
-    """The stored export files, as `path_key`, that each server may delete. Rows may repeat."""
-    paths = tree.select(path_key()).where(has_export_extension("path_key"))
+def claimed_paths(stored: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each stored `path_key` that a server may delete, once per claim that covers it."""
+    paths = stored.select("path_key").where(has_export_extension("path_key"))
     return by_folder(paths).join(claims, "folder").select("server_id", "path_key")
 
 
@@ -98,7 +98,7 @@ def orphans(snapshot: DataFrame, tree: DataFrame, claims: DataFrame) -> DataFram
     """Folders of export files that are in no snapshot and that no server manages."""
     files = tree.select(path_key(), F.octet_length("content").alias("size"), "modified_at")
     one_per_folder = claims.groupBy("folder").agg(F.min("server_id").alias("server_id"))
-    claimed = claimed_paths(tree, one_per_folder.hint("rebalance"))
+    claimed = claimed_paths(files, one_per_folder.hint("rebalance"))
     accounted_for = claimed.select("path_key").union(snapshot.select(path_key()))
     is_server_file = F.col("path_key").startswith(f"{SERVER_ROOT.lower()}/")
     folder = F.when(is_server_file, leading_folder("path_key", 3)).otherwise(

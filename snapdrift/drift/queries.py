@@ -36,7 +36,7 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     return compare.compare_files(
         _snapshot_digests(fleet),
-        ownership.claimed_paths(fleet.repo_files, _claims(fleet)),
+        ownership.claimed_paths(fleet.repo_files.select(path_key()), _claims(fleet)),
         compare.stored_hashes(compare.file_digests(fleet.repo_files)),
         owner=["server_id"],
     )
@@ -44,8 +44,12 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str, limit: int = compare.REPORT_LIMIT) -> DataFrame:
     """Report each server's first differences in reading order, and how many more there are."""
-    differences = drift_check(spark, data_dir).where(F.col("status") != compare.UNCHANGED)
-    return compare.first_differences(materialize(differences), limit)
+    statuses = drift_check(spark, data_dir)
+    differences = materialize(statuses.where(F.col("status") != compare.UNCHANGED))
+    rest = differences.groupBy("server_id").agg(
+        F.greatest(F.count("*") - limit, F.lit(0)).alias("n_more")
+    )
+    return compare.first_differences(differences, limit).join(rest, "server_id")
 
 
 def drift_cause(spark: SparkSession, data_dir: str) -> DataFrame:

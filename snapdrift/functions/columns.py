@@ -1,27 +1,67 @@
 """General helpers for building column expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, wraps
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
 
+def reused(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build an expression only once for the same names and constants.
+
+    Expressions are immutable, and every node costs several calls into the JVM, which for the
+    larger plans here would add up to seconds.
+    """
+
+    @lru_cache(maxsize=1024, typed=True)
+    def remembered(context: object, *arguments, **options) -> Column:
+        return build(*arguments, **options)
+
+    @wraps(build)
+    def recall_or_build(*arguments, **options) -> Column:
+        if all(isinstance(value, str | int) for value in (*arguments, *options.values())):
+            return remembered(get_active_spark_context(), *arguments, **options)
+        return build(*arguments, **options)
+
+    return recall_or_build
+
+
+@reused
+def constant(value: str | int) -> Column:
+    """A literal."""
+    return F.lit(value)
+
+
+@reused
 def as_column(value: ColumnOrName) -> Column:
     """Read a string as a column name, as the built-in functions do."""
     return F.col(value) if isinstance(value, str) else value
 
 
+@reused
 def column_named(name: str) -> Column:
     """The top-level column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@reused
+def _constant_map(*items: str | int) -> Column:
+    return F.create_map(*map(constant, items))
+
+
 def lookup(key: ColumnOrName, values: Mapping) -> Column:
     """The constant that `values` gives for the key, or null."""
-    entries = [F.lit(item) for pair in values.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), as_column(key))
+    return F.try_element_at(_constant_map(*chain.from_iterable(values.items())), as_column(key))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value, as a generator so that Spark does not copy it into every later use."""
+    return F.explode(F.array(value))
 
 
 def ordered_list(value: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
@@ -33,6 +73,7 @@ def ordered_list(value: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*keys, as_column(value).alias("value"))))["value"]
 
 
+@reused
 def entries(items: ColumnOrName) -> Column:
     """The array, with null read as empty."""
     return F.coalesce(as_column(items), F.array())
@@ -43,6 +84,7 @@ def unless_empty(items: ColumnOrName) -> Column:
     return F.when(F.size(items) > 0, as_column(items))
 
 
+@reused
 def or_zero(count: ColumnOrName) -> Column:
     """A count that an outer join may have left null."""
     return F.coalesce(as_column(count), F.lit(0))
@@ -58,6 +100,7 @@ def count_of(column: ColumnOrName, *values: str) -> Column:
     return F.count_if(as_column(column).isin(*values))
 
 
+@reused
 def sole_value(column: ColumnOrName) -> Column:
     """Aggregate to the value that all non-null rows share, or to null if they disagree."""
     return F.when(F.min(column) == F.max(column), F.min(column))

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdrift.functions.columns import ColumnOrName, as_column
+from snapdrift.functions.columns import ColumnOrName, as_column, lookup, reused
 from snapdrift.functions.json import LOSSLESS_JSON
-from snapdrift.functions.text import fill, optional, substitute, unless_blank
+from snapdrift.functions.text import fill, optional, substitute
 from snapdrift.functions.times import in_utc
 from snapdrift.functions.workers import send_with_tasks
 
@@ -22,6 +22,7 @@ _QUOTED = r"N?'(?:[^']++|'')*+'"
 _TEXT_PIECE = rf"{_QUOTED}|NCHAR\(1[03]\)"
 LITERAL_PATTERN = rf"{_QUOTED}(?: \+ (?:{_TEXT_PIECE}))*+|[-+.\w]++"
 
+_LINE_BREAKS = {"NCHAR(13)": "\r", "NCHAR(10)": "\n"}
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
@@ -35,6 +36,7 @@ def multiline_literal(text: ColumnOrName) -> Column:
     return fill("N'{}'", substitute(text, "'", "''"))
 
 
+@reused
 def text_literal(text: ColumnOrName) -> Column:
     """`N'...'` on a single line, with line breaks spelled as NCHAR calls. Null stays null."""
     literal = substitute(multiline_literal(text), "\r\n", "' + NCHAR(13) + NCHAR(10) + N'")
@@ -98,19 +100,20 @@ def sql_literal(value: ColumnOrName, field: T.StructField) -> Column:
     return F.coalesce(literal, F.lit("NULL"))
 
 
-def _piece_text(piece: Column) -> Column:
-    inner = F.regexp_extract(piece, r"(?s)'(.*)'", 1)
-    return (
-        F.when(piece == "NCHAR(13)", "\r")
-        .when(piece == "NCHAR(10)", "\n")
-        .otherwise(substitute(inner, "''", "'"))
-    )
+def _unquoted(piece: Column) -> Column:
+    opening = F.instr(piece, "'")
+    return substitute(F.substr(piece, opening + 1, F.length(piece) - opening - 1), "''", "'")
 
 
 def literal_text(literal: Column) -> Column:
     """Invert `text_literal`. Anything that is no text literal gives null."""
-    pieces = F.regexp_extract_all(literal, F.lit(_TEXT_PIECE), 0)
-    return F.when(literal.endswith("'"), F.array_join(F.transform(pieces, _piece_text), ""))
+    pieces = F.transform(
+        F.regexp_extract_all(literal, F.lit(_TEXT_PIECE), 0),
+        lambda piece: F.coalesce(lookup(piece, _LINE_BREAKS), _unquoted(piece)),
+    )
+    return F.when(literal.contains("' + "), F.array_join(pieces, "")).when(
+        literal.endswith("'"), _unquoted(literal)
+    )
 
 
 def literal_value(literal: ColumnOrName, field: T.StructField) -> Column:
@@ -125,4 +128,4 @@ def literal_value(literal: ColumnOrName, field: T.StructField) -> Column:
         return F.from_json(literal_text(literal), data_type, LOSSLESS_JSON)
     if isinstance(data_type, T.StringType):
         return literal_text(literal)
-    return unless_blank(F.btrim(literal, F.lit("'"))).try_cast(data_type)
+    return F.when(literal.endswith("'"), _unquoted(literal)).try_cast(data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column, entries
+from snapdrift.functions.columns import ColumnOrName, as_column, entries, reused
 from snapdrift.functions.text import fill, substitute, text_if, unless_blank
 
 # Characters that Windows forbids in file names.
@@ -21,16 +21,19 @@ TYPE_FIELDS = ("type_name", "type_schema", "max_length", "num_precision", "num_s
 QUOTED_PATTERN = r"\[(?:[^\]]++|\]\])*+\]"
 
 
+@reused
 def quoted(name: ColumnOrName) -> Column:
     """`[name]`, with closing brackets doubled."""
     return fill("[{}]", substitute(name, "]", "]]"))
 
 
+@reused
 def qualified(schema: ColumnOrName = "schema_name", name: ColumnOrName = "object_name") -> Column:
     """`[schema].[name]`."""
     return fill("{}.{}", quoted(schema), quoted(name))
 
 
+@reused
 def dotted(schema: ColumnOrName = "schema_name", name: ColumnOrName = "object_name") -> Column:
     """`schema.name`, unquoted."""
     return fill("{}.{}", schema, name)
@@ -46,17 +49,20 @@ def quoted_list(names: ColumnOrName) -> Column:
     return comma_list(F.transform(names, quoted))
 
 
+@reused
 def safe(name: ColumnOrName) -> Column:
     """The name as a single path segment."""
     return F.translate(as_column(name), UNSAFE_CHARACTERS, "_" * len(UNSAFE_CHARACTERS))
 
 
+@reused
 def name_list(text: ColumnOrName) -> Column:
     """The lower-cased items of a hand-written list such as `[Secret], token`, repeats kept."""
     items = F.split(F.lower(F.translate(as_column(text), "[]", "")), ",")
     return entries(F.array_remove(F.transform(items, lambda item: F.trim(item)), ""))
 
 
+@reused
 def type_text(fields: ColumnOrName | None = None) -> Column:
     """A type as it is declared, such as `[nvarchar](50)`.
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column
+from snapdrift.functions.columns import ColumnOrName, as_column, reused
 
 # Extensions of the files that an export writes. No other file is ever reported or deleted.
 EXPORT_EXTENSIONS = ("sql", "jsonl", "json", "txt")
 
 
+@reused
 def path_key(path: ColumnOrName = "file_path") -> Column:
     """The key on which paths match: the stored tree ignores case."""
     return F.lower(path).alias("path_key")
@@ -29,12 +30,14 @@ def directory(path: ColumnOrName) -> Column:
     return F.left(path, F.length(path) - F.length(file_name(path)))
 
 
+@reused
 def leading_folder(path: ColumnOrName, segments: int = 2) -> Column:
     """The path's first segments, or null unless at least one more follows."""
     folder = F.substring_index(path, "/", segments)
     return F.when(folder != as_column(path), folder)
 
 
+@reused
 def ancestors(path: ColumnOrName, min_segments: int = 1) -> Column:
     """Every folder above the path, which turns "lies below" into an equi-join."""
     deepest = F.size(F.split(path, "/")) - 1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column
+from snapdrift.functions.columns import ColumnOrName, as_column, constant, reused
 
 BOM = "\ufeff"
 CRLF = "\r\n"
@@ -12,17 +12,17 @@ CRLF = "\r\n"
 def fill(template: str, *values: ColumnOrName) -> Column:
     """Put the values into the `{}` slots of a template. Any null value makes the result null."""
     head, *tails = template.split("{}")
-    pieces = [F.lit(head)]
+    pieces = [constant(head)]
     for value, tail in zip(values, tails, strict=True):
         pieces.append(as_column(value))
         if tail:
-            pieces.append(F.lit(tail))
+            pieces.append(constant(tail))
     return F.concat(*pieces)
 
 
 def optional(template: str, *values: ColumnOrName) -> Column:
     """Like `fill`, but empty if a value is null: a clause that is left out."""
-    return F.coalesce(fill(template, *values), F.lit(""))
+    return F.coalesce(fill(template, *values), constant(""))
 
 
 def text_if(condition: ColumnOrName, text: Column | str, otherwise: Column | str = "") -> Column:
@@ -32,12 +32,12 @@ def text_if(condition: ColumnOrName, text: Column | str, otherwise: Column | str
 
 def unless_blank(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
-    return F.nullif(as_column(text), F.lit(""))
+    return F.nullif(as_column(text), constant(""))
 
 
 def substitute(text: ColumnOrName, old: str, new: str) -> Column:
     """Replace every occurrence of one constant by another."""
-    return F.replace(as_column(text), F.lit(old), F.lit(new))
+    return F.replace(as_column(text), constant(old), constant(new))
 
 
 def without_bom(text: ColumnOrName) -> Column:
@@ -46,6 +46,7 @@ def without_bom(text: ColumnOrName) -> Column:
     return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
+@reused
 def normalized(text: ColumnOrName) -> Column:
     """The form in which files are compared: no byte order mark, and LF line ends."""
     return substitute(substitute(without_bom(text), CRLF, "\n"), "\r", "\n")
@@ -56,6 +57,7 @@ def as_published(text: ColumnOrName) -> Column:
     return substitute(normalized(text), "\n", CRLF)
 
 
+@reused
 def text_hash(text: ColumnOrName) -> Column:
     """SHA-256 of the normalized text, so that comparisons need not shuffle contents."""
     return F.sha2(normalized(text), 256)
@@ -71,6 +73,7 @@ def trim_blanks(line: ColumnOrName) -> Column:
     return F.btrim(as_column(line), F.lit(" \t"))
 
 
+@reused
 def filled_lines(text: ColumnOrName) -> Column:
     """The trimmed, non-empty lines of the normalized text."""
     return F.array_remove(F.transform(lines_of(text), trim_blanks), "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import DRIFT_CHECK, OFF
-from snapdrift.functions.columns import is_true
+from snapdrift.functions.columns import is_true, or_zero
 from snapdrift.insights import classifier
 from snapdrift.operators.joins import union_all
 from snapdrift.runs.log import BUILDER, ERROR
@@ -20,33 +20,31 @@ ITERATIONS = 15
 
 
 def _day(timestamp: str) -> Column:
-    return F.col(timestamp).cast("date").alias("day")
+    return F.unix_date(F.col(timestamp).cast("date")).alias("day")
 
 
 def run_features(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Each run that was not switched off, with its `FEATURES` and whether it `failed`.
 
-    The error shares are those of the server's last active days on which an error was logged. Only
-    days before the run's own count, so nothing logged after its start can leak in, and the window
-    sees one row per day however often a server runs.
+    An error share is the part of a server's recent days with log rows on which it logged an error.
+    Only days before the run's own count, so nothing from after its start can leak in, and the
+    window sees one row per day however often a server runs.
     """
     runs = runs.where(F.col("export_mode") != OFF).select("*", _day("started_at"))
-    errors = log.where((F.col("origin") == BUILDER) & (F.col("log_level") == ERROR))
-    activity = union_all(
-        [
-            runs.select("server_id", "day", F.lit(0.0).alias("had_error")),
-            errors.select("server_id", _day("logged_at"), F.lit(1.0).alias("had_error")),
-        ]
+    building = log.where(F.col("origin") == BUILDER)
+    is_error = F.col("log_level") == ERROR
+    logged = building.select("server_id", _day("logged_at"), is_error.cast("int").alias("had_error"))
+    history = (
+        union_all([runs.select("server_id", "day"), logged])
+        .groupBy("server_id", "day")
+        .agg(F.max("had_error").alias("had_error"))
     )
     in_order = Window.partitionBy("server_id").orderBy("day")
     shares = {
-        f"error_share_{days}d": F.coalesce(
-            F.avg("had_error").over(in_order.rowsBetween(-days, -1)), F.lit(0.0)
-        )
+        f"error_share_{days}d": or_zero(F.avg("had_error").over(in_order.rangeBetween(-days, -1)))
         for days in LOOKBACK_DAYS
     }
-    history = activity.groupBy("server_id", "day").agg(F.max("had_error").alias("had_error"))
-    failures = errors.select("run_id", F.lit(True).alias("failed")).distinct()
+    failures = building.where(is_error).select("run_id", F.lit(True).alias("failed")).distinct()
     return (
         runs.join(history.withColumns(shares), ["server_id", "day"])
         .join(failures, "run_id", "left")

@@ -16,7 +16,9 @@ from snapdrift.sources.scratch import materialize
 BLOCK_ROWS = 10_000
 
 
-def sort_evenly(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_evenly(
+    df: DataFrame, order: Sequence[ColumnOrName], partitions: int | None = None
+) -> DataFrame:
     """Sort globally, cutting even a long run of equal rows into several partitions.
 
     Ties are split by the partition that a row came from. Unlike a random salt, that is the same
@@ -24,7 +26,7 @@ def sort_evenly(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*([partitions] if partitions else []), *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
     )

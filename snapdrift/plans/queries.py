@@ -15,14 +15,13 @@ from snapdrift.functions.paths import path_key
 from snapdrift.plans import export, writer
 from snapdrift.plans.state import State
 from snapdrift.runs import status
+from snapdrift.session import concurrently
 from snapdrift.snapshot.deliveries import SCOPE
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.scratch import materialize
 
 
-def _gate(state: State, mode: str | None) -> DataFrame:
-    newest = status.newest_runs(state.runs(), state.log(), count=1)
-    return materialize(writer.gate(state.fleet.servers, newest, mode))
+def _inventory(state: State, mode: str | None) -> writer.Inventory:
+    return writer.take_inventory(state, status.newest_runs(state.runs(), state.log(), 1), mode)
 
 
 def export_run(
@@ -48,7 +47,7 @@ def sync_plan(
 ) -> DataFrame:
     """A dry run of `publish_snapshot`: which paths it would write or delete, and for which server."""
     state = State.open(spark, data_dir, out_dir)
-    plan = writer.plan_publishing(state, _gate(state, mode))
+    plan = writer.plan_publishing(state, _inventory(state, mode))
     changes = plan.where(F.col("action").isin(sync.WRITTEN, sync.DELETED))
     return changes.select("path_key", "action", "server_id")
 
@@ -63,7 +62,7 @@ def publish_snapshot(
     `written_hash` is the SHA-256 of a written file, unless that is long enough to be in parts.
     """
     state = State.open(spark, data_dir, out_dir)
-    plan, written = writer.publish(state, _gate(state, mode))
+    plan, written = writer.publish(state, _inventory(state, mode))
     whole_hash = F.when(F.count("*") == 1, F.min(F.sha2("content", 256)))
     hashes = written.groupBy(path_key()).agg(whole_hash.alias("written_hash"))
     return plan.join(hashes, "path_key", "left").select("path_key", "action", "written_hash")
@@ -78,7 +77,7 @@ def drift_check_run(
     that are set to DriftCheck. The code is 0 if clean, 1 if the newest run failed, and 2 for drift.
     """
     state = State.open(spark, data_dir, out_dir)
-    return writer.check(state, _gate(state, mode)).select(
+    return writer.check(state, _inventory(state, mode)).select(
         "server_id", "run_id", "n_unchanged", "n_changed", "n_missing", "n_stored_only", "exit_code"
     )
 
@@ -94,10 +93,12 @@ def nightly_export(
     state = State.open(spark, data_dir, out_dir)
     night = night or state.next_night()
     servers, scopes, runs = export.run_export(state, night)
-    gated = writer.gate(state.fleet.servers, runs)
-    # Checks come first, so that they see the tree as it was before tonight's publishing.
-    verdicts = writer.check(state, gated, night)
-    plan = writer.publish(state, gated, night).plan
+    inventory = writer.take_inventory(state, runs, night=night)
+    verdicts, (plan, _) = concurrently(
+        spark,
+        lambda: writer.check(state, inventory, night),
+        lambda: writer.publish(state, inventory, night),
+    )
 
     outcomes = scopes.groupBy("server_id").agg(
         count_of("outcome", export.REFRESHED).alias("n_refreshed"),

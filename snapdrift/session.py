@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One database can hold a third of a table, so splitting its join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One night compiles far more than the default of 100 classes, and streams reuse them all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles longer methods, which rendering a whole row can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

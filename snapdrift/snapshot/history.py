@@ -49,10 +49,17 @@ def snapshot_as_of(versions: DataFrame, texts: DataFrame, run_id: int) -> DataFr
 
 
 def column_changes(deliveries: DataFrame) -> DataFrame:
-    """The columns added, dropped or retyped between the catalog files of successive deliveries."""
+    """The columns added, dropped or retyped between the catalog files of successive deliveries.
+
+    Most lines are the same night after night, so each is parsed once, with the runs that hold it.
+    Of several catalog files in a delivery the least path counts, and of a repeated column the
+    least type.
+    """
     catalogs = deliveries.where(F.col("object_type") == CATALOG)
     files = catalogs.groupBy(*DELIVERY).agg(F.min_by("content", "file_path").alias("content"))
-    columns = materialize(stored.table_columns(files, DELIVERY))
+    lines = stored.file_lines(files, DELIVERY).groupBy(*SCOPE, "line")
+    columns = materialize(stored.table_columns(lines.agg(F.collect_set("run_id").alias("runs"))))
+    columns = columns.withColumn("run_id", F.explode("runs")).drop("runs")
     before, after = diff.successive_states(columns, SCOPE, "run_id", states=catalogs)
     old, new = F.col("before.column_type"), F.col("after.column_type")
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("retyped")

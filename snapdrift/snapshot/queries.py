@@ -7,6 +7,7 @@ from snapdrift.control.targets import server_profiles
 from snapdrift.functions.text import fill, text_hash
 from snapdrift.functions.times import moment
 from snapdrift.operators import diff
+from snapdrift.operators.joins import union_all
 from snapdrift.runs.log import BUILDER, INFO, log_rows
 from snapdrift.session import concurrently
 from snapdrift.snapshot import history, manifest, upkeep
@@ -149,7 +150,7 @@ def schema_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate file sizes and distinct files and texts per object type, for planning storage.
 
-    It takes one pass, and only fixed-size sketches are shuffled.
+    Contents are read once, and only fixed-size sketches are shuffled.
     """
     files = Fleet(spark, data_dir).deliveries.select(
         "object_type",
@@ -169,4 +170,7 @@ def snapshot_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         quantiles[0].alias("p50_bytes"),
         quantiles[1].alias("p99_bytes"),
     )
-    return profile.fillna({"object_type": ""})
+    # A rollup of no rows has no total.
+    nothing = files.agg(F.lit(True).alias("is_total"), F.count("*").alias("n_rows"))
+    zeros = dict.fromkeys(["n_bytes", "approx_paths", "approx_contents"], 0)
+    return union_all([profile, nothing.where("n_rows = 0")]).fillna({"object_type": "", **zeros})

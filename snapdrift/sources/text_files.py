@@ -25,7 +25,9 @@ def write_lines(
     lines_per_file: int = LINES_PER_FILE,
 ) -> None:
     """Write one line per row into a new folder. Its files, in name order, follow `order`."""
-    rows = sort_evenly(df, [*partition_by, *order]) if order else df
+    # Opening many small files takes long however few bytes they hold, so tasks are not merged.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if partition_by else None
+    rows = sort_evenly(df, [*partition_by, *order], tasks) if order else df
     (
         marked_writer(rows.select(*partition_by, as_column(line).alias("line")))
         .option("maxRecordsPerFile", lines_per_file)
@@ -45,24 +47,25 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file, being of limited length, is read in one piece. Only the files' line counts are
     shuffled, one row each.
     """
-    texts = spark.read.text(path, wholetext=True)
-    name = F.col("_metadata.file_name")
+    texts = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
     # Task and file numbers outgrow their padding, after which names no longer sort as text.
-    file = F.struct(
-        F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int").alias("task"),
-        F.regexp_extract(name, r"c(\d+)\.txt", 1).try_cast("int").alias("number"),
-        name.alias("name"),
-    ).alias("file")
-    n_lines = F.octet_length("value") - F.octet_length(F.replace("value", F.lit("\n")))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = texts.select(file, n_lines.alias("n_lines")).select(
-        "file", or_zero(F.sum("n_lines").over(earlier)).alias("n_earlier")
+    numbers = (
+        F.regexp_extract("file_name", pattern, 1).try_cast("int")
+        for pattern in (r"^part-(\d+)", r"c(\d+)\.txt")
+    )
+    earlier = Window.orderBy(*numbers, "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    lines = F.split("value", "\n")
+    offsets = texts.select("file_name", (F.size(lines) - 1).alias("n_lines")).select(
+        "file_name", or_zero(F.sum("n_lines").over(earlier)).alias("n_earlier")
     )
     return (
-        texts.select(file, F.posexplode(F.split("value", CRLF)).alias("offset", "line"))
+        texts.join(materialize(offsets), "file_name")
+        .select("n_earlier", F.posexplode(lines).alias("offset", "line"))
         .where(F.col("line") != "")
-        .join(materialize(offsets), "file")
-        .select((F.col("n_earlier") + F.col("offset") + 1).alias("row_no"), "line")
+        .select(
+            (F.col("n_earlier") + F.col("offset") + 1).alias("row_no"),
+            F.substring_index("line", "\r", 1).alias("line"),
+        )
     )
 
 

@@ -87,6 +87,13 @@ class VersionedTable:
         """All versions together, for tables such as logs in which every write adds rows."""
         return self.read_versions(self.versions())
 
+    def read_from(self, column: str, bounds: DataFrame) -> DataFrame:
+        """`read_all`, from the least value that a column has in `bounds` on.
+
+        If the column rises over time, the statistics of older versions spare them from being read.
+        """
+        return self.read_all().where(F.col(column) >= bounds.agg(F.min(column)).scalar())
+
     def write(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write a new version and return it as read from its files."""
         version = self.next_version(tag)
@@ -164,6 +171,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "output")).rstrip("/")
+        self.is_temporary = not root
         self._tables: dict[str, VersionedTable] = {}
 
     def table(self, name: str) -> VersionedTable:

@@ -63,7 +63,7 @@ class DriftFindings:
         databases = batch.where(F.col("scope_name") != SERVER_SCOPE)
         arrived = self._seen.write_once(tag, lambda: compare.file_digests(databases))
         touched = arrived.select(*DELIVERY).distinct()
-        expected = self._seen.read_all().join(touched, DELIVERY, "left_semi")
+        expected = self._seen.read_from("run_id", arrived).join(touched, DELIVERY, "left_semi")
 
         folder = leading_folder("path_key")
         in_jobs = F.col("path_key").startswith(fill("{}/jobs/", folder))
@@ -102,4 +102,6 @@ class ChangeFeed:
             .select(*DELIVERY, "previous_run_id")
             .distinct()
         )
-        self.table.replace(history.change_counts(self._seen.read_all(), affected), tag=tag)
+        oldest = affected.select(F.least("run_id", "previous_run_id").alias("run_id"))
+        files = self._seen.read_from("run_id", oldest)
+        self.table.replace(history.change_counts(files, affected), tag=tag)

@@ -70,9 +70,9 @@ class Incidents:
             .select("server_id", "first_at")
         )
         starts = earliest.union(reopened).groupBy("server_id").agg(F.min("since").alias("since"))
-        recent = join_summary(self._alerts.read_all(), starts, "server_id").where(
-            F.col("logged_at") >= F.col("since")
-        )
+        times = arrived.select("logged_at").union(reopened.select("first_at"))
+        recent = join_summary(self._alerts.read_from("logged_at", times), starts, "server_id")
+        recent = recent.where(F.col("logged_at") >= F.col("since"))
         self.table.replace(incidents(recent), reopened, tag)
 
     def _unseen(self, late: DataFrame) -> DataFrame:

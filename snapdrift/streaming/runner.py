@@ -1,6 +1,5 @@
 """Reading an input table as a stream and feeding its batches to a table."""
 
-import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -30,19 +29,20 @@ def table_stream(
     """A table as a stream that works off what is there in about `batches` batches.
 
     A folder is streamed in place, and files added later are picked up. A file source cannot cut a
-    single file into batches, so such a table is first split by arrival time.
+    single file into batches, so a table that is and stays one file is first split by arrival time.
     """
     spark, path = fleet.spark, table_path(fleet.data_dir, name)
     rows = getattr(fleet, name)
-    entry = folders.describe(spark, path)
-    if not entry.is_folder:
+    entry, n_files = folders.describe(spark, path), len(rows.inputFiles())
+    if n_files == 1 and (warehouse.is_temporary or not entry.is_folder):
         landing = warehouse.table(f"landed_{name}")
-        by_arrival = rows.repartitionByRange(batches, "received_at")
-        path, rows = f"{landing.path}/*", landing.write_once(str(entry.modified_ms), lambda: by_arrival)
-    n_files = len(rows.inputFiles())
+        landed = landing.write_once(
+            str(entry.modified_ms), lambda: rows.repartitionByRange(batches, "received_at")
+        )
+        path, n_files = f"{landing.path}/*", len(landed.inputFiles())
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.options(
-        maxFilesPerTrigger=max(math.ceil(n_files / batches), 1), maxFileAge="36500d"
+        maxFilesPerTrigger=max(n_files // batches, 1), maxFileAge="36500d"
     ).parquet(path)
 
 

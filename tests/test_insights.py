@@ -62,6 +62,7 @@ def test_failures_are_forecast_on_later_runs(spark, sample_dir, warehouse):
 def test_a_runs_features_know_nothing_from_after_its_start(spark, fleet):
     for night in range(3):
         fleet.run(night, started_at=at(days=night))
+        fleet.log(night, "INFO", logged_at=at(days=night))
     fleet.log(1, "ERROR", logged_at=at(days=1, minutes=1))
     fleet.log(0, "ERROR", logged_at=at(days=2, minutes=1))
     tables = Fleet(spark, fleet.write())
