@@ -1,12 +1,14 @@
 """Checking, before and after an export, that nothing secret gets out."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.catalog import model
 from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.configdata import policy
-from snapdrift.functions.columns import entries, is_true, or_zero
+from snapdrift.functions.columns import ColumnOrName, entries, is_true, or_zero
 from snapdrift.functions.text import substitute, text_if
 from snapdrift.operators.joins import join_summary
 from snapdrift.operators.masking import DROP, KEEP, MASK, MASKED
@@ -83,24 +85,25 @@ def policy_findings(tables: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256)).alias("digest")
+def _digest(text: ColumnOrName, salt: str) -> Column:
+    return F.unhex(F.sha2(F.concat(F.lit(salt), text), 256)).alias("digest")
 
 
-def _holdings(rows: DataFrame) -> DataFrame:
+def _holdings(rows: DataFrame, salt: str) -> DataFrame:
     """Which database has held which secret. From here on a secret is only its `digest`."""
     latest = policy.latest_dates(rows).withColumn("is_latest", F.lit(True))
     spelled = substitute("secret", "'", "''")
+    width = F.size(F.split(spelled, "'"))
     return (
         rows.where(F.length("secret") >= MIN_SECRET_LENGTH)
-        .select(*policy.CAPTURE, _digest(spelled), F.size(F.split(spelled, "'")).alias("width"))
+        .select(*policy.CAPTURE, _digest(spelled, salt), width.alias("width"))
         .join(latest, policy.CAPTURE, "left")
         .groupBy("digest", "width", "db_id")
         .agg(is_true(F.max("is_latest")).alias("is_current"))
     )
 
 
-def _quoted_spans(files: DataFrame, widths: DataFrame) -> DataFrame:
+def _quoted_spans(files: DataFrame, widths: DataFrame, salt: str) -> DataFrame:
     """The `digest` of every stretch of each file that lies between two single quotes.
 
     Split at its quotes, a file holds a secret as a run of whole pieces: one piece, plus two for
@@ -121,7 +124,7 @@ def _quoted_spans(files: DataFrame, widths: DataFrame) -> DataFrame:
         )
         .select("file_path", "pieces", F.explode("widths").alias("width"))
         .select("file_path", F.explode(F.array_distinct(long_spans)).alias("span"))
-        .select("file_path", _digest(F.col("span")))
+        .select("file_path", _digest("span", salt))
     )
 
 
@@ -164,13 +167,15 @@ def leaking_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The files that hold a secret of any configuration table as a quoted literal.
 
     Every file is searched for every secret by one equi-join on hashes, so secrets are neither
-    broadcast nor written anywhere.
+    broadcast nor written anywhere. The hashes are salted afresh each time, so that those left in
+    scratch space cannot be used to guess a secret.
     """
-    holdings = materialize(_holdings(rows))
+    salt = uuid.uuid4().hex
+    holdings = materialize(_holdings(rows, salt))
     secrets = holdings.groupBy("digest").agg(
         F.count("*").alias("n_holders"), F.max("is_current").alias("is_current")
     )
-    leaks = materialize(join_summary(_quoted_spans(files, holdings), secrets, "digest"))
+    leaks = materialize(join_summary(_quoted_spans(files, holdings, salt), secrets, "digest"))
     return (
         leaks.groupBy("file_path")
         .agg(F.count("*").alias("n_secrets"), F.count_if("is_current").alias("n_current"))

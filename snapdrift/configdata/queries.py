@@ -130,8 +130,7 @@ def config_data_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def write_warnings() -> DataFrame:
         messages = scripts.warnings(plans, targets, fleet.sys_objects)
-        named = messages.join(targets.select("db_id", "server_id", "database_name"), "db_id")
-        return warehouse.table("config_data_log").write(log_rows(named, BUILDER, F.lit(WARN)))
+        return warehouse.table("config_data_log").write(log_rows(messages, BUILDER, F.lit(WARN)))
 
     files, _ = concurrently(spark, write_scripts, write_warnings)
     return plans.join(join_parts(files, OBJECT), OBJECT).select(

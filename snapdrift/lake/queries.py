@@ -98,8 +98,8 @@ def lake_table_export(
     def export_table(name: str) -> DataFrame:
         path = warehouse.new_folder(f"export_{name}")
         export.write_table_export(tables[name], policies[name], path)
-        copies = export.verify_round_trip(tables[name], policies[name], path)
-        profile = export.column_profile(copies, actions[name])
+        restored = export.verify_round_trip(tables[name], policies[name], path)
+        profile = export.column_profile(restored, actions[name])
         return profile.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(spark, *(partial(export_table, name) for name in tables)))

@@ -3,11 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 1_000
 
+# The key filter has at most this many 64-bit words. That makes it safe to broadcast whatever the
+# number of keys, and it passes about 5 % of other rows at 20 million keys.
+FILTER_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Columns that a frame lacks are null."""
@@ -26,6 +30,30 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
+def _key_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A blocked Bloom filter of the keys, and the condition on which a row may be among them."""
+    digest = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (32, 40, 48)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def join_few(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that picks a small share of wide rows, without shuffling all the others.
+
+    `wanted` is read twice. However large it is, the result is exact; only the saving shrinks.
+    """
+    return rows.join(*_key_filter(wanted, on), "left_semi").join(wanted, list(on))
+
+
+def drop_few(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The anti-join that goes with `join_few`: rows that cannot match bypass the shuffle."""
+    words, may_match = _key_filter(unwanted, on)
+    doubtful = rows.join(words, may_match, "left_semi").join(unwanted, list(on), "left_anti")
+    return rows.join(words, may_match, "left_anti").unionByName(doubtful)
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 

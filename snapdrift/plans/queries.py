@@ -12,7 +12,7 @@ from snapdrift.control.targets import DRIFT_CHECK, EXPORT
 from snapdrift.drift import sync
 from snapdrift.functions.columns import count_of, or_zero
 from snapdrift.functions.paths import path_key
-from snapdrift.plans import export, writer
+from snapdrift.plans import export, rendering, writer
 from snapdrift.plans.state import State
 from snapdrift.runs import status
 from snapdrift.session import concurrently
@@ -39,7 +39,7 @@ def export_run(
 
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview every file that tonight's export would render, without opening a run."""
-    return export.fresh_files(Fleet(spark, data_dir))
+    return rendering.fresh_files(Fleet(spark, data_dir))
 
 
 def sync_plan(

@@ -3,11 +3,12 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control.tables import ControlTables
 from snapdrift.drift import compare
+from snapdrift.functions.columns import or_zero
 from snapdrift.functions.text import BOM, text_if
 from snapdrift.functions.times import utc_now
 from snapdrift.operators.documents import as_single_part
@@ -102,10 +103,10 @@ class State:
             [self.fleet.run_log, *(self.warehouse.table(name).read_all() for name in names)]
         )
 
-    def last_run_id(self) -> int:
+    def last_run_id(self) -> Column:
         """The highest run id in use."""
         used = self.runs().select("run_id").union(self.fleet.deliveries.select("run_id"))
-        return used.agg(F.max("run_id")).first()[0] or 0
+        return or_zero(used.agg(F.max("run_id")).scalar())
 
     def next_night(self) -> str:
         """The day after the input's last run, which stays the same when a night is restarted."""

@@ -10,6 +10,7 @@ from snapdrift.functions.columns import ColumnOrName, as_column, or_zero
 from snapdrift.functions.json import LOSSLESS_JSON
 from snapdrift.functions.text import CRLF
 from snapdrift.operators.ordering import sort_evenly
+from snapdrift.session import shuffle_partitions
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import marked_writer
 
@@ -26,7 +27,7 @@ def write_lines(
 ) -> None:
     """Write one line per row into a new folder. Its files, in name order, follow `order`."""
     # Opening many small files takes long however few bytes they hold, so tasks are not merged.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if partition_by else None
+    tasks = shuffle_partitions(df.sparkSession) if partition_by else None
     rows = sort_evenly(df, [*partition_by, *order], tasks) if order else df
     (
         marked_writer(rows.select(*partition_by, as_column(line).alias("line")))

@@ -8,7 +8,7 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,7 +20,8 @@ from snapdrift.functions.paths import ancestors
 from snapdrift.functions.text import BOM, without_bom
 from snapdrift.functions.workers import send_with_tasks
 from snapdrift.operators.joins import join_summary, union_all
-from snapdrift.sources.folders import full_uri
+from snapdrift.session import shuffle_partitions
+from snapdrift.sources.folders import exists, full_uri
 from snapdrift.sources.scratch import materialize
 
 send_with_tasks(__name__)
@@ -40,10 +41,7 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 def spread(df: DataFrame, column: str) -> DataFrame:
     """Deal rows out evenly, for work that depends on their number rather than on their size."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parallelism = spark.sparkContext.defaultParallelism
-    return df.repartition(max(parallelism, min(configured, 2 * parallelism)), column)
+    return df.repartition(shuffle_partitions(df.sparkSession), column)
 
 
 def storable_files(files: DataFrame) -> DataFrame:
@@ -78,8 +76,8 @@ def write_tree(files: DataFrame, folder: str) -> str:
         file_system, base = open_file_system(uri)
         staging = f"{base}/_staging/{uuid.uuid4().hex}"
         file_system.create_dir(staging)
-        parts = (
-            part for batch in batches for part in zip(batch["file_path"].to_pylist(), batch["content"])
+        parts = chain.from_iterable(
+            zip(batch["file_path"].to_pylist(), batch["content"]) for batch in batches
         )
         for path, own_parts in groupby(parts, key=itemgetter(0)):
             with file_system.open_output_stream(f"{staging}/file", compression=None) as stream:
@@ -98,31 +96,37 @@ def write_tree(files: DataFrame, folder: str) -> str:
     return f"{folder}/tree"
 
 
+def _descend(file_system: fs.FileSystem, paths: list[str]) -> list[fs.FileInfo]:
+    """List the paths, and go on into their folders until the budget is spent."""
+    pending, files = deque(file_system.get_file_info(paths)), []
+    n_visited = 0
+    while pending and (n_visited < len(paths) or n_visited + len(pending) <= LISTING_BUDGET):
+        entry = pending.popleft()
+        n_visited += 1
+        if entry.type == fs.FileType.Directory:
+            pending.extend(file_system.get_file_info(fs.FileSelector(entry.path)))
+        elif entry.is_file:
+            files.append(entry)
+    return [*files, *pending]
+
+
 def list_tree(spark: SparkSession, root: str, start: list[str] | None = None) -> DataFrame:
     """The relative `file_path` of every file below the root, or below its `start` entries.
 
     Folders are listed in passes, each spread over the cluster, so no task walks a whole tree.
     """
     uri = full_uri(spark, root)
+    if not exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist.")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_file_system(uri)
         schema = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
         for batch in batches:
             paths = [f"{base}/{path}".rstrip("/") for path in batch["file_path"].to_pylist()]
-            pending, found = deque(file_system.get_file_info(paths)), []
-            for step in count():
-                if not pending or (step >= len(paths) and step + len(pending) > LISTING_BUDGET):
-                    break
-                entry = pending.popleft()
-                if entry.type == fs.FileType.Directory:
-                    pending.extend(file_system.get_file_info(fs.FileSelector(entry.path)))
-                else:
-                    found.append(entry)
-            listed = [entry for entry in (*found, *pending) if entry.type != fs.FileType.NotFound]
-            relative = [entry.path[len(base) + 1 :] for entry in listed]
-            is_folder = [entry.type == fs.FileType.Directory for entry in listed]
-            yield pa.record_batch([relative, is_folder], schema=schema)
+            listed = _descend(file_system, paths)
+            relative = [entry.path.removeprefix(f"{base}/") for entry in listed]
+            yield pa.record_batch([relative, [not entry.is_file for entry in listed]], schema)
 
     pending = spark.range(1).select(F.explode(F.lit(start or [""])).alias("file_path")).coalesce(1)
     passes = []

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from snapdrift.lake import export, queries
 from snapdrift.lake.export import Policy
@@ -66,9 +67,19 @@ def test_a_policy_with_an_unknown_column_writes_nothing(spark, lake, warehouse):
     assert not Path(warehouse.root).exists()
 
 
-def test_an_export_that_lacks_one_copy_of_a_row_fails_its_check(spark, lake, warehouse):
-    table, path = spark.read.parquet(f"{lake}/odd.parquet"), warehouse.new_folder("export")
-    export.write_table_export(table.distinct(), Policy(), path)
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda table: table.distinct(),
+        lambda table: table.fillna({"pin": ""}),
+        lambda table: table.withColumn("items", F.array_compact("items")),
+    ],
+    ids=["lost_copy", "null_as_empty", "lost_nested_null"],
+)
+def test_a_damaged_export_fails_its_check(spark, lake, warehouse, damage):
+    table = spark.read.parquet(f"{lake}/odd.parquet").drop("text.value")
+    path = warehouse.new_folder("export")
+    export.write_table_export(damage(table), Policy(), path)
     with pytest.raises(export.RoundTripError):
         export.verify_round_trip(table, Policy(), path)
 

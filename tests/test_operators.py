@@ -67,6 +67,15 @@ def test_a_tiled_join_equals_a_plain_one(lopsided, monkeypatch):
     assert_rows(joins.join_many_to_many(left, right, ["key"]), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("words", [1, 1024], ids=["saturated", "sparse"])
+def test_filtered_joins_are_exact(lopsided, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    on = ["id", "key"]
+    few = lopsided.where("id % 9 = 0").select(*on)
+    assert_rows(joins.join_few(lopsided, few, on), lopsided.join(few, on))
+    assert_rows(joins.drop_few(lopsided, few, on), lopsided.join(few, on, "left_anti"))
+
+
 def distances(edges: set[tuple], start: int) -> dict[int, int]:
     found, frontier = {start: 0}, {start}
     for distance in itertools.count(1):
