@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.catalog.model import OBJECT
+from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.functions.columns import ColumnOrName, as_column
 from snapdrift.operators.joins import union_all
 
@@ -21,58 +21,58 @@ def _links(rows: DataFrame, identity: list[ColumnOrName], *links: Column) -> Dat
     return rows.select(*OBJECT, *identity, F.inline(F.array(*links)))
 
 
+def _links_to_objects(objects: DataFrame, columns: DataFrame, indexes: DataFrame) -> DataFrame:
+    of_objects = _links(
+        objects,
+        [],
+        _link("parent_missing", "parent_id"),
+        _link("history_missing", "history_id"),
+        _link("target_missing", "referenced_id"),
+    )
+    of_columns = _links(
+        columns,
+        ["column_id"],
+        _link("column_without_object", "object_id"),
+        _link("alias_missing", "user_type_id"),
+    )
+    of_indexes = _links(indexes, ["index_id"], _link("index_without_object", "object_id"))
+    return union_all([of_objects, of_columns, of_indexes]).dropna(subset=["missing_object_id"])
+
+
+def _links_to_columns(objects: DataFrame, indexes: DataFrame) -> DataFrame:
+    of_indexes = _links(
+        indexes.select(*OBJECT, "index_id", F.inline("index_columns")),
+        ["index_id", F.col("index_column_id").cast("string").alias("entry")],
+        _link("index_column_missing", "object_id", "column_id"),
+    )
+    of_properties = _links(
+        objects.select(*OBJECT, F.inline("properties")).where(F.col("column_id") > 0),
+        ["column_id", F.col("property_name").alias("entry")],
+        _link("property_column_missing", "object_id", "column_id"),
+    )
+    of_keys = _links(
+        objects.select(*OBJECT, "parent_id", "referenced_id", F.inline("fk_columns")),
+        [F.col("ordinal").cast("string").alias("entry")],
+        _link("fk_column_missing", "parent_id", "column_id"),
+        _link("fk_column_missing", "referenced_id", "referenced_column_id"),
+    )
+    return union_all([of_indexes, of_properties, of_keys])
+
+
 def breaches(objects: DataFrame, columns: DataFrame, indexes: DataFrame) -> DataFrame:
     """One row per catalog row or list entry that breaks a `rule`, with what it points to.
 
     The offender is named by its object and, as far as they apply, `column_id`, `index_id` and
     `entry`. All links are checked by two anti-joins, one against objects and one against columns.
     """
-    to_objects = union_all(
-        [
-            _links(
-                objects,
-                [],
-                _link("parent_missing", "parent_id"),
-                _link("history_missing", "history_id"),
-                _link("target_missing", "referenced_id"),
-            ),
-            _links(
-                columns,
-                ["column_id"],
-                _link("column_without_object", "object_id"),
-                _link("alias_missing", "user_type_id"),
-            ),
-            _links(indexes, ["index_id"], _link("index_without_object", "object_id")),
-        ]
-    ).where(F.col("missing_object_id").isNotNull())
-    to_columns = union_all(
-        [
-            _links(
-                indexes.select(*OBJECT, "index_id", F.inline("index_columns")),
-                ["index_id", F.col("index_column_id").cast("string").alias("entry")],
-                _link("index_column_missing", "object_id", "column_id"),
-            ),
-            _links(
-                objects.select(*OBJECT, F.inline("properties")).where(F.col("column_id") > 0),
-                ["column_id", F.col("property_name").alias("entry")],
-                _link("property_column_missing", "object_id", "column_id"),
-            ),
-            _links(
-                objects.select(*OBJECT, "parent_id", "referenced_id", F.inline("fk_columns")),
-                [F.col("ordinal").cast("string").alias("entry")],
-                _link("fk_column_missing", "parent_id", "column_id"),
-                _link("fk_column_missing", "referenced_id", "referenced_column_id"),
-            ),
-        ]
-    )
-    known_objects = objects.select(*OBJECT).toDF("db_id", "missing_object_id")
-    known_columns = columns.select(*OBJECT, "column_id").toDF(
-        "db_id", "missing_object_id", "missing_column_id"
-    )
+    an_object = ["db_id", "missing_object_id"]
+    a_column = [*an_object, "missing_column_id"]
+    known_objects = objects.select(*OBJECT).toDF(*an_object)
+    known_columns = columns.select(*COLUMN).toDF(*a_column)
     dangling = union_all(
         [
-            to_objects.join(known_objects, known_objects.columns, "left_anti"),
-            to_columns.join(known_columns, known_columns.columns, "left_anti"),
+            _links_to_objects(objects, columns, indexes).join(known_objects, an_object, "anti"),
+            _links_to_columns(objects, indexes).join(known_columns, a_column, "anti"),
         ]
     )
     # A foreign key's entry can dangle on both sides, and counts once.

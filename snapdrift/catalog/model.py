@@ -112,7 +112,8 @@ def with_index_columns(indexes: DataFrame, columns: DataFrame) -> DataFrame:
     """
 
     def resolve(entry: Column) -> Column:
-        return entry.withField("column_name", F.try_element_at("object_columns", entry["column_id"]))
+        name = F.try_element_at("object_columns", entry["column_id"])
+        return entry.withField("column_name", name)
 
     def by_key_ordinal(first: Column, second: Column) -> Column:
         return first["key_ordinal"] - second["key_ordinal"]

@@ -19,6 +19,8 @@ from snapdrift.functions.text import text_if
 
 
 class Relation(NamedTuple):
+    """Rows, and the columns that identify one within its database."""
+
     rows: DataFrame
     key: list[str]
 

@@ -10,5 +10,6 @@ UNION ALL
 SELECT db_id, object_id, 'parameter', parameter_id, parameter_name, type_text, is_output
 FROM (SELECT db_id, object_id, unnest(parameters, recursive := true)
     FROM user_objects WHERE kind IN ('P', 'FN', 'IF', 'TF'))
-JOIN type_texts ON fields = struct_pack(type_name, type_schema, max_length, num_precision, num_scale)
+JOIN type_texts
+    ON fields = struct_pack(type_name, type_schema, max_length, num_precision, num_scale)
 WHERE parameter_id > 0

@@ -65,7 +65,7 @@ def export_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flaws in table specs before they leak: typos, repeats, and sensitive columns in clear."""
+    """Find flaws in specs before they leak: typos, repeats, and sensitive columns in clear."""
     fleet = Fleet(spark, data_dir)
     return audit.policy_findings(_config_tables(fleet), fleet.sys_columns)
 
@@ -103,7 +103,7 @@ def export_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of every capture in its table's export order, so that reruns match."""
     fleet = Fleet(spark, data_dir)
     tables = order.with_sort_steps(_config_tables(fleet), fleet.sys_columns, fleet.sys_indexes)
-    rows = join_summary(fleet.config_rows, tables.select(*OBJECT, "order_rule", "key_steps"), OBJECT)
+    rows = join_summary(fleet.config_rows, tables, OBJECT)
     shown = ["order_rule", "entry_no", "entry_key"]
     return order.number_for_export(rows, shown).select(*CAPTURE, "row_no", *shown)
 
@@ -111,8 +111,8 @@ def export_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_data_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each registered table as a masked, ordered script that clears and reloads it.
 
-    The scripts go to `config_data_files` in parts of bounded size, and warnings to `config_data_log`.
-    Only the returned `content` joins a script into one value, which the server's row limit bounds.
+    The scripts go to `config_data_files`, in parts, and warnings to `config_data_log`. Only the
+    returned `content` joins a script into one value, which the server's row limit bounds.
     """
     fleet, warehouse = Fleet(spark, data_dir), Warehouse(spark, out_dir)
     targets = active_targets(fleet.servers, fleet.sources)

@@ -26,7 +26,8 @@ ranked AS (
     FROM config_rows
 )
 SELECT db_id, object_id, captured_on,
-    row_number() OVER (PARTITION BY db_id, object_id, captured_on ORDER BY sort_key, ranks) AS row_no,
+    row_number() OVER (PARTITION BY db_id, object_id, captured_on ORDER BY sort_key, ranks)
+        AS row_no,
     order_rule, entry_no, entry_key
 FROM (
     SELECT *, [step.sign * ranks[list_position(value_columns, step.name)] FOR step IN steps]

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control import requests, targets
+from snapdrift.control.report import change_report
 from snapdrift.control.tables import ControlTables
-from snapdrift.functions.columns import count_of, or_zero
-from snapdrift.operators.joins import union_all
-from snapdrift.operators.merge import INSERTED, UPDATED, matching_key
 from snapdrift.session import concurrently
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.warehouse import Warehouse
@@ -80,41 +78,10 @@ def apply_configuration(
         tables.merge_specs,
         tables.set_aside_requests,
     )
-
-    def tally(merged: DataFrame, target: str, keys: list[str]) -> DataFrame:
-        # One request can match several rows, if their names differ only in case.
-        return merged.groupBy("server_id", matching_key(merged, keys).alias("key")).agg(
-            F.lit(target).alias("target"),
-            F.bool_and(F.col("change") == INSERTED).cast("bigint").alias("n_inserted"),
-            count_of("change", UPDATED).alias("n_updated"),
-            F.count_if("is_active").alias("n_active"),
-        )
-
-    rejected = (
-        set_aside.where(F.col("reason") == "unregistered_database")
-        .groupBy(
-            "server_id",
-            "target",
-            matching_key(set_aside, ["entry_name", "schema_name", "table_name"]).alias("key"),
-        )
-        .agg(F.lit(1).alias("n_rejected"))
-    )
-    per_key = [
-        tally(settings.withColumn("is_active", F.lit(True)), requests.SETTING, ["setting_key"]),
-        tally(sources, requests.SOURCE, ["database_name"]),
-        tally(specs, requests.TABLE_SPEC, requests.SPEC_KEY),
-        tally(patterns, requests.JOB_PATTERN, ["pattern"]),
-        rejected,
-    ]
-    counts = ["n_inserted", "n_updated", "n_rejected", "n_active"]
-    totals = (
-        union_all(frame.drop("key") for frame in per_key)
-        .groupBy("server_id", "target")
-        .agg(*(F.sum(count).alias(count) for count in counts))
-    )
-    every_target = F.explode(F.lit(list(requests.TARGETS))).alias("target")
-    return (
-        tables.fleet.servers.select("server_id", every_target)
-        .join(totals, ["server_id", "target"], "left")
-        .select("server_id", "target", *(or_zero(count).alias(count) for count in counts))
-    )
+    merged = {
+        requests.SETTING: settings,
+        requests.SOURCE: sources,
+        requests.TABLE_SPEC: specs,
+        requests.JOB_PATTERN: patterns,
+    }
+    return change_report(tables.fleet.servers, merged, set_aside)

@@ -11,12 +11,20 @@ from snapdrift.functions.text import unless_blank
 from snapdrift.operators import merge
 
 SETTING, SOURCE, TABLE_SPEC, JOB_PATTERN = "setting", "source", "table_spec", "job_pattern"
-TARGETS = (SETTING, SOURCE, TABLE_SPEC, JOB_PATTERN)
+UNREGISTERED = "unregistered_database"
 
 SOURCE_KEY = ["server_id", "database_name"]
 SPEC_KEY = [*SOURCE_KEY, "schema_name", "table_name"]
 SPEC_POLICY = ["order_by", "exclude_columns", "mask_columns", "description"]
 
+# The key of the table that each kind of request is for. A request's entry_name is the second part.
+KEYS = {
+    SETTING: ["server_id", "setting_key"],
+    SOURCE: SOURCE_KEY,
+    TABLE_SPEC: SPEC_KEY,
+    JOB_PATTERN: ["server_id", "pattern"],
+}
+
 
 def settings_table(servers: DataFrame) -> DataFrame:
     """One row per setting of each server."""
@@ -47,25 +55,24 @@ def specs_table(sources: DataFrame) -> DataFrame:
     return sources.select("db_id", *SOURCE_KEY, F.inline("table_specs"))
 
 
-def _latest(requests: DataFrame, target: str, entry_column: str) -> DataFrame:
+def _latest(requests: DataFrame, target: str) -> DataFrame:
     """The request that counts for each key, with `entry_name` under its name in the table."""
-    keys = SPEC_KEY if target == TABLE_SPEC else ["server_id", entry_column]
-    own = requests.where(F.col("target") == target).withColumnRenamed("entry_name", entry_column)
+    keys = KEYS[target]
+    own = requests.where(F.col("target") == target).withColumnRenamed("entry_name", keys[1])
     return merge.latest_per_key(own.dropna(subset=keys), keys, ["requested_at", "request_id"])
 
 
 def merged_settings(settings: DataFrame, requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Add missing settings and refresh descriptions, but never overwrite a value."""
-    wanted = _latest(requests, SETTING, "setting_key").join(servers, "server_id", "left_semi")
-    keys = ["server_id", "setting_key"]
-    return merge.merge_keep_values(settings, wanted, keys, values=["setting_value"])
+    wanted = _latest(requests, SETTING).join(servers, "server_id", "left_semi")
+    return merge.merge_keep_values(settings, wanted, KEYS[SETTING], values=["setting_value"])
 
 
 def merged_patterns(patterns: DataFrame, requests: DataFrame, servers: DataFrame) -> DataFrame:
     """Add new job patterns as active, and leave existing ones exactly as they are."""
-    wanted = _latest(requests, JOB_PATTERN, "pattern").join(servers, "server_id", "left_semi")
+    wanted = _latest(requests, JOB_PATTERN).join(servers, "server_id", "left_semi")
     active = wanted.withColumn("is_active", F.lit(True))
-    return merge.merge_insert_only(patterns, active, ["server_id", "pattern"])
+    return merge.merge_insert_only(patterns, active, KEYS[JOB_PATTERN])
 
 
 def merged_sources(sources: DataFrame, requests: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def merged_sources(sources: DataFrame, requests: DataFrame) -> DataFrame:
 
     A new source has no `db_id` until its catalog is first read.
     """
-    wanted = _latest(requests, SOURCE, "database_name").withColumns(
+    wanted = _latest(requests, SOURCE).withColumns(
         {
             "db_id": F.lit(None).cast("bigint"),
             "folder_name": F.lit(None).cast("string"),
@@ -96,7 +103,7 @@ def merged_specs(specs: DataFrame, requests: DataFrame, sources: DataFrame) -> D
     database_key = F.lower("database_name").alias("database_key")
     owners = sources.select("db_id", *SOURCE_KEY, database_key)
     wanted = (
-        _latest(requests, TABLE_SPEC, "database_name")
+        _latest(requests, TABLE_SPEC)
         .select("server_id", database_key, "schema_name", "table_name", *SPEC_POLICY)
         .join(owners, ["server_id", "database_key"])
         .withColumn("is_active", F.lit(True))
@@ -123,22 +130,24 @@ def set_aside(
     table = F.when(is_spec, F.struct(F.lower("schema_name"), F.lower("table_name")))
     key = F.struct("server_id", "target", F.lower("entry_name"), table)
     keyed = requests.dropDuplicates(["request_id"]).withColumn("entry_key", F.lower("entry_name"))
-    latest = requests.groupBy(key).agg(
-        F.max(F.struct("requested_at", "request_id"))["request_id"].alias("request_id")
+    latest = (
+        requests.groupBy(key)
+        .agg(F.max(F.struct("requested_at", "request_id")).alias("last"))
+        .select("last.request_id", F.lit(True).alias("is_latest"))
     )
     registered = sources.select("server_id", F.lower("database_name").alias("entry_key")).distinct()
     known = (requests if servers is None else servers).select("server_id").distinct()
     lacks_table = F.col("schema_name").isNull() | F.col("table_name").isNull()
     needs_server = F.col("target").isin(SETTING, JOB_PATTERN)
     reason = (
-        F.when(~F.col("target").isin(*TARGETS), "unknown_target")
+        F.when(~F.col("target").isin(*KEYS), "unknown_target")
         .when(F.col("entry_name").isNull() | (is_spec & lacks_table), "placeholder")
         .when(needs_server & F.col("is_known").isNull(), "unknown_server")
-        .when(is_spec & F.col("is_registered").isNull(), "unregistered_database")
+        .when(is_spec & F.col("is_registered").isNull(), UNREGISTERED)
         .when(F.col("is_latest").isNull(), "superseded")
     )
     return (
-        keyed.join(latest.select("request_id", F.lit(True).alias("is_latest")), "request_id", "left")
+        keyed.join(latest, "request_id", "left")
         .join(known.withColumn("is_known", F.lit(True)), "server_id", "left")
         .join(registered.withColumn("is_registered", F.lit(True)), registered.columns, "left")
         .select(*requests.columns, reason.alias("reason"))

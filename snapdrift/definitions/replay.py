@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from snapdrift.catalog import layout, model
 from snapdrift.catalog.model import OBJECT, is_kind
@@ -87,6 +87,8 @@ _INDEX_TYPES = {
 
 
 class RawCatalog(NamedTuple):
+    """Rows in the layouts of `sys_objects`, `sys_columns` and `sys_indexes`."""
+
     objects: DataFrame
     columns: DataFrame
     indexes: DataFrame
@@ -140,7 +142,7 @@ def _object_id(qualified_name: Column) -> Column:
 def _as_table(rows: DataFrame, name: str) -> DataFrame:
     """Give rows the declared layout of a raw table; columns they lack are false or null."""
 
-    def value(field) -> Column:
+    def value(field: StructField) -> Column:
         given = F.col(field.name) if field.name in rows.columns else F.lit(None)
         typed = given.cast(field.dataType)
         return (is_true(typed) if field.dataType == BooleanType() else typed).alias(field.name)

@@ -18,7 +18,8 @@ def folder_claims(snapshot: DataFrame, tree: DataFrame) -> DataFrame:
     The old manifest, the one in the tree, is what lets a retired database's folder be cleaned up.
     A server without a new manifest manages nothing.
     """
-    new = snapshot.where(F.col("object_type") == MANIFEST).select("server_id", path_key(), "content")
+    is_manifest = F.col("object_type") == MANIFEST
+    new = snapshot.where(is_manifest).select("server_id", path_key(), "content")
     # Unless some manifest has an unusual name, no other stored file needs to enter the join.
     has_usual_name = F.col("path_key").endswith(MANIFEST_FILE)
     candidates = tree.select(path_key(), "content").where(

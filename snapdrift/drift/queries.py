@@ -42,7 +42,9 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drift_report(spark: SparkSession, data_dir: str, limit: int = compare.REPORT_LIMIT) -> DataFrame:
+def drift_report(
+    spark: SparkSession, data_dir: str, limit: int = compare.REPORT_LIMIT
+) -> DataFrame:
     """Report each server's first differences in reading order, and how many more there are."""
     statuses = drift_check(spark, data_dir)
     differences = materialize(statuses.where(F.col("status") != compare.UNCHANGED))

@@ -22,7 +22,8 @@ def fit(
     """
     classes = dict(examples.groupBy("label").sum("weight").collect())
     if min(classes.get(True, 0), classes.get(False, 0)) < MIN_EXAMPLES_PER_CLASS:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {PRIOR}D AS score FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, {PRIOR}D AS score FROM __THIS__")
+        return PipelineModel([constant])
     regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=iterations)
     training = featurizer.transform(examples.withColumn("label", F.col("label").cast("double")))
     return PipelineModel([featurizer, regression.fit(training)])

@@ -18,6 +18,6 @@ def signatures(objects: DataFrame) -> DataFrame:
 
 
 def similar_databases(objects: DataFrame) -> DataFrame:
-    """Pairs of databases that share most of their objects. Tiny ones say too little to be paired."""
+    """Pairs of databases that share most of their objects. Tiny ones are never paired."""
     pairs = similar_pairs(signatures(objects), MIN_SIMILARITY, MIN_SIGNATURE_SIZE)
     return pairs.toDF("db_a", "db_b", "similarity")

@@ -33,7 +33,8 @@ def run_features(runs: DataFrame, log: DataFrame) -> DataFrame:
     runs = runs.where(F.col("export_mode") != OFF).select("*", _day("started_at"))
     building = log.where(F.col("origin") == BUILDER)
     is_error = F.col("log_level") == ERROR
-    logged = building.select("server_id", _day("logged_at"), is_error.cast("int").alias("had_error"))
+    had_error = is_error.cast("int").alias("had_error")
+    logged = building.select("server_id", _day("logged_at"), had_error)
     history = (
         union_all([runs.select("server_id", "day"), logged])
         .groupBy("server_id", "day")

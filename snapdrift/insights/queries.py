@@ -94,10 +94,11 @@ def run_failure_forecast(
     is_past = F.col("started_at") < moment(forecast_start)
     model = forecast.learn(runs.where(is_past))
     scored = classifier.with_score(runs.where(~is_past), model)
+    quality = classifier.quality(scored, "failed")
     concurrently(
         spark,
         lambda: model.save(warehouse.new_folder("failure_model")),
-        lambda: warehouse.table("failure_model_quality").write(classifier.quality(scored, "failed")),
+        lambda: warehouse.table("failure_model_quality").write(quality),
     )
     return scored.select("run_id", "server_id", "failed", F.col("score").alias("risk"))
 
@@ -122,4 +123,4 @@ def log_message_templates(
     counted = Warehouse(spark, out_dir).table("log_templates").write(summary)
     by_shape = learned.select("shape", "template").join(counted.drop("example"), "template")
     rows = log.select("log_id", "log_level", "shape").distinct()
-    return rows.join(by_shape, "shape").select("log_id", "log_level", "template", "n_rows")
+    return rows.join(by_shape, "shape", "left").select("log_id", "log_level", "template", "n_rows")

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +74,7 @@ def scored_columns(objects: DataFrame, columns: DataFrame, model_path: str) -> D
     def score_fold(held_out: int) -> DataFrame:
         examples = kinds.where(~F.col("fold").isin(held_out, _UNLABELLED))
         hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=N_FEATURES)
-        learned: PipelineModel = classifier.fit(examples, hashing, REGULARIZATION, ITERATIONS)
+        learned = classifier.fit(examples, hashing, REGULARIZATION, ITERATIONS)
         if held_out == _UNLABELLED:
             learned = classifier.saved_and_reloaded(learned, model_path)
         unseen = kinds.where(F.col("fold") == held_out).select(*_FACTS, "fold", "clues").distinct()

@@ -1,5 +1,6 @@
 WITH RECURSIVE nodes AS (
-    SELECT db_id, object_id, lower(full_name) AS name, if(kind = 'U', NULL, lower(definition)) AS text
+    SELECT db_id, object_id, lower(full_name) AS name,
+        if(kind = 'U', NULL, lower(definition)) AS text
     FROM user_objects WHERE kind IN ('U', 'V', 'P', 'FN', 'IF', 'TF', 'TR', 'DT')
 ),
 uses AS (

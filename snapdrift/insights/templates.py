@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, ordered_list
-from snapdrift.functions.text import fill, substitute
+from snapdrift.functions.text import fill, substitute, text_if
 from snapdrift.operators.joins import join_summary
 from snapdrift.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def _drafts(shapes: DataFrame) -> DataFrame:
         .where(F.col("n_alternatives") > MAX_ALTERNATIVES)
     )
     varies = F.col("n_alternatives").isNotNull() & ~F.col("word").eqNullSafe(F.col("dominant"))
-    text = F.array_join(ordered_list(F.when(varies, WILDCARD).otherwise(F.col("word")), ["offset"]), " ")
+    text = F.array_join(ordered_list(text_if(varies, WILDCARD, F.col("word")), ["offset"]), " ")
     merged = F.regexp_replace(text, r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++", WILDCARD)
     return (
         join_summary(tokens, crowded, place, "left")

@@ -15,7 +15,8 @@ SELECT table_name, column_name, action,
     if(action = 'drop', NULL, count(*) - count(shown)) AS n_null,
     if(action = 'drop', NULL, count(DISTINCT shown)) AS n_distinct
 FROM (
-    SELECT *, CASE WHEN column_name = 'c_name' THEN '***' WHEN action = 'keep' THEN value END AS shown
+    SELECT *,
+        CASE WHEN column_name = 'c_name' THEN '***' WHEN action = 'keep' THEN value END AS shown
     FROM cells
 )
 GROUP BY table_name, column_name, action

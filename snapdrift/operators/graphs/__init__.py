@@ -33,7 +33,7 @@ def _by_size(
 
 
 def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For each `node` with an edge, its `component`: the lowest node that it shares a cycle with."""
+    """For each `node` with an edge, its `component`: the lowest node on a cycle with it."""
     return _by_size(edges, task_edges, in_task.strong_components, by_joins.strong_components)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
 from snapdrift.operators.joins import union_all
+from snapdrift.session import concurrently
 from snapdrift.sources.scratch import materialize
 
 # Searches advance one edge at a time up to this distance, which is cheapest for the usual
@@ -125,19 +126,24 @@ def _clusters(edges: DataFrame) -> DataFrame:
     return members.join(lowest, ["graph", "leader"]).drop("leader")
 
 
-def layers(edges: DataFrame) -> DataFrame:
-    """Each node's component, level and cluster."""
+def _levels(edges: DataFrame) -> DataFrame:
     components = materialize(strong_components(edges))
     acyclic = materialize(
         _at_both_ends(edges, components, "component")
         .where(F.col("src_component") != F.col("dst_component"))
         .select("graph", "src", "dst")
     )
-    return (
-        components.join(_longest_paths(acyclic), ["graph", "node"], "left")
-        .join(_clusters(edges), ["graph", "node"])
-        .select("graph", "node", "component", or_zero("level").alias("level"), "cluster")
+    return components.join(_longest_paths(acyclic), ["graph", "node"], "left").select(
+        "graph", "node", "component", or_zero("level").alias("level")
+    )
+
+
+def layers(edges: DataFrame) -> DataFrame:
+    """Each node's component, level and cluster."""
+    levels, clusters = concurrently(
+        edges.sparkSession, lambda: _levels(edges), lambda: _clusters(edges)
     )
+    return levels.join(clusters, ["graph", "node"])
 
 
 def reach(edges: DataFrame) -> DataFrame:

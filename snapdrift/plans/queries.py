@@ -45,7 +45,7 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str | None = None
 ) -> DataFrame:
-    """A dry run of `publish_snapshot`: which paths it would write or delete, and for which server."""
+    """Preview `publish_snapshot`: which paths it would write or delete, and for which server."""
     state = State.open(spark, data_dir, out_dir)
     plan = writer.plan_publishing(state, _inventory(state, mode))
     changes = plan.where(F.col("action").isin(sync.WRITTEN, sync.DELETED))

@@ -30,6 +30,7 @@ def episodes(runs: DataFrame, log: DataFrame) -> DataFrame:
             F.count("*").alias("n_checks"),
             (F.max("check_no") + 1).alias("check_no"),
         )
-        .join(checks.withColumnRenamed("run_id", "resolved_run_id"), ["server_id", "check_no"], "left")
+        .join(checks, ["server_id", "check_no"], "left")
+        .withColumnRenamed("run_id", "resolved_run_id")
         .drop("stretch", "check_no")
     )

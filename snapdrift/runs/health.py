@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.control.targets import OFF
 from snapdrift.functions.columns import or_zero
+from snapdrift.functions.text import text_if
 from snapdrift.operators.joins import join_summary, union_all
 from snapdrift.operators.ordering import aggregate_preceding
 from snapdrift.runs.log import BUILDER, DATABASE, ERROR, INFO
@@ -33,11 +34,11 @@ def attempts(log: DataFrame) -> DataFrame:
 
 def outcome() -> Column:
     """An attempt's outcome. One with only warnings found the database absent or offline."""
-    return F.when(F.col("has_error"), "failed").when(F.col("has_info"), "ok").otherwise("unavailable")
+    return text_if("has_error", "failed", text_if("has_info", "ok", "unavailable"))
 
 
 def outages(tried: DataFrame) -> DataFrame:
-    """One row per longest stretch of bad `attempts`, which is all that share their next good one."""
+    """One row per longest stretch of bad `attempts`: all that share their next good one."""
     good = F.when(outcome() == "ok", F.struct("run_id", "logged_at"))
     return (
         aggregate_preceding(
@@ -81,10 +82,14 @@ def staleness(sources: DataFrame, deliveries: DataFrame, runs: DataFrame) -> Dat
     Snapshots are sorted in among their server's runs, newest first, so the runs that a snapshot
     has missed are simply those before it. No source is paired with every run.
     """
-    delivered = newest_runs(deliveries).withColumnRenamed("scope_name", "database_name")
+    delivered = (
+        newest_runs(deliveries)
+        .withColumnRenamed("scope_name", "database_name")
+        .join(runs.select("run_id", "started_at"), "run_id", "left")
+    )
     snapshots = (
         sources.where("is_active")
-        .join(delivered.join(runs.select("run_id", "started_at"), "run_id", "left"), DATABASE, "left")
+        .join(delivered, DATABASE, "left")
         .select("db_id", "server_id", "run_id", "started_at", F.lit(0).alias("n_runs"))
     )
     counted = runs.where(F.col("export_mode") != OFF).select(

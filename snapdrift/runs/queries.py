@@ -71,7 +71,8 @@ def run_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     recent, n_recent = F.sort_array("recent"), F.size("recent")
     lower, upper = (F.get(recent, (n / 2).cast("int")) for n in (n_recent - 1, n_recent))
     usual = F.when(n_recent >= MIN_RECENT_RUNS, (lower + upper) / 2)
-    return recent_values(timed, ["run_id"], ["server_id"], "duration", RECENT_RUNS, "recent").select(
+    runs = recent_values(timed, ["run_id"], ["server_id"], "duration", RECENT_RUNS, "recent")
+    return runs.select(
         "run_id",
         "server_id",
         F.col("duration").cast("double").alias("duration_s"),

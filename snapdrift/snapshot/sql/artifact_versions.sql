@@ -9,8 +9,9 @@ WITH stretches AS (
     GROUP BY server_id, scope_name, file_path, text, stretch
 )
 SELECT s.server_id, s.scope_name, s.file_path,
-    row_number() OVER (PARTITION BY s.server_id, s.scope_name, s.file_path ORDER BY from_run_id)::INT
-        AS version_no,
+    row_number() OVER (
+        PARTITION BY s.server_id, s.scope_name, s.file_path ORDER BY from_run_id
+    )::INT AS version_no,
     from_run_id, to_run_id,
     CASE WHEN n.run_id IS NOT NULL THEN 'changed' WHEN to_run_id IS NOT NULL THEN 'removed' END
         AS ended_by,

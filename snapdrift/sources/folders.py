@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder."""
+
     is_folder: bool
     modified_ms: int
 

@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.functions.paths import ancestors
@@ -47,7 +47,7 @@ def spread(df: DataFrame, column: str) -> DataFrame:
 def storable_files(files: DataFrame) -> DataFrame:
     """The files that a folder tree can hold, none of which can lead out of it."""
 
-    def is_plain(segment):
+    def is_plain(segment: Column) -> Column:
         return ~segment.isin("", ".", "..") & (F.octet_length(segment) <= MAX_SEGMENT_BYTES)
 
     well_formed = files.where(

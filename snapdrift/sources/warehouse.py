@@ -22,6 +22,8 @@ _TAG = re.compile(r"[\w.-]+")
 
 
 class Version(NamedTuple):
+    """One version folder of a table."""
+
     number: int
     tag: str | None
     path: str

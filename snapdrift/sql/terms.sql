@@ -164,7 +164,8 @@ server_profiles AS (
     SELECT server_id,
         max(setting_value) FILTER (setting_key = 'ExportMode') AS mode,
         max(setting_value) FILTER (setting_key = 'ConfigDataMaxRows') AS row_limit,
-        coalesce(nullif(max(setting_value) FILTER (setting_key = 'Environment'), ''), 'PROD') AS env,
+        coalesce(nullif(max(setting_value) FILTER (setting_key = 'Environment'), ''),
+            'PROD') AS env,
         coalesce(nullif(max(setting_value) FILTER (setting_key = 'ServerLabel'), ''),
             server_name) AS label,
         '_Server/' || regexp_replace(env, '[\\/:*?"<>|]', '_', 'g')

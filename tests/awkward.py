@@ -13,7 +13,7 @@ from tests.fleets import FleetFiles, at, prop, schedule, spec, sql_type, step
 
 SERVERS = range(1, 8)
 DATABASES = ["Shop", "shop", "Büro", "a:b", "Mart"]
-NAMES = ["Rate", "rate", "a/b", "a_b", "x]y", "it's", "ÜberSicht", "two words", "[odd", "Plan", "T9"]
+NAMES = ["Rate", "rate", "a/b", "a_b", "x]y", "it's", "ÜberSicht", "two words", "[odd", "P", "T9"]
 SCHEMAS = ["dbo", "dbo", "dbo", "DBO", "c]g"]
 KINDS = "U U U U U U V P FN IF TF TR TR DT SC AT TT SO SN F F F F F C C C IT".split()
 COLUMNS = "entry_no Entry_Key text_value amount ratio is_enabled valid_from changed_at".split() + [
@@ -38,7 +38,9 @@ TYPES = [
     sql_type("varchar", 8, schema="c]g"),
 ]
 SECRETS = ["fake-one-1", "it's-fake-2", "'fake''3'", "short", "fake-one-1x", "😀" * 8]
-TEXTS = ["", "NULL", "a", "ab", "B", "it's", "x\r\nGO\r\ny", "\r", "a\n\nb", "\\n${x}", "😀", "\uffe0"]
+TEXTS = ["", "NULL", "a", "ab", "B", "it's", "x\r\nGO\r\ny", "\r", "a\n\nb", "\\n${x}"]
+# These two sort differently by code point than by UTF-16 unit.
+TEXTS += ["😀", "\uffe0"]
 VALUES = {
     "entry_key": TEXTS,
     "text_value": [*TEXTS, "' + NCHAR(13) + N'", "'); --", "a, b", " pad ", "\u2028\x00"],
@@ -53,6 +55,7 @@ VALUES = {
 }
 PATTERNS = ["%", "load%", "%[_]%", "[a-l]%", "[^a-l]%", "L_ad", "[", "%[]", "%.*", "%50[%]", "%(%"]
 JOBS = ["Load", "load", "Load_2", "Sync 50%", "a/b", "a_b", "x.*", "Re(do)", "Über"]
+SUBSYSTEMS = ["TSQL", "TSQL", "CmdExec"]
 FOLDERS = ["Shop/PROD", "shop/prod", "Shop/PROD2", "Shop/TEST", "Mart/PROD", "Mart/TEST", "Old/DEV"]
 FILES = [
     "Tables/a.sql",
@@ -111,7 +114,10 @@ class _Draw(Random):
     def catalog(self) -> str:
         def record() -> str:
             columns = [
-                {"name": self.choice(["id", "ID", "x", 7]), "type": self.choice(["int", "bit", None])}
+                {
+                    "name": self.choice(["id", "ID", "x", 7]),
+                    "type": self.choice(["int", "bit", None]),
+                }
                 for _ in range(3)
             ]
             fields = {
@@ -178,7 +184,7 @@ def _control_data(fleet: FleetFiles, draw: _Draw) -> None:
     for server_id in SERVERS:
         for name in draw.sample(JOBS, 5):
             steps = [
-                step(number, draw.maybe(DATABASES), subsystem=draw.choice(["TSQL", "TSQL", "CmdExec"]))
+                step(number, draw.maybe(DATABASES), subsystem=draw.choice(SUBSYSTEMS))
                 for number in draw.some([1, 2], 2)
             ]
             schedules = [schedule(n, draw.choice("aaB")) for n in draw.some(range(9), 2)]
@@ -300,18 +306,19 @@ def _files(fleet: FleetFiles, draw: _Draw) -> None:
                     arrival = at(days=draw.choice([1, 2, 27]))
                     fleet.delivered(path, draw.script(), received_at=arrival, **filing)
                 for name in draw.some(["catalog.jsonl", "Catalog.jsonl"], 2):
-                    fleet.delivered(f"{folder}/{name}", draw.catalog(), object_type="Catalog", **filing)
+                    path = f"{folder}/{name}"
+                    fleet.delivered(path, draw.catalog(), object_type="Catalog", **filing)
         for run_id in draw.some(run_ids[-3:], 3):
-            manifest = fleet.manifest(draw.file(draw.some(MANIFEST_LINES, 5)), server_id, run_id=run_id)
+            content = draw.file(draw.some(MANIFEST_LINES, 5))
+            manifest = fleet.manifest(content, server_id, run_id=run_id)
             if server_id == 2:
                 manifest["file_path"] = "_Server/folders.lst"
-        fleet.stored(
-            "_SERVER/folders.lst" if server_id == 2 else f"_server/PROD/host{server_id}/manifest.txt",
-            draw.file(draw.some(MANIFEST_LINES, 3)),
-        )
+        path = "FOLDERS.lst" if server_id == 2 else f"PROD/host{server_id}/manifest.txt"
+        fleet.stored(f"_server/{path}", draw.file(draw.some(MANIFEST_LINES, 3)))
     everywhere = [f"{folder}/{name}" for folder in FOLDERS for name in FILES]
     for path in [*draw.sample(everywhere, 55), *STRAY_PATHS, "_Server/PROD/old/Jobs/j.sql"]:
-        fleet.stored(path, draw.maybe([draw.script()], 0.95) or "", modified_at=at(days=draw.random()))
+        content = draw.maybe([draw.script()], 0.95) or ""
+        fleet.stored(path, content, modified_at=at(days=draw.random()))
     for folder in FOLDERS:
         fleet.stored(f"{folder}/catalog.jsonl", draw.catalog())
         quoted = [secret.replace("'", "''") for secret in draw.sample(SECRETS, 3)]
@@ -322,11 +329,12 @@ def _runs(fleet: FleetFiles, draw: _Draw) -> None:
     messages = [f"Drift: {kind} {path}" for kind in ("CHANGED", "MISSING") for path in FILES[:3]]
     for server_id, night in draw.sample([(s, n) for s in SERVERS[1:] for n in range(1, 15)], 75):
         run_id, start = night * 10 + server_id, {"days": night * 2 - 1}
+        endings = [at(**start, seconds=seconds) for seconds in (-0.5, 8, 9.25, 10, 4000)]
         fleet.run(
             run_id,
             server_id=server_id,
             started_at=at(**start),
-            finished_at=draw.maybe([at(**start, seconds=s) for s in (-0.5, 8, 9.25, 10, 4000)], 0.93),
+            finished_at=draw.maybe(endings, 0.93),
             export_mode=draw.choice(["Off", *["Export", "DriftCheck", "DriftCheck"] * 4]),
         )
         for _ in range(draw.randint(0, 8)):

@@ -11,7 +11,7 @@ from tests.fleets import FleetFiles
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

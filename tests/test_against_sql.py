@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same rows as that SQL does in a second engine."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snapdrift import sql
@@ -10,18 +12,27 @@ from tests.support import assert_agrees_with_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if sql.fixed_columns(job)}
 FLEET_JOBS = [name for name, job in JOBS.items() if ".lake." not in job.__module__]
+CASES = [*(("sample", name) for name in JOBS), *(("awkward", name) for name in FLEET_JOBS)]
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return fill_awkwardly(FleetFiles(tmp_path_factory.mktemp("awkward")), seed=1).write()
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_agrees_with_sql(spark, JOBS[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", FLEET_JOBS)
-def test_awkward_fleet(spark, awkward_dir, name):
-    assert_agrees_with_sql(spark, JOBS[name], awkward_dir)
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The selected cases, started side by side: on so little data each one mostly waits."""
+    awkward = fill_awkwardly(FleetFiles(tmp_path_factory.mktemp("awkward")), seed=1)
+    folders = {"sample": sample_dir, "awkward": awkward.write()}
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (tables, name): pool.submit(assert_agrees_with_sql, spark, JOBS[name], folders[tables])
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_agrees_with_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -99,7 +99,8 @@ def test_only_one_standard_json_object_is_accepted(spark):
             return False
 
     # Damaged on purpose.
-    values = ["{}", ' {"a":[1,{"b":null}]}', '{"a":1,"a":2}', '{"_seal":{}}', "[{}]", "1", '"x"', "{"]
+    values = ["{}", ' {"a":[1,{"b":null}]}', '{"a":1,"a":2}', '{"_seal":{}}']
+    values += ["[{}]", "1", '"x"', "{"]
     values += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', "{a:1}", '{"a":"\t"}', '{"a":"\\x"}']
     texts = map("".join, itertools.product(values, ["", " \t", " x", "]", "}", ",{}", "{}", "//"]))
     results = evaluate(spark, is_json_object, texts)
@@ -110,9 +111,9 @@ def test_inserts_of_every_type_read_back_exactly(spark):
     draw = random.Random(0)
     pieces = ["'", "''", "\r", "\n", ", ", "NULL", "' + NCHAR(13) + N'", ");", "\\", "😀", "N", " "]
     schema = (
-        "`a.b]` string, real double, single float, exact decimal(38,18), whole bigint, flag boolean,"
-        " data binary, day date, clock timestamp_ntz, instant timestamp, items array<string>,"
-        " pairs map<string,int>"
+        "`a.b]` string, real double, single float, exact decimal(38,18), whole bigint,"
+        " flag boolean, data binary, day date, clock timestamp_ntz, instant timestamp,"
+        " items array<string>, pairs map<string,int>"
     )
 
     def row() -> list:
@@ -141,7 +142,9 @@ def test_inserts_of_every_type_read_back_exactly(spark):
     parsed = inserts.read_inserts(lines, rows.schema.fields).where("is_readable")
 
     def exact(df):
-        return df.withColumns({"instant": F.unix_micros("instant"), "pairs": F.map_entries("pairs")})
+        return df.withColumns(
+            {"instant": F.unix_micros("instant"), "pairs": F.map_entries("pairs")}
+        )
 
     assert_rows(exact(parsed.select("row.*")), exact(rows))
     assert lines.where(F.col("line").rlike(r"[\r\n]")).isEmpty()
@@ -159,7 +162,7 @@ def test_damaged_inserts_are_not_readable(spark):
 
 def test_a_file_hashes_alike_whole_and_in_parts(spark, monkeypatch):
     monkeypatch.setattr(documents, "PART_LINES", 3)
-    lines = [(size, n, "" if n % 2 else f"line {n}") for size in range(1, 9) for n in range(1, size + 1)]
+    lines = [(size, n + 1, f"line {n}" * (n % 2)) for size in range(1, 9) for n in range(size)]
     numbered = spark.createDataFrame(lines, "file int, line_no int, line string")
     parts = documents.assemble_parts(numbered, ["file"])
     hashed = parts.withColumn("hash", documents.part_hashes("content"))

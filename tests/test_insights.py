@@ -40,7 +40,7 @@ def test_sensitive_columns_are_recognized_without_their_databases_labels(
     flipped = fleet.sys_columns.withColumn("is_sensitive", F.expr("is_sensitive <> (db_id = 1)"))
     again = sensitivity.scored_columns(fleet.sys_objects, flipped, warehouse.new_folder("other"))
     before, after = (
-        [row.score for row in rows.where("db_id = 1").dropna().orderBy("object_id", "column_id").collect()]
+        [row.score for row in sorted(rows.where("db_id = 1").dropna().collect())]
         for rows in (scored, again)
     )
     assert before and after == pytest.approx(before, abs=1e-6)
@@ -81,7 +81,8 @@ def learned_templates(spark, fleet, messages: list[str]) -> list[str]:
 def test_templates_keep_the_wording_and_drop_the_names(spark, fleet):
     tables = [*ascii_lowercase, "two words"]
     messages = [f"Table {name} was skipped." for name in tables]
-    messages += [f"Run {state} in {n} ms.\r\nDetail {n}" for state in ("ended", "failed") for n in (7, 81)]
+    for state, n in itertools.product(("ended", "failed"), (7, 81)):
+        messages.append(f"Run {state} in {n} ms.\r\nDetail {n}")
     assert set(learned_templates(spark, fleet, messages)) == {
         "Table <*> was skipped.",
         "Run ended in <*> ms.",

@@ -48,7 +48,8 @@ def test_sorting_splits_a_run_of_equal_rows(lopsided):
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.min])
 def test_a_running_aggregate_equals_a_window(lopsided, aggregate):
-    running = ordering.aggregate_preceding(lopsided, [F.desc("id")], ["key"], "value", aggregate, "x")
+    order = [F.desc("id")]
+    running = ordering.aggregate_preceding(lopsided, order, ["key"], "value", aggregate, "x")
     before = in_group().rowsBetween(Window.unboundedPreceding, -1)
     assert_rows(running, lopsided.withColumn("x", aggregate("value").over(before)))
 
@@ -208,12 +209,18 @@ def test_a_keyed_diff_treats_null_nan_and_zero_as_values(spark):
     frames = (spark.createDataFrame(rows + [before[-1]], schema) for rows in (before, after))
     assert_rows(
         diff.diff_by_key(*frames, ["id"]),
-        [(2, "changed", "a.b,text"), (3, "removed", None), (4, "ambiguous", None), (5, "added", None)],
+        [
+            (2, "changed", "a.b,text"),
+            (3, "removed", None),
+            (4, "ambiguous", None),
+            (5, "added", None),
+        ],
     )
 
 
 def test_masking_hides_nulls_too_and_refuses_a_typo(spark):
-    rows = spark.createDataFrame([(1, None, 2.5, "x")], "id int, name string, pay double, pin string")
+    schema = "id int, name string, pay double, pin string"
+    rows = spark.createDataFrame([(1, None, 2.5, "x")], schema)
     masked = masking.mask_columns(rows, mask=["NAME", "pay", "pin"], exclude=["Pin"])
     assert_rows(masked, [(1, "***", None)])
     with pytest.raises(ValueError, match="nmae"):

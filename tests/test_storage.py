@@ -14,7 +14,7 @@ from tests.support import assert_rows, by_key
 def test_a_failed_write_leaves_the_previous_version(spark, warehouse):
     table = warehouse.table("numbers")
     table.write(spark.range(2))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
     with pytest.raises(Exception, match="stop"):
         table.write(failing, "night")
 
@@ -74,8 +74,9 @@ def test_a_tree_holds_any_name_and_nothing_escapes_it(spark, tmp_path, monkeypat
     refused = ["../up", "/root", "x", "x/y", "a//b", "a/./b", "a/", "", "t\tab", "ü" * 101]
     rows = [*stored.items(), *((name, "refused") for name in [*refused, "a/" * 500 + "b"])]
     folder = tmp_path / "out dir%20ü"
+    wanted = spark.createDataFrame(rows, "file_path string, content string")
 
-    root = tree.write_tree(spark.createDataFrame(rows, "file_path string, content string"), str(folder))
+    root = tree.write_tree(wanted, str(folder))
 
     files = tree.read_artifact_tree(spark, root)
     assert by_key(files, "file_path", "content") == stored | {"bom": "\ufeffx"}

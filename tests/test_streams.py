@@ -60,7 +60,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(
     assert_rows(job(spark, data_dir, warehouse.root), expected)
 
 
-def test_a_row_between_two_incidents_joins_them_unless_it_is_late(spark, fleet, warehouse, tmp_path):
+def test_a_row_between_two_incidents_joins_them_unless_late(spark, fleet, warehouse, tmp_path):
     first, last, other = (fleet.log(1, "WARN", logged_at=at(minutes=m)) for m in (0, 60, 120))
     bridge = fleet.log(1, "ERROR", logged_at=at(minutes=30), database_name="Shop")
     late = fleet.log(1, "ERROR", logged_at=at(minutes=90), received_at=at(days=2))

@@ -79,7 +79,9 @@ def test_a_repeated_key_fails_the_load(spark, fleet):
         catalog.catalog_load(spark, fleet.write())
 
 
-def test_catalog_lines_are_written_in_order_and_read_back_typed(spark, fleet, warehouse, many_partitions):
+def test_catalog_lines_are_written_in_order_and_read_back_typed(
+    spark, fleet, warehouse, many_partitions
+):
     shop.add_shop(fleet)
     fleet.object(1, "SC", "only_a_schema", db_id=2)
     lines = catalog.catalog_jsonl_export(spark, fleet.write(), warehouse.root).orderBy("line_no")
@@ -137,8 +139,8 @@ def test_the_content_hash_covers_the_raw_text_as_utf16(spark, fleet):
     contents = {"a": "\ufeff😀\r\nx ", "b": "😀\nx ", "c": ""}
     for path, content in contents.items():
         fleet.delivered(path, content)
-    hashes = by_key(snapshot.fingerprint_artifacts(spark, fleet.write()), "file_path", "content_hash")
-    assert hashes == {
+    fingerprints = snapshot.fingerprint_artifacts(spark, fleet.write())
+    assert by_key(fingerprints, "file_path", "content_hash") == {
         path: hashlib.sha256(content.encode("utf-16-le")).hexdigest()
         for path, content in contents.items()
     }
