@@ -111,11 +111,14 @@ def _quoted_spans(files: DataFrame, widths: DataFrame, salt: str) -> DataFrame:
     """
     pieces, width = F.col("pieces"), F.col("width")
     last_start = F.size(pieces) - width
-    spans = F.transform(
-        F.when(last_start >= 2, F.sequence(F.lit(2), last_start)),
-        lambda start: F.array_join(F.slice(pieces, start, width), "'"),
-    )
-    long_spans = F.filter(spans, lambda span: F.octet_length(span) >= MIN_SECRET_LENGTH)
+
+    def span(start: Column) -> Column:
+        # Unlike slice, indexing does not copy the whole array each time.
+        run = F.transform(F.sequence(start, start + width - 1), lambda i: F.element_at(pieces, i))
+        return F.array_join(run, "'")
+
+    spans = F.transform(F.when(last_start >= 2, F.sequence(F.lit(2), last_start)), span)
+    long_spans = F.filter(spans, lambda text: F.octet_length(text) >= MIN_SECRET_LENGTH)
     return (
         files.select(
             "file_path",

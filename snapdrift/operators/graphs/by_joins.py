@@ -1,17 +1,15 @@
 """Graph measures by repeated joins, for graphs of any size.
 
 Every step is written to shared storage, which keeps plans short and survives lost executors.
-Nodes follow shortcuts found in earlier steps as well as edges, so the number of steps grows with
-the logarithm of the longest chain rather than with its length.
+Nodes follow shortcuts found in earlier steps as well as edges, so a long chain takes far fewer
+steps than it has links.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
-from snapdrift.operators.joins import union_all
+from snapdrift.operators.joins import join_summary, union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.scratch import materialize
 
@@ -24,8 +22,12 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
-def _nodes(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return edges.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def _hop(src: Column, dst: Column) -> Column:
+    return F.struct(src.alias("src"), dst.alias("dst"))
 
 
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -36,51 +38,56 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return edges
 
 
-def _leaders(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each node its `leader`: of all nodes that it reaches, the one with the least hash.
+def _leaders(edges: DataFrame) -> DataFrame:
+    """For each node a `pair`: the first-ranking nodes that it reaches and that reach it.
 
-    Ranking by hash instead of by id keeps shortcuts long when ids rise along a chain.
+    Ranking by hash instead of by id keeps shortcuts long when ids rise along a chain. The previous
+    pair serves as a shortcut too, which is how a leader learns that its followers found a better.
     """
-    state = materialize(_nodes(edges, keys).withColumn("leader", F.col("node")))
-    rank = F.struct(F.xxhash64("leader"), "leader")
+    node = F.col("node")
+
+    def pair(ahead: Column, behind: Column) -> Column:
+        return F.struct(ahead.alias("ahead"), behind.alias("behind"))
+
+    def best(leader: str) -> Column:
+        return F.min_by(leader, F.when(F.col(leader).isNotNull(), F.xxhash64(leader)))
+
+    shortcuts = F.array(
+        *(_hop(node, F.col(f"{age}.ahead")) for age in ("pair", "before")),
+        *(_hop(F.col(f"{age}.behind"), node) for age in ("pair", "before")),
+    )
+    start = pair(node, node)
+    state = materialize(_nodes(edges).withColumns({"pair": start, "before": start}))
     while True:
-        known = state.select(*keys, "node", "leader")
-        hops = edges.unionByName(known.toDF(*keys, "src", "dst"))
-        offers = hops.join(known.withColumnRenamed("node", "dst"), [*keys, "dst"])
-        choices = union_all(
-            [
-                offers.select(*keys, F.col("src").alias("node"), "leader"),
-                known.withColumn("before", F.col("leader")),
-            ]
-        )
-        state = materialize(
-            choices.groupBy(*keys, "node").agg(
-                F.min(rank)["leader"].alias("leader"), F.max("before").alias("before")
+        known = state.select("graph", "node", "pair")
+        hops = edges.union(state.select("graph", F.inline(F.array_distinct(shortcuts))))
+        offers = [
+            hops.join(known.withColumnRenamed("node", giver), ["graph", giver]).select(
+                "graph", F.col(taker).alias("node"), f"pair.{leader}"
             )
+            for taker, giver, leader in (("src", "dst", "ahead"), ("dst", "src", "behind"))
+        ]
+        own = known.select("graph", "node", "pair.*", F.col("pair").alias("before"))
+        state = materialize(
+            union_all([own, *offers])
+            .groupBy("graph", "node")
+            .agg(pair(best("ahead"), best("behind")).alias("pair"), F.max("before").alias("before"))
         )
-        if state.where(F.col("leader") != F.col("before")).isEmpty():
+        if state.where(F.col("pair") != F.col("before")).isEmpty():
             return state.drop("before")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each node's strongly connected component.
 
-    A node whose forward and backward leaders agree shares a cycle with that leader. An edge whose
-    ends have different leaders lies on no cycle, and is left out of the next pass.
+    A node whose two leaders agree shares a cycle with that leader. An edge whose ends have
+    different leaders lies on no cycle, and is left out of the next pass.
     """
-    nodes = _nodes(edges, ["graph"])
+    nodes = _nodes(edges)
+    agree = F.col("pair.ahead") == F.col("pair.behind")
     settled = []
     while not settled or not edges.isEmpty():
-        both_ways = edges.withColumn("forward", F.lit(True)).unionByName(
-            _reversed(edges).withColumn("forward", F.lit(False))
-        )
-        pair = F.struct(
-            F.max(F.when(F.col("forward"), F.col("leader"))).alias("ahead"),
-            F.max(F.when(~F.col("forward"), F.col("leader"))).alias("behind"),
-        )
-        leaders = _leaders(both_ways, ["graph", "forward"]).groupBy("graph", "node")
-        leaders = materialize(leaders.agg(pair.alias("pair")))
-        agree = F.col("pair.ahead") == F.col("pair.behind")
+        leaders = _leaders(edges)
         settled.append(leaders.where(agree).select("graph", "node", "pair.ahead"))
         edges = materialize(
             _at_both_ends(edges, leaders.where(~agree), "pair")
@@ -88,15 +95,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
             .select("graph", "src", "dst")
         )
     members = union_all(settled)
-    lowest = materialize(members.groupBy("graph", "ahead").agg(F.min("node").alias("lowest")))
-    return nodes.join(members.join(lowest, ["graph", "ahead"]), ["graph", "node"], "left").select(
+    lowest = members.groupBy("graph", "ahead").agg(F.min("node").alias("lowest"))
+    labelled = join_summary(members, lowest, ["graph", "ahead"])
+    return nodes.join(labelled, ["graph", "node"], "left").select(
         "graph", "node", F.coalesce("lowest", "node").alias("component")
     )
 
 
 def _longest_paths(edges: DataFrame) -> DataFrame:
     """In a graph without cycles, each node's `level` and the `end` of a path of that length."""
-    start = _nodes(edges, ["graph"]).withColumns({"end": F.col("node"), "level": F.lit(0)})
+    start = _nodes(edges).withColumns({"end": F.col("node"), "level": F.lit(0)})
     state = materialize(start)
     while True:
         known = state.select("graph", "node", "end", "level")
@@ -121,9 +129,8 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _clusters(edges: DataFrame) -> DataFrame:
-    members = _leaders(edges.unionByName(_reversed(edges)), ["graph"])
-    lowest = materialize(members.groupBy("graph", "leader").agg(F.min("node").alias("cluster")))
-    return members.join(lowest, ["graph", "leader"]).drop("leader")
+    both_ways = edges.unionByName(_reversed(edges))
+    return strong_components(both_ways).withColumnRenamed("component", "cluster")
 
 
 def _levels(edges: DataFrame) -> DataFrame:

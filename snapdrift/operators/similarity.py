@@ -32,8 +32,8 @@ def _rare_tokens(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     sets = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False))
     )
-    tokens = sets.select(
-        "is_left", "id", "block", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+    tokens = sets.withColumn("size", F.size("tokens")).select(
+        "is_left", "id", "block", "size", F.explode("tokens").alias("token")
     )
     shareable = (
         tokens.groupBy("block", "token")

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from snapdrift.control.targets import DRIFT_CHECK, EXPORT
 from snapdrift.drift import sync
-from snapdrift.functions.columns import count_of, or_zero
+from snapdrift.functions.columns import count_of
 from snapdrift.functions.paths import path_key
 from snapdrift.plans import export, rendering, writer
 from snapdrift.plans.state import State
 from snapdrift.runs import status
-from snapdrift.session import concurrently
 from snapdrift.snapshot.deliveries import SCOPE
 from snapdrift.sources.fleet import Fleet
 
@@ -82,6 +81,17 @@ def drift_check_run(
     )
 
 
+def sync_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str | None = None
+) -> DataFrame:
+    """Publish or check each server's snapshot as its mode says, and total what happened.
+
+    This is the second step of a night on its own; `mode` overrides the servers' setting.
+    """
+    state = State.open(spark, data_dir, out_dir)
+    return writer.publish_or_check(state, _inventory(state, mode))
+
+
 def nightly_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, night: str | None = None
 ) -> DataFrame:
@@ -94,11 +104,7 @@ def nightly_export(
     night = night or state.next_night()
     servers, scopes, runs = export.run_export(state, night)
     inventory = writer.take_inventory(state, runs, night=night)
-    verdicts, (plan, _) = concurrently(
-        spark,
-        lambda: writer.check(state, inventory, night),
-        lambda: writer.publish(state, inventory, night),
-    )
+    synced = writer.publish_or_check(state, inventory, night)
 
     outcomes = scopes.groupBy("server_id").agg(
         count_of("outcome", export.REFRESHED).alias("n_refreshed"),
@@ -114,13 +120,14 @@ def nightly_export(
     )
     return (
         servers.join(outcomes, "server_id")
-        .join(sync.sync_counts(plan), "server_id", "left")
-        .join(verdicts.select("server_id", "n_drifted"), "server_id", "left")
+        .join(synced.drop("export_mode"), "server_id", "left")
         .select(
             "server_id",
             "export_mode",
             *outcomes.columns[1:],
             second_step.alias("second_step"),
-            *(or_zero(name).alias(name) for name in ("n_written", "n_deleted", "n_drifted")),
+            "n_written",
+            "n_deleted",
+            "n_drifted",
         )
     )

@@ -70,7 +70,7 @@ def replace_scopes(
 
     previous = table.read_or(lambda: table.write(newest(deliveries.where(~is_new))))
     batch = deliveries.where(is_new)
-    replaced = upkeep.newer_scopes(previous, batch)
+    replaced = upkeep.arriving_scopes(previous, batch).where("is_newer")
     merged = table.write(upkeep.with_scopes_replaced(previous, newest(batch), replaced))
 
     before, after = F.col("before"), F.col("after")

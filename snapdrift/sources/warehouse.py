@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapdrift.operators.joins import join_few
 from snapdrift.sources import folders
 from snapdrift.sources.scratch import scratch_path
 
@@ -148,10 +149,13 @@ class ScopedTable:
         number = self._log.next_version().number
         return self._rows(self._log.write(entries.withColumn("_version", F.lit(number)), tag))
 
-    def read(self) -> DataFrame:
-        """The current rows of all scopes."""
+    def read(self, scopes: DataFrame | None = None) -> DataFrame:
+        """The current rows of the given distinct scopes, by default of all."""
         versions = self._live_versions()
         entries = self._log.read_versions(versions)
+        if scopes is not None:
+            wanted = scopes.select(*self._scope)
+            entries = join_few(entries, wanted, self._scope).select(*entries.columns)
         if len(versions) == 1:
             return self._rows(entries)
         newest = entries.groupBy(*self._scope).agg(F.max("_version").alias("_version"))

@@ -35,9 +35,9 @@ class LiveSnapshot:
         if not self.table.n_versions():
             self.table.replace(snapshot_files(arrived), tag=tag)
             return
-        held = self.table.read()
-        accepted = upkeep.newer_scopes(held, arrived, or_equal=True)
-        files = held.unionByName(arrived).join(materialize(accepted), DELIVERY, "left_semi")
+        scopes = materialize(upkeep.arriving_scopes(self.table.read(), arrived))
+        continued = self.table.read(scopes.where(~F.col("is_newer")))
+        files = continued.unionByName(arrived.join(scopes, DELIVERY, "left_semi"))
         self.table.replace(files.dropDuplicates(FILE), tag=tag)
 
 

@@ -106,11 +106,15 @@ def test_a_reload_script_sorts_by_a_masked_column_without_showing_it(spark):
     table = spark.createDataFrame([(1, "z"), (2, "a")], "id int, name string")
     lines = export.reload_script(table, "people", Policy(mask=["name"], order_by=["name"]))
     assert_rows(
-        lines.where("line_no > 3"),
+        lines.where("line_no > 2"),
         [
-            (4, "DELETE FROM [people];"),
-            (5, "INSERT INTO [people] ([id], [name]) VALUES (2, N'***');"),
-            (6, "INSERT INTO [people] ([id], [name]) VALUES (1, N'***');"),
+            (3, "-- Order: [name], [id]"),
+            (4, "-- Masked: [name]"),
+            (5, "-- Rows: 2"),
+            (6, ""),
+            (7, "DELETE FROM [people];"),
+            (8, "INSERT INTO [people] ([id], [name]) VALUES (2, N'***');"),
+            (9, "INSERT INTO [people] ([id], [name]) VALUES (1, N'***');"),
         ],
     )
 
@@ -118,7 +122,7 @@ def test_a_reload_script_sorts_by_a_masked_column_without_showing_it(spark):
 def test_the_data_script_has_a_line_for_every_row(spark, sample_dir):
     lines = dict(queries.data_script(spark, sample_dir).collect())
     n_rows = pq.read_metadata(f"{sample_dir}/customer.parquet").num_rows
-    assert sorted(lines) == list(range(1, n_rows + 5))
+    assert sorted(lines) == list(range(1, n_rows + 8))
     assert sum("N'***'" in line for line in lines.values()) == n_rows
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapdrift.operators import diff, graphs, joins, masking, merge, ordering, similarity
+from snapdrift.operators.graphs import by_joins
+from snapdrift.sources.scratch import materialize
 from tests.support import assert_rows
 
 
@@ -134,6 +136,15 @@ def test_graph_reach(spark, sample_graphs, task_edges):
     assert_rows(graphs.reach(as_edges(spark, sample_graphs), task_edges), expected)
 
 
+def test_a_long_two_way_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(by_joins, "materialize", lambda df: steps.append(df) or materialize(df))
+    chain = {edge for node in range(500) for edge in ((node, node + 1), (node + 1, node))}
+    components = graphs.strong_components(as_edges(spark, {1: chain}), task_edges=1)
+    assert_rows(components.groupBy("component").count(), [(0, 501)])
+    assert len(steps) < 20
+
+
 def jaccard(one, other) -> float:
     return len(set(one) & set(other)) / max(len(set(one) | set(other)), 1)
 

@@ -157,3 +157,9 @@ def test_databases_are_counted_once_across_common_and_rare_secrets(spark, fleet,
     for subset in range(16):
         fleet.stored(str(subset), ",".join(x for i, x in enumerate(literals) if subset >> i & 1))
     assert_agrees_with_sql(spark, secret_leak_scan, fleet.write())
+
+
+def test_a_secret_is_found_at_the_end_of_a_long_file(spark, fleet):
+    fleet.config_row(1, 1, secret=shop.SECRET)
+    fleet.stored("long.sql", "N'some other text'\n" * 200_000 + f"N'{shop.SECRET}'")
+    assert_rows(secret_leak_scan(spark, fleet.write()), [("long.sql", 1, 1, 1)])
