@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, as_column, entries, reused
+from snapdrift.operators.joins import join_summary
 
 OBJECT = ["db_id", "object_id"]
 COLUMN = [*OBJECT, "column_id"]
@@ -167,11 +168,10 @@ def with_key_column_names(keys: DataFrame, columns: DataFrame) -> DataFrame:
     def names(role: str, ids: Column) -> Column:
         return F.transform(ids, lambda column_id: F.try_element_at(f"{role}_columns", column_id))
 
-    # Many keys can point to one table; the extra shuffle lets Spark split that join.
-    targets = column_names(columns, "referenced").hint("rebalance")
+    targets = column_names(columns, "referenced")
     return (
-        keys.join(column_names(columns, "parent"), ["db_id", "parent_id"], "left")
-        .join(targets, ["db_id", "referenced_id"], "left")
+        join_summary(keys, targets, ["db_id", "referenced_id"], "left")
+        .join(column_names(columns, "parent"), ["db_id", "parent_id"], "left")
         .withColumns(
             {
                 "parent_columns": names("parent", pairs["column_id"]),

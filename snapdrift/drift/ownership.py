@@ -98,8 +98,8 @@ def conflicts(digests: DataFrame, claims: DataFrame) -> DataFrame:
 def orphans(snapshot: DataFrame, tree: DataFrame, claims: DataFrame) -> DataFrame:
     """Folders of export files that are in no snapshot and that no server manages."""
     files = tree.select(path_key(), F.octet_length("content").alias("size"), "modified_at")
-    one_per_folder = claims.groupBy("folder").agg(F.min("server_id").alias("server_id"))
-    claimed = claimed_paths(files, one_per_folder.hint("rebalance"))
+    managed = claims.select("folder").distinct()
+    claimed = join_summary(by_folder(files), managed, "folder", "left_semi")
     accounted_for = claimed.select("path_key").union(snapshot.select(path_key()))
     is_server_file = F.col("path_key").startswith(f"{SERVER_ROOT.lower()}/")
     folder = F.when(is_server_file, leading_folder("path_key", 3)).otherwise(

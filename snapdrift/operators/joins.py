@@ -25,9 +25,10 @@ def join_summary(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate on the join key is already partitioned and gets none, which would send all rows of
-    a hot key to one task. Rebalancing the small side restores the shuffle.
+    a hot key to one task. Partitioning the small side differently restores the shuffle.
     """
-    return rows.join(summary.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def _key_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:

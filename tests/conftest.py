@@ -31,6 +31,12 @@ def sample_dir() -> str:
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """The largest sample, for tests that need enough rows to measure a model."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def fleet(tmp_path) -> FleetFiles:
     return FleetFiles(tmp_path / "input")

@@ -52,9 +52,8 @@ def test_without_labels_every_column_gets_the_same_score(spark, fleet):
     assert_rows(scores.distinct(), [(classifier.PRIOR, False)])
 
 
-def test_failures_are_forecast_on_later_runs(spark, sample_dir, warehouse):
-    data_dir = f"{sample_dir}/../sf0.1"
-    risks = queries.run_failure_forecast(spark, data_dir, warehouse.root)
+def test_failures_are_forecast_on_later_runs(spark, large_sample_dir, warehouse):
+    risks = queries.run_failure_forecast(spark, large_sample_dir, warehouse.root)
     assert area_under_roc(risks.select("failed", "risk").collect()) >= 0.7
     assert len(PipelineModel.load(f"{warehouse.root}/failure_model/v000001").stages) == 2
 
