@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.text import unless_blank
 from snapdrift.operators import merge
+from snapdrift.operators.joins import join_summary
 
 SETTING, SOURCE, TABLE_SPEC, JOB_PATTERN = "setting", "source", "table_spec", "job_pattern"
 UNREGISTERED = "unregistered_database"
@@ -135,8 +136,13 @@ def set_aside(
         .agg(F.max(F.struct("requested_at", "request_id")).alias("last"))
         .select("last.request_id", F.lit(True).alias("is_latest"))
     )
-    registered = sources.select("server_id", F.lower("database_name").alias("entry_key")).distinct()
-    known = (requests if servers is None else servers).select("server_id").distinct()
+    database = ["server_id", "entry_key"]
+    registered = sources.select(
+        "server_id", F.lower("database_name").alias("entry_key"), F.lit(True).alias("is_registered")
+    )
+    known = (requests if servers is None else servers).select(
+        "server_id", F.lit(True).alias("is_known")
+    )
     lacks_table = F.col("schema_name").isNull() | F.col("table_name").isNull()
     needs_server = F.col("target").isin(SETTING, JOB_PATTERN)
     reason = (
@@ -148,8 +154,8 @@ def set_aside(
     )
     return (
         keyed.join(latest, "request_id", "left")
-        .join(known.withColumn("is_known", F.lit(True)), "server_id", "left")
-        .join(registered.withColumn("is_registered", F.lit(True)), registered.columns, "left")
+        .transform(join_summary, registered.distinct(), database, "left")
+        .transform(join_summary, known.distinct(), "server_id", "left")
         .select(*requests.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

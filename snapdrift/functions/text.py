@@ -49,7 +49,9 @@ def without_bom(text: ColumnOrName) -> Column:
 @reused
 def normalized(text: ColumnOrName) -> Column:
     """The form in which files are compared: no byte order mark, and LF line ends."""
-    return substitute(substitute(without_bom(text), CRLF, "\n"), "\r", "\n")
+    text = substitute(without_bom(text), CRLF, "\n")
+    # A lone CR is rare, and looking for one is much faster than replacing none.
+    return F.when(text.contains("\r"), substitute(text, "\r", "\n")).otherwise(text)
 
 
 def as_published(text: ColumnOrName) -> Column:

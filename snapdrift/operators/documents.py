@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, ordered_list
-from snapdrift.functions.text import CRLF, normalized, text_hash
+from snapdrift.functions.text import CRLF, normalized
 
 PART_LINES = 10_000
 
@@ -41,8 +41,9 @@ def part_hashes(content: ColumnOrName) -> Column:
 
     Concatenated over a file's parts, this equals its value for the whole file.
     """
-    pieces = F.regexp_extract_all(
-        normalized(content), F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{PART_LINES}}}+|\A\z"), 0
-    )
-    hashes = F.array_join(F.transform(pieces, lambda piece: F.sha2(piece, 256)), "")
-    return F.when(F.octet_length(content) <= PART_LINES, text_hash(content)).otherwise(hashes)
+    text = normalized(content)
+    is_short = F.octet_length(text) < PART_LINES
+    has_few_lines = is_short | (F.substring_index(text, "\n", PART_LINES) == text)
+    one_part = rf"(?:[^\n]*+\n|[^\n]++){{1,{PART_LINES}}}+"
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(one_part), 0), lambda p: F.sha2(p, 256))
+    return F.when(has_few_lines, F.sha2(text, 256)).otherwise(F.array_join(hashes, ""))

@@ -45,8 +45,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of a folder from `write_lines`, with its `row_no` in the whole.
 
-    Each file, being of limited length, is read in one piece. Only the files' line counts are
-    shuffled, one row each.
+    Each file, being of limited length, is read in one piece. Nothing is sorted but the files' line
+    counts, one row each.
     """
     texts = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
     # Task and file numbers outgrow their padding, after which names no longer sort as text.

@@ -27,6 +27,8 @@ def _catch_up(
     maintainer = open_maintainer(warehouse)
     stream = runner.table_stream(fleet, source, warehouse)
     runner.start(stream, maintainer, warehouse).awaitTermination()
+    if not maintainer.table.n_versions():
+        maintainer.absorb(getattr(fleet, source).limit(0), "empty")
     return maintainer.table.read()
 
 

@@ -56,7 +56,9 @@ def start(
     """
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        # A new checkpoint counts batches from 0 again, and must not be taken for a repeat.
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"batch-{batch_id}.{query_id}"
         if not maintainer.table.has(tag):
             maintainer.absorb(batch, tag)
         if maintainer.table.n_versions() > COMPACT_AFTER:

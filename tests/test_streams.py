@@ -1,6 +1,7 @@
 """Streams give the same tables however rows are cut into batches, and wherever they are stopped."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -43,7 +44,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(
     stops = {"batch-1": "before the write", "batch-2": "after the write"}
 
     def replace_or_stop(self, rows, scopes=None, tag=None):
-        stop = stops.pop(tag, None)
+        stop = stops.pop(tag.partition(".")[0], None)
         written = None if stop == "before the write" else replace(self, rows, scopes, tag)
         if stop:
             raise InterruptedError(stop)
@@ -75,14 +76,21 @@ def test_a_row_between_two_incidents_joins_them_unless_late(spark, fleet, wareho
     assert_rows(set_aside.select("log_id"), [(late["log_id"],)])
 
 
-def test_a_folder_that_starts_with_one_file_can_grow(spark, fleet, warehouse, tmp_path):
-    def board(*batches) -> list:
+def test_a_folder_can_grow_from_nothing_and_outlive_a_checkpoint(spark, fleet, warehouse, tmp_path):
+    def board(*batches, out_dir: str = warehouse.root) -> list:
         data_dir = land(tmp_path, "run_log", *batches)
-        return queries.stream_source_health(spark, data_dir, warehouse.root).collect()
+        return queries.stream_source_health(spark, data_dir, out_dir).collect()
 
     def attempt(run_id: int, level: str) -> list[dict]:
         return [fleet.log(run_id, level, database_name="Shop")]
 
+    (tmp_path / "run_log.parquet").mkdir()
+    assert board() == []
     assert_rows(board(attempt(1, "INFO") + attempt(2, "INFO")), [(1, "Shop", 2, "ok", 2, 0)])
     later = board(attempt(2, "ERROR"), attempt(3, "WARN"), attempt(1, "WARN"))
     assert_rows(later, [(1, "Shop", 3, "unavailable", 1, 2)])
+
+    restored = str(tmp_path / "restored")
+    shutil.copytree(warehouse.root, restored, ignore=shutil.ignore_patterns("checkpoints"))
+    land(tmp_path, "run_log", attempt(4, "WARN"))
+    assert_rows(board(attempt(5, "INFO"), out_dir=restored), [(1, "Shop", 5, "ok", 5, 0)])
