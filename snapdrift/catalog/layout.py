@@ -8,7 +8,7 @@ from snapdrift.functions.columns import ColumnOrName, lookup, reused
 from snapdrift.functions.names import dotted, safe
 from snapdrift.functions.paths import path_key
 from snapdrift.functions.text import fill
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 
 CATALOG_FILE = "catalog.jsonl"
 
@@ -82,7 +82,7 @@ def with_collisions(files: DataFrame) -> DataFrame:
     keyed = files.select("*", path_key())
     per_database = keyed.groupBy("path_key", "db_id").agg(F.count("*").alias("n_own"))
     per_path = keyed.groupBy("path_key").agg(F.count("*").alias("n_all"))
-    clashes = join_summary(per_database, per_path.where(F.col("n_all") > 1), "path_key").select(
+    clashes = join_skewed(per_database, per_path.where(F.col("n_all") > 1), "path_key").select(
         "path_key",
         "db_id",
         F.when(F.col("n_own") > 1, "database").otherwise("fleet").alias("collision"),

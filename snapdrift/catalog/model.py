@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, as_column, entries, reused
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 
 OBJECT = ["db_id", "object_id"]
 COLUMN = [*OBJECT, "column_id"]
@@ -170,7 +170,7 @@ def with_key_column_names(keys: DataFrame, columns: DataFrame) -> DataFrame:
 
     targets = column_names(columns, "referenced")
     return (
-        join_summary(keys, targets, ["db_id", "referenced_id"], "left")
+        join_skewed(keys, targets, ["db_id", "referenced_id"], "left")
         .join(column_names(columns, "parent"), ["db_id", "parent_id"], "left")
         .withColumns(
             {

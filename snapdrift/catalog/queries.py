@@ -139,9 +139,8 @@ def artifact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     targets = active_targets(fleet.servers, fleet.sources).select("db_id", "base_path")
     files = layout.scripted_objects(fleet.sys_objects).join(targets, "db_id")
-    return layout.with_collisions(
-        files.select(*OBJECT, F.concat("base_path", "sub_path").alias("file_path"), "object_type")
-    )
+    path = F.concat("base_path", "sub_path").alias("file_path")
+    return layout.with_collisions(materialize(files.select(*OBJECT, path, "object_type")))
 
 
 def catalog_jsonl_export(

@@ -10,7 +10,7 @@ from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.configdata import policy
 from snapdrift.functions.columns import ColumnOrName, entries, is_true, or_zero
 from snapdrift.functions.text import substitute, text_if
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.operators.masking import DROP, KEEP, MASK, MASKED
 from snapdrift.sources.scratch import materialize
 
@@ -155,12 +155,12 @@ def _exposed_databases(leaks: DataFrame, holdings: DataFrame) -> DataFrame:
     by_file = (
         blended.where(~is_common)
         .join(holders, "digest")
-        .transform(join_summary, by_blend, ["blend", "db_id"], "left_anti")
+        .transform(join_skewed, by_blend, ["blend", "db_id"], "left_anti")
         .groupBy("file_path")
         .agg(F.count_distinct("db_id").alias("n_rare"))
     )
     return (
-        join_summary(blends, by_blend.groupBy("blend").count(), "blend", "left")
+        join_skewed(blends, by_blend.groupBy("blend").count(), "blend", "left")
         .join(by_file, "file_path", "left")
         .select("file_path", (or_zero("count") + or_zero("n_rare")).alias("n_databases"))
     )
@@ -178,7 +178,7 @@ def leaking_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     secrets = holdings.groupBy("digest").agg(
         F.count("*").alias("n_holders"), F.max("is_current").alias("is_current")
     )
-    leaks = materialize(join_summary(_quoted_spans(files, holdings, salt), secrets, "digest"))
+    leaks = materialize(join_skewed(_quoted_spans(files, holdings, salt), secrets, "digest"))
     return (
         leaks.groupBy("file_path")
         .agg(F.count("*").alias("n_secrets"), F.count_if("is_current").alias("n_current"))

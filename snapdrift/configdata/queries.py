@@ -11,7 +11,7 @@ from snapdrift.functions.columns import or_zero
 from snapdrift.functions.text import fill
 from snapdrift.operators import diff, inserts
 from snapdrift.operators.documents import join_parts
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.operators.masking import mask_columns
 from snapdrift.runs.log import BUILDER, WARN, log_rows
 from snapdrift.session import concurrently
@@ -103,7 +103,7 @@ def export_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the rows of every capture in its table's export order, so that reruns match."""
     fleet = Fleet(spark, data_dir)
     tables = order.with_sort_steps(_config_tables(fleet), fleet.sys_columns, fleet.sys_indexes)
-    rows = join_summary(fleet.config_rows, tables, OBJECT)
+    rows = join_skewed(fleet.config_rows, tables, OBJECT)
     shown = ["order_rule", "entry_no", "entry_key"]
     return order.number_for_export(rows, shown).select(*CAPTURE, "row_no", *shown)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.text import unless_blank
 from snapdrift.operators import merge
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 
 SETTING, SOURCE, TABLE_SPEC, JOB_PATTERN = "setting", "source", "table_spec", "job_pattern"
 UNREGISTERED = "unregistered_database"
@@ -154,8 +154,8 @@ def set_aside(
     )
     return (
         keyed.join(latest, "request_id", "left")
-        .transform(join_summary, registered.distinct(), database, "left")
-        .transform(join_summary, known.distinct(), "server_id", "left")
+        .transform(join_skewed, registered.distinct(), database, "left")
+        .transform(join_skewed, known.distinct(), "server_id", "left")
         .select(*requests.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

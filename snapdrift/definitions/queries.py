@@ -9,7 +9,7 @@ from snapdrift.configdata.policy import config_tables
 from snapdrift.definitions import objects, replay, scripts, tables
 from snapdrift.functions.names import qualified
 from snapdrift.functions.paths import path_key
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
@@ -103,7 +103,7 @@ def definition_scripts(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     paths = files.select(*OBJECT, "sub_path", path_key("sub_path"))
     shared = paths.groupBy("db_id", "path_key").count().where(F.col("count") > 1)
-    collisions = join_summary(paths, shared, ["db_id", "path_key"], "left_semi")
+    collisions = join_skewed(paths, shared, ["db_id", "path_key"], "left_semi")
     warehouse.table("path_collisions").write(collisions)
     return files.select(*OBJECT, "sub_path", "n_statements", "content")
 

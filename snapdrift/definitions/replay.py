@@ -29,7 +29,7 @@ from snapdrift.functions.columns import (
 from snapdrift.functions.literals import LITERAL_PATTERN, literal_text
 from snapdrift.functions.scripts import STATEMENT_END
 from snapdrift.functions.text import substitute, unless_blank
-from snapdrift.operators.joins import join_summary, union_all
+from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.schemas import SCHEMAS
 from snapdrift.sources.scratch import materialize
@@ -329,7 +329,7 @@ def _foreign_keys(clauses: DataFrame, mentions: DataFrame) -> DataFrame:
         clauses.where(key.fits())
         .withColumn("referenced_id", _object_id(key["target"]))
         .join(_column_ids(mentions, "object"), OBJECT)
-        .transform(join_summary, _column_ids(mentions, "referenced"), ["db_id", "referenced_id"])
+        .transform(join_skewed, _column_ids(mentions, "referenced"), ["db_id", "referenced_id"])
         .select(
             *OBJECT,
             "place",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.control.targets import SERVER_ROOT
 from snapdrift.functions.columns import or_zero, sole_value
 from snapdrift.functions.paths import ancestors, has_export_extension, leading_folder, path_key
-from snapdrift.operators.joins import join_many_to_many, join_summary
+from snapdrift.operators.joins import join_many_to_many, join_skewed
 from snapdrift.snapshot.deliveries import MANIFEST
 from snapdrift.snapshot.manifest import MANIFEST_FILE, listed_folders
 from snapdrift.sources.scratch import materialize
@@ -64,7 +64,7 @@ def conflicts(digests: DataFrame, claims: DataFrame) -> DataFrame:
 
     claims = claims.select("server_id", "folder")
     shared = claims.groupBy("folder").count().where(F.col("count") > 1)
-    rivals = materialize(join_summary(claims, shared, "folder", "left_semi"))
+    rivals = materialize(join_skewed(claims, shared, "folder", "left_semi"))
     files = materialize(
         by_folder(digests)
         .join(rivals, ["server_id", "folder"])
@@ -99,7 +99,7 @@ def orphans(snapshot: DataFrame, tree: DataFrame, claims: DataFrame) -> DataFram
     """Folders of export files that are in no snapshot and that no server manages."""
     files = tree.select(path_key(), F.octet_length("content").alias("size"), "modified_at")
     managed = claims.select("folder").distinct()
-    claimed = join_summary(by_folder(files), managed, "folder", "left_semi")
+    claimed = join_skewed(by_folder(files), managed, "folder", "left_semi")
     accounted_for = claimed.select("path_key").union(snapshot.select(path_key()))
     is_server_file = F.col("path_key").startswith(f"{SERVER_ROOT.lower()}/")
     folder = F.when(is_server_file, leading_folder("path_key", 3)).otherwise(

@@ -8,7 +8,7 @@ from snapdrift.catalog.model import OBJECT
 from snapdrift.functions.columns import or_zero
 from snapdrift.functions.names import QUOTED_PATTERN, qualified
 from snapdrift.operators import graphs
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.sources.scratch import materialize
 
 # A lookahead finds overlapping names too, such as both pairs in `[db].[dbo].[Truck]`.
@@ -46,7 +46,7 @@ def cyclic_links(objects: DataFrame, task_edges: int = graphs.TASK_EDGES) -> Dat
     edges = _edges(links, "parent_id", "referenced_id")
     components = materialize(graphs.strong_components(edges, task_edges))
     sizes = components.groupBy("graph", "component").count().toDF("db_id", "group_id", "n_tables")
-    cyclic = join_summary(_on_cycles(links, components), sizes, ["db_id", "group_id"])
+    cyclic = join_skewed(_on_cycles(links, components), sizes, ["db_id", "group_id"])
     return cyclic.select(*links.columns, "group_id", "n_tables")
 
 

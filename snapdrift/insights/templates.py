@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, ordered_list
 from snapdrift.functions.text import fill, substitute, text_if
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -65,7 +65,7 @@ def _drafts(shapes: DataFrame) -> DataFrame:
     text = F.array_join(ordered_list(text_if(varies, WILDCARD, F.col("word")), ["offset"]), " ")
     merged = F.regexp_replace(text, r"(?<![^ ])<\*>(?: <\*>(?![^ ]))++", WILDCARD)
     return (
-        join_summary(tokens, crowded, place, "left")
+        join_skewed(tokens, crowded, place, "left")
         .groupBy("shape_id", "first_word", "n_rows")
         .agg(merged.alias("template"))
         .groupBy("first_word", "template")
@@ -100,6 +100,6 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     )
     fitting = F.filter("listed", lambda candidate: F.rlike("shape", candidate["regex"]))
     template = F.coalesce(F.get(fitting, 0)["template"], fill("{} " + WILDCARD, "first_word"))
-    return join_summary(shapes.select("*", _first_word("shape")), listed, "first_word").select(
+    return join_skewed(shapes.select("*", _first_word("shape")), listed, "first_word").select(
         *shapes.columns, template.alias("template")
     )

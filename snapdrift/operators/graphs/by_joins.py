@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
-from snapdrift.operators.joins import join_summary, union_all
+from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
     members = union_all(settled)
     lowest = members.groupBy("graph", "ahead").agg(F.min("node").alias("lowest"))
-    labelled = join_summary(members, lowest, ["graph", "ahead"])
+    labelled = join_skewed(members, lowest, ["graph", "ahead"])
     return nodes.join(labelled, ["graph", "node"], "left").select(
         "graph", "node", F.coalesce("lowest", "node").alias("component")
     )

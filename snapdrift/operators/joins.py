@@ -18,24 +18,35 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+def _key_hash(on: Sequence[str], like: DataFrame) -> Column:
+    """A hash of the key columns that is the same on both sides, even if their types differ."""
+    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in on))
+
+
+def join_skewed(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate with one row per key, letting Spark split a hot key.
+    """A join in which Spark is free to split the rows of a hot key over many tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join key is already partitioned and gets none, which would send all rows of
-    a hot key to one task. Partitioning the small side differently restores the shuffle.
+    Adaptive execution does that only if both sides come straight from a shuffle, and no later step
+    counts on the join's partitioning. Next to an aggregate on the same key neither holds. Joining
+    on the key's hash as well gives the join a partitioning of its own, and so restores both.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
+    key_hash = _key_hash(keys, rows)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def _key_filter(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+def _key_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
     """A blocked Bloom filter of the keys, and the condition on which a row may be among them."""
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (32, 40, 48)))
+    key_hash = _key_hash(on, rows)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    bits = reduce(
+        lambda one, other: one.bitwiseOR(other),
+        (F.call_function("shiftleft", F.expr("1L"), place) for place in places),
+    )
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
@@ -45,13 +56,13 @@ def join_few(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
 
     `wanted` is read twice. However large it is, the result is exact; only the saving shrinks.
     """
-    return rows.join(*_key_filter(wanted, on), "left_semi").join(wanted, list(on))
+    return join_skewed(rows.join(*_key_filter(rows, wanted, on), "left_semi"), wanted, on)
 
 
 def drop_few(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The anti-join that goes with `join_few`: rows that cannot match bypass the shuffle."""
-    words, may_match = _key_filter(unwanted, on)
-    doubtful = rows.join(words, may_match, "left_semi").join(unwanted, list(on), "left_anti")
+    words, may_match = _key_filter(rows, unwanted, on)
+    doubtful = join_skewed(rows.join(words, may_match, "left_semi"), unwanted, on, "left_anti")
     return rows.join(words, may_match, "left_anti").unionByName(doubtful)
 
 
@@ -63,10 +74,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     of its own. Keys with few rows have a single tile and cost nothing extra.
     """
     tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    dealt = join_summary(right, tiles, on).withColumn(
+    dealt = join_skewed(right, tiles, on).withColumn(
         "_tile", F.pmod(F.xxhash64(*right.columns), "_tiles")
     )
-    repeated = join_summary(left, tiles, on).withColumn(
+    repeated = join_skewed(left, tiles, on).withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     )
     return repeated.join(dealt, [*on, "_tiles", "_tile"]).drop("_tiles", "_tile")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdrift.operators.joins import join_many_to_many, join_summary
+from snapdrift.operators.joins import join_many_to_many, join_skewed
 from snapdrift.sources.scratch import materialize
 
 # Sets of similarity s agree in some band with probability 1 - (1 - s^5)^64: 99.4 % at 0.6, and
@@ -45,7 +45,7 @@ def _rare_tokens(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_summary(tokens, shareable, ["block", "token"])
+        join_skewed(tokens, shareable, ["block", "token"])
         .withColumns({"n_rest": F.row_number().over(commonest_first), "rest": rest})
         .where(F.col("n_rest") >= F.col("size") * (threshold - _SLACK))
     )
@@ -105,7 +105,7 @@ def equal_sets(members: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(-2), "token")).alias("low"),
     )
     originals = sets.groupBy("size", "high", "low").agg(F.min("id").alias("original"))
-    return join_summary(sets, originals, ["size", "high", "low"]).select("id", "size", "original")
+    return join_skewed(sets, originals, ["size", "high", "low"]).select("id", "size", "original")
 
 
 def similar_originals(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

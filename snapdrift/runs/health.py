@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.control.targets import OFF
 from snapdrift.functions.columns import or_zero
 from snapdrift.functions.text import text_if
-from snapdrift.operators.joins import join_summary, union_all
+from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.operators.ordering import aggregate_preceding
 from snapdrift.runs.log import BUILDER, DATABASE, ERROR, INFO
 from snapdrift.snapshot.deliveries import newest_runs
@@ -65,7 +65,7 @@ def board(tried: DataFrame) -> DataFrame:
     )
     is_since = F.coalesce(F.col("run_id") > F.col("last_ok_run_id"), F.lit(True))
     return (
-        join_summary(tried, last_good, DATABASE)
+        join_skewed(tried, last_good, DATABASE)
         .groupBy(*DATABASE)
         .agg(
             F.max("run_id").alias("last_run_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snapdrift.functions.paths import ancestors
 from snapdrift.functions.text import BOM, without_bom
 from snapdrift.functions.workers import send_with_tasks
-from snapdrift.operators.joins import join_summary, union_all
+from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.folders import exists, full_uri
 from snapdrift.sources.scratch import materialize
@@ -56,7 +56,7 @@ def storable_files(files: DataFrame) -> DataFrame:
         & F.forall(F.split("file_path", "/"), is_plain)
     )
     folders = files.select(F.explode(ancestors("file_path")).alias("file_path")).distinct()
-    return join_summary(well_formed, folders, "file_path", "left_anti")
+    return join_skewed(well_formed, folders, "file_path", "left_anti")
 
 
 def write_tree(files: DataFrame, folder: str) -> str:

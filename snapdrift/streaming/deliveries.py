@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdrift.drift import compare
 from snapdrift.functions.paths import has_export_extension, leading_folder
 from snapdrift.functions.text import fill, text_hash
+from snapdrift.operators.joins import join_skewed
 from snapdrift.snapshot import history, upkeep
 from snapdrift.snapshot.deliveries import (
     DELIVERY,
@@ -63,7 +64,8 @@ class DriftFindings:
         databases = batch.where(F.col("scope_name") != SERVER_SCOPE)
         arrived = self._seen.write_once(tag, lambda: compare.file_digests(databases))
         touched = arrived.select(*DELIVERY).distinct()
-        expected = self._seen.read_from("run_id", arrived).join(touched, DELIVERY, "left_semi")
+        seen = self._seen.read_from("run_id", arrived)
+        expected = join_skewed(seen, touched, DELIVERY, "left_semi")
 
         folder = leading_folder("path_key")
         in_jobs = F.col("path_key").startswith(fill("{}/jobs/", folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.times import seconds_between
-from snapdrift.operators.joins import join_summary
+from snapdrift.operators.joins import join_skewed
 from snapdrift.runs import health
 from snapdrift.runs.incidents import QUIET_SECONDS, incidents
 from snapdrift.runs.log import DATABASE, ERROR, WARN
@@ -30,7 +30,7 @@ class HealthBoard:
     def absorb(self, batch: DataFrame, tag: str) -> None:
         arrived = self._attempts.write_once(tag, lambda: health.attempts(batch))
         touched = arrived.select(*DATABASE).distinct()
-        known = join_summary(self._attempts.read_all(), touched, DATABASE, "left_semi")
+        known = join_skewed(self._attempts.read_all(), touched, DATABASE, "left_semi")
         self.table.replace(health.board(health.merge_attempts(known)), tag=tag)
 
 
@@ -65,13 +65,13 @@ class Incidents:
         # New rows can extend or join only the incidents that were not yet over when they began.
         earliest = arrived.groupBy("server_id").agg(F.min("logged_at").alias("since"))
         reopened = materialize(
-            join_summary(self.table.read(), earliest, "server_id")
+            join_skewed(self.table.read(), earliest, "server_id")
             .where(seconds_between("last_at", "since") <= QUIET_SECONDS)
             .select("server_id", "first_at")
         )
         starts = earliest.union(reopened).groupBy("server_id").agg(F.min("since").alias("since"))
         times = arrived.select("logged_at").union(reopened.select("first_at"))
-        recent = join_summary(self._alerts.read_from("logged_at", times), starts, "server_id")
+        recent = join_skewed(self._alerts.read_from("logged_at", times), starts, "server_id")
         recent = recent.where(F.col("logged_at") >= F.col("since"))
         self.table.replace(incidents(recent), reopened, tag)
 

@@ -79,6 +79,12 @@ def test_filtered_joins_are_exact(lopsided, monkeypatch, words):
     assert_rows(joins.drop_few(lopsided, few, on), lopsided.join(few, on, "left_anti"))
 
 
+def test_joins_match_keys_of_different_widths(lopsided):
+    narrow = lopsided.where("id < 20").select(F.col("id").cast("int"))
+    for join in (joins.join_skewed, joins.join_few):
+        assert_rows(join(lopsided, narrow, ["id"]), lopsided.where("id < 20"))
+
+
 def distances(edges: set[tuple], start: int) -> dict[int, int]:
     found, frontier = {start: 0}, {start}
     for distance in itertools.count(1):

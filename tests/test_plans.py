@@ -88,6 +88,6 @@ def test_a_join_to_a_summary_splits_the_hot_key(spark, configure):
     rows = spark.range(60_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, 0, id % 1000) AS key", "sha1(string(id)) AS payload"
     )
-    joined = joins.join_summary(rows, rows.groupBy("key").count(), "key")
+    joined = joins.join_skewed(rows, rows.groupBy("key").count(), "key")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"))
     assert max(row[1] for row in per_task.collect()) < 10_000
