@@ -20,7 +20,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _key_hash(on: Sequence[str], like: DataFrame) -> Column:
     """A hash of the key columns that is the same on both sides, even if their types differ."""
-    return F.xxhash64(*(F.col(key).try_cast(like.schema[key].dataType) for key in on))
+    fields = like.schema.toNullable()
+    return F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in on))
 
 
 def join_skewed(
