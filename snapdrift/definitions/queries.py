@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from snapdrift.catalog import layout, model
 from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.configdata.policy import config_tables
-from snapdrift.definitions import objects, replay, scripts, tables
+from snapdrift.definitions import objects, scripts, tables
 from snapdrift.functions.names import qualified
 from snapdrift.functions.paths import path_key
 from snapdrift.operators.joins import join_skewed
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
 
 
@@ -114,50 +113,3 @@ def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     with_data = config_tables(fleet.sources, fleet.sys_objects)
     steps = scripts.rebuild_steps(fleet.sys_objects, with_data)
     return steps.select("db_id", "step_no", "stage", "object_id", "sub_path")
-
-
-def definition_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every database from its scripts alone, export it again, and compare each script.
-
-    `status` is `identical` if the text is the same; `partial` if only notices about things that
-    were never exported are gone; `not_replayable` if the script creates nothing, as for an
-    encrypted module; and `different` if the script lost or changed something.
-    """
-    fleet = Fleet(spark, data_dir)
-    exported = scripts.assemble_scripts(fleet.sys_objects, fleet.sys_columns, fleet.sys_indexes)
-    files = materialize(
-        exported.select("db_id", F.col("object_id").alias("first_id"), "sub_path", "content")
-    )
-    first = replay.read_scripts(files)
-    rebuilt = replay.replay(replay.read_scripts(files.select("db_id", "content")))
-    again = materialize(scripts.assemble_scripts(*rebuilt).select("db_id", "sub_path", "content"))
-
-    runnable = F.filter("statements", lambda statement: ~replay.is_notice(statement))
-    digest = F.struct(
-        F.sha2(F.concat_ws("\n", "sub_path", "content"), 256).alias("whole"),
-        F.sha2(F.concat_ws("\n", "sub_path", runnable), 256).alias("runnable"),
-    )
-    before = first.select(
-        *OBJECT,
-        "first_id",
-        "sub_path",
-        F.size(runnable).alias("n_replayed"),
-        (F.size("statements") - F.size(runnable)).alias("n_notices"),
-        replay.is_notice(F.col("creation")).alias("creates_nothing"),
-        digest.alias("before"),
-    )
-    after = replay.read_scripts(again).select(*OBJECT, digest.alias("after"))
-    status = (
-        F.when(F.col("creates_nothing"), "not_replayable")
-        .when(F.col("before.whole") == F.col("after.whole"), "identical")
-        .when(F.col("before.runnable") == F.col("after.runnable"), "partial")
-        .otherwise("different")
-    )
-    return before.join(after, OBJECT, "left").select(
-        "db_id",
-        F.col("first_id").alias("object_id"),
-        "sub_path",
-        "n_replayed",
-        "n_notices",
-        status.alias("status"),
-    )

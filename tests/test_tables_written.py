@@ -12,7 +12,7 @@ from snapdrift.configdata.queries import secret_leak_scan
 from snapdrift.control.queries import apply_configuration, export_targets
 from snapdrift.snapshot import history
 from snapdrift.snapshot import queries as snapshot
-from tests import shop
+from tests import observatory
 from tests.awkward import fill_awkwardly
 from tests.fleets import at
 from tests.support import assert_agrees_with_sql, assert_rows, by_key
@@ -82,7 +82,7 @@ def test_a_repeated_key_fails_the_load(spark, fleet):
 def test_catalog_lines_are_written_in_order_and_read_back_typed(
     spark, fleet, warehouse, many_partitions
 ):
-    shop.add_shop(fleet)
+    observatory.add_observatory(fleet)
     fleet.object(1, "SC", "only_a_schema", db_id=2)
     lines = catalog.catalog_jsonl_export(spark, fleet.write(), warehouse.root).orderBy("line_no")
 
@@ -98,7 +98,7 @@ def test_catalog_lines_are_written_in_order_and_read_back_typed(
     typed = [json.loads(line) for line in records.drop("file_path", "line_no").toJSON().collect()]
     assert typed == [json.loads(line) for line in text.splitlines()]
     rejects = by_key(warehouse.table("catalog_rejects").read(), "line_no", "reason")
-    assert rejects == {10: "malformed", 11: "repeated"}
+    assert rejects == {8: "malformed", 9: "repeated"}
 
 
 def test_offending_catalog_rows_are_written_with_what_they_miss(spark, fleet, warehouse):
@@ -160,6 +160,6 @@ def test_databases_are_counted_once_across_common_and_rare_secrets(spark, fleet,
 
 
 def test_a_secret_is_found_at_the_end_of_a_long_file(spark, fleet):
-    fleet.config_row(1, 1, secret=shop.SECRET)
-    fleet.stored("long.sql", "N'some other text'\n" * 200_000 + f"N'{shop.SECRET}'")
+    fleet.config_row(1, 1, secret=observatory.SECRET)
+    fleet.stored("long.sql", "N'some other text'\n" * 200_000 + f"N'{observatory.SECRET}'")
     assert_rows(secret_leak_scan(spark, fleet.write()), [("long.sql", 1, 1, 1)])
