@@ -62,7 +62,8 @@ def decode_tree(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return is_kept
 
 
-def _kept_text(page: Page, is_kept: list[bool]) -> str:
+def text_of(page: Page, is_kept: list[bool]) -> str:
+    """The text of the chosen nodes, as blocks with an empty line between them."""
     kept_runs = (run for run in page.runs if is_kept[run.node])
     blocks = (
         " ".join("".join([run.text for run in runs]).split())
@@ -78,7 +79,7 @@ def main_texts(htmls: list[str], model: BoostedTrees) -> list[str]:
     has_text = forest.in_subtree(forest.own_chars) > 0
     is_kept = decode_tree(forest, model.log_odds(node_features(forest)) * has_text)
     choices = np.split(is_kept, forest.bounds[1:-1])
-    return [_kept_text(page, choice.tolist()) for page, choice in zip(pages, choices)]
+    return [text_of(page, choice.tolist()) for page, choice in zip(pages, choices)]
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

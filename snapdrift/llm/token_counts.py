@@ -44,7 +44,7 @@ def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
     return n_merges
 
 
-def _merge_rules(path: str) -> dict:
+def merge_rules(path: str) -> dict:
     """The merges and special strings of a tokenizer, if nothing else affects its counts."""
     spec = json.loads(read_tokenizer(path))
     model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
@@ -89,7 +89,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No begin or end token is counted, and nothing is truncated. A null or empty text has 0 of both.
     Repeated rows are counted alike, and the added columns replace those of the same name.
     """
-    counter = per_worker(docs.sparkSession, _merge_rules(tokenizer_path), TokenCounter)
+    counter = per_worker(docs.sparkSession, merge_rules(tokenizer_path), TokenCounter)
 
     def merge_and_count(texts: pa.Array) -> pa.Array:
         return pa.array(map(counter().count, texts.to_pylist()), pa.int64())
