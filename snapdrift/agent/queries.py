@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdrift.agent import scripts, selection
+from snapdrift.control.tables import open_fleet
 from snapdrift.functions.columns import or_zero, unless_empty
-from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.warehouse import Warehouse
 
 
 def agent_job_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a script for each selected job to `job_files`, under its database or its server."""
-    fleet = Fleet(spark, data_dir)
+    fleet, warehouse = open_fleet(spark, data_dir, out_dir)
     documents = scripts.job_documents(fleet.agent_jobs, fleet.servers, fleet.sources)
     shown = [
         "job_id",
@@ -23,13 +22,13 @@ def agent_job_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "content",
     ]
     filing = ["server_id", "scope_name", "object_type", "object_name"]
-    files = Warehouse(spark, out_dir).table("job_files").write(documents.select(*filing, *shown))
+    files = warehouse.table("job_files").write(documents.select(*filing, *shown))
     return files.drop(*filing)
 
 
-def job_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say for every job whether it is exported, where its file goes or would go, and why there."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     jobs = selection.with_fitting_patterns(fleet.agent_jobs, fleet.servers)
     reason = (
         F.when(F.col("db_id").isNotNull(), "one_database")
@@ -47,9 +46,11 @@ def job_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_pattern_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show what each job pattern selects, to find dead, redundant and switched-off patterns."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     jobs = selection.with_fitting_patterns(fleet.agent_jobs, fleet.servers)
     n_active = F.col("n_active")
     n_others = n_active - F.col("entry.is_active").cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdrift.catalog import integrity, layout, model, records, relations, stored
 from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.configdata.policy import config_tables
+from snapdrift.control.tables import open_fleet
 from snapdrift.control.targets import active_targets
 from snapdrift.operators.joins import union_all
 from snapdrift.session import concurrently
@@ -95,28 +96,25 @@ def catalog_named_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw catalogs into the thirteen `staging_*` tables, and count rows per database.
 
-    A load replaces all rows of the databases in its input and leaves other databases alone. It
-    fails if the rows written repeat a key.
+    A load replaces all rows of the databases in its input and leaves other databases alone. If a
+    key is repeated, in the input or in a relation, it fails before anything is written.
     """
     fleet, warehouse = Fleet(spark, data_dir), Warehouse(spark, out_dir)
     staging = relations.staging_relations(fleet.sys_objects, fleet.sys_columns, fleet.sys_indexes)
+    raw = {
+        "sys_objects": relations.Relation(fleet.sys_objects, ["object_id"]),
+        "sys_columns": relations.Relation(fleet.sys_columns, ["object_id", "column_id"]),
+        "sys_indexes": relations.Relation(fleet.sys_indexes, ["object_id", "index_id"]),
+    }
+    relations.count_unique_keys(raw)
+    counts = relations.count_unique_keys(staging)
     databases = fleet.sys_objects.select("db_id").distinct()
 
-    def load(name: str, relation: relations.Relation) -> DataFrame:
-        table = warehouse.scoped_table(f"staging_{name}", ["db_id"])
-        written = table.replace(relation.rows, databases)
-        return written.select("db_id", F.lit(name).alias("relation"), *relation.key)
-
-    keys = union_all(concurrently(spark, *(partial(load, *entry) for entry in staging.items())))
-    counts = materialize(
-        keys.groupBy(*keys.columns)
-        .count()
-        .groupBy("db_id", "relation")
-        .agg(F.sum("count").alias("n_rows"), (F.max("count") > 1).alias("repeats_a_key"))
-    )
-    if broken := counts.where("repeats_a_key").first():
-        raise ValueError(f"Relation {broken.relation} of database {broken.db_id} repeats a key.")
-    return counts.drop("repeats_a_key")
+    def load(name: str, relation: relations.Relation) -> None:
+        warehouse.scoped_table(f"staging_{name}", ["db_id"]).replace(relation.rows, databases)
+
+    concurrently(spark, *(partial(load, *entry) for entry in staging.items()))
+    return counts
 
 
 def catalog_integrity_check(
@@ -134,9 +132,9 @@ def catalog_integrity_check(
     )
 
 
-def artifact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def artifact_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every object of an active source to its file, and flag paths that collide."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     targets = active_targets(fleet.servers, fleet.sources).select("db_id", "base_path")
     files = layout.scripted_objects(fleet.sys_objects).join(targets, "db_id")
     path = F.concat("base_path", "sub_path").alias("file_path")
@@ -151,7 +149,7 @@ def catalog_jsonl_export(
     The lines go to `catalog_jsonl`, in one folder per database whose files, in name order, hold
     them in order.
     """
-    fleet = Fleet(spark, data_dir)
+    fleet, warehouse = open_fleet(spark, data_dir, out_dir)
     documents = records.catalog_documents(
         fleet.sys_objects,
         fleet.sys_columns,
@@ -159,7 +157,7 @@ def catalog_jsonl_export(
         config_tables(fleet.sources, fleet.sys_objects),
     )
     lines = materialize(records.as_json_lines(documents))
-    folder = Warehouse(spark, out_dir).new_folder("catalog_jsonl")
+    folder = warehouse.new_folder("catalog_jsonl")
     write_lines(lines, "record", folder, order=["line_no"], partition_by=["db_id"])
     return lines
 

@@ -16,6 +16,8 @@ from snapdrift.functions.names import (
     type_text,
 )
 from snapdrift.functions.text import text_if
+from snapdrift.operators.joins import union_all
+from snapdrift.sources.scratch import materialize
 
 
 class Relation(NamedTuple):
@@ -254,3 +256,20 @@ def staging_relations(
         "properties": Relation(property_rows(objects), ["object_id", "column_id", "property_name"]),
         "parameters": Relation(parameter_rows(objects), ["object_id", "parameter_id"]),
     }
+
+
+def count_unique_keys(named: dict[str, Relation]) -> DataFrame:
+    """The `n_rows` of each database in each `relation`. Fails if any of them repeats a key."""
+    keys = union_all(
+        relation.rows.select("db_id", F.lit(name).alias("relation"), *relation.key)
+        for name, relation in named.items()
+    )
+    counts = materialize(
+        keys.groupBy(*keys.columns)
+        .count()
+        .groupBy("db_id", "relation")
+        .agg(F.sum("count").alias("n_rows"), (F.max("count") > 1).alias("repeats_a_key"))
+    )
+    if broken := counts.where("repeats_a_key").first():
+        raise ValueError(f"Relation {broken.relation} of database {broken.db_id} repeats a key.")
+    return counts.drop("repeats_a_key")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.catalog.model import OBJECT
 from snapdrift.configdata import audit, order, policy, scripts
 from snapdrift.configdata.policy import CAPTURE, VALUE_COLUMNS, VALUE_FIELDS
+from snapdrift.control.tables import open_fleet
 from snapdrift.control.targets import active_targets
 from snapdrift.functions.columns import or_zero
 from snapdrift.functions.text import fill
@@ -13,6 +14,7 @@ from snapdrift.operators import diff, inserts
 from snapdrift.operators.documents import join_parts
 from snapdrift.operators.joins import join_skewed
 from snapdrift.operators.masking import mask_columns
+from snapdrift.plans.state import State
 from snapdrift.runs.log import BUILDER, WARN, log_rows
 from snapdrift.session import concurrently
 from snapdrift.sources import text_files
@@ -25,9 +27,11 @@ def _config_tables(fleet: Fleet) -> DataFrame:
     return policy.config_tables(fleet.sources, fleet.sys_objects)
 
 
-def registered_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_table_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Resolve each active spec to its table, and say which are missing or over the row limit."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     limits = active_targets(fleet.servers, fleet.sources).select("db_id", "max_rows")
     tables = (
         policy.named_tables(fleet.sys_objects)
@@ -58,27 +62,29 @@ def registered_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_column_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_column_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say whether an export would keep, mask or drop each column, and whether it can sort by it."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     return audit.column_plan(fleet.sources, fleet.sys_objects, fleet.sys_columns)
 
 
-def mask_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_policy_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find flaws in specs before they leak: typos, repeats, and sensitive columns in clear."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     return audit.policy_findings(_config_tables(fleet), fleet.sys_columns)
 
 
-def secret_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_leak_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Find stored files that hold a configuration secret in clear, without showing any secret."""
-    fleet = Fleet(spark, data_dir)
-    return audit.leaking_files(fleet.config_rows, fleet.repo_files)
+    state = State.open(spark, data_dir, out_dir, root)
+    return audit.leaking_files(state.fleet.config_rows, state.tree())
 
 
-def mask_config_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_config_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make a shareable copy of all captures. Tables without a spec are left out, not passed on."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     rows = fleet.config_rows.join(_config_tables(fleet), OBJECT)
     return rows.select(*CAPTURE, *map(policy.shareable_value, VALUE_FIELDS))
 
@@ -90,18 +96,18 @@ def canonical_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*CAPTURE, *inserts.literal_columns(shown))
 
 
-def render_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_inserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render each current configuration row as a one-line INSERT, masked by its table's spec."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     tables = policy.with_insert_target(_config_tables(fleet))
     latest = tables.join(policy.latest_dates(fleet.config_rows), OBJECT)
     rows = fleet.config_rows.join(latest, CAPTURE)
     return rows.select(*OBJECT, policy.masked_insert().alias("line"))
 
 
-def export_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_row_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the rows of every capture in its table's export order, so that reruns match."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     tables = order.with_sort_steps(_config_tables(fleet), fleet.sys_columns, fleet.sys_indexes)
     rows = join_skewed(fleet.config_rows, tables, OBJECT)
     shown = ["order_rule", "entry_no", "entry_key"]
@@ -114,7 +120,7 @@ def config_data_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     The scripts go to `config_data_files`, in parts, and warnings to `config_data_log`. Only the
     returned `content` joins a script into one value, which the server's row limit bounds.
     """
-    fleet, warehouse = Fleet(spark, data_dir), Warehouse(spark, out_dir)
+    fleet, warehouse = open_fleet(spark, data_dir, out_dir)
     targets = active_targets(fleet.servers, fleet.sources)
     plans = materialize(
         scripts.table_plans(

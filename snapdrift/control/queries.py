@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from snapdrift.control import requests, targets
 from snapdrift.control.report import change_report
-from snapdrift.control.tables import ControlTables
+from snapdrift.control.tables import ControlTables, open_fleet
 from snapdrift.session import concurrently
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.warehouse import Warehouse
 
 
-def export_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say where each active source exports to, and whether it is fit to be refreshed tonight."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     return targets.source_health(targets.active_targets(fleet.servers, fleet.sources)).select(
         "db_id", "server_id", "environment", "base_path", "health", "log_level", "message"
     )
 
 
-def source_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render the `database.json` fact sheet of every healthy source on a known server."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     healthy = targets.active_targets(fleet.servers, fleet.sources).where(
         (F.col("health") == "ok") & F.col("server_label").isNotNull()
     )

@@ -3,7 +3,7 @@
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control import requests
@@ -94,7 +94,7 @@ class ControlTables:
         """
 
         def was_merged(*names: str) -> bool:
-            return any(self.warehouse.table(name).versions() for name in names)
+            return any(map(self.warehouse.has, names))
 
         fleet = copy(self.fleet)
         if was_merged("settings", "job_patterns"):
@@ -109,3 +109,9 @@ class ControlTables:
         merged = materialize(merged)
         self.warehouse.table(name).write(merged.drop("change"))
         return merged
+
+
+def open_fleet(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Fleet, Warehouse]:
+    """The warehouse at `out_dir`, and the fleet with the configuration that was applied there."""
+    warehouse = Warehouse(spark, out_dir)
+    return ControlTables(Fleet(spark, data_dir), warehouse).configured_fleet(), warehouse

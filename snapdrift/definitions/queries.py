@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.catalog import layout, model
 from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.configdata.policy import config_tables
+from snapdrift.control.tables import open_fleet
 from snapdrift.definitions import objects, scripts, tables
 from snapdrift.functions.names import qualified
 from snapdrift.functions.paths import path_key
@@ -107,9 +108,9 @@ def definition_scripts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return files.select(*OBJECT, "sub_path", "n_statements", "content")
 
 
-def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each database's scripts in the order in which they rebuild it from nothing."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     with_data = config_tables(fleet.sources, fleet.sys_objects)
     steps = scripts.rebuild_steps(fleet.sys_objects, with_data)
     return steps.select("db_id", "step_no", "stage", "object_id", "sub_path")

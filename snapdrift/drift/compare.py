@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import sole_value
 from snapdrift.functions.paths import path_key
-from snapdrift.operators.documents import join_parts, part_hashes
+from snapdrift.operators.documents import join_parts, with_part_hashes
 from snapdrift.operators.joins import union_all
 from snapdrift.operators.ordering import first_rows
 from snapdrift.snapshot.deliveries import DELIVERY
@@ -23,7 +23,7 @@ REPORT_LIMIT = 200
 def file_digests(files: DataFrame) -> DataFrame:
     """Reduce delivered or stored files, whole or in parts, to their `path_key` and `text_hash`."""
     names = [name for name in (*DELIVERY, "file_path") if name in files.columns]
-    hashed = files.withColumn("text_hash", part_hashes("content"))
+    hashed = with_part_hashes(files).withColumnRenamed("part_hashes", "text_hash")
     if "part_no" in files.columns:
         hashed = join_parts(hashed, names, "text_hash")
     return hashed.select(*names, path_key(), "text_hash")

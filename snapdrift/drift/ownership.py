@@ -1,6 +1,6 @@
 """Which server manages which folders of the shared tree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import SERVER_ROOT
@@ -12,6 +12,12 @@ from snapdrift.snapshot.manifest import MANIFEST_FILE, listed_folders
 from snapdrift.sources.scratch import materialize
 
 
+def could_be_manifest(manifests: DataFrame) -> Column:
+    """Whether a stored `path_key` may match one of these; any may, if one has an unusual name."""
+    has_usual_name = F.col("path_key").endswith(MANIFEST_FILE)
+    return has_usual_name | manifests.select("path_key").where(~has_usual_name).exists()
+
+
 def folder_claims(snapshot: DataFrame, tree: DataFrame) -> DataFrame:
     """Each server's lower-cased managed folders, `listed_in` its new manifest, the old or both.
 
@@ -20,11 +26,7 @@ def folder_claims(snapshot: DataFrame, tree: DataFrame) -> DataFrame:
     """
     is_manifest = F.col("object_type") == MANIFEST
     new = snapshot.where(is_manifest).select("server_id", path_key(), "content")
-    # Unless some manifest has an unusual name, no other stored file needs to enter the join.
-    has_usual_name = F.col("path_key").endswith(MANIFEST_FILE)
-    candidates = tree.select(path_key(), "content").where(
-        has_usual_name | new.select("path_key").where(~has_usual_name).exists()
-    )
+    candidates = tree.select(path_key(), "content").where(could_be_manifest(new))
     old = new.drop("content").join(candidates, "path_key")
     manifests = new.withColumn("listed_in", F.lit("new")).unionByName(
         old.withColumn("listed_in", F.lit("old"))
@@ -97,7 +99,8 @@ def conflicts(digests: DataFrame, claims: DataFrame) -> DataFrame:
 
 def orphans(snapshot: DataFrame, tree: DataFrame, claims: DataFrame) -> DataFrame:
     """Folders of export files that are in no snapshot and that no server manages."""
-    files = tree.select(path_key(), F.octet_length("content").alias("size"), "modified_at")
+    size = F.octet_length("content").alias("size")
+    files = tree.select("path_key", "part_no", size, "modified_at")
     managed = claims.select("folder").distinct()
     claimed = join_skewed(by_folder(files), managed, "folder", "left_semi")
     accounted_for = claimed.select("path_key").union(snapshot.select(path_key()))
@@ -113,7 +116,7 @@ def orphans(snapshot: DataFrame, tree: DataFrame, claims: DataFrame) -> DataFram
         .where(F.col("is_known").isNull())
         .groupBy(folder.alias("folder"))
         .agg(
-            F.count("*").alias("n_files"),
+            F.count_if(F.col("part_no") == 0).alias("n_files"),
             F.sum("size").alias("n_bytes"),
             F.max("modified_at").alias("last_modified_at"),
         )

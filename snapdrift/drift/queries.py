@@ -1,52 +1,53 @@
-"""Jobs that compare snapshots, the stored tree and environments. None of them changes the tree."""
+"""Jobs that compare snapshots, the stored tree and environments.
+
+With `out_dir` they look at the snapshot, tree and configuration that other jobs have left there,
+and otherwise at the input tables. With `root`, the real files below that folder stand for the tree.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.configdata.policy import config_tables
+from snapdrift.control.tables import open_fleet
 from snapdrift.control.targets import active_targets, twins
 from snapdrift.drift import compare, environments, explain, ownership
 from snapdrift.functions.columns import or_zero
-from snapdrift.functions.paths import path_key
-from snapdrift.snapshot.deliveries import FILE, current_rows
+from snapdrift.plans.state import State
+from snapdrift.snapshot.deliveries import FILE
 from snapdrift.sources import tree
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
-from snapdrift.sources.warehouse import Warehouse
-
-
-def _claims(fleet: Fleet) -> DataFrame:
-    return ownership.folder_claims(current_rows(fleet.deliveries), fleet.repo_files)
-
-
-def _snapshot_digests(fleet: Fleet) -> DataFrame:
-    return current_rows(compare.file_digests(fleet.deliveries))
 
 
 def _twins(fleet: Fleet) -> DataFrame:
     return twins(active_targets(fleet.servers, fleet.sources))
 
 
-def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def _changed_files(state: State) -> DataFrame:
+    pairs = explain.changed_pairs(state.snapshot_digests(), state.tree_digests())
+    return explain.with_contents(pairs, state.snapshot(), state.tree())
+
+
+def drift_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Compare each server's snapshot with the stored tree, file by file.
 
     A file is unchanged, changed or missing from the tree. An export file that lies in one of the
     server's managed folders but not in its snapshot is stored only.
     """
-    fleet = Fleet(spark, data_dir)
-    return compare.compare_files(
-        _snapshot_digests(fleet),
-        ownership.claimed_paths(fleet.repo_files.select(path_key()), _claims(fleet)),
-        compare.stored_hashes(compare.file_digests(fleet.repo_files)),
-        owner=["server_id"],
-    )
+    return State.open(spark, data_dir, out_dir, root).file_statuses()
 
 
 def drift_report(
-    spark: SparkSession, data_dir: str, limit: int = compare.REPORT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    limit: int = compare.REPORT_LIMIT,
 ) -> DataFrame:
     """Report each server's first differences in reading order, and how many more there are."""
-    statuses = drift_check(spark, data_dir)
+    statuses = drift_check(spark, data_dir, out_dir, root)
     differences = materialize(statuses.where(F.col("status") != compare.UNCHANGED))
     rest = differences.groupBy("server_id").agg(
         F.greatest(F.count("*") - limit, F.lit(0)).alias("n_more")
@@ -60,78 +61,92 @@ def drift_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.causes(fleet.deliveries, fleet.repo_files)
 
 
-def changed_file_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_file_line_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Give every changed file a minimal unified diff from its stored text to the snapshot's."""
-    fleet = Fleet(spark, data_dir)
-    diffs = explain.with_line_diff(explain.changed_files(fleet.deliveries, fleet.repo_files))
+    diffs = explain.with_line_diff(_changed_files(State.open(spark, data_dir, out_dir, root)))
     return diffs.select(*FILE, "n_common", "n_added", "n_removed", "patch")
 
 
-def cosmetic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def cosmetic_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Say whether each change is only one of white space, comments, letter case or line order."""
-    fleet = Fleet(spark, data_dir)
-    changed = explain.changed_files(fleet.deliveries, fleet.repo_files)
+    changed = _changed_files(State.open(spark, data_dir, out_dir, root))
     return changed.select(*FILE, explain.kind_of_difference().alias("difference"))
 
 
-def renamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def renamed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair missing files with similar left-over ones, so a rename is not taken for a drop."""
-    fleet = Fleet(spark, data_dir)
-    return explain.renames(fleet.deliveries, fleet.repo_files)
+    state = State.open(spark, data_dir, out_dir)
+    return explain.renames(state.snapshot(), state.tree())
 
 
-def managed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the folders in which each server may delete, and how many files are stored there."""
-    fleet = Fleet(spark, data_dir)
-    sizes = ownership.by_folder(fleet.repo_files.select(path_key())).groupBy("folder").count()
+    state = State.open(spark, data_dir, out_dir)
+    files = state.tree().where(F.col("part_no") == 0).select("path_key")
     return (
-        _claims(fleet)
-        .join(sizes, "folder", "left")
+        state.claims()
+        .join(ownership.by_folder(files).groupBy("folder").count(), "folder", "left")
         .select("server_id", "folder", "listed_in", or_zero("count").alias("n_stored"))
     )
 
 
-def folder_ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_ownership_conflicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find servers that manage the same folder, and the files they would overwrite or delete."""
-    fleet = Fleet(spark, data_dir)
-    return ownership.conflicts(_snapshot_digests(fleet), _claims(fleet))
+    state = State.open(spark, data_dir, out_dir)
+    return ownership.conflicts(state.snapshot_digests(), state.claims())
 
 
-def orphaned_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find stored export folders that no server manages, and that no run will ever clean up."""
-    fleet = Fleet(spark, data_dir)
-    return ownership.orphans(current_rows(fleet.deliveries), fleet.repo_files, _claims(fleet))
+    state = State.open(spark, data_dir, out_dir)
+    return ownership.orphans(state.snapshot(), state.tree(), state.claims())
 
 
-def artifact_tree_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lay the stored files out as a real folder tree, and load that tree from its root alone.
+def artifact_tree_read(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Load a real folder tree from its root alone; by default a fresh copy of the stored tree.
 
-    Paths that no file system could hold, or that would lead out of the root, are left out.
+    That copy is laid out in `checkout`, without the paths that no file system could hold or that
+    would lead out of it. Given both a `root` and an `out_dir`, the files become the stored tree.
     """
-    folder = Warehouse(spark, out_dir).new_folder("checkout")
-    root = tree.write_tree(Fleet(spark, data_dir).repo_files, folder)
-    return tree.read_artifact_tree(spark, root)
+    state = State.open(spark, data_dir, out_dir)
+    if root and out_dir:
+        state.check_in(root)
+    return tree.read_artifact_tree(spark, root or state.check_out())
 
 
-def compare_environments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_environments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Compare each stored PROD folder with its TEST folder, file by file."""
-    return environments.compare_folders(Fleet(spark, data_dir).repo_files)
+    return environments.compare_folders(State.open(spark, data_dir, out_dir, root).tree_digests())
 
 
-def diff_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def diff_schemas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List how the tables and columns of each TEST database differ from its PROD twin's."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     return environments.compare_schemas(_twins(fleet), fleet.sys_objects, fleet.sys_columns)
 
 
-def compare_config_environments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_config_environments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show how far each configuration table differs between PROD and TEST, secrets aside."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     tables = config_tables(fleet.sources, fleet.sys_objects)
     return environments.compare_config_tables(_twins(fleet), tables, fleet.config_rows)
 
 
-def compare_job_environments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_job_environments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compare the scheduled jobs of each PROD server with those of its TEST server."""
-    fleet = Fleet(spark, data_dir)
+    fleet, _ = open_fleet(spark, data_dir, out_dir)
     return environments.compare_jobs(_twins(fleet), fleet.agent_jobs)

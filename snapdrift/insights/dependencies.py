@@ -85,9 +85,9 @@ def module_uses(objects: DataFrame) -> DataFrame:
     return mentions.join(named, ["db_id", "name"]).drop("name")
 
 
-def impact(objects: DataFrame, task_edges: int = graphs.TASK_EDGES) -> DataFrame:
+def impact(objects: DataFrame) -> DataFrame:
     """Per table and module, how many modules use it directly or through others, and how deeply."""
-    reached = graphs.reach(_edges(module_uses(objects), "used_id", "user_id"), task_edges)
+    reached = graphs.reach(_edges(module_uses(objects), "used_id", "user_id"))
     measures = ("n_direct", "n_total", "max_distance")
     return (
         model.user_objects(objects, model.TABLE, *model.MODULES)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import DEFAULT_MAX_ROWS
-from snapdrift.lake import export, harvest
+from snapdrift.lake import export, harvest, scripts
 from snapdrift.lake.export import Policy
+from snapdrift.lake.specs import read_registry
 from snapdrift.operators.joins import union_all
+from snapdrift.plans.state import LAKE_LOG, State
+from snapdrift.runs.log import BUILDER, WARN, log_rows
 from snapdrift.session import concurrently
-from snapdrift.sources import text_files
+from snapdrift.sources import folders, text_files
 from snapdrift.sources.fleet import table_path
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse, marked_writer
@@ -85,12 +88,16 @@ def lake_table_export(
     data_dir: str,
     out_dir: str | None = None,
     policies: Mapping[str, Policy] = POLICIES,
+    specs: DataFrame | str | None = None,
 ) -> DataFrame:
     """Export whole tables as masked, ordered text, read them back, and profile what came back.
 
     Each table goes to `export_<table>`. Nothing is written if a policy names an unknown column,
-    and the job fails if any row does not come back as it went in.
+    and the job fails if any row does not come back as it went in. A table of `specs`, or its path,
+    takes the place of `policies`.
     """
+    if specs is not None:
+        policies = read_registry(spark, data_dir, specs).policies
     warehouse = Warehouse(spark, out_dir)
     tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in policies}
     actions = {name: policies[name].actions(table) for name, table in tables.items()}
@@ -124,15 +131,53 @@ def keyless_table_dump(
         F.count("*").alias("n_rows"),
         F.lit(warning).alias("warning"),
     )
-    lines, _ = concurrently(
+    typed = [text_files.json_columns("line", rows.schema)]
+    restored, _ = concurrently(
         spark,
-        lambda: text_files.read_numbered_lines(spark, path),
+        lambda: text_files.read_numbered_lines(spark, path, typed),
         lambda: marked_writer(about).json(f"{path}/_about"),
     )
-    return lines.select("row_no", text_files.json_columns("line", rows.schema))
+    return restored
 
 
-def data_script(spark: SparkSession, data_dir: str, table: str = "customer") -> DataFrame:
-    """Render a lake table, under its policy, as the numbered lines of a script that reloads it."""
+def data_script(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "customer",
+    specs: DataFrame | str | None = None,
+) -> DataFrame:
+    """Render a lake table, under its spec, as the numbered lines of a script that reloads it.
+
+    A table without an active spec is refused rather than shown unmasked.
+    """
+    policies = read_registry(spark, data_dir, specs).policies
+    if table not in policies:
+        raise ValueError(f"There is no table {table} with an active spec.")
     rows = spark.read.parquet(table_path(data_dir, table))
-    return export.reload_script(rows, table, POLICIES.get(table, Policy()))
+    return export.reload_script(rows, table, policies[table])
+
+
+def registered_lake_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    specs: DataFrame | str | None = None,
+    server_id: int = 1,
+    folder: str = "Lake/PROD",
+) -> DataFrame:
+    """Put a masked, ordered reload script of every lake table with a spec into the snapshot.
+
+    `specs` is a table of `specs.SPEC_SCHEMA`, or its path. The scripts lie in the `ConfigData`
+    directory of `folder`, and the given server publishes or checks them with its other files. A
+    table that loses its spec loses its script. Returns the INSERT lines as read back, and writes
+    warnings to `lake_log`.
+    """
+    registry = read_registry(spark, data_dir, specs)
+    state = State.open(spark, data_dir, out_dir)
+    if out_dir and folders.exists(spark, table_path(data_dir, "deliveries")):
+        state.adopt_deliveries()
+    stored = scripts.store_scripts(state, registry.policies, server_id, folder)
+    messages = [(server_id, message) for message in scripts.warnings(registry)]
+    warnings = spark.createDataFrame(messages, "server_id bigint, message string").coalesce(1)
+    state.warehouse.table(LAKE_LOG).write(log_rows(warnings, BUILDER, F.lit(WARN)))
+    return scripts.numbered_inserts(stored)

@@ -6,13 +6,17 @@ has exactly `PART_LINES` lines, so parts can be built, hashed and written in par
 still be compared with a copy of the file that is stored whole.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import ColumnOrName, ordered_list
 from snapdrift.functions.text import CRLF, normalized
+from snapdrift.operators.joins import drop_few, join_few
+from snapdrift.sources.scratch import materialize
 
 PART_LINES = 10_000
 
@@ -41,9 +45,59 @@ def part_hashes(content: ColumnOrName) -> Column:
 
     Concatenated over a file's parts, this equals its value for the whole file.
     """
-    text = normalized(content)
-    is_short = F.octet_length(text) < PART_LINES
-    has_few_lines = is_short | (F.substring_index(text, "\n", PART_LINES) == text)
-    one_part = rf"(?:[^\n]*+\n|[^\n]++){{1,{PART_LINES}}}+"
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(one_part), 0), lambda p: F.sha2(p, 256))
-    return F.when(has_few_lines, F.sha2(text, 256)).otherwise(F.array_join(hashes, ""))
+    one_part = F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{PART_LINES}}}+")
+
+    def hashed(text: Column) -> Column:
+        is_short = F.octet_length(text) < PART_LINES
+        has_few_lines = is_short | (F.substring_index(text, "\n", PART_LINES) == text)
+        hashes = F.transform(F.regexp_extract_all(text, one_part, 0), lambda p: F.sha2(p, 256))
+        return F.when(has_few_lines, F.sha2(text, 256)).otherwise(F.array_join(hashes, ""))
+
+    # As the argument of a function, the text is normalized once rather than for each of its uses.
+    return F.transform(F.array(normalized(content)), hashed)[0]
+
+
+def with_part_hashes(parts: DataFrame) -> DataFrame:
+    """Add the column `part_hashes`. Tables store it, so that comparing them reads no contents."""
+    if "part_hashes" in parts.columns:
+        return parts
+    return parts.withColumn("part_hashes", part_hashes("content"))
+
+
+def whole_hashes(parts: DataFrame, file: Sequence[str], **forms: Column) -> DataFrame:
+    """For each file, the SHA-256 of each of `forms` of its parts' text, joined in their order.
+
+    The parts of a long file stream through one digest, so the file is never held in one piece.
+    """
+    hashed = [F.sha2(form, 256).alias(name) for name, form in forms.items()]
+    long_files = parts.where(F.col("part_no") == 1).select(*file)
+    if long_files.isEmpty():
+        return parts.select(*file, *hashed)
+    names = list(forms)
+
+    def hashes_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = {}
+        for batch in batches:
+            result = batch.drop_columns(names)
+            for name in names:
+                hashes = []
+                for part_no, data in zip(batch["part_no"].to_pylist(), batch[name]):
+                    if part_no == 0:
+                        digests[name] = hashlib.sha256()
+                    digests[name].update(data.as_buffer())
+                    hashes.append(digests[name].hexdigest())
+                result = result.append_column(name, pa.array(hashes, pa.string()))
+            yield result
+
+    long_files = materialize(long_files)
+    as_bytes = (form.cast("binary").alias(name) for name, form in forms.items())
+    long_hashes = (
+        join_few(parts, long_files, file)
+        .select(*file, "part_no", *as_bytes)
+        .repartition(*file)
+        .sortWithinPartitions(*file, "part_no")
+        .mapInArrow(hashes_so_far, parts.select(*file, "part_no", *hashed).schema)
+        .groupBy(*file)
+        .agg(*(F.max_by(name, "part_no").alias(name) for name in names))
+    )
+    return drop_few(parts, long_files, file).select(*file, *hashed).unionByName(long_hashes)

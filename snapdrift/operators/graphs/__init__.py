@@ -1,8 +1,8 @@
 """Cycles, levels and reachability in many directed graphs at once.
 
 Edges are rows of `graph`, `src` and `dst`, all bigint. Most graphs are tiny and a few are huge,
-so their sizes are counted first. A graph of at most `task_edges` edges is solved inside one task,
-in a single pass. Larger ones are solved by repeated joins and never gathered in one place.
+so their sizes are counted first. What takes linear time is solved inside one task for a graph of
+at most `task_edges` edges. All else is solved by repeated joins and never gathered in one place.
 """
 
 from collections.abc import Callable
@@ -46,7 +46,10 @@ def layers(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     return _by_size(edges, task_edges, in_task.layers, by_joins.layers)
 
 
-def reach(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For each `node` that reaches others: `n_direct`, `n_total` and the `max_distance` to one."""
-    proper = edges.where(F.col("src") != F.col("dst"))
-    return _by_size(proper, task_edges, in_task.reach, by_joins.reach)
+def reach(edges: DataFrame) -> DataFrame:
+    """For each `node` that reaches others: `n_direct`, `n_total` and the `max_distance` to one.
+
+    Even a small graph can have quadratically many paths, so these searches always go by joins.
+    """
+    proper = edges.select("graph", "src", "dst").where(F.col("src") != F.col("dst"))
+    return by_joins.reach(materialize(proper.distinct()))

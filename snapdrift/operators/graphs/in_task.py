@@ -57,18 +57,6 @@ def _layers(edges: Edges) -> Iterator[tuple]:
     return ((node, component[node], level[node], cluster[node]) for node in component)
 
 
-def _reach(edges: Edges) -> Iterator[tuple]:
-    successors = _successors(edges)
-    for node, direct in successors.items():
-        seen, frontier, distance = {node}, set(direct), 0
-        while frontier:
-            seen |= frontier
-            distance += 1
-            frontier = set().union(*(successors[reached] for reached in frontier)) - seen
-        if direct:
-            yield node, len(direct), len(seen) - 1, distance
-
-
 def _per_graph(
     edges: DataFrame, solve: Callable[[Edges], Iterable[tuple]], measures: str
 ) -> DataFrame:
@@ -91,8 +79,3 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def layers(edges: DataFrame) -> DataFrame:
     """Each node's component, level and cluster."""
     return _per_graph(edges, _layers, "component bigint, level int, cluster bigint")
-
-
-def reach(edges: DataFrame) -> DataFrame:
-    """How many nodes each node reaches, and how far away they are."""
-    return _per_graph(edges, _reach, "n_direct bigint, n_total bigint, max_distance int")

@@ -62,7 +62,7 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     of one size that agree from that token on are equally good partners, so only the least id
     stands for them. That keeps boilerplate and copies from pairing everything with everything.
     """
-    rare = _rare_tokens(left, right, threshold)
+    rare = materialize(_rare_tokens(left, right, threshold))
     probes = rare.where("is_left").select("block", "token", "id", "size", "n_rest")
     stand_ins = (
         rare.where(~F.col("is_left"))
@@ -73,8 +73,11 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         F.least("left_n_rest", "right_n_rest"), F.col("left_size"), F.col("right_size")
     )
     candidates = (
-        _prefixed(probes, "left", "id", "size", "n_rest")
-        .join(_prefixed(stand_ins, "right", "id", "size", "n_rest"), ["block", "token"])
+        join_many_to_many(
+            _prefixed(probes, "left", "id", "size", "n_rest"),
+            _prefixed(stand_ins, "right", "id", "size", "n_rest"),
+            ["block", "token"],
+        )
         .where(at_best >= threshold - _SLACK)
         .select("left_id", "right_id")
         .distinct()

@@ -2,25 +2,21 @@
 
 They keep the snapshot, the stored tree, runs and log rows under `out_dir`, and each picks up what
 the others left there. `night` names a run, usually by its date: repeat it to resume after a stop,
-and give a new one for the next night. It defaults to the day after the input's last run.
+and give a new one for the next night. Without it, a night that was stopped is resumed, and after
+one that has finished the next is run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdrift.control.targets import DRIFT_CHECK, EXPORT
+from snapdrift.control.queries import apply_configuration
+from snapdrift.control.targets import DRIFT_CHECK
 from snapdrift.drift import sync
-from snapdrift.functions.columns import count_of
-from snapdrift.functions.paths import path_key
-from snapdrift.plans import export, rendering, writer
+from snapdrift.operators.documents import whole_hashes
+from snapdrift.plans import export, folder, reconfiguring, rendering, writer
+from snapdrift.plans.night import review_night, run_night
 from snapdrift.plans.state import State
-from snapdrift.runs import status
 from snapdrift.snapshot.deliveries import SCOPE
-from snapdrift.sources.fleet import Fleet
-
-
-def _inventory(state: State, mode: str | None) -> writer.Inventory:
-    return writer.take_inventory(state, status.newest_runs(state.runs(), state.log(), 1), mode)
 
 
 def export_run(
@@ -36,9 +32,9 @@ def export_run(
     return scopes.select(*SCOPE, "outcome", "files_before", "files_after")
 
 
-def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Preview every file that tonight's export would render, without opening a run."""
-    return rendering.fresh_files(Fleet(spark, data_dir))
+    return rendering.fresh_files(State.open(spark, data_dir, out_dir).fleet)
 
 
 def sync_plan(
@@ -46,9 +42,8 @@ def sync_plan(
 ) -> DataFrame:
     """Preview `publish_snapshot`: which paths it would write or delete, and for which server."""
     state = State.open(spark, data_dir, out_dir)
-    plan = writer.plan_publishing(state, _inventory(state, mode))
-    changes = plan.where(F.col("action").isin(sync.WRITTEN, sync.DELETED))
-    return changes.select("path_key", "action", "server_id")
+    plan = writer.plan_publishing(state, writer.take_inventory(state, mode))
+    return sync.changed_paths(plan).select("path_key", "action", "server_id")
 
 
 def publish_snapshot(
@@ -58,12 +53,11 @@ def publish_snapshot(
 
     Only servers in mode Export whose newest run went well publish; `mode` overrides the setting.
     Equal files are left alone, and files are deleted only inside a publisher's managed folders.
-    `written_hash` is the SHA-256 of a written file, unless that is long enough to be in parts.
+    `written_hash` is the SHA-256 of a written file, however long it is.
     """
     state = State.open(spark, data_dir, out_dir)
-    plan, written = writer.publish(state, _inventory(state, mode))
-    whole_hash = F.when(F.count("*") == 1, F.min(F.sha2("content", 256)))
-    hashes = written.groupBy(path_key()).agg(whole_hash.alias("written_hash"))
+    plan, written = writer.publish(state, writer.take_inventory(state, mode))
+    hashes = whole_hashes(written, ["path_key"], written_hash=F.col("content"))
     return plan.join(hashes, "path_key", "left").select("path_key", "action", "written_hash")
 
 
@@ -76,7 +70,7 @@ def drift_check_run(
     that are set to DriftCheck. The code is 0 if clean, 1 if the newest run failed, and 2 for drift.
     """
     state = State.open(spark, data_dir, out_dir)
-    return writer.check(state, _inventory(state, mode)).select(
+    return writer.check(state, writer.take_inventory(state, mode)).select(
         "server_id", "run_id", "n_unchanged", "n_changed", "n_missing", "n_stored_only", "exit_code"
     )
 
@@ -89,7 +83,7 @@ def sync_summary(
     This is the second step of a night on its own; `mode` overrides the servers' setting.
     """
     state = State.open(spark, data_dir, out_dir)
-    return writer.publish_or_check(state, _inventory(state, mode))
+    return writer.publish_or_check(state, writer.take_inventory(state, mode))
 
 
 def nightly_export(
@@ -100,34 +94,57 @@ def nightly_export(
     A failed scope stops the second step of its own server, and of no other. Returns one summary
     row per server.
     """
+    return run_night(State.open(spark, data_dir, out_dir), night)
+
+
+def night_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show every file of the last night's snapshot, with its diff against the tree that it found.
+
+    A night is run first only if there has been none at `out_dir`. The review changes no snapshot,
+    tree or run. It writes `review_runs` (each run with its log in order), `review_files` and
+    `review_environments` (PROD against TEST in the tree that the night left).
+    """
     state = State.open(spark, data_dir, out_dir)
-    night = night or state.next_night()
-    servers, scopes, runs = export.run_export(state, night)
-    inventory = writer.take_inventory(state, runs, night=night)
-    synced = writer.publish_or_check(state, inventory, night)
-
-    outcomes = scopes.groupBy("server_id").agg(
-        count_of("outcome", export.REFRESHED).alias("n_refreshed"),
-        count_of("outcome", export.ABSENT, export.OFFLINE).alias("n_kept"),
-        count_of("outcome", export.FAILED).alias("n_failed"),
-        count_of("outcome", export.RETIRED).alias("n_retired"),
-    )
-    second_step = (
-        F.when(F.col("n_failed") > 0, "none")
-        .when(F.col("export_mode") == EXPORT, "publish")
-        .when(F.col("export_mode") == DRIFT_CHECK, "check")
-        .otherwise("none")
-    )
-    return (
-        servers.join(outcomes, "server_id")
-        .join(synced.drop("export_mode"), "server_id", "left")
-        .select(
-            "server_id",
-            "export_mode",
-            *outcomes.columns[1:],
-            second_step.alias("second_step"),
-            "n_written",
-            "n_deleted",
-            "n_drifted",
-        )
+    if not state.last_night():
+        run_night(state)
+    return review_night(state)
+
+
+def reconfigured_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export before and after applying the pending requests, and show what they change.
+
+    Each path of either snapshot is added, removed or stays, and each data script has its INSERT
+    lines compared. `outcome` is what became of the path's scope in the second run.
+    """
+    state = State.open(spark, data_dir, out_dir)
+    first = export.run_export(state, state.next_night())
+    before = state.snapshot()
+    apply_configuration(spark, data_dir, state.warehouse.root)
+    state = State.open(spark, data_dir, state.warehouse.root)
+    second = export.run_export(state, state.next_night())
+    runs = first.runs.union(second.runs)
+    changes = reconfiguring.snapshot_changes(before, state.snapshot(), runs)
+    return changes.join(second.scopes, SCOPE).select(
+        *SCOPE, "path_key", "outcome", "effect", "n_inserts_added", "n_inserts_removed"
     )
+
+
+def folder_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    mode: str | None = None,
+) -> DataFrame:
+    """Check a real folder for drift, publish into it in place, and check it again.
+
+    `mode` overrides the servers' setting: with DriftCheck no file changes, and with Export all
+    servers publish whose newest run went well. Equal files are never rewritten.
+
+    Without a `root`, the stored tree is laid out in a new folder, and obsolete files are deleted
+    there. From your own `root` nothing is ever deleted: such files are listed in `obsolete_files`
+    for you to remove, those of a retired folder only once. The log goes to `folder_log`.
+    """
+    return folder.sync_folder(State.open(spark, data_dir, out_dir), root, mode)

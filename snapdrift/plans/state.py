@@ -1,29 +1,36 @@
 """What earlier runs have left behind."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdrift.control.tables import ControlTables
-from snapdrift.drift import compare
+from snapdrift.control.tables import open_fleet
+from snapdrift.drift import compare, ownership
 from snapdrift.functions.columns import or_zero
-from snapdrift.functions.text import BOM, text_if
+from snapdrift.functions.paths import path_key
 from snapdrift.functions.times import utc_now
-from snapdrift.operators.documents import as_single_part
+from snapdrift.operators.documents import as_single_part, with_part_hashes
 from snapdrift.operators.joins import union_all
-from snapdrift.snapshot.deliveries import DELIVERY, current_rows
+from snapdrift.snapshot.deliveries import FILE, MANIFEST, as_snapshot_rows, current_rows
+from snapdrift.snapshot.table import SNAPSHOT, SnapshotTable
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.tree import read_artifact_tree, write_tree
-from snapdrift.sources.warehouse import Warehouse
+from snapdrift.sources.scratch import materialize
+from snapdrift.sources.tree import read_files, write_tree
+from snapdrift.sources.warehouse import ScopedTable, Warehouse
 
-FILE_COLUMNS = ["file_path", "object_type", "schema_name", "object_name", "part_no", "content"]
-SNAPSHOT_COLUMNS = [*DELIVERY, *FILE_COLUMNS]
-
-SNAPSHOT, STORED_TREE = "snapshot", "stored_tree"
-OPENED_RUNS, RUNS = "opened_runs", "runs"
+STORED_TREE = "stored_tree"
+OPENED_RUNS, RUNS, NIGHTS = "opened_runs", "runs", "nights"
 EXPORT_LOG, PUBLISH_LOG, CHECK_LOG = "export_log", "publish_log", "check_log"
+FOLDER_LOG, LAKE_LOG = "folder_log", "lake_log"
+
+
+def as_tree_rows(files: DataFrame) -> DataFrame:
+    """Select the stored tree's columns. By default a file is one part."""
+    parts = with_part_hashes(files if "part_no" in files.columns else as_single_part(files))
+    return parts.select("file_path", "part_no", "content", "modified_at", path_key(), "part_hashes")
 
 
 @dataclass(frozen=True)
@@ -31,46 +38,107 @@ class State:
     """The snapshot, stored tree, runs and log as they stand.
 
     Each starts out as in the input tables, and is carried on in the warehouse from the first run
-    that writes it. Files are held as parts; see `snapdrift.operators.documents`.
+    that writes it. Files are held as parts; see `snapdrift.operators.documents`. If `other_tree` is
+    set, comparisons look at it instead of the stored tree.
     """
 
     fleet: Fleet
     warehouse: Warehouse
+    other_tree: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> "State":
-        """The state at `out_dir`, with the configuration that has been applied there."""
-        warehouse = Warehouse(spark, out_dir)
-        return cls(ControlTables(Fleet(spark, data_dir), warehouse).configured_fleet(), warehouse)
+    def open(
+        cls, spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+    ) -> "State":
+        """The state at `out_dir`, with the configuration that has been applied there.
+
+        With a `root`, the real files below that folder take the place of the stored tree.
+        """
+        state = cls(*open_fleet(spark, data_dir, out_dir))
+        return state.looking_at(root) if root else state
+
+    def looking_at(self, root: str) -> "State":
+        """This state, with the files that are now below a real folder as its tree."""
+        files = read_files(self.spark, root).withColumn("modified_at", utc_now())
+        return replace(self, other_tree=as_tree_rows(files))
+
+    def surveying(self, root: str) -> "State":
+        """Like `looking_at`, but read once and kept, so that the folder may change afterwards.
+
+        Only manifests keep their content. Each file gets the `file_hash` of its bytes instead.
+        """
+        manifests = self.snapshot().where(F.col("object_type") == MANIFEST).select(path_key())
+        content = F.when(ownership.could_be_manifest(manifests), F.col("content"))
+        files = self.looking_at(root).tree()
+        kept = files.withColumns({"file_hash": F.sha2("content", 256), "content": content})
+        return replace(self, other_tree=materialize(kept))
 
     @property
     def spark(self) -> SparkSession:
         return self.fleet.spark
 
-    def _has(self, name: str) -> bool:
-        return bool(self.warehouse.table(name).versions())
+    @property
+    def snapshot_table(self) -> SnapshotTable:
+        return SnapshotTable(self.warehouse)
+
+    @property
+    def tree_table(self) -> ScopedTable:
+        return self.warehouse.scoped_table(STORED_TREE, ["path_key"])
+
+    def has_own_snapshot(self) -> bool:
+        """Whether the snapshot comes from the warehouse rather than from the deliveries."""
+        return self.warehouse.has(SNAPSHOT)
 
     def snapshot(self) -> DataFrame:
         """The files of all servers. Rows may repeat while they come from the deliveries."""
-        if self._has(SNAPSHOT):
-            return self.warehouse.table(SNAPSHOT).read()
-        return as_single_part(current_rows(self.fleet.deliveries)).select(*SNAPSHOT_COLUMNS)
+        if self.has_own_snapshot():
+            return self.snapshot_table.read()
+        return current_rows(as_snapshot_rows(self.fleet.deliveries))
+
+    def adopt_deliveries(self) -> None:
+        """Start the warehouse's snapshot from the deliveries, unless it has one."""
+        if not self.has_own_snapshot():
+            self.snapshot_table.replace(self.snapshot().dropDuplicates(FILE))
 
     def snapshot_digests(self) -> DataFrame:
         """The path and hash of each snapshot file."""
-        if self._has(SNAPSHOT):
+        if self.has_own_snapshot():
             return compare.file_digests(self.snapshot())
         return current_rows(compare.file_digests(self.fleet.deliveries))
 
+    def _has_input_tree(self) -> bool:
+        return self.other_tree is None and not self.warehouse.has(STORED_TREE)
+
     def tree(self) -> DataFrame:
         """The stored files."""
-        table = self.warehouse.table(STORED_TREE)
-        return table.read_or(lambda: as_single_part(self.fleet.repo_files))
+        if self._has_input_tree():
+            return self.tree_at(0)
+        return self.tree_table.read() if self.other_tree is None else self.other_tree
+
+    def tree_at(self, version_number: int) -> DataFrame:
+        """The stored files at a version of their table; before the first, those of the input."""
+        if version_number:
+            return self.tree_table.read(as_of=version_number)
+        return as_tree_rows(self.fleet.repo_files)
+
+    def tree_digests(self) -> DataFrame:
+        """The path and hash of each stored file."""
+        files = self.fleet.repo_files if self._has_input_tree() else self.tree()
+        return compare.file_digests(files)
 
     def stored_hashes(self) -> DataFrame:
         """The hash at each stored path."""
-        files = self.warehouse.table(STORED_TREE).read_or(lambda: self.fleet.repo_files)
-        return compare.stored_hashes(compare.file_digests(files))
+        return compare.stored_hashes(self.tree_digests())
+
+    def claims(self) -> DataFrame:
+        """The folders that each server manages."""
+        return ownership.folder_claims(self.snapshot(), self.tree())
+
+    def file_statuses(self) -> DataFrame:
+        """The `status` of each path that a server expects or has a claim to."""
+        claimed = ownership.claimed_paths(self.tree(), self.claims())
+        expected = self.snapshot_digests()
+        return compare.compare_files(expected, claimed, self.stored_hashes(), ["server_id"])
 
     def check_out(self) -> str:
         """Lay the stored tree out as real files in a new folder, and return its root."""
@@ -78,37 +146,56 @@ class State:
 
     def check_in(self, root: str) -> None:
         """Make a folder of real files, such as a working copy with edits, the stored tree."""
-        files = read_artifact_tree(self.spark, root).select(
-            "file_path",
-            F.concat(text_if("has_bom", BOM), "content").alias("content"),
-            utc_now().alias("modified_at"),
-        )
-        self.warehouse.table(STORED_TREE).write(as_single_part(files))
+        self.tree_table.replace_all(self.looking_at(root).tree())
 
     def runs(self) -> DataFrame:
         """All runs. One that was opened but never closed has no `finished_at`."""
         given = self.fleet.export_runs
-        if not self._has(OPENED_RUNS):
+        if not self.warehouse.has(OPENED_RUNS):
             return given
         own = self.warehouse.table(OPENED_RUNS).read_all().dropna(subset=["run_id"])
-        if self._has(RUNS):
+        if self.warehouse.has(RUNS):
             ends = self.warehouse.table(RUNS).read_all().select("run_id", "finished_at")
             own = own.join(ends, "run_id", "left")
         return union_all([given, own]).select(*given.columns)
 
+    def own_log(self) -> list[DataFrame]:
+        """The log tables that jobs have written to the warehouse."""
+        names = (EXPORT_LOG, PUBLISH_LOG, CHECK_LOG, FOLDER_LOG, LAKE_LOG)
+        return [self.warehouse.table(name).read_all() for name in names if self.warehouse.has(name)]
+
     def log(self) -> DataFrame:
         """All log rows."""
-        names = (name for name in (EXPORT_LOG, PUBLISH_LOG, CHECK_LOG) if self._has(name))
-        return union_all(
-            [self.fleet.run_log, *(self.warehouse.table(name).read_all() for name in names)]
-        )
+        return union_all([self.fleet.run_log, *self.own_log()])
 
     def last_run_id(self) -> Column:
         """The highest run id in use."""
         used = self.runs().select("run_id").union(self.fleet.deliveries.select("run_id"))
         return or_zero(used.agg(F.max("run_id")).scalar())
 
-    def next_night(self) -> str:
-        """The day after the input's last run, which stays the same when a night is restarted."""
-        last = self.fleet.export_runs.agg(F.max("started_at").cast("date")).first()[0]
-        return str(last + datetime.timedelta(days=1) if last else datetime.date.today())
+    def _nights_in(self, name: str) -> list[str]:
+        return [version.tag for version in self.warehouse.table(name).versions()]
+
+    def last_night(self) -> str | None:
+        """The night for which runs were last opened."""
+        return next(reversed(self._nights_in(OPENED_RUNS)), None)
+
+    def did_both_steps(self, night: str | None) -> bool:
+        """Whether a night has built its snapshot, and published and checked it."""
+        return all(night in self._nights_in(name) for name in (RUNS, PUBLISH_LOG, CHECK_LOG))
+
+    def next_night(self, both_steps: bool = False) -> str:
+        """The last night if it was stopped before the wanted steps were done, or else a new one.
+
+        A new night is named for the first day after the input's last run that names no other.
+        """
+        last = self.last_night()
+        if last and last not in self._nights_in(RUNS):
+            return last
+        if both_steps and last in self._nights_in(NIGHTS) and not self.did_both_steps(last):
+            return last
+        day = self.fleet.export_runs.agg(F.max("started_at").cast("date")).first()[0]
+        first = day + datetime.timedelta(days=1) if day else datetime.date.today()
+        taken = set(self._nights_in(OPENED_RUNS))
+        days = (str(first + datetime.timedelta(days=offset)) for offset in count())
+        return next(name for name in days if name not in taken)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import OFF
-from snapdrift.functions.columns import or_zero
+from snapdrift.functions.columns import is_true, or_zero
 from snapdrift.functions.text import text_if
 from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.operators.ordering import aggregate_preceding
@@ -14,12 +14,13 @@ from snapdrift.snapshot.deliveries import newest_runs
 ATTEMPT = [*DATABASE, "run_id"]
 
 
-def merge_attempts(parts: DataFrame) -> DataFrame:
-    """Combine what several rows know about an attempt."""
+def merge_attempts(parts: DataFrame, *more: Column) -> DataFrame:
+    """Combine what several rows know about an attempt, with any `more` aggregates."""
     return parts.groupBy(*ATTEMPT).agg(
         F.min("logged_at").alias("logged_at"),
         F.max("has_info").alias("has_info"),
         F.max("has_error").alias("has_error"),
+        *more,
     )
 
 
@@ -76,6 +77,32 @@ def board(tried: DataFrame) -> DataFrame:
     )
 
 
+def advance_board(old: DataFrame, recent: DataFrame) -> DataFrame:
+    """The `board` of the databases with `recent` attempts: all from some run on, new or not.
+
+    Where the last success was among them and `is_undone`, only older attempts can tell the rest.
+    """
+    spans = recent.groupBy(*DATABASE).agg(
+        F.min("run_id").alias("since"), F.count_if("is_new").alias("n_new")
+    )
+    before = old.select(*DATABASE, F.struct("last_ok_run_id", "n_bad_since").alias("old"))
+    all_bad, old_ok = F.col("last_ok_run_id").isNull(), F.col("old.last_ok_run_id")
+    n_bad = F.when(all_bad, or_zero("old.n_bad_since") + F.col("n_new"))
+    return (
+        board(recent)
+        .join(spans, DATABASE)
+        .join(before, DATABASE, "left")
+        .withColumns(
+            {
+                "last_ok_run_id": F.coalesce("last_ok_run_id", old_ok),
+                "n_bad_since": F.coalesce(n_bad, "n_bad_since"),
+                "is_undone": all_bad & is_true(old_ok >= F.col("since")),
+            }
+        )
+        .drop("since", "n_new", "old")
+    )
+
+
 def staleness(sources: DataFrame, deliveries: DataFrame, runs: DataFrame) -> DataFrame:
     """How many runs and days each active source's snapshot is behind.
 

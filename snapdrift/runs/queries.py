@@ -1,4 +1,4 @@
-"""Jobs on the runs and their log."""
+"""Jobs on the runs and their log: those of the input, and those of the nights at `out_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,11 +8,10 @@ from snapdrift.functions.columns import is_true
 from snapdrift.functions.paths import file_name
 from snapdrift.functions.times import seconds_between
 from snapdrift.operators.ordering import recent_values
+from snapdrift.plans.state import State
 from snapdrift.runs import health, status
 from snapdrift.runs.episodes import episodes
 from snapdrift.runs.log import drift_reports
-from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.warehouse import Warehouse
 
 RECENT_RUNS = 10
 MIN_RECENT_RUNS = 5
@@ -22,8 +21,8 @@ FREQUENT_ONE_IN = 1_000
 
 def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Close every run with its counts, status and duration, and write them to `closed_runs`."""
-    fleet = Fleet(spark, data_dir)
-    closed = status.with_status(fleet.export_runs, fleet.run_log).select(
+    state = State.open(spark, data_dir, out_dir)
+    closed = status.with_status(state.runs(), state.log()).select(
         "run_id",
         "server_id",
         "n_warnings",
@@ -32,15 +31,17 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "status",
         F.floor(seconds_between("started_at", "finished_at")).cast("bigint").alias("duration_s"),
     )
-    return Warehouse(spark, out_dir).table("closed_runs").write(closed)
+    return state.warehouse.table("closed_runs").write(closed)
 
 
-def latest_run_gate(spark: SparkSession, data_dir: str, count: int = RECENT_RUNS) -> DataFrame:
+def latest_run_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = RECENT_RUNS
+) -> DataFrame:
     """Show each server's newest runs, and decide from the very newest whether it may publish."""
-    fleet = Fleet(spark, data_dir)
-    newest = status.newest_runs(fleet.export_runs, fleet.run_log, count)
+    state = State.open(spark, data_dir, out_dir)
+    newest = status.newest_runs(state.runs(), state.log(), count)
     newest_status = F.first("status").over(Window.partitionBy("server_id").orderBy("run_rank"))
-    return fleet.servers.join(newest, "server_id", "left").select(
+    return state.fleet.servers.join(newest, "server_id", "left").select(
         "server_id",
         F.coalesce("run_rank", F.lit(1)).alias("run_rank"),
         "run_id",
@@ -49,23 +50,26 @@ def latest_run_gate(spark: SparkSession, data_dir: str, count: int = RECENT_RUNS
     )
 
 
-def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each stretch of runs in which a database could not be exported, and its recovery."""
-    return health.outages(health.attempts(Fleet(spark, data_dir).run_log))
+    return health.outages(health.attempts(State.open(spark, data_dir, out_dir).log()))
 
 
-def stale_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how old each active source's snapshot is, since failures keep old files silently."""
-    fleet = Fleet(spark, data_dir)
-    return health.staleness(fleet.sources, fleet.deliveries, fleet.export_runs)
+    state = State.open(spark, data_dir, out_dir)
+    return health.staleness(state.fleet.sources, state.snapshot(), state.runs())
 
 
-def run_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_duration_outliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flag runs that took over three times the median of their server's ten preceding runs."""
     duration = seconds_between("started_at", "finished_at")
     timed = (
-        Fleet(spark, data_dir)
-        .export_runs.where((F.col("export_mode") != OFF) & (duration >= 0))
+        State.open(spark, data_dir, out_dir)
+        .runs()
+        .where((F.col("export_mode") != OFF) & (duration >= 0))
         .select("run_id", "server_id", duration.alias("duration"))
     )
     recent, n_recent = F.sort_array("recent"), F.size("recent")
@@ -81,19 +85,21 @@ def run_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Say when each file began to drift, for how many checks it did, and when that was resolved."""
-    fleet = Fleet(spark, data_dir)
-    return episodes(fleet.export_runs, fleet.run_log)
+    state = State.open(spark, data_dir, out_dir)
+    return episodes(state.runs(), state.log())
 
 
-def frequent_drift_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_drift_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the file names that make up at least 0.1 percent of all drift reports.
 
     Dropping repeated log rows takes a shuffle anyway, after which exact counts cost no more than
     a sketch would.
     """
-    reports = drift_reports(Fleet(spark, data_dir).run_log)
+    reports = drift_reports(State.open(spark, data_dir, out_dir).log())
     counts = reports.groupBy(file_name("path_key").alias("file_name")).agg(
         F.count_distinct("log_id").alias("approx_count")
     )

@@ -9,14 +9,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdrift.functions.text import text_hash
+from snapdrift.operators.documents import with_part_hashes
 
 SCOPE = ["server_id", "scope_name"]
 DELIVERY = [*SCOPE, "run_id"]
 FILE = [*SCOPE, "file_path"]
 
 SERVER_SCOPE = "(Server)"
+# Each lake table is a scope of its own, named with this prefix.
+LAKE_SCOPE = "(Lake) "
 MANIFEST, CATALOG = "Manifest", "Catalog"
 
+FILE_COLUMNS = ["file_path", "object_type", "schema_name", "object_name", "part_no", "content"]
+SNAPSHOT_COLUMNS = [*DELIVERY, *FILE_COLUMNS, "part_hashes"]
+
+
+def as_snapshot_rows(files: DataFrame) -> DataFrame:
+    """Select the snapshot's columns. By default a file is one part, and is named for its scope."""
+    defaults = {
+        "part_no": F.lit(0),
+        "schema_name": F.lit(None).cast("string"),
+        "object_name": F.col("scope_name"),
+    }
+    lacking = {name: value for name, value in defaults.items() if name not in files.columns}
+    return with_part_hashes(files.withColumns(lacking)).select(*SNAPSHOT_COLUMNS)
+
 
 def newest_runs(deliveries: DataFrame) -> DataFrame:
     """The highest `run_id` of each scope."""

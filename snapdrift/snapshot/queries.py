@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import server_profiles
-from snapdrift.functions.text import fill, text_hash
+from snapdrift.drift.compare import file_digests
+from snapdrift.functions.text import fill, normalized
 from snapdrift.functions.times import moment
 from snapdrift.operators import diff
+from snapdrift.operators.documents import whole_hashes
 from snapdrift.operators.joins import union_all
+from snapdrift.plans.state import State
 from snapdrift.runs.log import BUILDER, INFO, log_rows
 from snapdrift.session import concurrently
 from snapdrift.snapshot import history, manifest, upkeep
-from snapdrift.snapshot.deliveries import (
-    DELIVERY,
-    FILE,
-    SCOPE,
-    SERVER_SCOPE,
-    current_rows,
-    newest_runs,
-    snapshot_files,
-)
+from snapdrift.snapshot.deliveries import DELIVERY, FILE, SCOPE, snapshot_files
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
@@ -31,22 +26,26 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def fingerprint_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_artifacts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give every snapshot file its length and two hashes.
 
     `content_hash` covers the raw text as UTF-16LE, as SQL Server's HASHBYTES does. `text_hash`
     ignores the style of line ends and a byte order mark.
     """
-    return snapshot_files(
-        Fleet(spark, data_dir).deliveries.select(
-            *DELIVERY,
-            "file_path",
-            "object_type",
-            F.length("content").cast("bigint").alias("n_chars"),
-            F.sha2(F.encode("content", "UTF-16LE"), 256).alias("content_hash"),
-            text_hash("content").alias("text_hash"),
-        )
-    ).drop("run_id")
+    state = State.open(spark, data_dir, out_dir)
+    n_chars = F.length("content").cast("bigint")
+    forms = {"content_hash": F.encode("content", "UTF-16LE"), "text_hash": normalized("content")}
+    if state.has_own_snapshot():
+        parts = state.snapshot()
+        sizes = parts.groupBy(*FILE, "object_type").agg(F.sum(n_chars).alias("n_chars"))
+        return sizes.join(whole_hashes(parts, FILE, **forms), FILE)
+    hashes = (F.sha2(form, 256).alias(name) for name, form in forms.items())
+    delivered = state.fleet.deliveries.select(
+        *DELIVERY, "file_path", "object_type", n_chars.alias("n_chars"), *hashes
+    )
+    return snapshot_files(delivered).drop("run_id")
 
 
 def replace_scopes(
@@ -55,23 +54,21 @@ def replace_scopes(
     out_dir: str | None = None,
     batch_start: str = DEFAULT_BATCH_START,
 ) -> DataFrame:
-    """Merge the deliveries received from `batch_start` on into `merged_snapshot`.
+    """Merge the deliveries received from `batch_start` on into the `snapshot`.
 
     The table starts from the earlier deliveries if it does not exist yet. A scope is replaced whole
-    if the batch has a newer run of it; otherwise it keeps its last good files. Returns the effect
-    on each file.
+    if the batch has a newer run of it; all others keep their last good files and are not written
+    again. Returns the effect on each file.
     """
-    table = Warehouse(spark, out_dir).table("merged_snapshot")
-    deliveries = Fleet(spark, data_dir).deliveries
+    state = State.open(spark, data_dir, out_dir)
+    table, deliveries = state.snapshot_table, state.fleet.deliveries
     is_new = F.col("received_at") >= moment(batch_start)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return snapshot_files(rows).withColumn("text_hash", text_hash("content"))
-
-    previous = table.read_or(lambda: table.write(newest(deliveries.where(~is_new))))
-    batch = deliveries.where(is_new)
-    replaced = upkeep.arriving_scopes(previous, batch).where("is_newer")
-    merged = table.write(upkeep.with_scopes_replaced(previous, newest(batch), replaced))
+    if not state.has_own_snapshot():
+        table.replace(snapshot_files(deliveries.where(~is_new)))
+    previous, batch = table.read(), deliveries.where(is_new)
+    replaced = materialize(upkeep.arriving_scopes(previous, batch).where("is_newer"))
+    if not replaced.isEmpty():
+        table.replace(batch.join(replaced, DELIVERY, "left_semi").dropDuplicates(FILE))
 
     before, after = F.col("before"), F.col("after")
     effect = (
@@ -81,7 +78,7 @@ def replace_scopes(
         .when(before["text_hash"] == after["text_hash"], "same")
         .otherwise("changed")
     )
-    versions = (files.select(*FILE, "run_id", "text_hash") for files in (previous, merged))
+    versions = (file_digests(files).drop("path_key") for files in (previous, table.read()))
     return diff.align(*versions, FILE).select(*FILE, effect.alias("effect"), "after.run_id")
 
 
@@ -90,25 +87,24 @@ def retire_inactive_scopes(
 ) -> DataFrame:
     """Drop the files of databases that are switched off or no longer registered.
 
-    What remains goes to `active_snapshot`, and a row per server that lost files to
-    `retirement_log`. Returns the verdict on each scope.
+    They leave the `snapshot`, and each server that lost files gets a row in `retirement_log`.
+    Returns the verdict on each scope.
     """
-    fleet, warehouse = Fleet(spark, data_dir), Warehouse(spark, out_dir)
-    sizes = (
-        current_rows(fleet.deliveries)
-        .groupBy(*DELIVERY)
-        .agg(F.count_distinct("file_path").alias("n_files"))
+    state = State.open(spark, data_dir, out_dir)
+    files, table = state.snapshot(), state.snapshot_table
+    sizes = files.groupBy(*SCOPE).agg(
+        F.max("run_id").alias("run_id"), F.count_distinct("file_path").alias("n_files")
     )
     is_retired = F.col("verdict").isin(*upkeep.RETIRED_VERDICTS)
-    scopes = materialize(upkeep.with_verdict(sizes, fleet.sources))
-    remaining = fleet.deliveries.join(scopes.where(~is_retired), DELIVERY, "left_semi")
+    scopes = materialize(upkeep.with_verdict(sizes, state.fleet.sources))
+    retired = scopes.where(is_retired)
+    if not state.has_own_snapshot():
+        table.replace(files.join(retired, SCOPE, "left_anti").dropDuplicates(FILE))
+    elif not retired.isEmpty():
+        table.replace(files.limit(0), retired)
     message = fill("Retired {} files of {} databases.", F.sum("n_files"), F.count("*"))
-    losses = scopes.where(is_retired).groupBy("server_id").agg(message.alias("message"))
-    concurrently(
-        spark,
-        lambda: warehouse.table("active_snapshot").write(remaining.dropDuplicates(FILE)),
-        lambda: warehouse.table("retirement_log").write(log_rows(losses, BUILDER, F.lit(INFO))),
-    )
+    losses = retired.groupBy("server_id").agg(message.alias("message"))
+    state.warehouse.table("retirement_log").write(log_rows(losses, BUILDER, F.lit(INFO)))
     return scopes.withColumn("n_dropped", F.when(is_retired, F.col("n_files")).otherwise(0))
 
 
@@ -117,14 +113,11 @@ def build_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Offline and failed sources still count, since their last good files are kept.
     """
-    fleet = Fleet(spark, data_dir)
-    active = fleet.sources.where("is_active").withColumnRenamed("database_name", "scope_name")
-    scopes = newest_runs(fleet.deliveries).join(active, SCOPE, "left_semi")
-    files = fleet.deliveries.where(F.col("scope_name") != SERVER_SCOPE)
-    manifests = manifest.manifest_files(
-        server_profiles(fleet.servers), files.join(scopes, DELIVERY, "left_semi")
-    )
-    written = Warehouse(spark, out_dir).table("manifests").write(manifests)
+    state = State.open(spark, data_dir, out_dir)
+    files = upkeep.with_verdict(state.snapshot().select(*FILE), state.fleet.sources)
+    listed = files.where(F.col("verdict") == "active")
+    manifests = manifest.manifest_files(server_profiles(state.fleet.servers), listed)
+    written = state.warehouse.table("manifests").write(manifests)
     return written.select("server_id", "file_path", "n_folders", "folder_lines")
 
 

@@ -10,6 +10,7 @@ class Entry(NamedTuple):
 
     is_folder: bool
     modified_ms: int
+    n_bytes: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,7 +36,7 @@ def describe(spark: SparkSession, path: str) -> Entry:
     """What is at a path that exists."""
     file_system, location = _locate(spark, path)
     status = file_system.getFileStatus(location)
-    return Entry(status.isDirectory(), status.getModificationTime())
+    return Entry(status.isDirectory(), status.getModificationTime(), status.getLen())
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdrift.functions.columns import ColumnOrName, as_column, or_zero
+from snapdrift.functions.columns import ColumnOrName, as_column, column_named, or_zero
 from snapdrift.functions.json import LOSSLESS_JSON
 from snapdrift.functions.text import CRLF
-from snapdrift.operators.ordering import sort_evenly
+from snapdrift.operators.ordering import aggregate_preceding, sort_evenly
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import marked_writer
@@ -42,31 +42,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=CRLF).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a folder from `write_lines`, with its `row_no` in the whole.
+def read_numbered_lines(
+    spark: SparkSession, path: str, keep: Sequence[ColumnOrName] = ("line",)
+) -> DataFrame:
+    """Every `line` of a folder from `write_lines`, or what `keep` makes of it, with its `row_no`.
 
-    Each file, being of limited length, is read in one piece. Nothing is sorted but the files' line
-    counts, one row each.
+    The files are read once, line by line. Lines hold no number, so that a new row does not change
+    all lines after it; instead each split of a file learns how many lines lie before it.
     """
-    texts = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
     # Task and file numbers outgrow their padding, after which names no longer sort as text.
     numbers = (
-        F.regexp_extract("file_name", pattern, 1).try_cast("int")
+        F.regexp_extract("_split.file_name", pattern, 1).try_cast("int")
         for pattern in (r"^part-(\d+)", r"c(\d+)\.txt")
     )
-    earlier = Window.orderBy(*numbers, "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    lines = F.split("value", "\n")
-    offsets = texts.select("file_name", (F.size(lines) - 1).alias("n_lines")).select(
-        "file_name", or_zero(F.sum("n_lines").over(earlier)).alias("n_earlier")
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split")
+    placed = read_lines(spark, path).select(
+        "line", split, F.monotonically_increasing_id().alias("_place")
     )
-    return (
-        texts.join(materialize(offsets), "file_name")
-        .select("n_earlier", F.posexplode(lines).alias("offset", "line"))
-        .where(F.col("line") != "")
-        .select(
-            (F.col("n_earlier") + F.col("offset") + 1).alias("row_no"),
-            F.substring_index("line", "\r", 1).alias("line"),
-        )
+    rows = materialize(placed.select("_split", "_place", *keep))
+    splits = rows.groupBy("_split").agg(
+        F.count("*").alias("_size"), F.min("_place").alias("_first")
+    )
+    starts = aggregate_preceding(splits, [*numbers, "_split"], [], "_size", F.sum, "_earlier")
+    row_no = or_zero("_earlier") + F.col("_place") - F.col("_first") + 1
+    return rows.join(starts, "_split").select(
+        row_no.alias("row_no"), *map(column_named, rows.columns[2:])
     )
 
 

@@ -7,16 +7,17 @@ Spark's file sources choose their own file names, and skip empty files and names
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdrift.functions.paths import ancestors
+from snapdrift.functions.paths import ancestors, directory
 from snapdrift.functions.text import BOM, without_bom
 from snapdrift.functions.workers import send_with_tasks
 from snapdrift.operators.joins import join_skewed, union_all
@@ -32,6 +33,7 @@ MAX_SEGMENT_BYTES = 200
 # A listing task stops descending after this many entries and hands its other folders back.
 LISTING_BUDGET = 20_000
 _BATCH_BYTES = 32 << 20
+_UNFINISHED = ".snapdrift-unfinished"
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -44,56 +46,116 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), column)
 
 
-def storable_files(files: DataFrame) -> DataFrame:
-    """The files that a folder tree can hold, none of which can lead out of it."""
+def is_storable_path() -> Column:
+    """Whether a `file_path` is one that file systems can hold, and that stays below its root."""
 
     def is_plain(segment: Column) -> Column:
         return ~segment.isin("", ".", "..") & (F.octet_length(segment) <= MAX_SEGMENT_BYTES)
 
-    well_formed = files.where(
+    return (
         (F.octet_length("file_path") <= MAX_PATH_BYTES)
         & ~F.col("file_path").rlike(r"\p{Cc}")
         & F.forall(F.split("file_path", "/"), is_plain)
     )
+
+
+def storable_files(files: DataFrame) -> DataFrame:
+    """The files that a folder tree can hold, none of which can lead out of it."""
     folders = files.select(F.explode(ancestors("file_path")).alias("file_path")).distinct()
-    return join_skewed(well_formed, folders, "file_path", "left_anti")
+    return join_skewed(files.where(is_storable_path()), folders, "file_path", "left_anti")
 
 
-def write_tree(files: DataFrame, folder: str) -> str:
-    """Lay out the storable files, whole or in parts, below a new folder; return the tree's root.
+def _in_tasks(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        act(batches)
+        return iter(())
+
+    rows.mapInArrow(run, "file_path string").write.format("noop").mode("append").save()
+
 
-    Each file is written beside the tree and then moved into it, so a task that is lost or run
-    twice never leaves half a file.
+def write_files(files: DataFrame, root: str) -> None:
+    """Create or overwrite files below a root, given whole or in parts and with storable paths.
+
+    Each file is written under a passing name and then renamed, so a task that is lost or run twice
+    never leaves half a file. A folder that is a link to somewhere outside the root fails the job.
     """
-    spark = files.sparkSession
-    uri = full_uri(spark, folder)
-    file_system, base = open_file_system(uri)
-    if file_system.get_file_info(base).type != fs.FileType.NotFound:
-        raise FileExistsError(f"{folder} already exists.")
-    file_system.create_dir(f"{base}/tree")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uri = full_uri(files.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         file_system, base = open_file_system(uri)
-        staging = f"{base}/_staging/{uuid.uuid4().hex}"
-        file_system.create_dir(staging)
         parts = chain.from_iterable(
             zip(batch["file_path"].to_pylist(), batch["content"]) for batch in batches
         )
         for path, own_parts in groupby(parts, key=itemgetter(0)):
-            with file_system.open_output_stream(f"{staging}/file", compression=None) as stream:
+            folder = f"{base}/{path}".rpartition("/")[0]
+            if file_system.type_name == "local":
+                if not Path(folder).resolve().is_relative_to(Path(base).resolve()):
+                    raise PermissionError(f"{path} leads out of {base}.")
+            file_system.create_dir(folder)
+            unfinished = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
+            with file_system.open_output_stream(unfinished, compression=None) as stream:
                 for _, content in own_parts:
                     stream.write(content.as_buffer())
-            target = f"{base}/tree/{path}"
-            file_system.create_dir(target.rpartition("/")[0])
-            file_system.move(f"{staging}/file", target)
-        return iter(())
+            file_system.move(unfinished, f"{base}/{path}")
 
     order = [name for name in ("file_path", "part_no") if name in files.columns]
-    rows = spread(storable_files(files).select(*order, "content"), "file_path")
-    writing = rows.sortWithinPartitions(*order).mapInArrow(write, "file_path string")
-    writing.write.format("noop").mode("append").save()
-    file_system.open_output_stream(f"{base}/_SUCCESS").close()
-    return f"{folder}/tree"
+    rows = spread(files.select(*order, "content"), "file_path")
+    _in_tasks(rows.sortWithinPartitions(*order), write)
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, path = open_file_system(full_uri(spark, folder))
+    file_system.create_dir(path)
+
+
+class OwnTree:
+    """A tree that this run lays out in a new folder: the only kind that files are removed from."""
+
+    def __init__(self, files: DataFrame, folder: str):
+        spark = files.sparkSession
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} already exists.")
+        self.root = f"{folder}/tree"
+        create_folder(spark, self.root)
+        write_files(storable_files(files), self.root)
+        file_system, base = open_file_system(full_uri(spark, folder))
+        file_system.open_output_stream(f"{base}/_SUCCESS").close()
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Remove the files with these `file_path`s, and the folders that this leaves empty."""
+        spark = unwanted.sparkSession
+        uri = full_uri(spark, self.root)
+        marked = unwanted.select("file_path", F.lit(True).alias("goes"))
+        entries = F.concat(F.coalesce(ancestors("file_path"), F.array()), F.array("file_path"))
+        emptied = materialize(
+            list_tree(spark, self.root)
+            .join(marked, "file_path", "left")
+            .select(F.explode(entries).alias("file_path"), "goes")
+            .groupBy("file_path")
+            .agg((F.count("goes") == F.count("*")).alias("goes"))
+            .where("goes")
+        )
+        parents = emptied.select(F.concat("file_path", F.lit("/")).alias("parent"))
+        with_parent = emptied.withColumn("parent", directory("file_path"))
+        topmost = join_skewed(with_parent, parents, "parent", "left_anti")
+
+        def remove(batches: Iterator[pa.RecordBatch]) -> None:
+            file_system, base = open_file_system(uri)
+            for batch in batches:
+                paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
+                for entry in file_system.get_file_info(paths):
+                    if entry.is_file:
+                        file_system.delete_file(entry.path)
+                    elif entry.type == fs.FileType.Directory:
+                        file_system.delete_dir(entry.path)
+
+        _in_tasks(spread(topmost.select("file_path"), "file_path"), remove)
+
+
+def write_tree(files: DataFrame, folder: str) -> str:
+    """Lay out the storable files, whole or in parts, below a new folder; return the tree's root."""
+    return OwnTree(files, folder).root
 
 
 def _descend(file_system: fs.FileSystem, paths: list[str]) -> list[fs.FileInfo]:
@@ -105,7 +167,7 @@ def _descend(file_system: fs.FileSystem, paths: list[str]) -> list[fs.FileInfo]:
         n_visited += 1
         if entry.type == fs.FileType.Directory:
             pending.extend(file_system.get_file_info(fs.FileSelector(entry.path)))
-        elif entry.is_file:
+        elif entry.is_file and not entry.path.endswith(_UNFINISHED):
             files.append(entry)
     return [*files, *pending]
 
@@ -138,8 +200,8 @@ def list_tree(spark: SparkSession, root: str, start: list[str] | None = None) ->
         pending = spread(listed.where("is_folder"), "file_path")
 
 
-def read_artifact_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below the root: `file_path`, `n_bytes`, `has_bom`, and `content` without it."""
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below the root: its `file_path`, and its `content` byte for byte."""
     uri = full_uri(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,14 +218,18 @@ def read_artifact_tree(spark: SparkSession, root: str) -> DataFrame:
         if paths:
             yield pa.record_batch({"file_path": paths, "bytes": contents})
 
-    text = F.col("bytes").cast("string")
     return (
         spread(list_tree(spark, root), "file_path")
         .mapInArrow(read, "file_path string, bytes binary")
-        .select(
-            "file_path",
-            F.octet_length("bytes").cast("bigint").alias("n_bytes"),
-            text.startswith(BOM).alias("has_bom"),
-            without_bom(text).alias("content"),
-        )
+        .select("file_path", F.col("bytes").cast("string").alias("content"))
+    )
+
+
+def read_artifact_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below the root: `file_path`, `n_bytes`, `has_bom`, and `content` without it."""
+    return read_files(spark, root).select(
+        "file_path",
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.col("content").startswith(BOM).alias("has_bom"),
+        without_bom("content").alias("content"),
     )

@@ -7,6 +7,8 @@ Each table expects one writer at a time.
 """
 
 import re
+import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapdrift.operators.joins import join_few
+from snapdrift.operators.ordering import sort_evenly
 from snapdrift.sources import folders
 from snapdrift.sources.scratch import scratch_path
 
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 _TAG = re.compile(r"[\w.-]+")
+_MERGED_TAG = re.compile(r"merged-from-(\d+)-tier-(\d+)")
+
+MERGE_FAN_IN = 8
 
 
 class Version(NamedTuple):
@@ -36,22 +42,29 @@ def marked_writer(df: DataFrame) -> DataFrameWriter:
 
 
 class VersionedTable:
-    """A series of write-once versions. A tag names the night or batch that a version is for."""
+    """A series of write-once versions. A tag names the night or batch that a version is for.
+
+    The `sole_writer` of a table lists its folder once, and knows from then on what is there.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self.spark = spark
         self.path = path
+        self._sole_writer = sole_writer
+        self._listed: list[Version] | None = None
         self._schema: StructType | None = None
         self._complete: set[str] = set()
 
     def _started(self) -> list[Version]:
-        names = folders.list_folder(self.spark, self.path)
-        found = [
-            Version(int(match[1]), match[2], f"{self.path}/{match[0]}")
-            for match in map(_VERSION_NAME.fullmatch, names)
-            if match
-        ]
-        return sorted(found, key=lambda version: version.number)
+        if self._listed is None or not self._sole_writer:
+            names = folders.list_folder(self.spark, self.path)
+            found = [
+                Version(int(match[1]), match[2], f"{self.path}/{match[0]}")
+                for match in map(_VERSION_NAME.fullmatch, names)
+                if match
+            ]
+            self._listed = sorted(found, key=lambda version: version.number)
+        return self._listed
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -76,7 +89,9 @@ class VersionedTable:
         if not versions:
             raise FileNotFoundError(f"{self.path} has no complete version.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(version.path for version in versions))
+        rows = reader.parquet(*(version.path for version in versions))
+        self._schema = rows.schema
+        return rows
 
     def read(self) -> DataFrame:
         """The newest version."""
@@ -90,16 +105,10 @@ class VersionedTable:
         """All versions together, for tables such as logs in which every write adds rows."""
         return self.read_versions(self.versions())
 
-    def read_from(self, column: str, bounds: DataFrame) -> DataFrame:
-        """`read_all`, from the least value that a column has in `bounds` on.
-
-        If the column rises over time, the statistics of older versions spare them from being read.
-        """
-        return self.read_all().where(F.col(column) >= bounds.agg(F.min(column)).scalar())
-
     def write(self, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write a new version and return it as read from its files."""
         version = self.next_version(tag)
+        self._started().append(version)
         marked_writer(df).parquet(version.path)
         self._schema = df.schema
         return self.read_versions([version])
@@ -113,31 +122,68 @@ class VersionedTable:
         return self.read_versions([version]) if version else self.write(build(), tag)
 
 
-class ScopedTable:
-    """A table in which a write replaces some scopes whole and leaves the others untouched.
+class _MergingTable(ABC):
+    """A table that is the sum of small writes, which are merged now and then to keep reads cheap.
 
-    A write costs only as much as the scopes it replaces. Readers take each scope from the newest
-    version that names it, and `compact` folds the versions into one.
+    `MERGE_FAN_IN` versions of one tier become one of the next, which stands in for them. So a read
+    combines a logarithmic number of versions, and a row is rewritten a logarithmic number of times.
     """
 
-    _COMPACTED = "compacted"
-
-    def __init__(self, log: VersionedTable, scope: Sequence[str]):
+    def __init__(self, log: VersionedTable):
         self._log = log
-        self._scope = list(scope)
 
-    def _live_versions(self) -> list[Version]:
-        base = self._log.find(self._COMPACTED)
-        return [v for v in self._log.versions() if base is None or v.number >= base.number]
+    def _live_versions(self, as_of: int | None = None) -> list[Version]:
+        live: list[Version] = []
+        for version in self._log.versions():
+            if as_of is None or version.number <= as_of:
+                if merged := _MERGED_TAG.fullmatch(version.tag or ""):
+                    live = [older for older in live if older.number < int(merged[1])]
+                live.append(version)
+        return live
 
     def n_versions(self) -> int:
         """How many versions a read has to combine."""
         return len(self._live_versions())
 
+    def version_number(self) -> int:
+        """The number of the newest version; 0 if nothing has been written."""
+        return max((version.number for version in self._log.versions()), default=0)
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return self._log.find(tag) is not None
 
+    @abstractmethod
+    def _merged(self, versions: Sequence[Version], has_older: bool) -> DataFrame:
+        """The rows of one version that stands in for these."""
+
+    def compact(self) -> None:
+        """Merge the newest versions, if enough of them have piled up."""
+
+        def tier(version: Version) -> int:
+            merged = _MERGED_TAG.fullmatch(version.tag or "")
+            return int(merged[2]) if merged else 0
+
+        while live := self._live_versions():
+            due = [version for version in live if tier(version) == tier(live[-1])]
+            if len(due) < MERGE_FAN_IN:
+                return
+            due = live[live.index(due[0]) :]
+            tag = f"merged-from-{due[0].number}-tier-{tier(live[-1]) + 1}"
+            self._log.write(self._merged(due, has_older=len(due) < len(live)), tag)
+
+
+class ScopedTable(_MergingTable):
+    """A table in which a write replaces some scopes whole and leaves the others untouched.
+
+    A write costs only as much as the scopes it replaces. Readers take each scope from the newest
+    version that names it.
+    """
+
+    def __init__(self, log: VersionedTable, scope: Sequence[str]):
+        super().__init__(log)
+        self._scope = list(scope)
+
     def replace(
         self, rows: DataFrame, scopes: DataFrame | None = None, tag: str | None = None
     ) -> DataFrame:
@@ -147,47 +193,103 @@ class ScopedTable:
             markers = scopes.select(*self._scope, F.lit(False).alias("_is_row"))
             entries = entries.unionByName(markers, allowMissingColumns=True)
         number = self._log.next_version().number
-        return self._rows(self._log.write(entries.withColumn("_version", F.lit(number)), tag))
+        written = self._log.write(entries.withColumn("_version", F.lit(number)), tag)
+        self.compact()
+        return self._rows(written)
 
-    def read(self, scopes: DataFrame | None = None) -> DataFrame:
-        """The current rows of the given distinct scopes, by default of all."""
-        versions = self._live_versions()
-        entries = self._log.read_versions(versions)
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Make these the only rows of the table, and return them."""
+        return self.replace(rows, tag="merged-from-0-tier-0")
+
+    def read(self, scopes: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows of the given distinct scopes, by default of all, now or at a version number."""
+        entries = self._newest(self._live_versions(as_of))
         if scopes is not None:
             wanted = scopes.select(*self._scope)
             entries = join_few(entries, wanted, self._scope).select(*entries.columns)
+        return self._rows(entries)
+
+    def _newest(self, versions: Sequence[Version]) -> DataFrame:
+        """The entries that count. Only the writes after the oldest, the small ones, are grouped."""
+        entries = self._log.read_versions(versions)
         if len(versions) == 1:
-            return self._rows(entries)
-        newest = entries.groupBy(*self._scope).agg(F.max("_version").alias("_version"))
-        current = entries.join(newest, [*self._scope, "_version"], "left_semi")
-        return self._rows(current.select(*entries.columns))
+            return entries
+        later = self._log.read_versions(versions[1:])
+        replaced = later.groupBy(*self._scope).agg(F.max("_version").alias("_newest"))
+        is_current = F.coalesce(F.col("_version") == F.col("_newest"), F.lit(True))
+        return entries.join(replaced, self._scope, "left").where(is_current).select(entries.columns)
 
-    def compact(self) -> None:
-        """Write the current rows as one version, after which older ones are no longer read."""
-        self.replace(self.read(), tag=self._COMPACTED)
+    def _merged(self, versions: Sequence[Version], has_older: bool) -> DataFrame:
+        # That a scope was emptied must be remembered for as long as older rows of it remain.
+        return self._newest(versions).where(F.col("_is_row") | F.lit(has_older))
 
     @staticmethod
     def _rows(entries: DataFrame) -> DataFrame:
         return entries.where("_is_row").drop("_is_row", "_version")
 
 
+class History(_MergingTable):
+    """Rows that are only ever added, and of which readers want the recent ones.
+
+    The column `clock` rises over time. Merged versions are sorted by it, so that Parquet's
+    statistics spare readers the old rows.
+    """
+
+    def __init__(self, log: VersionedTable, clock: str):
+        super().__init__(log)
+        self._clock = clock
+
+    def append(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Add rows, unless those with this tag are there already, and return them."""
+        self.compact()
+        return self._log.write_once(tag, build)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._log.read_versions(self._live_versions())
+
+    def read_from(self, bounds: DataFrame) -> DataFrame:
+        """The rows from the least value on that the clock has in `bounds`."""
+        return self.read().where(F.col(self._clock) >= bounds.agg(F.min(self._clock)).scalar())
+
+    def _merged(self, versions: Sequence[Version], has_older: bool) -> DataFrame:
+        return sort_evenly(self._log.read_versions(versions), [self._clock])
+
+
 class Warehouse:
     """The tables under `root`. Without a root, a fresh scratch folder serves for one run."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, sole_writer: bool = False):
         self.spark = spark
-        self.root = (root or scratch_path(spark, "output")).rstrip("/")
-        self.is_temporary = not root
+        self._root = root
+        self._sole_writer = sole_writer
         self._tables: dict[str, VersionedTable] = {}
+        self._lock = threading.Lock()
+
+    @property
+    def root(self) -> str:
+        """The folder. A job that only reads does not ask for it, and needs no scratch space."""
+        with self._lock:
+            self._root = self._root or scratch_path(self.spark, "output")
+        return self._root.rstrip("/")
+
+    def has(self, name: str) -> bool:
+        """Whether the table of this name has been written."""
+        return bool(self._root and self.table(name).versions())
 
     def table(self, name: str) -> VersionedTable:
         """The table of this name, which need not exist yet."""
-        return self._tables.setdefault(name, VersionedTable(self.spark, f"{self.root}/{name}"))
+        table = VersionedTable(self.spark, f"{self.root}/{name}", self._sole_writer)
+        return self._tables.setdefault(name, table)
 
     def scoped_table(self, name: str, scope: Sequence[str]) -> ScopedTable:
         """The table of this name, replaced piecemeal by its non-null `scope` columns."""
         return ScopedTable(self.table(name), scope)
 
+    def history(self, name: str, clock: str) -> History:
+        """The table of this name, to which rows are added roughly in the order of `clock`."""
+        return History(self.table(name), clock)
+
     def new_folder(self, name: str) -> str:
         """The path for the next version of output that is not Parquet, such as text or a model."""
         return self.table(name).next_version().path

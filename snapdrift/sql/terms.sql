@@ -383,9 +383,14 @@ sync_actions AS (
     LEFT JOIN (SELECT * FROM claimed_paths SEMI JOIN publishers USING (server_id)) USING (path_key)
     GROUP BY path_key
 ),
+scope_sources AS (
+    SELECT * REPLACE (if(database_name = '(Server)'
+        OR count(*) OVER (PARTITION BY server_id, database_name) > 1, 'failed', health) AS health)
+    FROM active_sources
+),
 fresh_paths AS (
     SELECT server_id, database_name AS scope_name, base_path || sub_path AS file_path
-    FROM active_sources
+    FROM scope_sources
     JOIN (
         SELECT db_id, sub_path FROM scripted_objects
         UNION ALL SELECT db_id, sub_path FROM config_tables
@@ -413,7 +418,7 @@ scope_outcomes AS (
         UNION SELECT server_id, scope_name FROM deliveries
     )
     JOIN server_profiles USING (server_id)
-    LEFT JOIN (SELECT server_id, database_name AS scope_name, health FROM active_sources)
+    LEFT JOIN (SELECT DISTINCT server_id, database_name AS scope_name, health FROM scope_sources)
         USING (server_id, scope_name)
     LEFT JOIN (SELECT server_id, scope_name, count(*) AS n_held FROM snapshot_files
         WHERE object_type <> 'Manifest' GROUP BY ALL) USING (server_id, scope_name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.drift import compare
 from snapdrift.functions.paths import has_export_extension, leading_folder
-from snapdrift.functions.text import fill, text_hash
+from snapdrift.functions.text import fill
 from snapdrift.operators.joins import join_skewed
 from snapdrift.snapshot import history, upkeep
 from snapdrift.snapshot.deliveries import (
@@ -15,10 +15,12 @@ from snapdrift.snapshot.deliveries import (
     FILE,
     SCOPE,
     SERVER_SCOPE,
+    as_snapshot_rows,
     hashed_files,
     snapshot_files,
     timeline,
 )
+from snapdrift.snapshot.table import SnapshotTable
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
 
@@ -29,17 +31,17 @@ class LiveSnapshot:
     name = "live_snapshot"
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.scoped_table(self.name, SCOPE)
+        self.table = SnapshotTable(warehouse)
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
-        arrived = batch.withColumn("text_hash", text_hash("content"))
+        arrived = as_snapshot_rows(batch)
         if not self.table.n_versions():
             self.table.replace(snapshot_files(arrived), tag=tag)
             return
         scopes = materialize(upkeep.arriving_scopes(self.table.read(), arrived))
         continued = self.table.read(scopes.where(~F.col("is_newer")))
         files = continued.unionByName(arrived.join(scopes, DELIVERY, "left_semi"))
-        self.table.replace(files.dropDuplicates(FILE), tag=tag)
+        self.table.replace(files.dropDuplicates([*FILE, "part_no"]), tag=tag)
 
 
 class DriftFindings:
@@ -51,20 +53,20 @@ class DriftFindings:
 
     name = "drift_findings"
 
-    def __init__(self, warehouse: Warehouse, tree: DataFrame):
+    def __init__(self, warehouse: Warehouse, stored_hashes: DataFrame):
         self.table = warehouse.scoped_table(self.name, DELIVERY)
-        self._seen = warehouse.table("checked_files")
-        self._tree = tree
+        self._seen = warehouse.history("checked_files", "run_id")
+        self._stored_hashes = stored_hashes
 
     @cached_property
     def _stored(self) -> DataFrame:
-        return materialize(compare.stored_hashes(compare.file_digests(self._tree)))
+        return materialize(self._stored_hashes)
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
         databases = batch.where(F.col("scope_name") != SERVER_SCOPE)
-        arrived = self._seen.write_once(tag, lambda: compare.file_digests(databases))
+        arrived = self._seen.append(tag, lambda: compare.file_digests(databases))
         touched = arrived.select(*DELIVERY).distinct()
-        seen = self._seen.read_from("run_id", arrived)
+        seen = self._seen.read_from(arrived)
         expected = join_skewed(seen, touched, DELIVERY, "left_semi")
 
         folder = leading_folder("path_key")
@@ -83,27 +85,37 @@ class DriftFindings:
 class ChangeFeed:
     """What each delivery added, changed and removed, compared with the one before it.
 
-    A late delivery corrects its own row and that of the delivery after it.
+    A late delivery corrects its own row and that of the delivery after it. `recent_runs` holds the
+    end of each scope's timeline, so that a batch need not look further back than its own runs.
     """
 
     name = "change_feed"
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.scoped_table(self.name, DELIVERY)
-        self._seen = warehouse.table("delivered_hashes")
+        self._seen = warehouse.history("delivered_hashes", "run_id")
+        self._recent = warehouse.scoped_table("recent_runs", SCOPE)
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
-        touched = self._seen.write_once(tag, lambda: hashed_files(batch)).select(*DELIVERY)
+        touched = self._seen.append(tag, lambda: hashed_files(batch)).select(*DELIVERY).distinct()
         known = touched
         if self.table.n_versions():
-            known = known.union(self.table.read().select(*DELIVERY))
-        affected = materialize(
-            timeline(known)
-            .withColumn("cause", F.explode(F.array("run_id", "previous_run_id")))
-            .join(touched.distinct().toDF(*SCOPE, "cause"), [*SCOPE, "cause"], "left_semi")
+            since = touched.agg(F.min("run_id")).scalar()
+            later = self.table.read().where(F.col("run_id") >= since)
+            known = known.union(_with_predecessors(later)).union(self._recent.read())
+        first_runs = touched.groupBy(*SCOPE).agg(F.min("run_id").alias("since"))
+        recent = materialize(timeline(known).join(first_runs, SCOPE).where("run_id >= since"))
+        compared = self._recent.replace(_with_predecessors(recent))
+
+        affected = (
+            recent.withColumn("cause", F.explode(F.array("run_id", "previous_run_id")))
+            .join(touched.toDF(*SCOPE, "cause"), [*SCOPE, "cause"], "left_semi")
             .select(*DELIVERY, "previous_run_id")
             .distinct()
         )
-        oldest = affected.select(F.least("run_id", "previous_run_id").alias("run_id"))
-        files = self._seen.read_from("run_id", oldest)
-        self.table.replace(history.change_counts(files, affected), tag=tag)
+        self.table.replace(history.change_counts(self._seen.read_from(compared), affected), tag=tag)
+
+
+def _with_predecessors(steps: DataFrame) -> DataFrame:
+    both_runs = F.array_compact(F.array("run_id", "previous_run_id"))
+    return steps.select(*SCOPE, F.explode(both_runs).alias("run_id"))

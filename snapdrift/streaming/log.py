@@ -18,20 +18,34 @@ LATE_AFTER_SECONDS = 24 * 60 * 60
 class HealthBoard:
     """Each database's last attempt, last success and failures since.
 
-    All attempts are kept, because a late error can undo what looked like the last success.
+    A batch reads only the attempts from its own oldest run on, and takes the rest from the board.
+    Older ones are kept for the rare database whose last success is undone by a late error.
     """
 
     name = "health_board"
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.scoped_table(self.name, DATABASE)
-        self._attempts = warehouse.table("attempts")
+        self._attempts = warehouse.history("attempts", "run_id")
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
-        arrived = self._attempts.write_once(tag, lambda: health.attempts(batch))
-        touched = arrived.select(*DATABASE).distinct()
-        known = join_skewed(self._attempts.read_all(), touched, DATABASE, "left_semi")
-        self.table.replace(health.board(health.merge_attempts(known)), tag=tag)
+        attempts = health.attempts(batch).withColumn("batch", F.lit(tag))
+        arrived = self._attempts.append(tag, lambda: attempts)
+        if not self.table.n_versions():
+            self.table.replace(health.board(arrived), tag=tag)
+            return
+
+        first_runs = arrived.groupBy(*DATABASE).agg(F.min("run_id").alias("since"))
+        recent = join_skewed(self._attempts.read_from(arrived), first_runs, DATABASE)
+        is_new = F.min(F.col("batch") == tag).alias("is_new")
+        recent = health.merge_attempts(recent.where("run_id >= since"), is_new)
+        board = materialize(health.advance_board(self.table.read(), recent))
+        undone = board.where("is_undone")
+        rows = board.where(~F.col("is_undone")).drop("is_undone")
+        if not undone.isEmpty():
+            whole_history = join_skewed(self._attempts.read(), undone, DATABASE, "left_semi")
+            rows = rows.unionByName(health.board(health.merge_attempts(whole_history)))
+        self.table.replace(rows, tag=tag)
 
 
 class Incidents:
@@ -45,8 +59,8 @@ class Incidents:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.scoped_table(self.name, ["server_id", "first_at"])
-        self._alerts = warehouse.table("alert_rows")
-        self._late = warehouse.table("late_log_rows")
+        self._alerts = warehouse.history("alert_rows", "logged_at")
+        self._late = warehouse.history("late_log_rows", "logged_at")
         self._spark = warehouse.spark
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
@@ -55,8 +69,8 @@ class Incidents:
         timely = alerts.where(~is_late).select("log_id", *DATABASE, "logged_at", "log_level")
         arrived, _ = concurrently(
             self._spark,
-            lambda: self._alerts.write_once(tag, lambda: timely),
-            lambda: self._late.write_once(tag, lambda: self._unseen(alerts.where(is_late))),
+            lambda: self._alerts.append(tag, lambda: timely),
+            lambda: self._late.append(tag, lambda: self._unseen(alerts.where(is_late))),
         )
         if not self.table.n_versions():
             self.table.replace(incidents(arrived), tag=tag)
@@ -64,18 +78,20 @@ class Incidents:
 
         # New rows can extend or join only the incidents that were not yet over when they began.
         earliest = arrived.groupBy("server_id").agg(F.min("logged_at").alias("since"))
+        quiet = F.make_dt_interval(secs=F.lit(QUIET_SECONDS))
+        is_recent = F.col("last_at") >= arrived.agg(F.min("logged_at") - quiet).scalar()
         reopened = materialize(
-            join_skewed(self.table.read(), earliest, "server_id")
+            join_skewed(self.table.read().where(is_recent), earliest, "server_id")
             .where(seconds_between("last_at", "since") <= QUIET_SECONDS)
             .select("server_id", "first_at")
         )
         starts = earliest.union(reopened).groupBy("server_id").agg(F.min("since").alias("since"))
         times = arrived.select("logged_at").union(reopened.select("first_at"))
-        recent = join_skewed(self._alerts.read_from("logged_at", times), starts, "server_id")
+        recent = join_skewed(self._alerts.read_from(times), starts, "server_id")
         recent = recent.where(F.col("logged_at") >= F.col("since"))
         self.table.replace(incidents(recent), reopened, tag)
 
     def _unseen(self, late: DataFrame) -> DataFrame:
-        if self._late.versions():
-            late = late.join(self._late.read_all(), "log_id", "left_anti")
+        if self._late.n_versions():
+            late = late.join(self._late.read_from(late), "log_id", "left_anti")
         return late.dropDuplicates(["log_id"])

@@ -1,7 +1,8 @@
 """Streaming jobs that work off what has arrived, and return the table that they keep.
 
-Given the same `out_dir` again, each resumes from its checkpoint and reads only new files. To keep
-one running instead, pass its maintainer and a trigger to `runner.start`.
+A batch reads at most `batch_bytes` of files. Given the same `out_dir` again, each job resumes from
+its checkpoint and reads only new files. To keep one running instead, pass its maintainer and a
+trigger to `runner.start`.
 """
 
 from collections.abc import Callable
@@ -9,23 +10,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdrift.functions.text import normalized
+from snapdrift.operators.documents import whole_hashes
+from snapdrift.plans.state import State
 from snapdrift.snapshot.deliveries import FILE
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.warehouse import Warehouse
 from snapdrift.streaming import runner
 from snapdrift.streaming.deliveries import ChangeFeed, DriftFindings, LiveSnapshot
 from snapdrift.streaming.log import HealthBoard, Incidents
+from snapdrift.streaming.runner import BATCH_BYTES
 
 
 def _catch_up(
     fleet: Fleet,
     source: str,
     out_dir: str | None,
+    batch_bytes: int,
     open_maintainer: Callable[[Warehouse], runner.Maintainer],
 ) -> DataFrame:
-    warehouse = Warehouse(fleet.spark, out_dir)
+    warehouse = Warehouse(fleet.spark, out_dir, sole_writer=True)
     maintainer = open_maintainer(warehouse)
-    stream = runner.table_stream(fleet, source, warehouse)
+    stream = runner.table_stream(fleet, source, warehouse, batch_bytes)
     runner.start(stream, maintainer, warehouse).awaitTermination()
     if not maintainer.table.n_versions():
         maintainer.absorb(getattr(fleet, source).limit(0), "empty")
@@ -33,33 +39,38 @@ def _catch_up(
 
 
 def stream_snapshot_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep the snapshot current as deliveries arrive, unharmed by late or repeated ones."""
-    snapshot = _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, LiveSnapshot)
-    return snapshot.select(*FILE, "run_id", "object_type", "text_hash")
+    """Keep the `snapshot` current as deliveries arrive, unharmed by late or repeated ones."""
+    snapshot = _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, LiveSnapshot)
+    return whole_hashes(snapshot, [*FILE, "run_id", "object_type"], text_hash=normalized("content"))
 
 
-def stream_drift_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drift_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Check each database delivery against the stored tree as it arrives."""
-    fleet = Fleet(spark, data_dir)
-    return _catch_up(fleet, "deliveries", out_dir, partial(DriftFindings, tree=fleet.repo_files))
+    state = State.open(spark, data_dir, out_dir)
+    findings = partial(DriftFindings, stored_hashes=state.stored_hashes())
+    return _catch_up(state.fleet, "deliveries", out_dir, batch_bytes, findings)
 
 
 def stream_artifact_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a feed of what each delivery changed, corrected when an older one arrives late."""
-    return _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, ChangeFeed)
+    return _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, ChangeFeed)
 
 
 def stream_source_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a live board of each database's last attempt, last success and failures since."""
-    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, HealthBoard)
+    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, HealthBoard)
 
 
-def stream_log_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_log_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Group each server's warnings and errors into incidents as they stream in."""
-    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, Incidents)
+    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, Incidents)

@@ -10,8 +10,8 @@ from snapdrift.sources.fleet import Fleet, table_path
 from snapdrift.sources.schemas import SCHEMAS
 from snapdrift.sources.warehouse import ScopedTable, Warehouse
 
-BACKLOG_BATCHES = 3
-COMPACT_AFTER = 20
+BATCH_BYTES = 4 << 30
+MIN_PIECES = 3
 
 
 class Maintainer(Protocol):
@@ -24,26 +24,23 @@ class Maintainer(Protocol):
 
 
 def table_stream(
-    fleet: Fleet, name: str, warehouse: Warehouse, batches: int = BACKLOG_BATCHES
+    fleet: Fleet, name: str, warehouse: Warehouse, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """A table as a stream that works off what is there in about `batches` batches.
+    """A table as a stream whose batches read at most `batch_bytes`, or else a single file.
 
-    A folder is streamed in place, and files added later are picked up. A file source cannot cut a
-    single file into batches, so a table that is and stays one file is first split by arrival time.
+    A folder is streamed in place, and files added later are picked up. A table that is one plain
+    file is no stream yet, so it is first cut by arrival time into pieces that each make a batch.
     """
     spark, path = fleet.spark, table_path(fleet.data_dir, name)
-    rows = getattr(fleet, name)
-    entry, n_files = folders.describe(spark, path), len(rows.inputFiles())
-    if n_files == 1 and (warehouse.is_temporary or not entry.is_folder):
-        landing = warehouse.table(f"landed_{name}")
-        landed = landing.write_once(
-            str(entry.modified_ms), lambda: rows.repartitionByRange(batches, "received_at")
-        )
-        path, n_files = f"{landing.path}/*", len(landed.inputFiles())
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(
-        maxFilesPerTrigger=max(n_files // batches, 1), maxFileAge="36500d"
-    ).parquet(path)
+    entry = folders.describe(spark, path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if entry.is_folder:
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    n_pieces = max(entry.n_bytes // batch_bytes + 1, MIN_PIECES)
+    landing = warehouse.table(f"landed_{name}")
+    pieces = getattr(fleet, name).repartitionByRange(n_pieces, "received_at")
+    landing.write_once(str(entry.modified_ms), lambda: pieces)
+    return reader.option("maxFilesPerTrigger", 1).parquet(f"{landing.path}/*")
 
 
 def start(
@@ -61,8 +58,6 @@ def start(
         tag = f"batch-{batch_id}.{query_id}"
         if not maintainer.table.has(tag):
             maintainer.absorb(batch, tag)
-        if maintainer.table.n_versions() > COMPACT_AFTER:
-            maintainer.table.compact()
 
     return (
         stream.writeStream.foreachBatch(absorb)

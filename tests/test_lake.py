@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from snapdrift.lake import export, queries
 from snapdrift.lake.export import Policy
-from tests.support import assert_rows
+from snapdrift.lake.specs import SPEC_SCHEMA
+from snapdrift.operators import documents
+from snapdrift.plans.queries import nightly_export
+from snapdrift.plans.state import State
+from tests.support import assert_rows, by_key
 
 # The PINs are made up.
 ODD_ROWS = {
@@ -108,13 +112,13 @@ def test_a_reload_script_sorts_by_a_masked_column_without_showing_it(spark):
     assert_rows(
         lines.where("line_no > 2"),
         [
-            (3, "-- Order: [name], [id]"),
+            (3, "-- Order: [name]"),
             (4, "-- Masked: [name]"),
             (5, "-- Rows: 2"),
             (6, ""),
-            (7, "DELETE FROM [people];"),
-            (8, "INSERT INTO [people] ([id], [name]) VALUES (2, N'***');"),
-            (9, "INSERT INTO [people] ([id], [name]) VALUES (1, N'***');"),
+            (7, "DELETE FROM [dbo].[people];"),
+            (8, "INSERT INTO [dbo].[people] ([id], [name]) VALUES (2, N'***');"),
+            (9, "INSERT INTO [dbo].[people] ([id], [name]) VALUES (1, N'***');"),
         ],
     )
 
@@ -152,3 +156,59 @@ def test_harvesting_finds_folders_empty_tables_and_disagreeing_files(spark, tmp_
     )
     conflicts = warehouse.table("lake_schema_conflicts").read()
     assert_rows(conflicts.select("table_name", "n_rows"), [("split", 2), ("split", 1)])
+
+
+def test_a_table_without_a_spec_gets_no_script(spark, lake):
+    with pytest.raises(ValueError, match="active spec"):
+        queries.data_script(spark, lake, "odd")
+    rows = [("odd", True, None, None, "pin"), ("ODD", True, None, None, None)]
+    with pytest.raises(ValueError, match="differ"):
+        queries.data_script(spark, lake, "odd", spark.createDataFrame(rows, SPEC_SCHEMA))
+
+
+def test_a_table_exactly_at_the_row_limit_is_not_skipped(spark, lake):
+    assert_rows(queries.row_cap_guard(spark, lake, ["odd"], max_rows=6), [("odd", 6, False)])
+    assert_rows(queries.row_cap_guard(spark, lake, ["odd"], max_rows=5), [("odd", 6, True)])
+
+
+def test_a_spec_row_puts_a_table_into_the_snapshot_and_the_tree(
+    spark, fleet, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(documents, "PART_LINES", 3)
+    fleet.server(1)
+    data_dir = fleet.write()
+    # The PINs are made up.
+    cards = {
+        "rate": [0.0, -0.0, None, 0.0], "pin": ["pin-2", "pin-2", None, "pin-1"], "no": [1] * 4
+    }
+    for name in ("Cards", "unlisted", "paused"):
+        pq.write_table(pa.table(cards), f"{data_dir}/{name}.parquet")
+    specs = [("cards", True, None, "[No]", "PIN"), ("paused", False, *[None] * 3)]
+    specs = spark.createDataFrame([*specs, ("lost", True, None, None, None)], SPEC_SCHEMA)
+    specs.write.parquet(f"{tmp_path}/specs")
+
+    lines = queries.registered_lake_export(spark, data_dir, warehouse.root, f"{tmp_path}/specs")
+
+    zero = "0.0000000000000000e+000"
+    assert_rows(
+        lines,
+        [
+            ("Cards", row_no, f"INSERT INTO [dbo].[Cards] ([rate], [pin]) VALUES ({rate}, N'***');")
+            for row_no, rate in enumerate(["NULL", zero, f"-{zero}", zero], start=1)
+        ],
+    )
+    assert by_key(warehouse.table("lake_log").read(), "message", "log_level") == {
+        "Table lost does not exist and is skipped.": "WARN",
+        "Table Cards has no order_by and is sorted by all columns.": "WARN",
+    }
+    nightly_export(spark, data_dir, warehouse.root)
+    state = State.open(spark, data_dir, warehouse.root)
+    tree = by_key(documents.join_parts(state.tree(), ["file_path"]), "file_path", "content")
+    assert tree["Lake/PROD/ConfigData/dbo.Cards.sql"].count("\r\nINSERT INTO") == 4
+    assert "\r\nLake/PROD\r\n" in tree["_Server/PROD/host1/manifest.txt"]
+
+    n_versions = len(warehouse.table("snapshot").versions())
+    assert_rows(queries.registered_lake_export(spark, data_dir, warehouse.root, specs), lines)
+    assert len(warehouse.table("snapshot").versions()) == n_versions
+    assert queries.registered_lake_export(spark, data_dir, warehouse.root, specs.limit(0)).isEmpty()
+    assert {row.object_type for row in state.snapshot().collect()} == {"Manifest"}

@@ -131,15 +131,20 @@ def test_graph_layers(spark, sample_graphs, task_edges):
     assert_rows(graphs.layers(as_edges(spark, sample_graphs), task_edges), expected)
 
 
-@METHODS
-def test_graph_reach(spark, sample_graphs, task_edges):
+def test_graph_reach(spark, sample_graphs):
     expected = [
         (graph, node, found.count(1), len(found) - 1, max(found))
         for graph, edges in sample_graphs.items()
         for node in {src for src, dst in edges if src != dst}
         for found in [list(distances(edges, node).values())]
     ]
-    assert_rows(graphs.reach(as_edges(spark, sample_graphs), task_edges), expected)
+    assert_rows(graphs.reach(as_edges(spark, sample_graphs)), expected)
+
+
+def test_the_searches_along_a_long_chain_are_spread_over_tasks(spark):
+    reached = graphs.reach(as_edges(spark, {1: [(node, node + 1) for node in range(1_000)]}))
+    assert "InArrow" not in reached._jdf.queryExecution().executedPlan().toString()
+    assert_rows(reached, [(1, node, 1, 1_000 - node, 1_000 - node) for node in range(1_000)])
 
 
 def test_a_long_two_way_chain_takes_few_steps(spark, monkeypatch):

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdrift.control.targets import server_profiles
 from snapdrift.drift import queries as drift
 from snapdrift.jobs import all_jobs
 from snapdrift.operators import joins, masking
+from snapdrift.plans.rendering import Renderer, scope_sources
 from snapdrift.runs.queries import latest_run_gate
 from snapdrift.snapshot.queries import fingerprint_artifacts
 from snapdrift.sources.fleet import Fleet
+from snapdrift.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -64,6 +67,28 @@ def test_searches_are_equi_joins_that_stay_in_the_jvm(spark, sample_dir, static_
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", names)
 
 
+def test_unready_databases_are_left_out_before_anything_is_rendered(spark, fleet, static_plans):
+    fleet.server(1)
+    for db_id, state in ((1, "ONLINE"), (2, "OFFLINE")):
+        fleet.source(db_id, state, db_state=state)
+        fleet.object(1, "U", "T", db_id=db_id)
+        fleet.column(1, 1, "Id", db_id=db_id)
+    tables = Fleet(spark, fleet.write())
+    servers = server_profiles(tables.servers).withColumn("run_id", F.lit(1))
+    renderer = Renderer(tables, materialize(servers), materialize(scope_sources(tables)))
+
+    for files in (renderer.definitions(), renderer.catalogs()):
+        assert [row.scope_name for row in files.collect()] == ["ONLINE"]
+        pending, row_counts = [files._jdf.queryExecution().executedPlan()], []
+        while pending:
+            node = pending.pop()
+            pending += [node.children().apply(index) for index in range(node.children().size())]
+            assert "Exchange" not in node.nodeName() or "content" not in node.schema().fieldNames()
+            if node.nodeName() == "ObjectHashAggregate":
+                row_counts.append(node.metrics().apply("numOutputRows").value())
+        assert max(row_counts) == 1
+
+
 def test_the_newest_runs_are_picked_before_the_shuffle(spark, sample_dir, static_plans):
     names = [name for name, _ in operators(latest_run_gate(spark, sample_dir))]
     assert names.count("WindowGroupLimit") == 2

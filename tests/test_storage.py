@@ -30,19 +30,30 @@ def test_a_tag_cannot_lead_out_of_the_table(spark, warehouse):
         warehouse.table("numbers").write(spark.range(1), "x/../../y")
 
 
-def test_scopes_are_replaced_whole_even_by_nothing(spark, warehouse):
+def test_scopes_are_replaced_whole_even_by_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("snapdrift.sources.warehouse.MERGE_FAN_IN", 3)
+
     def rows(*pairs):
-        return spark.createDataFrame(list(pairs), "value int, scope string")
+        return spark.createDataFrame(list(pairs), "value int, scope string").coalesce(1)
 
     table = warehouse.scoped_table("scoped", ["scope"])
     table.replace(rows((1, "kept"), (2, "changed"), (3, "changed"), (4, "emptied")))
     table.replace(rows((5, "changed"), (6, "new")), scopes=rows((0, "emptied")))
     expected = [(1, "kept"), (5, "changed"), (6, "new")]
     assert_rows(table.read(), expected)
-    table.compact()
+    table.replace(rows())
     assert table.n_versions() == 1
     assert_rows(table.read(), expected)
 
+    table.replace(rows(), scopes=rows((0, "new")))
+    table.replace(rows((7, "changed")))
+    table.replace(rows((8, "emptied")))
+    assert table.n_versions() == 2
+    assert_rows(table.read(), [(1, "kept"), (7, "changed"), (8, "emptied")])
+    assert_rows(table.read(as_of=2), expected)
+    table.replace_all(rows((9, "only")))
+    assert_rows(table.read(), [(9, "only")])
+
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
     def cluster(settings: dict):
@@ -55,7 +66,7 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch.scratch_path(cluster({}), "step")
 
 
-def test_text_files_hold_their_lines_in_name_order(spark, tmp_path, many_partitions):
+def test_text_files_hold_their_lines_in_name_order(spark, tmp_path, many_partitions, configure):
     folder = tmp_path / "lines"
     numbers = spark.range(500).withColumn("line", F.concat(F.lit("ü"), "id"))
     text_files.write_lines(numbers, "line", str(folder), [F.desc("id")], lines_per_file=30)
@@ -64,6 +75,7 @@ def test_text_files_hold_their_lines_in_name_order(spark, tmp_path, many_partiti
     assert len(files) > 16
     expected = [f"ü{number}" for number in reversed(range(500))]
     assert b"".join(map(Path.read_bytes, files)) == ("\r\n".join(expected) + "\r\n").encode()
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
     assert_rows(text_files.read_numbered_lines(spark, str(folder)), enumerate(expected, start=1))
 
 

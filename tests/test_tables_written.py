@@ -72,11 +72,18 @@ def test_reloading_a_database_replaces_its_rows_and_no_others(spark, fleet, ware
     assert_rows(synonyms.select("db_id", "object_name"), [(2, "Old")])
 
 
-def test_a_repeated_key_fails_the_load(spark, fleet):
-    fleet.object(1, "SN", "One")
-    fleet.object(1, "SN", "Other")
-    with pytest.raises(ValueError, match="synonyms"):
-        catalog.catalog_load(spark, fleet.write())
+def test_a_repeated_key_fails_the_load_and_leaves_the_last_one_current(spark, fleet, warehouse):
+    fleet.object(1, "U", "One")
+    fleet.column(1, 1, "Id")
+    fleet.index(1, 1, "IX", [1])
+    catalog.catalog_load(spark, fleet.write(), warehouse.root)
+    files = set(Path(warehouse.root).rglob("*"))
+    for name in ("sys_objects", "sys_columns", "sys_indexes"):
+        fleet.tables[name] *= 2
+        with pytest.raises(ValueError, match=name):
+            catalog.catalog_load(spark, fleet.write(), warehouse.root)
+        fleet.tables[name].pop()
+    assert set(Path(warehouse.root).rglob("*")) == files
 
 
 def test_catalog_lines_are_written_in_order_and_read_back_typed(
@@ -120,6 +127,7 @@ def test_merging_a_batch_again_changes_nothing(spark, fleet, warehouse):
     again = snapshot.replace_scopes(spark, data_dir, warehouse.root)
     assert by_key(first, "file_path", "effect") == {"old.sql": "dropped", "new.sql": "added"}
     assert by_key(again, "file_path", "effect") == {"new.sql": "kept"}
+    assert len(warehouse.table("snapshot").versions()) == 2
 
 
 def test_any_earlier_snapshot_can_be_looked_up(spark, fleet, warehouse):
