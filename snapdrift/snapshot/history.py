@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.catalog import stored
 from snapdrift.functions.text import normalized
 from snapdrift.operators import diff
+from snapdrift.operators.joins import join_skewed
 from snapdrift.snapshot.deliveries import CATALOG, DELIVERY, FILE, SCOPE, hashed_files, timeline
 from snapdrift.sources.scratch import materialize
 
@@ -56,8 +57,10 @@ def column_changes(deliveries: DataFrame) -> DataFrame:
     least type.
     """
     catalogs = deliveries.where(F.col("object_type") == CATALOG)
-    files = catalogs.groupBy(*DELIVERY).agg(F.min_by("content", "file_path").alias("content"))
-    lines = stored.file_lines(files, DELIVERY).groupBy(*SCOPE, "line")
+    counted = catalogs.groupBy(*DELIVERY).agg(F.min("file_path").alias("file_path"))
+    # Files are split where they are read, so that no shuffle carries one as a single value.
+    all_lines = stored.file_lines(catalogs, counted.columns)
+    lines = join_skewed(all_lines, counted, counted.columns).groupBy(*SCOPE, "line")
     columns = materialize(stored.table_columns(lines.agg(F.collect_set("run_id").alias("runs"))))
     columns = columns.withColumn("run_id", F.explode("runs")).drop("runs")
     before, after = diff.successive_states(columns, SCOPE, "run_id", states=catalogs)

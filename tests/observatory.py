@@ -71,9 +71,8 @@ def add_observatory(fleet: FleetFiles, db_id: int = 1, name: str = "Weather", **
     )
     index(READING, 1, "OnePerMoment", [1, -2], index_type=1, is_primary_key=True, is_unique=True)
     index(READING, 4, "Storms", [-3], included=[2], filter_definition="([Wind]>(20.8))")
-    add(
-        7, "C", "CK__7A1", parent_id=READING + shift, definition="([Wind]<(120))", is_system_named=True
-    )
+    plausible = {"definition": "([Wind]<(120))", "is_system_named": True}
+    add(7, "C", "CK__7A1", parent_id=READING + shift, **plausible)
     add(
         8,
         "F",

@@ -45,7 +45,8 @@ def test_lagging_files_are_told_from_edited_ones(spark, fleet):
     assert_rows(
         queries.drift_cause(spark, fleet.write()).drop("server_id", "scope_name"),
         [
-            ("behind", "behind", 1, 2), *((n, n, None, None) for n in ("edited", "removed", "unpublished"))
+            ("behind", "behind", 1, 2),
+            *((cause, cause, None, None) for cause in ("edited", "removed", "unpublished")),
         ],
     )
 
@@ -68,7 +69,11 @@ def test_changes_are_classified_and_diffed(spark, fleet):
     assert_rows(
         diffs.select("file_path", "n_common", "n_added", "n_removed"),
         [
-            (name, *n) for name, n in zip(stored, [(0, 2, 3), (2, 0, 1), (1, 1, 1), (1, 1, 1), (2, 0, 1)])
+            ("whitespace", 0, 2, 3),
+            ("comments", 2, 0, 1),
+            ("letter_case", 1, 1, 1),
+            ("line_order", 1, 1, 1),
+            ("substantive", 2, 0, 1),
         ],
     )
 
