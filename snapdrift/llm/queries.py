@@ -149,3 +149,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "repeat_chars",
         "longest_repeat",
     )
+
+
+JOBS = (
+    page_texts,
+    texts_without_boilerplate,
+    quality_verdicts,
+    toxicity_scores,
+    secret_spans,
+    similar_documents,
+    benchmark_overlap,
+    source_mix,
+    token_counts,
+    token_ids,
+)
