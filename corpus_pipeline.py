@@ -6,6 +6,7 @@ their columns unchanged, extra ones included, and an empty table stays empty thr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdrift import cli
 from snapdrift.llm.decontamination import drop_contaminated
 from snapdrift.llm.jaccard_join import drop_near_duplicates
 from snapdrift.llm.mixing import cyclic_weights, mix_documents
@@ -69,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(output(spark, docs, sf_dir, out_dir))
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.main(jobs={"run": run}))
