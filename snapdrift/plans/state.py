@@ -62,7 +62,7 @@ class State:
         files = read_files(self.spark, root).withColumn("modified_at", utc_now())
         return replace(self, other_tree=as_tree_rows(files))
 
-    def surveying(self, root: str) -> "State":
+    def after_reading(self, root: str) -> "State":
         """Like `looking_at`, but read once and kept, so that the folder may change afterwards.
 
         Only manifests keep their content. Each file gets the `file_hash` of its bytes instead.
