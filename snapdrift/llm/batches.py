@@ -63,6 +63,11 @@ def per_worker(spark: SparkSession, data: object, build: Callable[..., Tool]) ->
     return tool
 
 
+def python_strings(strings: pa.Array) -> list:
+    """Arrow strings or bytes as a list. For many short ones, `to_pylist` is ten times slower."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def struct_array(**fields) -> pa.StructArray:
     """An Arrow struct array with one field per argument."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

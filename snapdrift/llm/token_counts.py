@@ -9,14 +9,15 @@ import re
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from snapdrift.functions.columns import or_zero
-from snapdrift.llm.batches import per_worker, text_function
-from snapdrift.llm.tokenizing import WORD_CHUNK, WordMemo, read_tokenizer
+from snapdrift.llm.batches import per_worker, run_sums, text_function
+from snapdrift.llm.tokenizing import WordMemo, read_tokenizer, split_chunks
 
 
 def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
@@ -49,17 +50,19 @@ def merge_rules(path: str) -> dict:
     spec = json.loads(read_tokenizer(path))
     model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    specials = [token["content"] for token in added]
     is_plain = (
         (model["type"], splitter.get("type"), spec["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(option) for option in model_options)
         and not any(token[key] for token in added for key in ("single_word", "lstrip", "rstrip"))
+        and all(len(split_chunks(pa.array([f"a{special}"])).ids) == 1 for special in specials)
     )
     if not is_plain:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-    return {"merges": merges, "specials": [token["content"] for token in added]}
+    return {"merges": merges, "specials": specials}
 
 
 class TokenCounter:
@@ -71,16 +74,18 @@ class TokenCounter:
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         # Which characters are letters depends on the Unicode version, so the library splits.
         self._split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._counts = WordMemo(self._count_chunk)
+        self._counts = WordMemo(lambda chunks: list(map(self._count_chunk, chunks)))
 
     def _count_chunk(self, chunk: str) -> int:
-        return sum(len(word) - count_merges(word, self._ranks) for word, _ in self._split(chunk))
+        parts = self._special.split(chunk)
+        words = (word for part in parts for word, _ in self._split(part))
+        return sum(len(word) - count_merges(word, self._ranks) for word in words) + len(parts) - 1
 
-    def count(self, text: str) -> int:
-        """The number of tokens in a text. A special token's string in it counts as one."""
-        parts = self._special.split(text)
-        counts = (sum(map(self._counts.__getitem__, WORD_CHUNK.findall(part))) for part in parts)
-        return sum(counts) + len(parts) - 1
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text. A special token's string counts as one."""
+        chunks = split_chunks(texts)
+        counts = np.array(self._counts.look_up(chunks.distinct), np.int64)
+        return run_sums(counts[chunks.ids], chunks.bounds)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -92,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     counter = per_worker(docs.sparkSession, merge_rules(tokenizer_path), TokenCounter)
 
     def merge_and_count(texts: pa.Array) -> pa.Array:
-        return pa.array(map(counter().count, texts.to_pylist()), pa.int64())
+        return pa.array(counter().count(texts))
 
     return docs.withColumns(
         {

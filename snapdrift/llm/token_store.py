@@ -13,6 +13,7 @@ of its own, and only the index, which Spark commits, says which files count.
 """
 
 import hashlib
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -36,7 +37,7 @@ from snapdrift.llm.batches import (
     struct_array,
     text_function,
 )
-from snapdrift.llm.tokenizing import WORD_CHUNK, WordMemo, read_tokenizer
+from snapdrift.llm.tokenizing import WordMemo, read_tokenizer, split_chunks
 from snapdrift.operators.ordering import aggregate_preceding, sort_evenly
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.folders import exists, full_uri
@@ -52,13 +53,15 @@ _PROBE = "It's 12.5%, isn't it?  Yes:\n\n\tcaf\u00e9, (na\u00efve) U.S.A.\u00a0
 
 
 class IdEncoder:
-    """Turns a text into its serialized ids, followed by the end id.
+    """Turns texts into their serialized ids, each followed by the end id.
 
     Words are encoded once and remembered, unless a probe shows that the tokenizer's ids for a word
     depend on its neighbours.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
+        # Spark already runs a task per core, and the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -66,22 +69,28 @@ class IdEncoder:
         self.id_bytes = 2 if highest_id < 1 << 16 else 4
         self._id_type = np.dtype(f"<u{self.id_bytes}")
         self._end = end_id.to_bytes(self.id_bytes, "little")
-        self._known = WordMemo(self._at_once)
+        self._known = WordMemo(self._each_alone)
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = _PROBE + "".join(f"a{special}, {special} b" for special in specials)
-        by_words_is_exact = self._by_words(probe) == self._at_once(probe)
-        self._encode = self._by_words if by_words_is_exact else self._at_once
+        probe = [_PROBE + "".join(f"a{special}, {special} b" for special in specials)]
+        self._splits_at_words = self._by_words(pa.array(probe)) == self._each_alone(probe)
 
-    def _at_once(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._id_type).tobytes()
+    def _each_alone(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        data = np.fromiter(ids, self._id_type).tobytes()
+        bounds = bounds_of(list(map(len, encodings))) * self.id_bytes
+        return [data[begin:end] for begin, end in pairwise(bounds.tolist())]
 
-    def _by_words(self, text: str) -> bytes:
-        return b"".join(map(self._known.__getitem__, WORD_CHUNK.findall(text)))
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        chunks = split_chunks(texts)
+        pieces = pa.array(self._known.look_up(chunks.distinct), pa.binary()).take(chunks.ids)
+        return pc.binary_join(list_array(chunks.bounds, pieces), b"").to_pylist()
 
-    def serialize(self, text: str) -> bytes:
-        """The text's ids and the end id, as little-endian numbers."""
-        return self._encode(text) + self._end
+    def serialize(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids and the end id, as little-endian numbers."""
+        if self._splits_at_words:
+            return [ids + self._end for ids in self._by_words(texts)]
+        return [ids + self._end for ids in self._each_alone(texts.to_pylist())]
 
 
 def _train_dictionary(docs: DataFrame, encoder: IdEncoder, n_samples: int, size: int) -> bytes:
@@ -90,7 +99,7 @@ def _train_dictionary(docs: DataFrame, encoder: IdEncoder, n_samples: int, size:
     short = F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)
     drawn = docs.where(draw < 4 * n_samples / max(docs.count(), 1)).where(short)
     rows = drawn.orderBy(draw).select("text").limit(n_samples).collect()
-    samples = [encoder.serialize(text) for text in dict.fromkeys(row.text for row in rows)]
+    samples = encoder.serialize(pa.array([row.text for row in rows], pa.string()).unique())
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
     except zstandard.ZstdError:
@@ -165,7 +174,7 @@ def write_token_store(
     def encode_and_compress(texts: pa.Array) -> pa.Array:
         shared = zstandard.ZstdCompressionDict(dictionary)
         packer = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
-        serialized = list(map(workers_encoder().serialize, texts.to_pylist()))
+        serialized = workers_encoder().serialize(texts)
         return struct_array(
             frame=pa.array(map(packer.compress, serialized)),
             n_tokens=pa.array([len(ids) // id_bytes for ids in serialized]),

@@ -1,20 +1,21 @@
 """What counting and encoding tokens share: the tokenizer's file, and doing each word only once."""
 
 import os
-import re
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Punctuation that takes no part in contractions or in the names of special tokens.
-_STOPS = r""".,:;!?"()#$%&*+="""
+import numpy as np
+import pyarrow as pa
+
+from snapdrift.llm.batches import python_strings
+from snapdrift.llm.words import NOT_SPACE, byte_class, text_bytes
 
-# A word with the space before it, and without the punctuation after it if it ends in an ASCII
-# letter. Tokenizers that split letters, punctuation and space apart never merge across these cuts.
-WORD_CHUNK = re.compile(
-    rf"[{_SPACE}]*+(?:[^{_SPACE}{_STOPS}]++(?<=[A-Za-z])|[^{_SPACE}]+)|[{_SPACE}]+"
-)
+_LETTERS = byte_class(rb"[A-Za-z]")
+# Punctuation that takes no part in contractions or in the names of special tokens.
+_STOPS = byte_class(rb'[.,:;!?"()#$%&*+=]')
+# In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+_WITHIN_WIDE_SPACE = byte_class(rb"[\x80\x81\x9a\xc2]")
 
 MEMO_WORDS = 1_000_000
 MEMO_WORD_CHARS = 32
@@ -30,17 +31,54 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-class WordMemo(dict):
-    """The results of a function for up to `MEMO_WORDS` short words. Once full, it starts anew."""
+class Chunks(NamedTuple):
+    """Texts cut into chunks. Text `i` is made of those from `bounds[i]` up to the next."""
+
+    distinct: list[str]
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
+def split_chunks(texts: pa.Array) -> Chunks:
+    """Cut texts before each run of white space, and between an ASCII letter and punctuation.
+
+    Tokenizers that keep letters, punctuation and space apart never merge across these cuts.
+    """
+    data, offsets = text_bytes(texts)
+    is_visible, is_letter, is_stop, is_doubtful = (
+        np.frombuffer(data.translate(table), bool)
+        for table in (NOT_SPACE, _LETTERS, _STOPS, _WITHIN_WIDE_SPACE)
+    )
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & ~is_visible[1:] | is_letter[:-1] & is_stop[1:]
+    is_cut[2:-1] &= ~is_doubtful[:-2]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    encoded = chunks.dictionary_encode()
+    bounds = np.searchsorted(cuts, offsets)
+    return Chunks(python_strings(encoded.dictionary), encoded.indices.to_numpy(), bounds)
+
+
+class WordMemo:
+    """The results of a function for up to `MEMO_WORDS` short words.
+
+    When it is full, it forgets the words that it met last, which tend to be the rarest.
+    """
 
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self.compute = compute
+    def __init__(self, compute: Callable[[list[str]], list]):
+        self._compute = compute
+        self.known: dict = {}
 
-    def __missing__(self, word: str):
-        result = self.compute(word)
-        if len(word) <= MEMO_WORD_CHARS:
-            if len(self) >= MEMO_WORDS:
-                self.clear()
-            self[word] = result
-        return result
+    def look_up(self, words: list[str]) -> list:
+        """The result for each word. Those that are not known yet are computed in one call."""
+        results = list(map(self.known.get, words))
+        missing = [at for at, result in enumerate(results) if result is None]
+        for at, result in zip(missing, self._compute([words[at] for at in missing]), strict=True):
+            results[at] = result
+            if len(words[at]) <= MEMO_WORD_CHARS:
+                self.known[words[at]] = result
+        if len(self.known) > MEMO_WORDS:
+            for _ in range(len(self.known) - MEMO_WORDS * 3 // 4):
+                self.known.popitem()
+        return results

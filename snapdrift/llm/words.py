@@ -46,11 +46,16 @@ class Words:
         return n_before[offsets - begin]
 
 
+def text_bytes(texts: pa.Array, ending: str = "") -> tuple[bytes, np.ndarray]:
+    """The texts in a row, each followed by `ending`, and the offsets between them."""
+    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", ending)
+    offsets = bounds_of(pc.binary_length(ended).to_numpy())
+    return ended.buffers()[2][: offsets[-1]].to_pybytes(), offsets
+
+
 def split_words(texts: pa.Array, alphabet: bytes, fold_case: bool) -> Words:
     """The longest runs of `alphabet` bytes in texts without nulls; `fold_case` lowers A to Z."""
-    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
-    text_offsets = bounds_of(pc.binary_length(ended).to_numpy())
-    data = ended.buffers()[2][: text_offsets[-1]].to_pybytes()
+    data, text_offsets = text_bytes(texts, ending=" ")
     if fold_case:
         data = data.lower()
     inside = np.frombuffer(data.translate(alphabet), bool)

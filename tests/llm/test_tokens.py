@@ -4,6 +4,7 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -55,12 +56,18 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(tricky_texts)
-def test_counts_and_ids_equal_the_librarys(text):
-    assert counter().count(text) == len(ids_of(text, BYTES))
+@given(st.lists(tricky_texts, min_size=1, max_size=3))
+def test_counts_and_ids_equal_the_librarys(texts):
+    assert counter().count(pa.array(texts)).tolist() == [len(ids_of(text, BYTES)) for text in texts]
     for name in (BYTES, WORDS):
-        serialized = encoder(name).serialize(text)
-        assert np.frombuffer(serialized, "<u2").tolist() == [*ids_of(text, name), 2]
+        for text, serialized in zip(texts, encoder(name).serialize(pa.array(texts)), strict=True):
+            assert np.frombuffer(serialized, "<u2").tolist() == [*ids_of(text, name), 2]
+
+
+def test_no_kind_of_white_space_is_cut_apart():
+    spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
+    texts = [f"a{space}\n\n{space}  b{space}" for space in spaces]
+    assert counter().count(pa.array(texts)).tolist() == [len(ids_of(text, BYTES)) for text in texts]
 
 
 def test_odd_and_very_long_texts_are_counted_whole(spark):
@@ -82,17 +89,18 @@ def test_a_tokenizer_of_another_kind_is_refused_for_counting():
 
 
 def test_the_memory_of_words_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_WORDS", 3)
-    memo = WordMemo(len)
-    assert [memo["x" * n] for n in (1, 2, 3, 4, 1_000)] == [1, 2, 3, 4, 1_000]
-    assert list(memo) == ["xxxx"]
+    monkeypatch.setattr(tokenizing, "MEMO_WORDS", 4)
+    memo = WordMemo(lambda words: list(map(len, words)))
+    sizes = [1_000, 1, 2, 3, 4, 5]
+    assert memo.look_up(["x" * size for size in sizes]) == sizes
+    assert list(memo.known) == ["x", "xx", "xxx"]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts_and_wide_ids():
     spec = json.loads(read_tokenizer(tokenizer_file(BYTES)))
     spec["pre_tokenizer"]["add_prefix_space"] = True
     text = "one, two.\nthree"
-    serialized = IdEncoder(json.dumps(spec), end_id=70_000).serialize(text)
+    [serialized] = IdEncoder(json.dumps(spec), end_id=70_000).serialize(pa.array([text]))
     expected = Tokenizer.from_str(json.dumps(spec)).encode(text).ids
     assert np.frombuffer(serialized, "<u4").tolist() == [*expected, 70_000]
 
