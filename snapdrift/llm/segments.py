@@ -22,8 +22,9 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     gains = np.flatnonzero(scores > 0)
+    steps = zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist())
     found: list[_Segment] = []
-    for at, before, after in zip(gains.tolist(), totals[gains].tolist(), totals[gains + 1].tolist()):
+    for at, before, after in steps:
         start, lower = at, len(found) - 1
         while True:
             # Each segment points to the last one that starts lower, which keeps the search linear.

@@ -30,6 +30,7 @@ from snapdrift.sources.scratch import materialize
 
 FOLDS = 5
 STEM_CHARS = 5
+PROBE_SHINGLES = 15
 
 _VERDICT = pa.struct(
     {
@@ -126,30 +127,47 @@ def _spellings_and_stems(words: Words) -> tuple[pa.Array, pa.Array]:
     return spellings, stems
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts with a `fold` and a `weight`, both shared within a family of near copies.
-
-    Otherwise every rare word of a toxic text that was copied often would look toxic.
-    """
-
-    def family(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(_split(texts), 5)
-        return pa.array(np.array([np.bitwise_xor.reduce(one[:2]) for one in sets]).view(np.int64))
-
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         for label in (False, True)
     )
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id")
+
+
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add a `weight` and a `fold`, such that near copies count as one text and stay together.
+
+    Otherwise every rare word of a toxic text that was copied often would look toxic. A text has as
+    many copies as hold the median of a few of its shingles, which neither an edit nor a line of
+    boilerplate changes.
+    """
+
+    def least_shingles(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(_split(batch), 5)
+        return pa.array([one[:PROBE_SHINGLES].view(np.int64) for one in sets])
+
+    probes = text_function(least_shingles, pa.list_(pa.int64()))("text")
     texts = materialize(
-        docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-        .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .select("text", "toxic", text_function(family, pa.int64())("text").alias("family"))
+        texts.withColumns({"number": F.monotonically_increasing_id(), "probes": probes})
+    )
+    held = texts.select("number", F.explode("probes").alias("probe"))
+    n_copies = F.element_at(F.sort_array("held.count"), F.ceil(F.size("held") / 2).cast("int"))
+    typical = F.filter("held", lambda one: one["count"].between(n_copies / 2, n_copies * 2))
+    families = (
+        join_skewed(held, held.groupBy("probe").count(), "probe")
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("probe", "count")).alias("held"))
+        .select(
+            "number",
+            (1 / n_copies).alias("weight"),
+            F.pmod(F.array_min(typical)["probe"], F.lit(FOLDS)).alias("fold"),
+        )
     )
-    weights = texts.groupBy("family").agg((1 / F.count("*")).alias("weight"))
-    fold = F.pmod("family", F.lit(FOLDS)).alias("fold")
-    return materialize(join_skewed(texts, weights, "family").select("text", "toxic", "weight", fold))
+    return texts.join(materialize(families), "number", "left").fillna({"weight": 1.0, "fold": 0})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +287,7 @@ def fit_toxicity(
     Null labels and ids are ignored, and an id with both labels counts as toxic. Without examples of
     both labels the model knows no terms, and gives all texts the same score.
     """
-    examples = _examples(docs, labels, training.max_examples)
+    examples = _weighted(_labelled_texts(docs, labels, training.max_examples))
     cells = [
         F.sum(F.when(F.col("cell") == cell, F.col("weight")).otherwise(0.0)).alias(f"cell_{cell}")
         for cell in range(2 * FOLDS)
