@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import computed_once, is_true, or_zero
 from snapdrift.llm.rows import packed, unpacked
+from snapdrift.operators.joins import join_skewed
 from snapdrift.operators.ordering import aggregate_preceding, number_rows
 from snapdrift.sources.scratch import materialize
 
@@ -135,40 +136,59 @@ def _priority(rate: Column, seed: int) -> Column:
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
 
 
-def plan_mix(sized: DataFrame, weigh: Weigh, max_copies: int = 3, seed: int = 0) -> DataFrame:
-    """Per source: `source_size`, `target`, `tilt`, and the `cutoff` up to which rates round up.
+def _round_rates(
+    docs: DataFrame, cells: DataFrame, tilts: DataFrame, max_copies: int, seed: int
+) -> DataFrame:
+    """Add the priority `cutoff` up to which a source's rates round up, and one `top_up` beyond it.
 
-    `sized` has `doc_id`, `source` and `size`, and is read several times. Rates are rounded up in
-    order of priority for as long as that brings the source nearer to its target.
+    Rates round up in order of priority while the source stays within its target. The gap that is
+    left then goes to the one document that fills it best, if any brings the source nearer.
     """
-    docs = sized.select(_group().alias("group"), "doc_id", _size().alias("size"))
-    cells = materialize(docs.groupBy("group", "size").agg(F.count("*").alias("n_docs")))
-    words = F.col("n_docs") * F.col("size")
-    sources = cells.groupBy("group").agg(F.sum(words).alias("source_size"))
-    weighed = materialize(weigh(sources.withColumn("source", F.col("group.source"))))
-    tilts = _solve_tilts(cells, _capped_targets(weighed, max_copies), max_copies)
-
-    rate = _rate(max_copies)
+    rate, size = _rate(max_copies), F.col("size")
     missing = (
         cells.join(tilts, "group")
         .groupBy("group")
-        .agg((F.max("target") - F.sum(words * F.floor(rate))).alias("missing"))
+        .agg((F.max("target") - F.sum(F.col("n_docs") * size * F.floor(rate))).alias("missing"))
     )
-    queue = (
+    units = (
         docs.join(tilts, "group")
         .select("group", "size", _priority(rate, seed).alias("priority"))
         .where(F.col("priority").isNotNull())
         .groupBy("group", "priority")
         .agg(F.sum("size").alias("size"))
     )
-    cutoffs = (
-        aggregate_preceding(queue, ["priority"], ["group"], "size", F.sum, "ahead")
-        .join(missing, "group")
-        .where(or_zero("ahead") + F.col("size") / 2 <= F.col("missing"))
+    queue = aggregate_preceding(units, ["priority"], ["group"], "size", F.sum, "ahead")
+    fits = or_zero("ahead") + size <= F.col("missing")
+    cutoffs = materialize(
+        join_skewed(queue, missing, "group")
+        .groupBy("group")
+        .agg(
+            F.max(F.when(fits, F.col("priority"))).alias("cutoff"),
+            (F.max("missing") - F.sum(F.when(fits, size).otherwise(0))).alias("gap"),
+        )
+    )
+    best_filler = F.min_by("priority", F.struct(F.abs(size - F.col("gap")), "priority"))
+    top_ups = (
+        join_skewed(queue, cutoffs, "group")
+        .where(~is_true(F.col("priority") <= F.col("cutoff")) & (size < 2 * F.col("gap")))
         .groupBy("group")
-        .agg(F.max("priority").alias("cutoff"))
+        .agg(best_filler.alias("top_up"))
     )
-    return materialize(tilts.join(cutoffs, "group", "left"))
+    return tilts.join(cutoffs.drop("gap"), "group", "left").join(top_ups, "group", "left")
+
+
+def plan_mix(sized: DataFrame, weigh: Weigh, max_copies: int = 3, seed: int = 0) -> DataFrame:
+    """One row per source, from which the copies of each of its documents follow.
+
+    `sized` has `doc_id`, `source` and `size`, and is read several times.
+    """
+    docs = sized.select(_group().alias("group"), "doc_id", _size().alias("size"))
+    cells = materialize(docs.groupBy("group", "size").agg(F.count("*").alias("n_docs")))
+    words = F.col("n_docs") * F.col("size")
+    sources = cells.groupBy("group").agg(F.sum(words).alias("source_size"))
+    weighed = materialize(weigh(sources.withColumn("source", F.col("group.source"))))
+    tilts = _solve_tilts(cells, _capped_targets(weighed, max_copies), max_copies)
+    return materialize(_round_rates(docs, cells, tilts, max_copies, seed))
 
 
 def _size() -> Column:
@@ -177,7 +197,8 @@ def _size() -> Column:
 
 def _planned(rows: DataFrame, plan: DataFrame, max_copies: int, seed: int) -> DataFrame:
     rate = _rate(max_copies)
-    rounds_up = is_true(_priority(rate, seed) <= F.col("cutoff"))
+    priority = _priority(rate, seed)
+    rounds_up = is_true((priority <= F.col("cutoff")) | (priority == F.col("top_up")))
     copies = F.floor(rate) + rounds_up.cast("long")
     return rows.join(plan, "group").withColumns({"rate": rate, "copies": copies})
 

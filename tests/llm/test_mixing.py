@@ -68,7 +68,9 @@ def test_the_job_balances_the_sample_without_python(spark, sample_dir):
 
 
 def test_a_source_without_weight_is_left_out_and_the_others_stop_at_their_cap(spark):
-    sized = spark.createDataFrame([(1, "a", 10), (2, "b", 500), (3, None, 5), (4, "b", None)], SIZED)
+    sized = spark.createDataFrame(
+        [(1, "a", 10), (2, "b", 500), (3, None, 5), (4, "b", None)], SIZED
+    )
     weights = spark.createDataFrame([("a", 1.0), (None, 0.5), ("z", 9.0)], ["source", "weight"])
     mixed = assign_copies(sized, listed_weights(weights), max_copies=4)
     assert_rows(
