@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -114,7 +115,7 @@ class _TreeBuilder(HTMLParser):
         self._levels: dict[str, list[int]] = {}
         self._block = 0
 
-    def _innermost(self, tags: tuple[str, ...]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max((levels[-1] for tag in tags if (levels := self._levels.get(tag))), default=0)
 
     def _close_from(self, level: int) -> None:
@@ -129,7 +130,8 @@ class _TreeBuilder(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        if tag in _BLOCKS and not self._open[-1][2]:
+        is_unseen = self._open[-1][2] and self._innermost(_UNSEEN)
+        if tag in _BLOCKS and not is_unseen:
             self.handle_endtag("p")
         if tag in _IMPLIED_ENDS:
             ended, barriers = map(self._innermost, _IMPLIED_ENDS[tag])

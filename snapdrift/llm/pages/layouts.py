@@ -78,7 +78,8 @@ class _Composer(random.Random):
 
     def block(self) -> str:
         """One block of an article, with what interrupts it."""
-        kind = self.choices(["p", "h2", "ul", "blockquote", "table", "insert"], [20, 3, 2, 1, 1, 2])[0]
+        odds = {"p": 20, "h2": 3, "ul": 2, "blockquote": 1, "table": 1, "insert": 2}
+        [kind] = self.choices(list(odds), list(odds.values()))
         if kind == "ul":
             return f"<ul>{self.several('li', 5, lambda: self.words(1, 25))}</ul>"
         if kind == "table":
@@ -98,7 +99,9 @@ class _Composer(random.Random):
             return f"<div{_MAIN}>{title}{self.choice([body, body, f'<div>{body}</div>'])}</div>"
         if self.random() < 0.1:
             body = body.replace("<p>", "<div>").replace("</p>", "</div>")
-        wrapper = self.choice(["{}"] * 4 + ['<div class="content">{}</div>', "<section>{}</section>"])
+        wrapper = self.choice(
+            ["{}"] * 4 + ['<div class="content">{}</div>', "<section>{}</section>"]
+        )
         heading = self.choice(["{}"] * 4 + ["<header>{}</header>", '<div class="header">{}</div>'])
         after = self.maybe(0.15, self.box("footer", "margin", self.blurb()))
         inner = heading.format(title) + wrapper.format(body) + after
@@ -132,7 +135,8 @@ class _Composer(random.Random):
         footer = self.box("footer", "margin", self.maybe(0.4, self.links()) + self.blurb())
         top = self.maybe(0.6, header) + self.maybe(0.8, menu)
         body = top + self.choice(wrappers[:3]).format("".join(columns)) + self.maybe(0.9, footer)
-        outer = self.choice(["{}"] * 12 + ["<div>{}</div>"] * 6 + ["<form>{}</form>"] * ("<h1" in body))
+        as_one_form = ["<form>{}</form>"] if "<h1" in body else []
+        outer = self.choice(["{}"] * 12 + ["<div>{}</div>"] * 6 + as_one_form)
         return self.choice(["<body>{}</body>"] * 9 + ["{}"]).format(outer.format(body))
 
     def bare_page(self) -> str:

@@ -30,14 +30,16 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
         <div class="cookie-banner"><p>{OTHER}</p><button>OK</button></div>
         <main><article>{ARTICLE}<div class="share-buttons"><a href="#">Share</a></div></article>
-        <section id="comments"><h2>3 replies</h2>{f"<article><p>{OTHER}</p></article>" * 3}</section>
+        <section id="comments"><h2>3 replies</h2>
+        {f"<article><p>{OTHER}</p></article>" * 3}</section>
         </main><aside><p>{OTHER}</p></aside><footer><p>{OTHER}</p></footer>""",
     "interrupted": f"""<article><h1>Title</h1><aside>{OTHER}</aside><p>{ONE}</p>
-        <div class="adSlot">{OTHER}</div><script>write("<p>no</p>")</script><p hidden>no</p>
+        <div class="adSlot">{OTHER}</div><script>write("<p>no</p>")</script><p hidden>no
         <form><p>Get our letters</p><input></form><p>{TWO}</p><!-- <p>no</p> --></article>""",
     "classes": f"""<body class="has-sidebar"><div id="top-menu"><ul>{LINKS}</ul></div>
         <div class="wrap"><div class="sidebar"><p>{OTHER}</p></div>
-        <div class="post-content">{ARTICLE}</div><div class="comment-list"><p>{OTHER}</p></div></div>
+        <div class="post-content">{ARTICLE}</div>
+        <div class="comment-list"><p>{OTHER}</p></div></div>
         <div id="pageFooter">All ours.</div>""",
     "unnamed": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{ARTICLE}</div>
         <div class="x3"><h3>More</h3><ul>{LINKS}</ul></div><div class="x4">&copy; Us</div>""",
