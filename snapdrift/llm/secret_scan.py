@@ -5,7 +5,7 @@ certificates and public keys are not. Each text is scanned whole in the task tha
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +35,7 @@ _BASE64 = re.compile(
     rf"(?<!\\){_DIGIT}{{40,}}+(?:{_LINE_BREAK}{_DIGIT}{{40,}}+)*+"
     rf"(?P<last_line>{_LINE_BREAK}(?!-----){_DIGIT}++)?={{0,2}}"
 )
+_BASE64_LINE = re.compile(rf"(?<!\\){_DIGIT}{{40,}}+={{0,2}}")
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2}:?){30,}+")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{14,}+)\.[\w-]*+\.([\w-]{40,}+)", re.ASCII)
 
@@ -57,14 +58,22 @@ def _key_in(data: bytes, n_wrappings: int) -> str | None:
     return private_key_kind(data)
 
 
+def _keys_in_base64(match: re.Match, n_wrappings: int) -> list[tuple[str, int, int]]:
+    """The keys in a run of base64 lines: one on each of some lines, or one wrapped over them."""
+
+    def keys_at(spans: Iterable[tuple[int, int]]) -> list[tuple[str, int, int]]:
+        kinds = ((_key_in(from_base64(match.string[a:b]), n_wrappings), a, b) for a, b in spans)
+        return [finding for finding in kinds if finding[0]]
+
+    lines = (line.span() for line in _BASE64_LINE.finditer(match.string, *match.span()))
+    # The last line may be a word of the text that follows, so first try without it.
+    ends = [match.start("last_line"), match.end()] if match["last_line"] else [match.end()]
+    return keys_at(lines) or keys_at((match.start(), end) for end in ends)[:1]
+
+
 def _confirmed(text: str, n_wrappings: int = 2) -> Iterator[tuple[str, int, int]]:
     for match in _BASE64.finditer(text):
-        # The last line may be a word of the text that follows, so first try without it.
-        ends = [match.start("last_line")] if match["last_line"] else []
-        for end in [*ends, match.end()]:
-            if kind := _key_in(from_base64(text[match.start() : end]), n_wrappings):
-                yield kind, match.start(), end
-                break
+        yield from _keys_in_base64(match, n_wrappings)
     for match in _HEX.finditer(text):
         if kind := _key_in(bytes.fromhex(match[0].replace(":", "")), n_wrappings):
             yield kind, *match.span()

@@ -81,7 +81,8 @@ def test_a_key_is_confirmed_in_every_encoding(kind):
         key.hex(":").upper(),
     ):
         assert confirmed(f'\U0001f600 key: "{encoded}"') == [(kind, encoded)]
-    assert confirmed(f"{wrapped(key, '')}\nregards") == [(kind, wrapped(key, ""))]
+    line, noise = wrapped(key, ""), wrapped(FILLER[:60], "")
+    assert confirmed(f"{noise}\n{line}\n{line}\nregards") == [(kind, line)] * 2
     assert [found for found, _ in confirmed(json.dumps({"key": armoured}))] == [kind]
 
 
@@ -89,7 +90,8 @@ def test_what_only_looks_like_a_key_is_not_confirmed():
     public_key = der(0x30, algorithm("2b6570"), der(3, FILLER[:33]))
     overlong_field = der(0x30, integers(0), algorithm("2b6570"), b"\x04\x50" + FILLER[:34])
     cut_short = [key[:-4] for key in KEYS.values()]
-    for data in (FILLER, b"\x30\x81\xc8" + FILLER, public_key, overlong_field, rsa_key(2), *cut_short):
+    hollow = b"\x30\x81\xc8" + FILLER
+    for data in (FILLER, hollow, public_key, overlong_field, rsa_key(2), *cut_short):
         assert confirmed(f"{wrapped(data)} and {data.hex()}") == []
 
 
