@@ -27,7 +27,8 @@ def test_search_equals_a_scan_over_many_shards_and_blocks(spark, tmp_path, slop)
 
     def holds_in_order(words: list[str], terms: list[str]) -> bool:
         rest = iter(words)
-        return (words[0], words[-1]) == (terms[0], terms[-1]) and all(term in rest for term in terms)
+        is_tight = (words[0], words[-1]) == (terms[0], terms[-1])
+        return is_tight and all(term in rest for term in terms)
 
     for doc_id, words in enumerate((text or "").split() for text in texts):
         for query_id, terms in enumerate(phrases):

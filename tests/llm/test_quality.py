@@ -70,7 +70,8 @@ def test_each_limit_passes_its_own_value_and_rejects_the_next(spark):
         f"{prose(4, 201)} {prose(5, 3000)} {prose(4, 201)}": (False, False),
     }
     docs = documents(spark, texts)
-    assert [(row.base_failed, row.kept) for row in in_order(judge_quality(docs))] == [*texts.values()]
+    verdicts = [(row.base_failed, row.kept) for row in in_order(judge_quality(docs))]
+    assert verdicts == list(texts.values())
     assert [row.doc_id for row in in_order(drop_low_quality(docs))] == [0, 2, 5]
     assert drop_low_quality(docs, QualityRules(min_words=5_000)).count() == 0
 

@@ -151,5 +151,7 @@ def test_the_jobs_agree_with_the_library_on_the_sample(spark, sample_dir):
 
     ids = [np.array([*ids_of(doc.text, WORDS), 2], "<u4") for doc in docs]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(doc.doc_id, at, len(own), zlib.crc32(own)) for doc, at, own in zip(docs, starts, ids)]
+    expected = [
+        (doc.doc_id, at, len(own), zlib.crc32(own)) for doc, at, own in zip(docs, starts, ids)
+    ]
     assert in_order(queries.token_ids(spark, sample_dir)) == expected
