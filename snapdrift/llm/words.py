@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from snapdrift.llm.batches import bounds_of, owners, places
+from snapdrift.llm.batches import bounds_of, owners, places, python_strings
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -83,7 +83,7 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
 
     A text with fewer words has its whole sequence as its only shingle, and one without has none.
     """
-    spellings = words.vocabulary.cast(pa.large_binary()).to_pylist()
+    spellings = python_strings(words.vocabulary.cast(pa.large_binary()))
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     counts = words.counts
     # Every text is followed by blanks, which fill up the shingle of a short text.
