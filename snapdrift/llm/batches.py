@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Tool = TypeVar("Tool")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python `BATCH_BYTES` at a time, unless the session has its own setting.
+
+    The default suits short rows. With whole texts, the JVM and each worker would hold several
+    copies of a batch of 64 MB, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs that exceed `limit` by no more than the size of their first item."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
@@ -37,6 +49,7 @@ def text_function(
         parts = [compute(texts[rows]).cast(result) for rows in text_slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], result)
 
+    use_small_batches(SparkSession.active())
     over_batch.__name__ = compute.__name__
     function = F.arrow_udf(over_batch, from_arrow_type(result))
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -27,6 +27,7 @@ from snapdrift.llm.batches import (
     runs_of,
     struct_array,
     text_slices,
+    use_small_batches,
 )
 from snapdrift.llm.rows import text_key
 from snapdrift.llm.words import LETTERS_AND_DIGITS, split_words
@@ -73,6 +74,7 @@ def write_phrase_index(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTE
     Positions count on through the documents of a shard. Null and empty texts are listed with no
     words, repeated rows are listed as often as they occur, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     id_type = docs.select("doc_id").dtypes[0][1]
     schema = StructType.fromDDL(
         f"documents array<struct<doc_id: {id_type}, text_key: binary, n_words: long>>,"
@@ -239,6 +241,7 @@ def search_phrases(
     There may be any number of phrases. They are broadcast in blocks of about `block_words`, and
     each block scans the index once.
     """
+    use_small_batches(index.sparkSession)
     phrases = materialize(phrases.select("query_id", "terms").where(F.size("terms") > 0).distinct())
     n_words = phrases.agg(F.sum(F.size("terms"))).first()[0] or 1
     n_blocks = math.ceil(n_words / block_words)
