@@ -33,8 +33,10 @@ from snapdrift.operators.joins import drop_few, join_few, join_skewed
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.scratch import materialize
 
-TILE_TEXTS = 1_000
-TILE_BYTES = 4 << 20
+TILE_TEXTS = 128
+TILE_BYTES = 1 << 20
+# Members that must meet all others do so in piles of this many tiles, which saves copies.
+PILE_TILES = 8
 
 _SKETCH = pa.struct(
     {
@@ -178,7 +180,8 @@ class _TileVerifier:
         )
         labelled = materialize(members.join(connected, ["leader", "node"], "left"))
         is_apart = F.col("root").isNull()
-        n_apart = F.ceil(F.count("*") * F.max("n_tiles") / F.max("n_members")).alias("n_apart")
+        share_apart = F.count("*") / F.max("n_members")
+        n_apart = F.ceil(share_apart * F.max("n_tiles") / PILE_TILES).alias("n_apart")
         open_groups = labelled.where(is_apart).groupBy("leader").agg(n_apart)
 
         # The members that are apart fill the first `n_apart` piles, and the others the rest.

@@ -21,7 +21,9 @@ def shingles(text: str | None, width: int) -> frozenset:
 
 
 def links_by_brute_force(sets: dict[int, frozenset], percent: int) -> list[tuple]:
-    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    sizes = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    )
     return [link for link in sizes if link[2] and 100 * link[2] >= percent * link[3]]
 
 
@@ -61,6 +63,7 @@ def test_linked_sets_share_a_needed_block(n_common, percent, fine, data):
 @pytest.mark.parametrize(("rule", "tile"), [(Similarity(3, 90), 8), (Similarity(), 1_000)])
 def test_groups_equal_brute_force(spark, monkeypatch, rule, tile):
     monkeypatch.setattr(jaccard_join, "TILE_TEXTS", tile)
+    monkeypatch.setattr(jaccard_join, "PILE_TILES", 2)
     sets = {number: shingles(text, rule.shingle_words) for number, text in enumerate(corpus())}
     group = list(sets)
     for one, other, *_ in links_by_brute_force(sets, rule.min_percent):
@@ -71,12 +74,14 @@ def test_groups_equal_brute_force(spark, monkeypatch, rule, tile):
 
 
 def test_pairs_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 20)
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 5)
     sets = [shingles(text, 5) for text in corpus()]
     classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
     pairs, membership = similar_pairs(documents(spark, corpus()))
     assert_rows(membership, enumerate(classes))
-    assert_rows(pairs, links_by_brute_force({number: sets[number] for number in sorted(classes)}, 80))
+    assert_rows(
+        pairs, links_by_brute_force({number: sets[number] for number in sorted(classes)}, 80)
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -91,13 +96,17 @@ def test_one_row_of_each_group_stays(spark):
         (None, prose(6, 30)),
     ]
     # Twelve words have eight of the ten shingles of fourteen, which is just enough.
-    going = [(2, " ".join(words[:12])), staying[1], (5, edited(long_text, 1, 50)), (None, prose(3, 30))]
+    going = [
+        (2, " ".join(words[:12])), staying[1], (5, edited(long_text, 1, 50)), (None, prose(3, 30))
+    ]
     assert_rows(drop_near_duplicates(table(spark, going + staying)).drop("source"), staying)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     nodes = random.Random(1).sample(range(200), 200)
-    edges = [*zip(nodes, nodes[1:]), *((1_500, leaf) for leaf in range(1_000, 1_100)), (5_000, 5_000)]
+    edges = [
+        *zip(nodes, nodes[1:]), *((1_500, leaf) for leaf in range(1_000, 1_100)), (5_000, 5_000)
+    ]
     roots = dict(component_roots(spark.createDataFrame(edges, "node long, root long")).collect())
     groups = [nodes, [1_500, *range(1_000, 1_100)], [5_000]]
     found = [{roots.get(node, node) for node in group} for group in groups]
