@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, ordered_list
+from snapdrift.functions.columns import ColumnOrName, ordered_list, reused
 from snapdrift.functions.text import CRLF, normalized
 from snapdrift.operators.joins import drop_few, join_few
 from snapdrift.sources.scratch import materialize
 
 PART_LINES = 10_000
+_HASH_DIGITS = 64
 
 
 def assemble_parts(lines: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -45,11 +46,16 @@ def part_hashes(content: ColumnOrName) -> Column:
 
     Concatenated over a file's parts, this equals its value for the whole file.
     """
-    one_part = F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{PART_LINES}}}+")
+    return _part_hashes(content, PART_LINES)
+
+
+@reused
+def _part_hashes(content: ColumnOrName, n_lines: int) -> Column:
+    one_part = F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{n_lines}}}+")
 
     def hashed(text: Column) -> Column:
-        is_short = F.octet_length(text) < PART_LINES
-        has_few_lines = is_short | (F.substring_index(text, "\n", PART_LINES) == text)
+        is_short = F.octet_length(text) < n_lines
+        has_few_lines = is_short | (F.substring_index(text, "\n", n_lines) == text)
         hashes = F.transform(F.regexp_extract_all(text, one_part, 0), lambda p: F.sha2(p, 256))
         return F.when(has_few_lines, F.sha2(text, 256)).otherwise(F.array_join(hashes, ""))
 
@@ -101,3 +107,14 @@ def whole_hashes(parts: DataFrame, file: Sequence[str], **forms: Column) -> Data
         .agg(*(F.max_by(name, "part_no").alias(name) for name in names))
     )
     return drop_few(parts, long_files, file).select(*file, *hashed).unionByName(long_hashes)
+
+
+def text_hashes(parts: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Each stored file's `text_hash`. Only long files have to be read for it."""
+    is_long = (F.col("part_no") == 1) | (F.length("part_hashes") > _HASH_DIGITS)
+    stored = parts.select(*file, F.col("part_hashes").alias("text_hash"))
+    if parts.where(is_long).isEmpty():
+        return stored
+    long_files = materialize(parts.where(is_long).select(*file).distinct())
+    read = whole_hashes(join_few(parts, long_files, file), file, text_hash=normalized("content"))
+    return stored.join(long_files, list(file), "left_anti").unionByName(read)

@@ -10,8 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdrift.functions.text import normalized
-from snapdrift.operators.documents import whole_hashes
+from snapdrift.operators.documents import text_hashes
 from snapdrift.plans.state import State
 from snapdrift.snapshot.deliveries import FILE
 from snapdrift.sources.fleet import Fleet
@@ -43,7 +42,7 @@ def stream_snapshot_refresh(
 ) -> DataFrame:
     """Keep the `snapshot` current as deliveries arrive, unharmed by late or repeated ones."""
     snapshot = _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, LiveSnapshot)
-    return whole_hashes(snapshot, [*FILE, "run_id", "object_type"], text_hash=normalized("content"))
+    return text_hashes(snapshot, [*FILE, "run_id", "object_type"])
 
 
 def stream_drift_check(
