@@ -13,20 +13,21 @@ class Entry(NamedTuple):
     n_bytes: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as an object of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a small folder, such as a table's versions; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -34,12 +35,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 def describe(spark: SparkSession, path: str) -> Entry:
     """What is at a path that exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     status = file_system.getFileStatus(location)
     return Entry(status.isDirectory(), status.getModificationTime(), status.getLen())
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI with its scheme, so that other libraries resolve it as Spark does."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdrift.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,19 +26,49 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the cluster's checkpoint folder."""
+def _lasting_path(spark: SparkSession, label: str) -> str:
     application = f"snapdrift-{spark.sparkContext.applicationId}"
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's part of the cluster's checkpoint folder."""
+    folder = _passing_folder.get()
+    return f"{folder}/{label}-{uuid.uuid4().hex}" if folder else _lasting_path(spark, label)
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put this thread's scratch paths into a new folder, and remove that folder at the end.
+
+    No DataFrame that was materialized within the block can be used after it.
+    """
+    folder = _lasting_path(spark, "passing")
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of Parquet files.
 
     This cuts lineage as a checkpoint does, but later steps also get column pruning and the true
     size, from which Spark decides whether the rows are small enough to broadcast.
     """
-    spark = df.sparkSession
+    return _stored(df, scratch_path(df.sparkSession, "step"))
+
+
+def only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the scratch space that it took on the way."""
     path = scratch_path(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with passing_scratch(spark):
+        return _stored(build(), path)

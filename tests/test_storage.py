@@ -66,6 +66,22 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch.scratch_path(cluster({}), "step")
 
 
+def test_only_the_result_of_passing_steps_is_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda session: str(tmp_path))
+    earlier = scratch.materialize(spark.range(3))
+
+    def build():
+        inner = scratch.only_result(spark, lambda: scratch.materialize(earlier).where("id > 0"))
+        return scratch.materialize(inner).where("id < 2")
+
+    assert_rows(scratch.only_result(spark, build), [(1,)])
+    with pytest.raises(InterruptedError), scratch.passing_scratch(spark):
+        scratch.materialize(earlier)
+        raise InterruptedError
+    assert earlier.count() == 3
+    assert len(list(tmp_path.glob("*/*"))) == 2
+
+
 def test_text_files_hold_their_lines_in_name_order(spark, tmp_path, many_partitions, configure):
     folder = tmp_path / "lines"
     numbers = spark.range(500).withColumn("line", F.concat(F.lit("ü"), "id"))
