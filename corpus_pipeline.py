@@ -12,7 +12,7 @@ from snapdrift.llm.jaccard_join import drop_near_duplicates
 from snapdrift.llm.mixing import cyclic_weights, mix_documents
 from snapdrift.llm.quality import drop_low_quality
 from snapdrift.llm.queries import SOURCE_WEIGHTS, read_table, store_token_ids
-from snapdrift.sources.scratch import materialize
+from snapdrift.sources.scratch import materialize, only_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,16 +60,21 @@ STAGES = [
 ]
 
 
+def _kept_by(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    """The documents after these stages. A stage's input is freed once its result is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    return only_result(spark, lambda: stage(spark, _kept_by(spark, earlier, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, writing each one's result as Parquet for the next to read.
 
     The token store goes to `out_dir`, a folder that is not there yet, or else to a scratch folder.
     """
-    docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, output) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(output(spark, docs, sf_dir, out_dir))
+    return materialize(output(spark, _kept_by(spark, cleaning, sf_dir), sf_dir, out_dir))
 
 
 if __name__ == "__main__":
