@@ -6,15 +6,16 @@ Where the wording of some column is free, `<job>.partial.sql` states the others.
 use the common table expressions in `terms.sql`.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def _statement(job: Callable, suffix: str) -> str | None:
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}{suffix}"
+    source = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}{suffix}"
     if not source.is_file():
         return None
-    terms = (files(__name__) / "terms.sql").read_text(encoding="utf-8")
+    terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{source.read_text(encoding='utf-8')})"
 
 

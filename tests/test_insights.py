@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snapdrift.insights import classifier, forecast, queries, search, sensitivity
 from snapdrift.snapshot.queries import snapshot_size_profile
 from snapdrift.sources.fleet import Fleet
-from tests import shop
+from tests import observatory
 from tests.fleets import at
 from tests.support import assert_rows, by_key, sql_engine
 
@@ -47,7 +47,7 @@ def test_sensitive_columns_are_recognized_without_their_databases_labels(
 
 
 def test_without_labels_every_column_gets_the_same_score(spark, fleet):
-    shop.add_shop(fleet)
+    observatory.add_observatory(fleet)
     scores = queries.mask_suggestions(spark, fleet.write()).select("score", "suggest_mask")
     assert_rows(scores.distinct(), [(classifier.PRIOR, False)])
 
@@ -128,10 +128,11 @@ def test_twins_are_the_databases_that_share_most_objects(spark, sample_dir):
 
 
 def test_objects_are_found_by_words_in_any_of_their_texts(spark, fleet, warehouse):
-    shop.add_shop(fleet)
+    observatory.add_observatory(fleet)
+    fleet.object(20, "V", "MastWind")
     queries.catalog_search_index(spark, fleet.write(), warehouse.root)
-    found = search.find_objects(warehouse.table("search_index").read(), ["Open", "orders"])
-    assert_rows(found, [(1, shop.VIEW, 2), (1, shop.ORDER, 0)])
+    found = search.find_objects(warehouse.table("search_index").read(), ["MAST", "wind"])
+    assert_rows(found, [(1, 20, 2), (1, observatory.READING, 0)])
 
 
 def test_size_estimates_are_close_to_the_exact_figures(spark, sample_dir):
