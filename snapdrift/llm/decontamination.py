@@ -14,7 +14,7 @@ from snapdrift.llm.phrase_index import (
 )
 from snapdrift.llm.rows import packed, text_key, unpacked
 from snapdrift.operators.joins import drop_few, join_skewed
-from snapdrift.sources.scratch import materialize, scratch_path
+from snapdrift.sources.scratch import materialize, only_result, scratch_path
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,13 @@ def find_contamination(
     A share exactly at the limit is. Null and empty texts have no words, on either side, and so no
     hits. An item without an id hits words but is not listed. Other columns are ignored.
     """
-    index = write_phrase_index(docs, scratch_path(docs.sparkSession, "phrase-index"))
-    return contamination_in_index(index, items, rule)
+    spark = docs.sparkSession
+
+    def index_and_search() -> DataFrame:
+        index = write_phrase_index(docs, scratch_path(spark, "phrase-index"))
+        return contamination_in_index(index, items, rule)
+
+    return only_result(spark, index_and_search)
 
 
 def drop_contaminated(

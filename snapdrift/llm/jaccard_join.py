@@ -31,7 +31,7 @@ from snapdrift.llm.parity_sketches import BANDS, Similarity, block_keys, verifie
 from snapdrift.llm.rows import packed, unpacked
 from snapdrift.operators.joins import drop_few, join_few, join_skewed
 from snapdrift.session import shuffle_partitions
-from snapdrift.sources.scratch import materialize
+from snapdrift.sources.scratch import materialize, only_result
 
 TILE_TEXTS = 128
 TILE_BYTES = 1 << 20
@@ -300,21 +300,27 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     it has no other. Other columns are ignored.
     """
     component_id = F.coalesce("first", "row_key")["doc_id"].alias("component_id")
-    return _with_first_of_group(docs, rule).select("row_key.doc_id", "n_shingles", component_id)
+    columns = ["row_key.doc_id", "n_shingles", component_id]
+    return only_result(docs.sparkSession, lambda: _with_first_of_group(docs, rule).select(columns))
 
 
-def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`, that of least id, with its columns as before.
-
-    Of rows with the same id and text, one stays. Rows without words all stay.
-    """
-    surplus = materialize(
+def _surplus_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """Each `row_key` that is not the first of its group, or that `is_first` but repeated."""
+    return (
         _with_first_of_group(docs, rule)
         .where("n_shingles > 0")
         .groupBy("row_key", (F.col("row_key") == F.col("first")).alias("is_first"))
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """One row of each of the `near_duplicate_groups`, that of least id, with its columns as before.
+
+    Of rows with the same id and text, one stays. Rows without words all stay.
+    """
+    surplus = only_result(docs.sparkSession, lambda: _surplus_rows(docs, rule))
     rows = packed(docs, row_key=_row_key())
     kept = drop_few(rows, surplus.select("row_key"), ["row_key"])
     repeated = surplus.where("is_first").select("row_key")

@@ -41,7 +41,7 @@ from snapdrift.llm.tokenizing import WordMemo, read_tokenizer, split_chunks
 from snapdrift.operators.ordering import aggregate_preceding, sort_evenly
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.folders import exists, full_uri
-from snapdrift.sources.scratch import materialize
+from snapdrift.sources.scratch import materialize, passing_scratch
 from snapdrift.sources.tree import open_file_system
 
 MAGIC = b"TOKZSTD1"
@@ -141,6 +141,14 @@ def _write_shards(frames: DataFrame, uri: str, header: bytes) -> DataFrame:
     return frames.mapInArrow(write, _after_doc_id(frames, f"{fields}, tokens_before long"))
 
 
+def _write_index(placed: DataFrame, folder: str, dictionary_hash: Column) -> None:
+    placed.drop("file").write.parquet(f"{folder}/index")
+    shards = placed.groupBy("shard_no", "file").agg(F.sum("n_tokens").alias("n_tokens"))
+    aggregate_preceding(shards, ["shard_no"], [], "n_tokens", F.sum, "start").select(
+        "shard_no", "file", dictionary_hash, or_zero("start").alias("start")
+    ).write.parquet(f"{folder}/shards")
+
+
 def _after_doc_id(df: DataFrame, fields: str) -> StructType:
     return StructType([df.schema["doc_id"], *StructType.fromDDL(fields)])
 
@@ -181,17 +189,13 @@ def write_token_store(
         )
 
     encoded = text_function(encode_and_compress, _FRAME)("text").alias("encoded")
-    # Finding the ranges of a sort reads its input twice, which must not encode it twice.
-    frames = materialize(docs.select("doc_id", encoded).select("doc_id", "encoded.*"))
-    in_order = sort_evenly(frames, ["doc_id", F.xxhash64("frame")])
-    placed = materialize(_write_shards(in_order, full_uri(spark, folder), MAGIC + digest.digest()))
-    placed.drop("file").write.parquet(f"{folder}/index")
-
-    shards = placed.groupBy("shard_no", "file").agg(F.sum("n_tokens").alias("n_tokens"))
     dictionary_hash = F.lit(digest.hexdigest()).alias("dictionary_sha256")
-    aggregate_preceding(shards, ["shard_no"], [], "n_tokens", F.sum, "start").select(
-        "shard_no", "file", dictionary_hash, or_zero("start").alias("start")
-    ).write.parquet(f"{folder}/shards")
+    with passing_scratch(spark):
+        # Finding the ranges of a sort reads its input twice, which must not encode it twice.
+        frames = materialize(docs.select("doc_id", encoded).select("doc_id", "encoded.*"))
+        in_order = sort_evenly(frames, ["doc_id", F.xxhash64("frame")])
+        placed = _write_shards(in_order, full_uri(spark, folder), MAGIC + digest.digest())
+        _write_index(materialize(placed), folder, dictionary_hash)
     spark.range(1, numPartitions=1).select(
         F.lit(dictionary).alias("dictionary"),
         dictionary_hash,
