@@ -2,8 +2,8 @@
 
 1. Every text is sketched. Texts with the same shingle set form a class, which one of them stands
    for from then on.
-2. A class can have a partner only if it shares one of its needed blocks. Counting the blocks rules
-   most classes out.
+2. A class can have a partner only if it shares more of its fullest blocks than it has to spare.
+   Counting the blocks rules most classes out, even those with a little boilerplate.
 3. The others are sketched more finely and joined on their rarest blocks, so that a passage which
    many texts hold brings together only those that consist of little else.
 4. Classes that meet on a block are never paired up. They form a group, and a group is dealt into
@@ -42,7 +42,7 @@ _SKETCH = pa.struct(
     {
         "n_shingles": pa.int64(),
         "set_key": pa.binary(),
-        "n_keys": pa.int64(),
+        "n_to_clear": pa.int64(),
         "keys": pa.list_(pa.int64()),
     }
 )
@@ -64,10 +64,13 @@ def _sketch_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
         bands = block_keys(sets, rule, fine=False)
         keys = bands.values.field("keys")
         bounds = keys.offsets.take(bands.offsets)
+        n_spare = np.diff(keys.offsets) - bands.values.field("n_needed").to_numpy()
+        # A set's first band is its lowest, and has the fewest blocks to spare.
+        least_spare = np.append(n_spare, 0)[bands.offsets.to_numpy()[:-1]]
         return struct_array(
             n_shingles=pa.array(map(len, sets)),
             set_key=pa.array(map(xxhash.xxh3_128_digest, sets)),
-            n_keys=np.diff(bounds),
+            n_to_clear=np.diff(bounds) - least_spare,
             keys=pa.ListArray.from_arrays(bounds, keys.values),
         )
 
@@ -81,7 +84,7 @@ def _sketch_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _suspects(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes of which a needed block also occurs in another row's sketch."""
+    """The classes that have too few blocks to themselves to rule out a partner."""
     unshared = (
         rows.select("node", F.explode("keys").alias("key"))
         .groupBy("key")
@@ -90,7 +93,7 @@ def _suspects(rows: DataFrame, classes: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("n_unshared"))
     )
-    return classes.join(unshared, "node", "left").where(or_zero("n_unshared") < F.col("n_keys"))
+    return classes.join(unshared, "node", "left").where(or_zero("n_unshared") < F.col("n_to_clear"))
 
 
 def _rarest_shared_blocks(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -243,7 +246,7 @@ def _self_join(
     classes = materialize(
         rows.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(*(F.min(name).alias(name) for name in ("node", "row_key", "n_keys")))
+        .agg(*(F.min(name).alias(name) for name in ("node", "row_key", "n_to_clear")))
     )
     suspects = materialize(_suspects(rows, classes).select("row_key", "node"))
     texts = materialize(

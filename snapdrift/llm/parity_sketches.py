@@ -6,7 +6,8 @@ out, so the Hamming distance of their sketches is never more than their symmetri
 A set of `n` shingles differs from any set that it links with in at most `d = n * (1 - t) / t`
 shingles, for a similarity of `t`. So if its sketch is cut into blocks, any `d + 1` of them include
 one that is the same in the other's sketch. Moreover, if all blocks of all sketches are put into one
-order, then the two have an equal block among the first `d + 1` of each.
+order, then the two have an equal block among the first `d + 1` of each, and one more for every
+spare block that both add to these.
 
 For that, two sketches must be cut alike. Sizes therefore fall into bands, from one power of two to
 the next, and a set is sketched for every band that could hold a partner no larger than itself.
@@ -59,8 +60,8 @@ def block_keys(sets: list[np.ndarray], rule: Similarity, fine: bool) -> pa.ListA
 
     These sketches have a bit for every 64-bit hash, so they are never laid out. A block's key is
     the XOR of its set bits' positions, and of a number for the block and band. A coarse sketch
-    gives only its `n_needed` fullest blocks. A `fine` one has more blocks, and gives all that are
-    not empty, so that the rarest can be chosen.
+    gives its `n_needed` fullest blocks, and as many spare ones as all others of its band. A `fine`
+    one has more blocks, and gives all that are not empty, so that the rarest can be chosen.
     """
     sizes = np.array([len(one) for one in sets], np.int64)
     lowest_band = _band(-(-sizes * rule.min_percent // 100))
@@ -82,7 +83,7 @@ def block_keys(sets: list[np.ndarray], rule: Similarity, fine: bool) -> pa.ListA
     n_bits = np.bincount(block, minlength=len(keys))
 
     n_filled = np.bincount(block_owner[n_bits > 0], minlength=len(n_blocks))
-    n_given = np.maximum(n_filled, n_needed) if fine else n_needed
+    n_given = np.maximum(n_filled, n_needed) if fine else n_needed + n_least // 10
     fullest_first = np.argsort((block_owner << 32) - n_bits, kind="stable")
     given = keys[fullest_first[block_no < n_given[block_owner]]].view(np.int64)
     bands = struct_array(n_needed=n_needed, keys=list_array(bounds_of(n_given), given))

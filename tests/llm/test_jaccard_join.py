@@ -51,11 +51,15 @@ def test_linked_sets_share_a_needed_block(n_common, percent, fine, data):
     rng = np.random.default_rng(data.draw(st.integers(0, 1_000)))
     hashes = rng.integers(0, 2**64, n_common + n_different, np.uint64)
     sets = [np.sort(hashes[: n_own + n_common]), np.sort(hashes[n_own:])]
+    sketches = block_keys(sets, Similarity(3, percent), fine).to_pylist()
     one, other = (
-        {key for band in bands for key in band["keys"][: band["n_needed"]]}
-        for bands in block_keys(sets, Similarity(3, percent), fine).to_pylist()
+        {key for band in bands for key in band["keys"][: band["n_needed"]]} for bands in sketches
     )
     assert one & other
+    if not fine:
+        one, other = ({key for band in bands for key in band["keys"]} for bands in sketches)
+        for lowest_band, *_ in sketches:
+            assert len(one & other) > len(lowest_band["keys"]) - lowest_band["n_needed"]
     distance = np.bitwise_count(folded_sketch(sets[0], 4) ^ folded_sketch(sets[1], 4)).sum()
     assert distance <= n_different
 
