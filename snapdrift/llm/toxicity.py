@@ -76,7 +76,7 @@ class Lexicon:
 
     def segments(self, words: Words) -> Iterator[list[tuple[int, int, float]]]:
         """The maximal segments of each text."""
-        own, by_stem = (pc.index_in(terms, self.terms) for terms in _spellings_and_stems(words))
+        own, by_stem = (pc.index_in(terms, self.terms) for terms in _both_terms(_spellings(words)))
         entry = pc.coalesce(own, by_stem).fill_null(len(self.terms)).to_numpy()
         return map(maximal_segments, np.split(self.log_odds[entry][words.ids], words.bounds[1:-1]))
 
@@ -120,9 +120,12 @@ def _split(texts: pa.Array) -> Words:
     return split_words(texts, LETTERS_AND_DIGITS, fold_case=True)
 
 
-def _spellings_and_stems(words: Words) -> tuple[pa.Array, pa.Array]:
-    """The two terms of each word of the vocabulary. Stems end in a dash, which no word holds."""
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.string())
+def _spellings(words: Words) -> pa.Array:
+    return pc.utf8_lower(words.vocabulary).cast(pa.string())
+
+
+def _both_terms(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The spellings and their stems. Stems end in a dash, which no word holds."""
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, STEM_CHARS), "", "-")
     return spellings, stems
 
@@ -171,22 +174,24 @@ def _weighted(texts: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, the weight of the texts that hold it, per `cell` of fold and label."""
+    """Partial weights of the texts that hold each term, per `cell` of fold and label.
+
+    A text counts once for a word however often it repeats it, and for a stem once per different
+    word. A few texts that each inflect an insult in several ways thus suffice to teach its stem.
+    """
     for batch in batches:
         for rows in text_slices(batch["text"]):
             part = batch[rows]
             words = _split(part["text"])
-            text_no = owners(words.counts)
+            spellings = pc.dictionary_encode(_spellings(words))
             cells = 2 * part["fold"].to_numpy() + part["toxic"].cast(pa.int8()).to_numpy()
-            for terms in map(pc.dictionary_encode, _spellings_and_stems(words)):
-                held = pc.unique(text_no << 32 | terms.indices.to_numpy()[words.ids]).to_numpy()
-                holder, term = held >> 32, held & 0xFFFFFFFF
-                sums = np.bincount(
-                    term * 2 * FOLDS + cells[holder], part["weight"].to_numpy()[holder]
-                )
-                filled = np.flatnonzero(sums)
-                term, cell = np.divmod(filled, 2 * FOLDS)
-                columns = [terms.dictionary.take(term), cell, sums[filled].astype(float)]
+            uses = owners(words.counts) << 32 | spellings.indices.to_numpy()[words.ids]
+            holder, word = np.divmod(pc.unique(uses).to_numpy(), 1 << 32)
+            sums = np.bincount(word * 2 * FOLDS + cells[holder], part["weight"].to_numpy()[holder])
+            filled = np.flatnonzero(sums)
+            word, cell = np.divmod(filled, 2 * FOLDS)
+            for terms in _both_terms(spellings.dictionary.take(word)):
+                columns = [terms, cell, sums[filled].astype(float)]
                 yield pa.record_batch(columns, ["term", "cell", "weight"])
 
 
