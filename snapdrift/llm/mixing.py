@@ -151,7 +151,7 @@ def _round_rates(
         .agg((F.max("target") - F.sum(F.col("n_docs") * size * F.floor(rate))).alias("missing"))
     )
     units = (
-        docs.join(tilts, "group")
+        join_skewed(docs, tilts, "group")
         .select("group", "size", _priority(rate, seed).alias("priority"))
         .where(F.col("priority").isNotNull())
         .groupBy("group", "priority")
@@ -200,7 +200,7 @@ def _planned(rows: DataFrame, plan: DataFrame, max_copies: int, seed: int) -> Da
     priority = _priority(rate, seed)
     rounds_up = is_true((priority <= F.col("cutoff")) | (priority == F.col("top_up")))
     copies = F.floor(rate) + rounds_up.cast("long")
-    return rows.join(plan, "group").withColumns({"rate": rate, "copies": copies})
+    return join_skewed(rows, plan, "group").withColumns({"rate": rate, "copies": copies})
 
 
 def assign_copies(sized: DataFrame, weigh: Weigh, max_copies: int = 3, seed: int = 0) -> DataFrame:
