@@ -29,15 +29,9 @@ class ContaminationRule:
     min_percent: int = 5
     slop: int = 0
 
-
-def benchmark_windows(items: DataFrame, window_words: int) -> DataFrame:
-    """The windows of rows of `item_id` and `text`, as phrases for `search_phrases`."""
-    last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    windows = F.transform(
-        F.sequence(F.lit(1), last_start), lambda start: F.slice("words", start, window_words)
-    )
-    worded = items.select("item_id", index_terms(F.col("text").cast("string")).alias("words"))
-    return worded.select(F.col("item_id").alias("query_id"), F.explode(windows).alias("terms"))
+    def __post_init__(self):
+        if self.window_words < 1 or self.slop < 0:
+            raise ValueError("A window needs a word, and slop cannot be negative.")
 
 
 def _words_covered(sorted_spans: Column) -> Column:
@@ -54,7 +48,9 @@ def contamination_in_index(
     index: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """As `find_contamination`, from an index that is kept to check one benchmark after another."""
-    matches = search_phrases(index, benchmark_windows(items, rule.window_words), rule.slop)
+    terms = index_terms(F.col("text").cast("string"))
+    phrases = items.select(F.col("item_id").alias("query_id"), terms.alias("terms"))
+    matches = search_phrases(index, phrases, rule.slop, rule.window_words)
     spans = F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans"))))
     hits = (
         matches.groupBy("text_key")

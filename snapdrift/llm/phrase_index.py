@@ -36,6 +36,7 @@ from snapdrift.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
 BLOCK_WORDS = 2_000_000
+PASSAGE_WINDOWS = 500
 CANDIDATES_AT_ONCE = 1_000_000
 
 # A row is large, so Parquet must look at the size of its row group after every single one.
@@ -105,7 +106,8 @@ class _ShardSearch:
     term_bounds: np.ndarray
     doc_bounds: np.ndarray
     phrase_terms: np.ndarray
-    phrase_bounds: np.ndarray
+    phrase_starts: np.ndarray
+    phrase_lengths: np.ndarray
     slop: int
 
     def _next(self, terms: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -120,10 +122,11 @@ class _ShardSearch:
 
     def matches(self) -> Iterator[np.ndarray]:
         """Arrays whose rows are a document, a phrase, and where in the first the second lies."""
-        lengths = np.diff(self.phrase_bounds)
+        starts, lengths = self.phrase_starts, self.phrase_lengths
         # A term that the shard lacks has the number -1, and so the frequency 0.
-        frequency = np.append(np.diff(self.term_bounds), 0)[self.phrase_terms]
-        n_candidates = np.minimum.reduceat(frequency, self.phrase_bounds[:-1])
+        frequency = np.append(np.diff(self.term_bounds), 0)[np.append(self.phrase_terms, -1)]
+        edges = np.column_stack([starts, starts + lengths]).ravel()
+        n_candidates = np.minimum.reduceat(frequency, edges)[::2]
         possible = np.flatnonzero(n_candidates)
         for rows in runs_of(n_candidates[possible], CANDIDATES_AT_ONCE):
             phrase, anchor, offset = self._intersect(possible[rows], frequency)
@@ -138,7 +141,7 @@ class _ShardSearch:
 
     def _intersect(self, phrases: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, ...]:
         """Take the positions of each phrase's rarest term, and test the others, rarest first."""
-        first, lengths = self.phrase_bounds[phrases], np.diff(self.phrase_bounds)[phrases]
+        first, lengths = self.phrase_starts[phrases], self.phrase_lengths[phrases]
         owner, offsets = owners(lengths), places(lengths)
         offsets = offsets[np.lexsort((frequency[first[owner] + offsets], owner))]
         terms, rarest = self.phrase_terms[first[owner] + offsets], bounds_of(lengths)[:-1]
@@ -156,7 +159,7 @@ class _ShardSearch:
 
     def _tightest_spans(self, phrase: np.ndarray, anchor: np.ndarray, offset: np.ndarray):
         """The shortest stretch around each anchor that has its phrase's terms in their order."""
-        slot, lengths = self.phrase_bounds[phrase] + offset, np.diff(self.phrase_bounds)[phrase]
+        slot, lengths = self.phrase_starts[phrase] + offset, self.phrase_lengths[phrase]
         start, end = anchor.copy(), anchor + 1
         for step in range(1, lengths.max(initial=0)):
             left, right = step <= offset, offset + step < lengths
@@ -167,21 +170,48 @@ class _ShardSearch:
         return start, end
 
 
+def _passages(phrases: DataFrame, window: int) -> DataFrame:
+    """Cut long phrases into overlapping passages that hold `PASSAGE_WINDOWS` windows at most."""
+    last_start = F.greatest(F.size("terms") - window + 1, F.lit(1))
+    passages = F.transform(
+        F.sequence(F.lit(1), last_start, F.lit(PASSAGE_WINDOWS)),
+        lambda start: F.slice("terms", start, PASSAGE_WINDOWS + window - 1),
+    )
+    return phrases.select("query_id", F.explode(passages).alias("terms"))
+
+
 def _phrase_block(phrases: DataFrame) -> dict:
-    """Collect phrases, with their terms and queries replaced by numbers."""
+    """Collect phrases as stretches of one array, with terms and queries replaced by numbers."""
     table = phrases.toArrow()
     terms = table["terms"].combine_chunks()
     words = terms.flatten().fill_null("").dictionary_encode()
     queries = table["query_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    lengths = pc.list_value_length(terms).to_numpy()
     return {
         "vocabulary": words.dictionary,
         "terms": words.indices.to_numpy(),
-        "bounds": bounds_of(pc.list_value_length(terms).to_numpy()),
+        "starts": bounds_of(lengths)[:-1],
+        "lengths": lengths,
         "query_ids": queries.dictionary,
         "queries": queries.indices.to_numpy(),
     }
 
 
+def _as_windows(block: dict, window: int) -> dict:
+    """Replace a block's phrases by each query's distinct windows, which share the same terms."""
+    n_windows = np.maximum(block["lengths"] - window + 1, 1)
+    phrase = owners(n_windows)
+    starts = block["starts"][phrase] + places(n_windows)
+    lengths, queries = np.minimum(block["lengths"], window)[phrase], block["queries"][phrase]
+    # Windows are of one kind as long as they agree in their query and in all terms so far.
+    kinds = queries
+    for shift in range(lengths.max(initial=0)):
+        term = np.where(shift < lengths, block["terms"].take(starts + shift, mode="clip") + 1, 0)
+        kinds = pc.dictionary_encode(kinds.astype(np.int64) << 32 | term).indices.to_numpy()
+    kept = np.unique(kinds, return_index=True)[1]
+    return {**block, "starts": starts[kept], "lengths": lengths[kept], "queries": queries[kept]}
+
+
 def _search_shard(shard: pa.RecordBatch, block: dict, slop: int) -> pa.RecordBatch:
     documents, terms, positions = (shard[key].flatten() for key in shard.schema.names)
     frequencies = pc.list_value_length(positions).to_numpy()
@@ -192,7 +222,8 @@ def _search_shard(shard: pa.RecordBatch, block: dict, slop: int) -> pa.RecordBat
         term_bounds=bounds_of(frequencies),
         doc_bounds=bounds_of(documents.field("n_words").to_numpy()),
         phrase_terms=term_numbers[block["terms"]].astype(np.int64),
-        phrase_bounds=block["bounds"],
+        phrase_starts=block["starts"],
+        phrase_lengths=block["lengths"],
         slop=slop,
     )
     found = np.concatenate([np.empty((0, 4), np.int64), *search.matches()])
@@ -209,14 +240,16 @@ def _search_shard(shard: pa.RecordBatch, block: dict, slop: int) -> pa.RecordBat
     )
 
 
-def _search_block(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+def _search_block(index: DataFrame, phrases: DataFrame, slop: int, window: int | None) -> DataFrame:
     id_type, query_type = indexed_documents(index).dtypes[0][1], phrases.dtypes[0][1]
     schema = StructType.fromDDL(
         f"doc_id {id_type}, text_key binary, query_id {query_type},"
         "spans array<struct<start: int, end: int>>"
     )
     layout = to_arrow_schema(schema)
-    block = index.sparkSession.sparkContext.broadcast(_phrase_block(phrases))
+    whole = _phrase_block(phrases)
+    context = index.sparkSession.sparkContext
+    block = context.broadcast(_as_windows(whole, window) if window else whole)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,23 +262,29 @@ def _search_block(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
 
 
 def search_phrases(
-    index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int = BLOCK_WORDS
+    index: DataFrame,
+    phrases: DataFrame,
+    slop: int = 0,
+    window: int | None = None,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Find phrases, given as rows of a `query_id` and its `terms` from `index_terms`.
 
     Returns one row per document and query that meet: `doc_id`, `text_key`, `query_id` and `spans`,
     all occurrences of the query's phrases as word positions, end exclusive. With `slop`, the terms
     must still come in order, but up to that many other words may lie between them; each occurrence
-    of the rarest term then gives its tightest span. A phrase without terms matches nothing.
+    of the rarest term then gives its tightest span. With `window`, a phrase of more terms stands
+    for each of its runs of that many. A phrase without terms matches nothing.
 
     There may be any number of phrases. They are broadcast in blocks of about `block_words`, and
-    each block scans the index once.
+    each block scans the index once. Windows share their terms, and so need no further blocks. A
+    query whose phrases or windows fall into several blocks may have a row from each.
     """
     use_small_batches(index.sparkSession)
-    phrases = materialize(phrases.select("query_id", "terms").where(F.size("terms") > 0).distinct())
+    phrases = phrases.select("query_id", "terms").where(F.size("terms") > 0)
+    phrases = materialize((_passages(phrases, window) if window else phrases).distinct())
     n_words = phrases.agg(F.sum(F.size("terms"))).first()[0] or 1
     n_blocks = math.ceil(n_words / block_words)
     block_no = F.pmod(F.xxhash64("query_id", "terms"), F.lit(n_blocks))
-    return union_all(
-        _search_block(index, phrases.where(block_no == number), slop) for number in range(n_blocks)
-    )
+    blocks = (phrases.where(block_no == number) for number in range(n_blocks))
+    return union_all(_search_block(index, block, slop, window) for block in blocks)

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from snapdrift.llm import phrase_index
 from snapdrift.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from snapdrift.llm.phrase_index import search_phrases, write_phrase_index
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table
@@ -43,6 +44,38 @@ def test_search_equals_a_scan_over_many_shards_and_blocks(spark, tmp_path, slop)
             assert slop or actual == expected
 
 
+@pytest.mark.parametrize("block_words", [150, 10_000])
+def test_windows_equal_a_scan_across_passages_and_blocks(spark, tmp_path, monkeypatch, block_words):
+    monkeypatch.setattr(phrase_index, "PASSAGE_WINDOWS", 3)
+    texts = ["w0 " * 9, *(prose(seed, seed, n_distinct=3) for seed in range(40))]
+    phrases = [["w0"] * 30, *(prose(100 + size, size, n_distinct=4).split() for size in range(20))]
+    index = write_phrase_index(documents(spark, texts), str(tmp_path / "index"), shard_bytes=300)
+    queries = spark.createDataFrame([*enumerate(phrases), (99, None)], PHRASES)
+    found = search_phrases(index, queries, window=4, block_words=block_words).collect()
+
+    expected = set()
+    for query_id, terms in enumerate(phrases):
+        width = min(len(terms), 4)
+        windows = [terms[at : at + width] for at in range(len(terms) - width + 1) if terms]
+        for doc_id, words in enumerate(map(str.split, texts)):
+            starts = (at for at in range(len(words)) if words[at : at + width] in windows)
+            expected |= {(doc_id, query_id, at, at + width) for at in starts}
+    assert {(row.doc_id, row.query_id, *span) for row in found for span in row.spans} == expected
+
+
+def test_a_very_long_item_is_searched_to_its_end(spark):
+    item = prose(1, 200_000).split()
+    passages = [item[-13:], item[490:520], item[-12:]]
+    items = benchmark(spark, [(1, " ".join(item)), (2, "echo " * 50_000)])
+    docs = documents(spark, [*map(" ".join, passages), "echo " * 50_000])
+    assert [row.n_hit for row in in_order(find_contamination(docs, items))] == [13, 30, 0, 50_000]
+
+
+def test_a_window_without_words_is_refused():
+    with pytest.raises(ValueError, match="window"):
+        ContaminationRule(window_words=0)
+
+
 def test_windows_hit_their_words_whatever_the_case_and_punctuation(spark):
     item = prose(1, 20).split()
     passage, too_little = " ".join(item[2:15]), " ".join(item[:12])
