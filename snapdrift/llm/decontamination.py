@@ -51,10 +51,13 @@ def contamination_in_index(
     terms = index_terms(F.col("text").cast("string"))
     phrases = items.select(F.col("item_id").alias("query_id"), terms.alias("terms"))
     matches = search_phrases(index, phrases, rule.slop, rule.window_words)
-    spans = F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans"))))
+    spans = F.sort_array(F.flatten(F.collect_set("spans")))
+    # On structs, array_distinct would compare all pairs, and a text may have a span at every word.
+    distinct = F.filter("spans", lambda span, at: ~span.eqNullSafe(F.get("spans", at - 1)))
     hits = (
         matches.groupBy("text_key")
         .agg(spans.alias("spans"), F.sort_array(F.collect_set("query_id")).alias("item_ids"))
+        .withColumn("spans", distinct)
         .withColumn("n_hit", _words_covered(F.col("spans")))
     )
     n_hit = or_zero("n_hit")

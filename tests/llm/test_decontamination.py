@@ -103,6 +103,7 @@ def test_windows_hit_their_words_whatever_the_case_and_punctuation(spark):
             (None, 13, 13, [9, 10], True),
         ],
     )
+    assert [tuple(span) for span in found.where("doc_id = 2").first().spans] == [(248, 261)]
     assert_rows(drop_contaminated(docs, items).drop("source"), [*rows[1:4], rows[5]])
 
 
