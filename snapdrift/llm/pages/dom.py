@@ -61,6 +61,9 @@ _IMPLIED_ENDS = {
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
+_MARKUP_START = re.compile(r"<[A-Za-z!?/]")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Node(NamedTuple):
@@ -171,11 +174,25 @@ class _TreeBuilder(HTMLParser):
         """Skip `<![...>` as browsers do, where some versions of the base class raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip a comment, with all the endings that browsers accept."""
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def close(self) -> None:
+        """Drop a tag that never ends. The base class may take it for text, in quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+
+
+def _short_reference(match: re.Match) -> str:
+    """The same character in a few digits, as Python refuses to read thousands of them."""
+    return "&#0" + match[1].lstrip("0")[:8]
+
 
 def parse_page(html: str) -> Page:
-    """The tree of a page. Scripts, styles, comments and hidden elements are not part of it."""
+    """The tree of a page, without scripts, styles, comments, hidden elements or a cut-off tag."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(_short_reference, html))
     builder.close()
     nodes, runs = builder.nodes, builder.runs
 

@@ -104,6 +104,18 @@ def test_odd_deep_and_very_long_pages(spark, model):
     assert extract_main_text(pages.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("opening", ['<a href="/', "<a ", "<!-- ", "<![", "<?", "</"])
+def test_markup_that_never_ends_is_no_text_and_takes_linear_time(model, opening):
+    # Pages cut off on purpose for the test.
+    pages = [f"<article>{ARTICLE}{opening * times}" for times in (1, 100_000)]
+    assert main_texts(pages, model) == [f"Title\n\n{ONE}\n\n{TWO}"] * 2
+
+
+def test_odd_comments_and_endless_references_read_as_in_a_browser(model):
+    odd = f"a<!-->b<!--->c<!-- <p>no --!>d &#{'0' * 5_000}65; &#{'9' * 5_000}; &amp"
+    assert main_texts([f"<article><p>{ONE} {odd}"], model) == [f"{ONE} abcd A \ufffd &"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/!&#;[-= x", "<p>", "</p>", "<li>", "<svg>", "</b>", "<td>"])))
 def test_any_markup_gives_a_text(model, pieces):
