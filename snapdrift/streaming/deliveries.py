@@ -39,10 +39,10 @@ class LiveSnapshot:
             self.table.replace(snapshot_files(arrived), tag=tag)
             return
         # Files from before the batch's oldest run are replaced in any case, and need not be read.
-        rivals = self.table.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())
+        [oldest_run] = batch.agg(F.min("run_id")).first()
+        rivals = self.table.read().where(F.col("run_id") >= F.lit(oldest_run))
         scopes = materialize(upkeep.arriving_scopes(rivals, batch))
-        continued = self.table.read(scopes.where(~F.col("is_newer")))
-        files = continued.unionByName(arrived.join(scopes, DELIVERY, "left_semi"))
+        files = rivals.unionByName(arrived).join(scopes, DELIVERY, "left_semi")
         self.table.replace(files.dropDuplicates([*FILE, "part_no"]), tag=tag)
 
 
