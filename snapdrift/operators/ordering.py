@@ -90,7 +90,24 @@ def aggregate_preceding(
 
     `aggregate` must be able to combine its own results, as `sum`, `min` and `max` are.
     """
-    rows = _sliced(df, groups, order)
+    rows, slice_no, place = _sliced(df, groups, order), F.col("_slice"), F.col("_place")
+    return aggregate_over_slices(rows, slice_no, place, groups, column, aggregate, name)
+
+
+def aggregate_over_slices(
+    df: DataFrame,
+    slice_no: Column,
+    place: Column,
+    groups: Sequence[str],
+    column: str,
+    aggregate: Callable[[str], Column],
+    name: str,
+) -> DataFrame:
+    """As `aggregate_preceding`, without the sort, for rows that come in slices of a task's size.
+
+    Their order is that of `slice_no`, and within a slice that of `place`, which is never null.
+    """
+    rows = df.withColumns({"_slice": slice_no, "_place": place})
     totals = rows.groupBy(*groups, "_slice").agg(aggregate(column).alias(column))
     carried = totals.withColumn(column, aggregate(column).over(_rows_before(groups, "_slice")))
     # What is carried into a slice has no place, and so sorts ahead of the slice's own rows.

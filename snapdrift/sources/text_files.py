@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from snapdrift.functions.columns import ColumnOrName, as_column, column_named, or_zero
 from snapdrift.functions.json import LOSSLESS_JSON
 from snapdrift.functions.text import CRLF
-from snapdrift.operators.ordering import aggregate_preceding, sort_evenly
+from snapdrift.operators.ordering import aggregate_over_slices, sort_evenly
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import marked_writer
@@ -50,23 +50,23 @@ def read_numbered_lines(
     The files are read once, line by line. Lines hold no number, so that a new row does not change
     all lines after it; instead each split of a file learns how many lines lie before it.
     """
+    split = {"_file": F.col("_metadata.file_name"), "_offset": F.col("_metadata.file_block_start")}
+    placed = read_lines(spark, path).withColumns(
+        {**split, "_line": F.monotonically_increasing_id()}
+    )
+    rows = materialize(placed.select(*split, "_line", *keep))
     # Task and file numbers outgrow their padding, after which names no longer sort as text.
-    numbers = (
-        F.regexp_extract("_split.file_name", pattern, 1).try_cast("int")
+    task_no, file_no = (
+        F.regexp_extract("_file", pattern, 1).try_cast("int")
         for pattern in (r"^part-(\d+)", r"c(\d+)\.txt")
     )
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("_split")
-    placed = read_lines(spark, path).select(
-        "line", split, F.monotonically_increasing_id().alias("_place")
-    )
-    rows = materialize(placed.select("_split", "_place", *keep))
-    splits = rows.groupBy("_split").agg(
-        F.count("*").alias("_size"), F.min("_place").alias("_first")
+    splits = rows.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_line").alias("_first"))
+    starts = aggregate_over_slices(
+        splits, task_no, F.struct(file_no, *split), [], "_size", F.sum, "_earlier"
     )
-    starts = aggregate_preceding(splits, [*numbers, "_split"], [], "_size", F.sum, "_earlier")
-    row_no = or_zero("_earlier") + F.col("_place") - F.col("_first") + 1
-    return rows.join(starts, "_split").select(
-        row_no.alias("row_no"), *map(column_named, rows.columns[2:])
+    row_no = or_zero("_earlier") + F.col("_line") - F.col("_first") + 1
+    return rows.join(starts, list(split)).select(
+        row_no.alias("row_no"), *map(column_named, rows.columns[3:])
     )
 
 
