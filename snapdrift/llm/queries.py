@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdrift.llm import pieces
 from snapdrift.llm.decontamination import find_contamination
+from snapdrift.llm.divergence import audit_sources
+from snapdrift.llm.infilling import Infilling, fill_in_middle, restore
 from snapdrift.llm.jaccard_join import near_duplicate_groups
+from snapdrift.llm.languages.identification import fit_languages, identify_languages
 from snapdrift.llm.line_dedup import remove_boilerplate_lines
 from snapdrift.llm.mixing import assign_copies, cyclic_weights, document_sizes
 from snapdrift.llm.pages.extraction import extract_main_text, fit_extractor
@@ -151,15 +155,51 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilled_texts(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and prove that it restores."""
+    scheme = Infilling(seed)
+    rows = restore(fill_in_middle(read_table(spark, data_dir, "documents"), scheme), scheme)
+    return rows.select(
+        "doc_id",
+        F.col("text_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        pieces.sha256(F.col("pieces"), F.col("text"), scheme.sentinels).alias("output_sha256"),
+        pieces.sha256(F.col("restored_pieces"), F.col("output")).alias("restored_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the sources least like it and its most typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the languages of every document, learning from all labels but a held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("languages").cast("long").alias("n_languages"),
+    )
+
+
 JOBS = (
     page_texts,
+    document_languages,
     texts_without_boilerplate,
     quality_verdicts,
     toxicity_scores,
     secret_spans,
     similar_documents,
     benchmark_overlap,
+    source_divergence,
     source_mix,
+    infilled_texts,
     token_counts,
     token_ids,
 )

@@ -16,8 +16,9 @@ def byte_class(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([value]))) for value in range(256))
 
 
-# What words consist of. Both count every character outside ASCII as part of a word.
+# What words consist of. All count every character outside ASCII as part of a word.
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+LETTERS = byte_class(rb"[A-Za-z\x80-\xFF]")
 LETTERS_AND_DIGITS = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 

@@ -9,6 +9,9 @@ import pytest
 
 import corpus_pipeline
 from snapdrift.llm import queries
+from snapdrift.llm.infilling import fill_in_middle
+from snapdrift.llm.languages.identification import LanguageModel, identify_languages
+from snapdrift.llm.languages.ngrams import NGrams
 from snapdrift.llm.line_dedup import remove_boilerplate_lines
 from snapdrift.llm.quality import judge_quality
 from snapdrift.llm.secret_scan import scan_for_secrets
@@ -20,7 +23,9 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, edited, prose, table, wi
 from tests.support import assert_agrees_with_sql, bag
 
 MODEL = ToxicityModel(Lexicon(pa.array(["one"]), np.array([5.0, -0.1])), Calibration(0.01, 1, 0.1))
+LANGUAGES = LanguageModel(["a", "b"], np.ones((2, 17), np.float32), NGrams(bucket_bits=4))
 ROW_OPERATORS = {
+    "languages": lambda docs: identify_languages(docs, LANGUAGES),
     "quality": judge_quality,
     "secrets": scan_for_secrets,
     "token counts": lambda docs: count_tokens(docs, tokenizer_file("byte_bpe_50k.json")),
@@ -47,8 +52,10 @@ def awkward(spark):
     "job",
     [
         queries.benchmark_overlap,
+        queries.infilled_texts,
         queries.quality_verdicts,
         queries.similar_documents,
+        queries.source_divergence,
         queries.texts_without_boilerplate,
     ],
 )
@@ -56,7 +63,9 @@ def test_a_job_agrees_with_its_sql(spark, sample_dir, job):
     assert_agrees_with_sql(spark, job, sample_dir)
 
 
-@pytest.mark.parametrize("operator", [*ROW_OPERATORS.values(), remove_boilerplate_lines])
+@pytest.mark.parametrize(
+    "operator", [*ROW_OPERATORS.values(), remove_boilerplate_lines, fill_in_middle]
+)
 def test_an_operator_passes_other_columns_through(awkward, operator):
     added = set(operator(awkward.select("doc_id", "text", "source")).columns)
     result = operator(awkward)
