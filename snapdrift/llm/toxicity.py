@@ -53,10 +53,11 @@ _VERDICT = pa.struct(
 class Training:
     """How to learn from labelled rows.
 
-    At most `max_examples` rows of each label are used, chosen by the hash of their id, and at most
-    `max_terms` terms are kept. The prior gives each term `prior_count` occurrences, shared between
-    the labels by their sizes. A term counts from a likelihood ratio statistic of `min_statistic`,
-    if it is at least `min_odds` times as frequent in toxic texts.
+    At most `max_examples` rows of each label are used, chosen by the hash of their id. The prior
+    gives each term `prior_count` occurrences, shared between the labels by their sizes. A term
+    counts from a likelihood ratio statistic of `min_statistic`, if it is at least `min_odds` times
+    as frequent in toxic texts. All such terms are kept. As every executor gets a copy of them,
+    fitting fails if they are more than `max_terms`.
     """
 
     max_examples: int = 25_000
@@ -221,9 +222,11 @@ def _lexicon(counts: DataFrame, totals: dict, folds: list[int], training: Traini
         .where(statistic >= training.min_statistic)
         .orderBy(statistic.desc(), "term")
         .select("term", in_clean.alias("in_clean"), in_toxic.alias("in_toxic"))
-        .limit(training.max_terms)
+        .limit(training.max_terms + 1)
         .toArrow()
     )
+    if len(chosen) > training.max_terms:
+        raise ValueError(f"Over {training.max_terms} terms qualify; raise max_terms.")
     frequencies = (chosen[name].to_numpy() for name in ("in_clean", "in_toxic"))
     clean_law, toxic_law = (np.append(part, max(1 - part.sum(), 1e-3)) for part in frequencies)
     return Lexicon(chosen["term"].combine_chunks(), np.log(toxic_law / clean_law).round(6))
@@ -290,7 +293,7 @@ def fit_toxicity(
     """Learn from the texts whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
     Null labels and ids are ignored, and an id with both labels counts as toxic. Without examples of
-    both labels the model knows no terms, and gives all texts the same score.
+    both labels, as from an empty table, the model knows no terms and gives all texts one score.
     """
     examples = _weighted(_labelled_texts(docs, labels, training.max_examples))
     cells = [
@@ -315,7 +318,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has a `start` and exclusive `end` in code points, its `log_odds` and its `p_value`.
     Only the text counts. One that is null, empty or has no passage gets the lowest score there is.
-    Repeated rows score alike, and the added columns replace those of the same name.
+    Repeated rows score alike, and the added columns replace those of the same name. A text of any
+    length is scanned to its end, and an empty table stays empty.
     """
     calibration = model.calibration
     lexicon = per_worker(docs.sparkSession, vars(model.lexicon), lambda fields: Lexicon(**fields))
