@@ -6,13 +6,14 @@ serialized id arrays, which is what makes short ones compress. A store is a fold
     data/*.bin    `MAGIC`, the dictionary's SHA-256, then frames in ascending doc_id order
     index/        per document: doc_id, shard_no, offset, n_bytes, n_tokens, tokens_before
     shards/       per file: shard_no, file, dictionary_sha256, and the ids before it as `start`
-    dictionary/   one row: dictionary, dictionary_sha256, id_bytes, end_id; written last
+    dictionary/   one row: dictionary, is_trained, dictionary_sha256, id_bytes, end_id; written last
 
 A frame holds little-endian unsigned ids of `id_bytes` each. Every attempt of a task writes a file
 of its own, and only the index, which Spark commits, says which files count.
 """
 
 import hashlib
+import logging
 import os
 import uuid
 from collections.abc import Iterator
@@ -44,8 +45,10 @@ from snapdrift.sources.folders import exists, full_uri
 from snapdrift.sources.scratch import materialize, passing_scratch
 from snapdrift.sources.tree import open_file_system
 
+logger = logging.getLogger(__name__)
+
 MAGIC = b"TOKZSTD1"
-SAMPLE_TEXT_BYTES = 4_096
+SAMPLE_CHARS = 2_048
 READ_TOKENS = 1 << 20
 
 _FRAME = pa.struct({"frame": pa.binary(), "n_tokens": pa.int64()})
@@ -94,17 +97,23 @@ class IdEncoder:
 
 
 def _train_dictionary(docs: DataFrame, encoder: IdEncoder, n_samples: int, size: int) -> bytes:
-    """A dictionary from at most `n_samples` short texts, chosen by their hash."""
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
-    short = F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)
-    drawn = docs.where(draw < 4 * n_samples / max(docs.count(), 1)).where(short)
-    rows = drawn.orderBy(draw).select("text").limit(n_samples).collect()
-    samples = encoder.serialize(pa.array([row.text for row in rows], pa.string()).unique())
+    """A dictionary from slices of the texts, chosen by their hash; empty if they are too few."""
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(SAMPLE_CHARS))
+    draw = F.pmod(F.xxhash64("row_hash", "start"), F.lit(1 << 52)) / (1 << 52)
+    slices = (
+        docs.where(F.col("text") != "")
+        .withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        .withColumn("start", F.explode(starts))
+        .where(draw < 4 * n_samples / max(docs.count(), 1))
+        .select(draw.alias("draw"), F.substring("text", "start", SAMPLE_CHARS).alias("text"))
+    )
+    texts = [row.text for row in slices.orderBy("draw").take(n_samples)]
+    samples = encoder.serialize(pa.array(texts, pa.string()).unique())
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
-    except zstandard.ZstdError:
-        # Training needs a few kilobytes. With less, the samples serve as the dictionary themselves.
-        return (MAGIC + b"".join(samples))[:size]
+    except zstandard.ZstdError as error:
+        logger.warning("%d samples train no dictionary, so none is used: %s", len(samples), error)
+        return b""
 
 
 def _write_shards(frames: DataFrame, uri: str, header: bytes) -> DataFrame:
@@ -166,7 +175,12 @@ def write_token_store(
 
     A null or empty text is the end id alone. Rows that share a doc_id are all stored, next to each
     other and in a fixed order; null ids come first. Columns other than `doc_id` and `text` are
-    ignored, and no rows give a store without documents. Only compressed frames are shuffled.
+    ignored, and no rows give a store without documents. A text of any length is stored whole, and
+    only compressed frames are shuffled.
+
+    The dictionary is trained on the ids of at most `dictionary_samples` slices of `SAMPLE_CHARS`
+    characters, drawn from anywhere in any text. If the corpus is too small for that, a warning is
+    logged and the store has an empty dictionary, with `is_trained` false.
     """
     spark = docs.sparkSession
     if exists(spark, folder):
@@ -198,6 +212,7 @@ def write_token_store(
         _write_index(materialize(placed), folder, dictionary_hash)
     spark.range(1, numPartitions=1).select(
         F.lit(dictionary).alias("dictionary"),
+        F.lit(bool(dictionary)).alias("is_trained"),
         dictionary_hash,
         F.lit(id_bytes).alias("id_bytes"),
         F.lit(end_id).alias("end_id"),

@@ -130,6 +130,19 @@ def test_a_store_reads_back_in_id_order_across_files(spark, tmp_path, many_parti
         write_token_store(table(spark, rows), folder, tokenizer_file(WORDS), end_id=2)
 
 
+@pytest.mark.parametrize(("n_words", "is_trained"), [(30_000, True), (3, False)])
+def test_long_texts_alone_train_a_dictionary_and_too_little_text_is_recorded(
+    spark, tmp_path, caplog, n_words, is_trained
+):
+    texts, folder = [prose(seed, n_words, 200) for seed in range(2)], str(tmp_path / "store")
+    write_token_store(documents(spark, texts), folder, tokenizer_file(WORDS), end_id=2)
+    about = spark.read.parquet(f"{folder}/dictionary").first()
+    has_id = zstandard.ZstdCompressionDict(bytes(about.dictionary)).dict_id() > 0
+    assert about.is_trained == has_id == is_trained != ("no dictionary" in caplog.text)
+    found = [row.ids for row in in_order(read_token_store(spark, folder))]
+    assert found == [[*ids_of(text, WORDS), 2] for text in texts]
+
+
 def test_leftovers_of_lost_tasks_are_ignored_and_damage_is_noticed(spark, tmp_path):
     folder = str(tmp_path / "store")
     write_token_store(documents(spark, [prose(1, 50)]), folder, tokenizer_file(WORDS), end_id=2)
