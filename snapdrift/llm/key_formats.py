@@ -7,11 +7,13 @@ import re
 # The DER tags that key formats are made of.
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
-_MAX_DEPTH = 12
+# A key's sequence opens with its version, 0 or 1, or with the sequence that names its cipher.
+_FIRST_FIELDS = (b"\x02\x01\x00", b"\x02\x01\x01", b"\x30")
 
 # How the object ids of the password-based ciphers of PKCS #5 and PKCS #12 begin.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+HEAD_BYTES = len(_OPENSSH_MAGIC)
 
 # The signature sizes, in bytes, of the algorithms of JSON Web Signature.
 _SIGNATURE_BYTES = {
@@ -35,9 +37,9 @@ def from_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode(digits + "==")
 
 
-def _element(data: bytes, at: int, depth: int) -> tuple[int, bytes | list, int]:
-    """The tag, content and end of the DER element at `at`; nested ones must fill it exactly."""
-    if at + 2 > len(data) or depth > _MAX_DEPTH:
+def _header(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the DER element at `at`, and where its content starts and claims to end."""
+    if at + 2 > len(data):
         raise ValueError("no room for an element")
     tag, length, at = data[at], data[at + 1], at + 2
     if length & 0x80:
@@ -45,20 +47,31 @@ def _element(data: bytes, at: int, depth: int) -> tuple[int, bytes | list, int]:
         length, at = int.from_bytes(data[at : at + n_digits], "big"), at + n_digits
         if length < 0x80:
             raise ValueError("not the shortest form of the length")
-    if at + length > len(data):
-        raise ValueError("the element is longer than its container")
-    content = data[at : at + length]
-    if not tag & _CONSTRUCTED:
-        return tag, content, at + length
-    children, inner = [], 0
-    while inner < length:
-        child_tag, child, inner = _element(content, inner, depth + 1)
-        children.append((child_tag, child))
-    return tag, children, at + length
+    return tag, at, at + length
+
+
+def _element(data: bytes) -> tuple[int, bytes | list, int]:
+    """The tag, content and end of the first DER element; nested ones must fill theirs exactly."""
+    outermost, at = [], 0
+    unfinished = [(outermost, len(data))]
+    while not outermost or len(unfinished) > 1:
+        siblings, limit = unfinished[-1]
+        tag, at, end = _header(data, at)
+        if end > limit:
+            raise ValueError("the element is longer than its container")
+        if tag & _CONSTRUCTED:
+            siblings.append((tag, []))
+            unfinished.append((siblings[-1][1], end))
+        else:
+            siblings.append((tag, data[at:end]))
+            at = end
+        while len(unfinished) > 1 and at == unfinished[-1][1]:
+            unfinished.pop()
+    return *outermost[0], at
 
 
 def _der_key(data: bytes) -> str | None:
-    tag, fields, _ = _element(data, 0, 0)
+    tag, fields, _ = _element(data)
     if tag != SEQUENCE or len(fields) < 2:
         return None
     tags, values = zip(*fields)
@@ -71,7 +84,7 @@ def _der_key(data: bytes) -> str | None:
     if tags[:2] == (INTEGER, OCTETS) and values[0] == b"\1" and 20 <= len(values[1]) <= 72:
         return "ec_private_key"
     if tags[:3] == (INTEGER, SEQUENCE, OCTETS) and values[0] in (b"\0", b"\1"):
-        is_whole = _element(values[2], 0, 0)[2] == len(values[2])
+        is_whole = _element(values[2])[2] == len(values[2])
         return "pkcs8_private_key" if _algorithm(values[1]) and is_whole else None
     if tags == (SEQUENCE, OCTETS) and _algorithm(values[0]).startswith(_PASSWORD_CIPHERS):
         return "encrypted_private_key"
@@ -83,20 +96,36 @@ def _algorithm(fields: list) -> bytes:
 
 
 def _after_strings(data: bytes, at: int, count: int) -> int:
-    """Where `count` strings end that each start with their length in four bytes."""
+    """Where `count` strings end that each start with their length, or a place beyond the data."""
     for _ in range(count):
+        if at + 4 > len(data):
+            return at + 4
         at += 4 + int.from_bytes(data[at : at + 4], "big")
-        if at > len(data):
-            raise ValueError("the string is longer than the data")
     return at
 
 
-def _openssh_key(data: bytes) -> str | None:
+def _openssh_layout(data: bytes) -> tuple[int, int]:
+    """The number of keys in an OpenSSH file, and where it ends."""
     # Cipher, key derivation and its options; the number of keys; each public key; the private part.
     at = _after_strings(data, len(_OPENSSH_MAGIC), 3)
     n_keys = int.from_bytes(data[at : at + 4], "big")
-    _after_strings(data, at + 4, n_keys + 1)
-    return "openssh_private_key" if n_keys else None
+    return n_keys, _after_strings(data, at + 4, n_keys + 1)
+
+
+def _openssh_key(data: bytes) -> str | None:
+    n_keys, end = _openssh_layout(data)
+    return "openssh_private_key" if n_keys and end <= len(data) else None
+
+
+def claimed_length(start: bytes) -> int:
+    """The least length of a key that begins with these `HEAD_BYTES` or more; 0 if none does."""
+    if start.startswith(_OPENSSH_MAGIC):
+        return _openssh_layout(start)[1]
+    try:
+        tag, at, end = _header(start, 0)
+    except ValueError:
+        return 0
+    return end if tag == SEQUENCE and start.startswith(_FIRST_FIELDS, at) else 0
 
 
 def private_key_kind(data: bytes) -> str | None:

@@ -5,14 +5,20 @@ certificates and public keys are not. Each text is scanned whole in the task tha
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from snapdrift.llm.batches import text_function
-from snapdrift.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from snapdrift.llm.key_formats import (
+    HEAD_BYTES,
+    claimed_length,
+    from_base64,
+    is_signed_token,
+    private_key_kind,
+)
 
 # The kinds that count without confirmation: pattern, the group that is measured, its least length.
 PATTERN_KINDS = {
@@ -29,18 +35,27 @@ PATTERN_KINDS = {
 }
 
 _DIGIT = r"[A-Za-z0-9+/_-]"
-_LINE_BREAK = r"(?:\r?\n[ \t]*|(?:\\r)?\\n)"
-# Base64 that may be wrapped into long lines and a last one, and may follow an escaped line break.
-_BASE64 = re.compile(
-    rf"(?<!\\){_DIGIT}{{40,}}+(?:{_LINE_BREAK}{_DIGIT}{{40,}}+)*+"
-    rf"(?P<last_line>{_LINE_BREAK}(?!-----){_DIGIT}++)?={{0,2}}"
-)
-_BASE64_LINE = re.compile(rf"(?<!\\){_DIGIT}{{40,}}+={{0,2}}")
-_HEX = re.compile(r"(?:[0-9A-Fa-f]{2}:?){30,}+")
+_LINE_BREAK = r"(?:[ \t]*\r?\n[ \t]*|(?:\\r)?\\n)"
+# How a DER sequence that could be a key, and an OpenSSH key file, begin in base64.
+_KEY_OPENING = rf"M[A-H]{_DIGIT}[Cw]|MI[G-Q]|b3Bl"
+_KEY_START = re.compile(rf"(?={_KEY_OPENING})(?:(?<![A-Za-z0-9])|(?<=\\[rnt]))")
+# What a key's lines are read from: an escaped space, the end of the key, or a run of digits.
+_KEY_PIECE = re.compile(rf"\\[rnt]|(=|-----)|((?:(?!-----){_DIGIT})++)")
+_SIGNS = re.compile(r"[+/_-]{1,3}")
+_PADDING = re.compile(r"={0,2}")
+_BASE64 = re.compile(rf"(?<![\\A-Za-z0-9]){_DIGIT}(?:{_LINE_BREAK}?{_DIGIT}){{39,}}+={{0,2}}")
+_BASE64_LINE = re.compile(rf"(?<!\\){_DIGIT}++={{0,2}}")
+_HEX = re.compile(rf"[0-9A-Fa-f]{{2}}(?::?{_LINE_BREAK}?[0-9A-Fa-f]{{2}}){{29,}}+")
+_HEX_LINE = re.compile(r"[0-9A-Fa-f]{2}(?::?[0-9A-Fa-f]{2})*+")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{14,}+)\.[\w-]*+\.([\w-]{40,}+)", re.ASCII)
 
 # Every finding contains this, and Arrow rules most texts out far faster than Python could.
-_ANY_SIGN = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_:-]{40}"
+_ANY_SIGN = (
+    rf"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{{24}}|{_KEY_OPENING}"
+    rf"|(?:[A-Za-z0-9+/_:-]{_LINE_BREAK}?){{40}}"
+)
+
+Finding = tuple[str, int, int]
 
 _FINDINGS = pa.list_(
     pa.struct(
@@ -49,34 +64,85 @@ _FINDINGS = pa.list_(
 )
 
 
-def _key_in(data: bytes, n_wrappings: int) -> str | None:
-    """The kind of key in decoded bytes, which may themselves be the text of a key file."""
-    if n_wrappings and data.isascii():
-        inner = _confirmed(data.decode(), n_wrappings - 1)
-        if found := next(inner, None):
-            return found[0]
-    return private_key_kind(data)
-
-
-def _keys_in_base64(match: re.Match, n_wrappings: int) -> list[tuple[str, int, int]]:
-    """The keys in a run of base64 lines: one on each of some lines, or one wrapped over them."""
+def _key_lines(text: str, start: int, skip_signs: bool) -> Iterator[re.Match]:
+    """The runs of base64 digits from `start` on, whatever separates them, up to padding or armour.
 
-    def keys_at(spans: Iterable[tuple[int, int]]) -> list[tuple[str, int, int]]:
-        kinds = ((_key_in(from_base64(match.string[a:b]), n_wrappings), a, b) for a, b in spans)
-        return [finding for finding in kinds if finding[0]]
-
-    lines = (line.span() for line in _BASE64_LINE.finditer(match.string, *match.span()))
-    # The last line may be a word of the text that follows, so first try without it.
-    ends = [match.start("last_line"), match.end()] if match["last_line"] else [match.end()]
-    return keys_at(lines) or keys_at((match.start(), end) for end in ends)[:1]
-
-
-def _confirmed(text: str, n_wrappings: int = 2) -> Iterator[tuple[str, int, int]]:
-    for match in _BASE64.finditer(text):
-        yield from _keys_in_base64(match, n_wrappings)
-    for match in _HEX.finditer(text):
-        if kind := _key_in(bytes.fromhex(match[0].replace(":", "")), n_wrappings):
-            yield kind, *match.span()
+    With `skip_signs`, a run such as `+` or `//` is taken for the code around the key.
+    """
+    for piece in _KEY_PIECE.finditer(text, start):
+        ending, digits = piece.groups()
+        if ending:
+            return
+        if digits and not (skip_signs and _SIGNS.fullmatch(digits)):
+            yield piece
+
+
+def _key_at(text: str, start: int, skip_signs: bool) -> Finding | None:
+    """Read as many lines as the key that starts here says it has, and parse them."""
+    lines, n_digits, n_wanted = [], 0, HEAD_BYTES
+    for line in _key_lines(text, start, skip_signs):
+        lines.append(line[0])
+        n_digits += len(line[0])
+        if 3 * n_digits // 4 < n_wanted:
+            continue
+        data = from_base64("".join(lines))
+        n_wanted = claimed_length(data)
+        if n_wanted <= len(data):
+            # The words after a key that was cut short neither end where it should nor line up.
+            fits = n_wanted == len(data) or all(len(one) >= len(line[0]) for one in lines)
+            kind = private_key_kind(data) if n_wanted and fits else None
+            return (kind, start, _PADDING.match(text, line.end()).end()) if kind else None
+    return None
+
+
+def _base64_keys(text: str) -> Iterator[Finding]:
+    at = 0
+    while opening := _KEY_START.search(text, at):
+        start = opening.start()
+        key = _key_at(text, start, skip_signs=True) or _key_at(text, start, skip_signs=False)
+        if key:
+            yield key
+        at = key[2] if key else start + 1
+
+
+def _from_hex(text: str) -> bytes:
+    return bytes.fromhex("".join(_HEX_LINE.findall(text)).replace(":", ""))
+
+
+def _readings(
+    run: re.Match, one_line: re.Pattern, decode: Callable[[str], bytes]
+) -> Iterator[tuple[bytes, int, int]]:
+    """The bytes and span of one text or key that is wrapped over a run's lines, or of each line.
+
+    Together the readings are shorter than the run, so any number of encodings is soon undone.
+    """
+    lines = [line.span() for line in one_line.finditer(run.string, *run.span())]
+    # The first and the last line may be words of the text around the run.
+    for own in (lines, lines[:-1], lines[1:], lines[1:-1]):
+        if len(own) > 1:
+            data = decode(run.string[own[0][0] : own[-1][1]])
+            if data.isascii() or claimed_length(data) == len(data):
+                yield data, own[0][0], own[-1][1]
+                lines = sorted({*lines} - {*own})
+                break
+    yield from ((decode(run.string[start:end]), start, end) for start, end in lines)
+
+
+def _kind_in_text(data: bytes) -> str | None:
+    """The kind of the first secret in decoded bytes, if they are text such as a key file."""
+    return next((kind for kind, *_ in _confirmed(data.decode())), None) if data.isascii() else None
+
+
+def _confirmed(text: str) -> Iterator[Finding]:
+    yield from _base64_keys(text)
+    for run in _BASE64.finditer(text):
+        for data, *span in _readings(run, _BASE64_LINE, from_base64):
+            if kind := _kind_in_text(data):
+                yield kind, *span
+    for run in _HEX.finditer(text):
+        for data, *span in _readings(run, _HEX_LINE, _from_hex):
+            if kind := _kind_in_text(data) or private_key_kind(data):
+                yield kind, *span
     for match in _TOKEN.finditer(text):
         if is_signed_token(*match.groups()):
             yield "signed_token", *match.span()
@@ -99,9 +165,11 @@ def scan_for_secrets(docs: DataFrame) -> DataFrame:
 
     Unconfirmed findings are the whole matches of `PATTERN_KINDS`, leftmost and without overlap
     within a kind. Confirmed ones are private keys (PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH) in base64
-    or hex, with or without armour, and signed JSON Web Tokens. They are sorted by start, with the
-    pattern kinds first and in their order. A null or empty text has an empty list. Repeated rows
-    get the same list, and it replaces a column of the same name.
+    or hex, and signed JSON Web Tokens. A key may have armour or none, be quoted or commented out
+    line by line, and be encoded again any number of times. Findings are sorted by start, with the
+    pattern kinds first and in their order. A null or empty text has an empty list, and one of any
+    length is scanned whole. Repeated rows get the same list, which replaces a column of the same
+    name. An empty table stays empty.
     """
 
     def find_secrets(texts: pa.Array) -> pa.Array:

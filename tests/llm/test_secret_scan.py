@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import random
+import re
 import textwrap
 
 import pytest
@@ -16,6 +17,7 @@ from snapdrift.llm.secret_scan import scan_for_secrets, secrets_in
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 FILLER = random.Random(0).randbytes(200)
+LINE_BREAKS = ["\n", " ", " \n", "\n> ", "\n# ", "\n// ", "\n-- ", '\\n" +\n  "', '"\n  "']
 
 
 def der(tag: int, *parts: bytes) -> bytes:
@@ -47,8 +49,8 @@ def token(header: object, n_signature_bytes: int) -> str:
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
-def wrapped(data: bytes, line_break: str = "\n") -> str:
-    return line_break.join(textwrap.wrap(base64.b64encode(data).decode(), 64))
+def wrapped(data: bytes, line_break: str = "\n", width: int = 64) -> str:
+    return line_break.join(textwrap.wrap(base64.b64encode(data).decode(), width))
 
 
 def confirmed(text: str) -> list[tuple[str, str]]:
@@ -86,6 +88,52 @@ def test_a_key_is_confirmed_in_every_encoding(kind):
     assert [found for found, _ in confirmed(json.dumps({"key": armoured}))] == [kind]
 
 
+@pytest.mark.parametrize("width", [8, 32, 64, 70])
+@pytest.mark.parametrize("between", LINE_BREAKS)
+def test_a_key_is_confirmed_as_pages_mail_and_code_lay_it_out(between, width):
+    for kind, key in KEYS.items():
+        body = wrapped(key, between, width)
+        armoured = between.join(["-----BEGIN TEST DATA-----", body, "-----END TEST DATA-----"])
+        for text in (armoured, f"Here it is{between}{body}{between}and regards"):
+            assert confirmed(text) == [(kind, body)]
+
+
+def test_a_key_is_found_under_any_number_of_encodings_and_at_any_depth():
+    text = wrapped(rsa_key())
+    for width in (32, 76, 20, 10_000, 64, 48):
+        text = wrapped(text.encode(), width=width)
+        assert confirmed(f"see below\n{text}\n.") == [("rsa_private_key", text)]
+    dump = "\n    ".join(textwrap.wrap(rsa_key().hex(":"), 45))
+    assert confirmed(dump) == [("rsa_private_key", dump)]
+    attributes = b""
+    for _ in range(3_000):
+        attributes = der(0xA0, attributes)
+    deep = der(0x30, integers(0), algorithm("2b6570"), der(4, der(4, FILLER[:32])), attributes)
+    assert confirmed(wrapped(deep)) == [("pkcs8_private_key", wrapped(deep))]
+
+
+def test_the_pattern_columns_equal_a_plain_scan_of_the_sample(spark, sample_dir):
+    name = "(?ai:password|passwd|secret|token|api_?key)"
+    patterns = {
+        "assign": (name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    docs = in_order(queries.read_table(spark, sample_dir, "documents"))
+    rows = in_order(queries.secret_spans(spark, sample_dir))
+    assert any(row.spans for row in rows)
+    for doc, row in zip(docs, rows, strict=True):
+        found = [
+            (kind, *match.span())
+            for kind, (pattern, least) in patterns.items()
+            for match in re.finditer(pattern, doc.text or "")
+            if len(match[1]) >= least
+        ]
+        listed = ",".join("{}:{}:{}".format(*one) for one in sorted(found, key=lambda one: one[1]))
+        counts = [sum(one[0] == kind for one in found) for kind in patterns]
+        assert row[:5] == (doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
+
+
 def test_what_only_looks_like_a_key_is_not_confirmed():
     public_key = der(0x30, algorithm("2b6570"), der(3, FILLER[:33]))
     overlong_field = der(0x30, integers(0), algorithm("2b6570"), b"\x04\x50" + FILLER[:34])
@@ -138,6 +186,8 @@ def test_the_job_reports_on_whole_texts(spark, tmp_path):
 def test_the_quick_look_passes_every_kind_on(spark):
     texts = ["APIKEY=abcdef", "AKIA" + "Z" * 16, "0" * 24, token({"alg": "HS256"}, 32)]
     texts += [wrapped(KEYS["pkcs8_private_key"]), rsa_key().hex(":")]
+    texts += [wrapped(key, "\n> ", 16) for key in KEYS.values()]
+    texts += [wrapped(wrapped(rsa_key()).encode(), width=12)]
     rows = in_order(scan_for_secrets(documents(spark, texts)))
     assert [row.secrets for row in rows] == list(map(secrets_in, texts))
     assert all(row.secrets for row in rows)
