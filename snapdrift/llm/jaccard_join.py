@@ -8,16 +8,14 @@
    many texts hold brings together only those that consist of little else.
 4. Classes that meet on a block are never paired up. They form a group, and a group is dealt into
    tiles of bounded size. A task filters its tile by Hamming distance and verifies what is left.
-5. In a group of several tiles, only the members that are not yet connected to the group's most
-   typical text are compared with the other tiles. A million near copies thus cost about a million
-   comparisons, and no link is lost.
+5. In a group of several tiles, every tile holds the group's most typical text. A million near
+   copies that link with it thus cost about a million comparisons. If any member does not, the
+   group is sketched again on what its members differ in; see `families`. No link is lost.
 
 Words are separated by ASCII white space, and A to Z are read as a to z. Shingles are compared by
 their 64-bit hashes.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,7 +25,8 @@ from pyspark.sql import functions as F
 from snapdrift.functions.columns import or_zero
 from snapdrift.llm.batches import struct_array, text_function
 from snapdrift.llm.components import component_roots
-from snapdrift.llm.parity_sketches import BANDS, Similarity, block_keys, verified_links
+from snapdrift.llm.families import family_links
+from snapdrift.llm.parity_sketches import BANDS, LINKS, Similarity, block_keys, verified_links
 from snapdrift.llm.rows import packed, unpacked
 from snapdrift.operators.joins import drop_few, join_few, join_skewed
 from snapdrift.session import shuffle_partitions
@@ -35,8 +34,6 @@ from snapdrift.sources.scratch import materialize, only_result
 
 TILE_TEXTS = 128
 TILE_BYTES = 1 << 20
-# Members that must meet all others do so in piles of this many tiles, which saves copies.
-PILE_TILES = 8
 
 _SKETCH = pa.struct(
     {
@@ -46,7 +43,6 @@ _SKETCH = pa.struct(
         "keys": pa.list_(pa.int64()),
     }
 )
-_LINKS = "leader long, node long, other long, root long, n_common long, n_union long"
 
 
 def _row_key() -> Column:
@@ -147,94 +143,55 @@ def _group_members(blocks: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _TileVerifier:
-    """Finds the links within groups: all of them, or just enough to connect what they connect."""
-
-    texts: DataFrame
-    rule: Similarity
-    every_link: bool
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """The verified links among rows of `leader` and `node`, and with their leader."""
-        n_tiles = F.greatest(F.count("*") / TILE_TEXTS, F.sum("n_bytes") / TILE_BYTES)
-        groups = materialize(
-            members.join(self.texts.select("node", "n_bytes"), "node")
-            .groupBy("leader")
-            .agg(F.ceil(n_tiles).alias("n_tiles"), F.count("*").alias("n_members"))
-        )
-        members = join_skewed(members, groups, "leader")
-        dealt = members.select("leader", _deal("n_tiles").alias("tile"), "node")
-        leaders = groups.select(
-            "leader", F.explode(_numbers_below("n_tiles")).alias("tile"), F.col("leader")
-        )
-        links = self._within_tiles(dealt.union(leaders).withColumn("label", F.col("node")))
-        if groups.where("n_tiles > 1").isEmpty():
-            return links
-        across = self._tile_pairs(members.where("n_tiles > 1"), links)
-        return links.unionByName(self._within_tiles(across))
-
-    def _tile_pairs(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """Tiles in which each member that is apart from its leader meets each other member."""
-        connected = (
-            links.where((F.col("root") == F.col("leader")) & F.lit(not self.every_link))
-            .select("leader", F.explode(F.array("node", "other")).alias("node"), "root")
-            .distinct()
-        )
-        labelled = materialize(members.join(connected, ["leader", "node"], "left"))
-        is_apart = F.col("root").isNull()
-        share_apart = F.count("*") / F.max("n_members")
-        n_apart = F.ceil(share_apart * F.max("n_tiles") / PILE_TILES).alias("n_apart")
-        open_groups = labelled.where(is_apart).groupBy("leader").agg(n_apart)
-
-        # The members that are apart fill the first `n_apart` piles, and the others the rest.
-        pile = F.when(is_apart, _deal("n_apart")).otherwise(F.col("n_apart") + _deal("n_tiles"))
-        n_partners = F.col("n_apart") + F.when(is_apart, F.col("n_tiles")).otherwise(0)
-        pair = F.shiftleft(F.least(pile, "partner"), 32) + F.greatest(pile, "partner")
-        return (
-            join_skewed(labelled, open_groups, "leader")
-            .withColumn("partner", F.explode(_numbers_below(n_partners)))
-            .select("leader", pair.alias("tile"), "node", F.coalesce("root", "node").alias("label"))
-        )
-
-    def _within_tiles(self, seats: DataFrame) -> DataFrame:
-        """Verify each tile in one task. Members of the same `label` are known to be connected."""
-        rule, merge = self.rule, not self.every_link
-
-        def verify(tile: pa.Table) -> pa.Table:
-            leader = tile["leader"][0].as_py()
-            # The leader goes first, so that all that is connected to it takes its label.
-            tile = tile.take(np.argsort(tile["node"].to_numpy() != leader, kind="stable"))
-            nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-            sets = rule.sets(tile["text"].combine_chunks())
-            found = list(verified_links(sets, labels, rule, merge))
-            one, other, n_common = np.array(found, np.int64).reshape(-1, 3).T
-            sizes = np.array([len(shingles) for shingles in sets], np.int64)
-            return pa.table(
-                {
-                    "leader": np.full(len(found), leader, np.int64),
-                    "node": nodes[one],
-                    "other": nodes[other],
-                    "root": labels[one],
-                    "n_common": n_common,
-                    "n_union": sizes[one] + sizes[other] - n_common,
-                }
-            )
-
-        return materialize(
-            seats.join(self.texts.select("node", "text"), "node")
-            .repartition(shuffle_partitions(seats.sparkSession), "leader", "tile")
-            .groupBy("leader", "tile")
-            .applyInArrow(verify, _LINKS)
-        )
-
-
-def _deal(n_piles: str) -> Column:
-    return F.pmod(F.xxhash64("node"), n_piles)
-
-
-def _numbers_below(limit: Column | str) -> Column:
-    return F.sequence(F.lit(0), (F.col(limit) if isinstance(limit, str) else limit) - 1)
+def _seats(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each group's texts, dealt into `n_tiles` tiles that each also get the leader."""
+    n_tiles = F.greatest(F.count("*") / TILE_TEXTS, F.sum("n_bytes") / TILE_BYTES)
+    groups = materialize(
+        members.join(texts.select("node", "n_bytes"), "node")
+        .groupBy("leader")
+        .agg(F.ceil(n_tiles).alias("n_tiles"))
+    )
+    tile = F.pmod(F.xxhash64("node"), "n_tiles").alias("tile")
+    dealt = join_skewed(members, groups, "leader").select("leader", "n_tiles", tile, "node")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    leaders = groups.select("leader", "n_tiles", every_tile, "leader")
+    return dealt.union(leaders).join(texts.select("node", "text"), "node")
+
+
+def _group_links(
+    members: DataFrame, texts: DataFrame, rule: Similarity, every_link: bool
+) -> DataFrame:
+    """The links within groups: all of them, or just enough to connect what they connect."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        """The tile's links and, if its group has more tiles, a row for each of its members."""
+        # The leader goes first, so that all that is connected to it takes its label.
+        tile = tile.take(np.argsort(np.not_equal(tile["node"], tile["leader"]), kind="stable"))
+        sets = rule.sets(tile["text"].combine_chunks())
+        sizes = np.array([len(shingles) for shingles in sets], np.int64)
+        rows = {"leader": tile["leader"], "node": tile["node"], "size": sizes}
+        unlinked = pa.table({**rows, "label": tile["node"], "slack": rule.slack(sizes)})
+        links, labels = verified_links(unlinked, sets, rule, merge=not every_link)
+        n_passed_on = len(tile) - 1 if tile["n_tiles"][0].as_py() > 1 else 0
+        differences = (np.setxor1d(one, sets[0], True) for one in sets[1 : 1 + n_passed_on])
+        shingles = pa.array([one.view(np.int64) for one in differences], pa.list_(pa.int64()))
+        passed_on = pa.table({**rows, "label": labels}).slice(1, n_passed_on)
+        both = [links, passed_on.append_column("shingles", shingles)]
+        return pa.concat_tables(both, promote_options="default")
+
+    found = materialize(
+        _seats(members, texts)
+        .repartition(shuffle_partitions(texts.sparkSession), "leader", "tile")
+        .groupBy("leader", "tile")
+        .applyInArrow(verify, f"{LINKS}, size long, shingles array<long>")
+    )
+    links = found.where("other IS NOT NULL").drop("size", "shingles")
+    passed_on = found.where("other IS NULL").drop("other", "n_common", "n_union")
+    unsettled = materialize(passed_on.where("label <> leader").select("leader").distinct())
+    if unsettled.isEmpty():
+        return links
+    families = join_skewed(passed_on, unsettled, "leader", "left_semi")
+    return links.unionByName(family_links(families, rule, every_link))
 
 
 def _self_join(
@@ -255,7 +212,7 @@ def _self_join(
         .dropDuplicates(["node"])
     )
     members = materialize(_group_members(_rarest_shared_blocks(texts, rule)))
-    return rows, classes, _TileVerifier(texts, rule, every_link).links(members)
+    return rows, classes, _group_links(members, texts, rule, every_link)
 
 
 def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -285,7 +242,8 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
 def _with_first_of_group(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Each row's `row_key` and `n_shingles`, and as `first` the least row key of its group."""
     rows, classes, links = _self_join(docs, rule, every_link=False)
-    roots = component_roots(links.select(F.explode(F.array("node", "other")).alias("node"), "root"))
+    ends = F.explode(F.array("node", "other")).alias("node")
+    roots = component_roots(links.select(ends, F.col("label").alias("root")))
     rooted = classes.join(roots, "node", "left").select(
         "set_key", "row_key", F.coalesce("root", "node").alias("root")
     )
@@ -300,7 +258,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     A similarity exactly at the threshold links. A text with fewer words than a shingle has its
     whole sequence as one. A null or empty text has none, and links with nothing. Repeated rows each
     get a result, rows that share only their id are unrelated, and a null id names a group only if
-    it has no other. Other columns are ignored.
+    it has no other. Texts of any length are compared whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     component_id = F.coalesce("first", "row_key")["doc_id"].alias("component_id")
     columns = ["row_key.doc_id", "n_shingles", component_id]

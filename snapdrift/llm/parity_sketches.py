@@ -13,16 +13,20 @@ For that, two sketches must be cut alike. Sizes therefore fall into bands, from
 the next, and a set is sketched for every band that could hold a partner no larger than itself.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from snapdrift.llm.batches import bounds_of, list_array, owners, places, struct_array, text_slices
 from snapdrift.llm.words import NOT_SPACE, scramble, shingle_sets, split_words
 
 BANDS = pa.list_(pa.struct({"n_needed": pa.int32(), "keys": pa.list_(pa.int64())}))
+LINKS = "leader long, node long, label long, other long, n_common long, n_union long"
+
+Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,14 @@ class Similarity:
         """The most that a set of this size can differ from one that it links with."""
         return size * (100 - self.min_percent) // self.min_percent
 
-    def max_distance(self, summed_sizes: np.ndarray) -> np.ndarray:
-        """The largest symmetric difference at which two sets of these sizes together link."""
-        return summed_sizes * (100 - self.min_percent) // (100 + self.min_percent)
+    @property
+    def cost(self) -> int:
+        """The slack that a shingle takes if only one of two sets has it."""
+        return 100 + self.min_percent
+
+    def slack(self, size: Sizes, n_unshared: Sizes | int = 0) -> Sizes:
+        """Two sets link if their slacks together cover the cost of the rest of their difference."""
+        return size * (100 - self.min_percent) - n_unshared * self.cost
 
 
 def _band(size: np.ndarray) -> np.ndarray:
@@ -99,27 +108,37 @@ def folded_sketch(shingles: np.ndarray, n_words: int) -> np.ndarray:
 
 
 def verified_links(
-    sets: list[np.ndarray], labels: np.ndarray, rule: Similarity, merge: bool
-) -> Iterator[tuple[int, int, int]]:
-    """The two positions and the intersection size of linked sets whose labels differ.
+    tile: pa.Table, sets: list[np.ndarray], rule: Similarity, merge: bool, n_left: int = 0
+) -> tuple[pa.Table, np.ndarray]:
+    """The `LINKS` between the rows of a tile whose `label` differs, and their labels afterwards.
 
-    A pair is intersected only if its sizes and its Hamming distance allow a link. With `merge`,
-    each link unites its sides' `labels` in place, so the links come out as a spanning forest.
+    Rows also have a `leader`, a `node`, a `size` and a `slack`. With `n_left`, only so many first
+    rows are compared with the others. A pair is intersected only if its Hamming distance allows a
+    link. With `merge`, each link unites its sides' labels, so the links are a spanning forest.
     """
-    sizes = np.array([len(one) for one in sets])
+    nodes, sizes, slack = (tile[name].to_numpy() for name in ("node", "size", "slack"))
+    labels = tile["label"].to_numpy().copy()
     # Eight bits per shingle keep the Hamming distance close to the true one.
-    n_words = int(sizes.mean()) // 8 + 4
-    sketches = np.stack([folded_sketch(one, n_words) for one in sets])
-    for one in range(len(sets) - 1):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-        limit = rule.max_distance(sizes[one] + sizes)
-        others = others[np.abs(sizes[others] - sizes[one]) <= limit[others]]
-        distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        for other in others[distance <= limit[others]].tolist():
+    n_words = sum(map(len, sets)) // (8 * len(sets)) + 2
+    sketches = np.stack([folded_sketch(one, n_words) for one in sets], axis=1)
+    found = []
+    for one in range(n_left or len(sets)):
+        first = max(n_left, one + 1)
+        others = first + np.flatnonzero(labels[first:] != labels[one])
+        limit = (slack[one] + slack) // rule.cost
+        differing = np.bitwise_count(sketches.take(others, 1) ^ sketches[:, [one]])
+        for other in others[differing.sum(axis=0, dtype=np.int64) <= limit[others]].tolist():
             if labels[other] == labels[one]:
                 continue
-            n_common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if sizes[one] + sizes[other] - 2 * n_common <= limit[other]:
+            distance = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
+            if distance <= limit[other]:
                 if merge:
                     labels[labels == labels[other]] = labels[one]
-                yield one, other, n_common
+                found.append((one, other, distance))
+    one, other, distance = np.array(found, np.int64).reshape(-1, 3).T
+    n_unshared = (rule.slack(sizes) - slack) // rule.cost
+    distance = distance + n_unshared[one] + n_unshared[other]
+    n_common = (sizes[one] + sizes[other] - distance) // 2
+    columns = {"leader": tile["leader"].take(one), "node": nodes[one], "label": labels[one]}
+    columns |= {"other": nodes[other], "n_common": n_common, "n_union": n_common + distance}
+    return pa.table(columns), labels

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapdrift.llm import jaccard_join
+from snapdrift.llm import families, jaccard_join
 from snapdrift.llm.components import component_roots
 from snapdrift.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from snapdrift.llm.parity_sketches import Similarity, block_keys, folded_sketch
@@ -67,7 +67,7 @@ def test_linked_sets_share_a_needed_block(n_common, percent, fine, data):
 @pytest.mark.parametrize(("rule", "tile"), [(Similarity(3, 90), 8), (Similarity(), 1_000)])
 def test_groups_equal_brute_force(spark, monkeypatch, rule, tile):
     monkeypatch.setattr(jaccard_join, "TILE_TEXTS", tile)
-    monkeypatch.setattr(jaccard_join, "PILE_TILES", 2)
+    monkeypatch.setattr(families, "PILE_SETS", 4)
     sets = {number: shingles(text, rule.shingle_words) for number, text in enumerate(corpus())}
     group = list(sets)
     for one, other, *_ in links_by_brute_force(sets, rule.min_percent):
@@ -88,6 +88,45 @@ def test_pairs_equal_brute_force(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def seat_counts(monkeypatch) -> list[tuple[int, int]]:
+    """For each join from now on, the seats that its families take and the pairs that those make."""
+    counts, seats_of = [], families._seats
+
+    def counted(*arguments):
+        seats = seats_of(*arguments)
+        tiles = seats.groupBy("leader", "tile").pivot("side", [0, 1]).count()
+        counts.append(tuple(tiles.selectExpr("sum(`0` + `1`)", "sum(`0` * `1`)").first()))
+        return seats
+
+    monkeypatch.setattr(families, "_seats", counted)
+    return counts
+
+
+def test_pages_from_one_template_lose_no_link(spark, monkeypatch, seat_counts):
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 16)
+    monkeypatch.setattr(families, "PILE_SETS", 8)
+    template, rng = prose(1, 300).split(), random.Random(2)
+    texts = []
+    for number in range(400):
+        slots = rng.sample(range(0, 300, 20), rng.choice([3, 4, 5, 5, 5, 5, 5, 6]))
+        value = rng.choice([f"own{number}"] * 9 + ["usual"])
+        texts.append(" ".join(value if at in slots else word for at, word in enumerate(template)))
+    sets = [shingles(text, 3) for text in texts]
+    expected = links_by_brute_force({sets.index(own): own for own in sets}, 90)
+    assert_rows(similar_pairs(documents(spark, texts), Similarity(3, 90))[0], expected)
+    assert len(expected) < seat_counts[0][1] < 400 * 399 / 2
+
+
+def test_few_pairs_of_a_template_family_are_compared(spark, monkeypatch, seat_counts):
+    monkeypatch.setattr(families, "PILE_SETS", 64)
+    template, n_pages = prose(1, 300), 4_000
+    texts = (edited(template, seed, 5) for seed in range(n_pages))
+    near_duplicate_groups(documents(spark, texts), Similarity(3, 90))
+    [(n_seats, n_pairs)] = seat_counts
+    assert n_seats < 10 * n_pages and n_pairs < 100 * n_pages
+
+
 def test_one_row_of_each_group_stays(spark):
     words, long_text = prose(1, 15).split(), prose(2, 200_000)
     staying = [
