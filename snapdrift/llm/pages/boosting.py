@@ -9,6 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 
 N_BINS = 32
+# In choosing a tree's questions, one in so many of the well predicted examples speaks for them all.
+SETTLED_ERROR, THINNING = 0.1, 20
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ def _best_split(
 def fit_boosted_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
-    depth: int = 5,
+    n_trees: int = 120,
+    depth: int = 6,
     learning_rate: float = 0.3,
 ) -> BoostedTrees:
     """Fit trees to labels of 0 and 1 by Newton steps on the logistic loss, over quantile bins."""
@@ -58,9 +60,13 @@ def fit_boosted_trees(
     for tree in range(n_trees):
         predicted = (1 + np.tanh(log_odds / 2)) / 2
         gradient, hessian = predicted - labels, predicted * (1 - predicted)
+        is_open = np.abs(gradient) > SETTLED_ERROR
+        heard = np.flatnonzero(is_open | (np.arange(len(labels)) % THINNING == tree % THINNING))
+        voice = np.where(is_open[heard], 1, THINNING)
+        heard_bins, pulls = bins.take(heard, 1), (gradient[heard] * voice, hessian[heard] * voice)
         leaf = np.zeros(len(labels), int)
         for level in range(depth):
-            feature, last_bin = _best_split(bins, leaf, gradient, hessian)
+            feature, last_bin = _best_split(heard_bins, leaf[heard], *pulls)
             features[tree, level], last_bins[tree, level] = feature, last_bin
             leaf = 2 * leaf + (bins[feature] > last_bin)
         pull, weight = (np.bincount(leaf, part, 1 << depth) for part in (gradient, hessian))

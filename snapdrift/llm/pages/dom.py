@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 # The HTML elements that are nodes, by the role they play. All but the controls start a new block.
 TAG_ROLES = {
-    "container": "body center details div fieldset figure hgroup section",
+    "container": "body center details div fieldset hgroup",
+    "section": "section",
+    "figure": "figure",
     "article": "article",
     "main": "main",
     "furniture": "aside dialog footer form menu nav search",
@@ -27,25 +29,13 @@ TAG_ROLES = {
 }
 ROLES = {role: number for number, role in enumerate(TAG_ROLES)}
 
-# The words of class, id and role attributes that hint at what an element is.
-HINT_WORDS = {
-    "content": "article articlebody blog body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip",
-    "header": "banner header masthead topbar",
-    "margin": "aside colophon complementary contentinfo copyright foot footer rail side sidebar",
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup",
-    "appeal": "login newsletter search share sharing signup social subscribe toolbar",
-    "teaser": "popular recommended related tags teaser trending widget",
-    "comment": "comment comments discussion disqus replies reply respond",
-}
-HINTS = {hint: 1 << number for number, hint in enumerate(HINT_WORDS)}
+# The attributes that name an element, and the sign with which each one's names are written.
+_NAME_SIGNS = {"class": ".", "id": "#", "role": "@", "itemprop": "@"}
 
 # Pages to learn from say with this attribute, 1 or 0, whether an element is main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
 _ROLE_OF = {tag: ROLES[role] for role, tags in TAG_ROLES.items() for tag in tags.split()}
-_HINT_OF = {word: HINTS[hint] for hint, words in HINT_WORDS.items() for word in words.split()}
 _BLOCKS = {tag for tag, role in _ROLE_OF.items() if role != ROLES["control"]}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
@@ -59,7 +49,6 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "a": (("a",), ()),
 }
-_ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _MARKUP_START = re.compile(r"<[A-Za-z!?/]")
@@ -72,7 +61,6 @@ class Node(NamedTuple):
     parent: int
     depth: int
     role: int
-    hints: int
     label: bool
 
 
@@ -86,24 +74,24 @@ class Run(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's nodes, parents before their children, and its runs in reading order."""
+    """A page's nodes, parents first, with their names, and its runs in reading order."""
 
     nodes: list[Node]
+    names: list[str]
     runs: list[Run]
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool, bool | None]:
-    """An element's hints, whether it is hidden, and its label if it has one."""
-    hints, is_hidden, label = 0, False, None
-    for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(value or ""):
-                hints |= _HINT_OF.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value or ""):
+def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[str, bool, bool | None]:
+    """An element's names, whether it is hidden, and its label if it has one."""
+    names, is_hidden, label = [], False, None
+    for attribute, value in attributes:
+        if attribute in _NAME_SIGNS:
+            names += [_NAME_SIGNS[attribute] + name for name in (value or "").split()]
+        elif attribute == "hidden" or attribute == "style" and _INVISIBLE_STYLE.search(value or ""):
             is_hidden = True
-        elif name == LABEL_ATTRIBUTE:
+        elif attribute == LABEL_ATTRIBUTE:
             label = value == "1"
-    return hints, is_hidden, label
+    return " ".join(names), is_hidden, label
 
 
 class _TreeBuilder(HTMLParser):
@@ -111,10 +99,12 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.nodes = [Node(0, 0, ROLES["container"], 0, False)]
+        self.nodes = [Node(0, 0, ROLES["container"], False)]
+        self.names = [""]
         self.runs: list[Run] = []
-        # Each open element's tag, the node that takes its text, and whether it is hidden.
-        self._open = [("", 0, False)]
+        # Each open element's tag, the node that takes its text, whether it is hidden, and the level
+        # in this list of the innermost block so far.
+        self._open = [("", 0, False, 0)]
         self._levels: dict[str, list[int]] = {}
         self._block = 0
 
@@ -123,7 +113,7 @@ class _TreeBuilder(HTMLParser):
 
     def _close_from(self, level: int) -> None:
         while len(self._open) > level:
-            tag, _, is_hidden = self._open.pop()
+            tag, _, is_hidden, _ = self._open.pop()
             self._levels[tag].pop()
             self._block += tag in _BLOCKS and not is_hidden
 
@@ -141,31 +131,33 @@ class _TreeBuilder(HTMLParser):
             if ended > barriers:
                 self._close_from(ended)
 
-        _, node, is_hidden = self._open[-1]
-        hints, hides, label = _read_attributes(attrs) if attrs else (0, False, None)
+        _, node, is_hidden, block_level = self._open[-1]
+        names, hides, label = _read_attributes(attrs) if attrs else ("", False, None)
         is_hidden = is_hidden or hides or tag in _UNSEEN
         # Highlighted source code has classes such as "comment" that mean something else.
-        is_marked = hints > HINTS["content"] and not self._innermost(("pre", "code"))
-        if not is_hidden and (tag in _ROLE_OF or is_marked or label is not None):
+        is_named = names and tag != "a" and not self._innermost(("pre", "code"))
+        if not is_hidden and (tag in _ROLE_OF or is_named or label is not None):
             parent = self.nodes[node]
-            role = _ROLE_OF.get(tag, ROLES["inline"])
             label = parent.label if label is None else label
+            role = _ROLE_OF.get(tag, ROLES["inline"])
+            self.nodes.append(Node(node, parent.depth + 1, role, label))
             # The classes of the body describe the whole page, not a part of it.
-            self.nodes.append(Node(node, parent.depth + 1, role, hints * (tag != "body"), label))
+            self.names.append(names if tag != "body" else "")
             node = len(self.nodes) - 1
             self._block += tag in _BLOCKS
-        self._levels.setdefault(tag, []).append(len(self._open))
-        self._open.append((tag, node, is_hidden))
+        level = len(self._open)
+        self._levels.setdefault(tag, []).append(level)
+        self._open.append((tag, node, is_hidden, level if tag in _BLOCKS else block_level))
 
     def handle_endtag(self, tag: str) -> None:
         if levels := self._levels.get(tag):
-            inner = self._open[levels[-1] + 1 : levels[-1] + 9]
+            *_, block_level = self._open[-1]
             # The end of a bold run or link does not end the blocks that began inside it.
-            if tag in _ROLE_OF or tag in _UNSEEN or not any(one[0] in _BLOCKS for one in inner):
+            if tag in _ROLE_OF or tag in _UNSEEN or block_level < levels[-1]:
                 self._close_from(levels[-1])
 
     def handle_data(self, data: str) -> None:
-        _, node, is_hidden = self._open[-1]
+        _, node, is_hidden, _ = self._open[-1]
         continues = self.runs and self.runs[-1].block == self._block
         if not is_hidden and (continues or not data.isspace()):
             self.runs.append(Run(node, self._block, bool(self._levels.get("a")), data))
@@ -205,6 +197,6 @@ def parse_page(html: str) -> Page:
             node = text_nodes.setdefault((run.node, run.block), len(nodes))
             if node == len(nodes):
                 owner = nodes[run.node]
-                nodes.append(Node(run.node, owner.depth + 1, ROLES["text"], 0, owner.label))
+                nodes.append(Node(run.node, owner.depth + 1, ROLES["text"], owner.label))
             runs[number] = run._replace(node=node)
-    return Page(nodes, runs)
+    return Page(nodes, builder.names + [""] * len(text_nodes), runs)

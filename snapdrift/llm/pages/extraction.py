@@ -1,62 +1,118 @@
 """Choosing the nodes of a page that hold its main text, and reading that text.
 
-Boosted trees rate every node for holding main text somewhere within. Taken one by one, those
-ratings can contradict each other, keeping a paragraph of a sidebar that is dropped. So the choice
-is made for the whole tree: the best-rated set of nodes in which each node's parent is included.
+Boosted trees rate every node for holding main text, supposing that its parent does. Taken one by
+one, those ratings contradict each other: a paragraph is rated well in a sidebar that is not, or a
+column is and none of its parts. So the choice is made for the whole tree, as the consistent one
+that goes against the ratings least.
 
 Pages are parsed, rated and decoded in the task that reads them, and nothing is shuffled.
 """
 
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.llm.batches import list_array, text_function, text_slices
 from snapdrift.llm.pages.boosting import BoostedTrees, fit_boosted_trees
 from snapdrift.llm.pages.dom import Page, parse_page
 from snapdrift.llm.pages.features import Forest, node_features
+from snapdrift.llm.pages.names import TokenMatrix
+
+# The log-odds that a page has any main text, before looking at it.
+PAGE_LOG_ODDS = 3.0
+
+_EXAMPLES = "features array<float>, names string, label boolean, page_key long"
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The weights of the tokens of names, and trees whose last feature is their sum."""
+
+    name_weights: np.ndarray
+    trees: BoostedTrees
+
+    def log_odds(self, forest: Forest) -> np.ndarray:
+        """The log-odds that each node holds main text if its parent does."""
+        name_scores = TokenMatrix(forest.names).scores(self.name_weights).astype(np.float32)
+        rated = self.trees.log_odds(np.vstack([node_features(forest), name_scores]))
+        return np.where(forest.depth > 0, rated, PAGE_LOG_ODDS)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        arrays = {"name_weights": self.name_weights, **vars(self.trees)}
+        row = pa.table({name: [values.tolist()] for name, values in arrays.items()})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Extractor":
+        """Read what `save` wrote."""
+        name_weights, *trees = map(np.array, spark.read.parquet(path).first())
+        return cls(name_weights, BoostedTrees(*trees))
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["html"]):
-            forest = Forest([parse_page(html or "") for html in batch["html"][rows].to_pylist()])
-            has_text = forest.in_subtree(forest.own_chars) > 0
+            htmls = batch["html"][rows].fill_null("").to_pylist()
+            forest = Forest(list(map(parse_page, htmls)))
             holds_main = forest.in_subtree(forest.own_chars * forest.label) > 0
-            examples = node_features(forest).T[has_text]
+            is_decided = (holds_main | (forest.depth == 0))[forest.parent] & (forest.depth > 0)
+            nodes = np.flatnonzero(is_decided & (forest.in_subtree(forest.own_chars) > 0))
+            examples = node_features(forest).T[nodes]
             bounds = np.arange(len(examples) + 1) * examples.shape[1]
+            page_keys = [zlib.crc32(html.encode()) for html in htmls]
             yield pa.record_batch(
-                {"features": list_array(bounds, examples.ravel()), "label": holds_main[has_text]}
+                {
+                    "features": list_array(bounds, examples.ravel()),
+                    "names": pa.array(forest.names).take(nodes),
+                    "label": holds_main[nodes],
+                    "page_key": np.repeat(page_keys, np.diff(forest.bounds))[nodes],
+                }
             )
 
 
-def fit_extractor(labelled_pages: DataFrame, max_nodes: int = 50_000) -> BoostedTrees:
+def fit_extractor(labelled_pages: DataFrame, max_nodes: int = 80_000) -> Extractor:
     """Learn from pages whose `html` marks main text with `dom.LABEL_ATTRIBUTE`.
 
     An element without the attribute has its parent's label. At most `max_nodes` nodes are used,
     chosen by their hash. `layouts.composed_pages` gives such pages.
     """
-    nodes = labelled_pages.select("html").mapInArrow(
-        _labelled_nodes, "features array<float>, label boolean"
-    )
-    sample = nodes.orderBy(F.xxhash64("features"), "label").limit(max_nodes).toArrow()
+    nodes = labelled_pages.select("html").mapInArrow(_labelled_nodes, _EXAMPLES)
+    sample = nodes.orderBy(F.xxhash64(*nodes.columns)).limit(max_nodes).toArrow()
     if not len(sample):
         raise ValueError("The labelled pages hold no text to learn from.")
+    labels, page_keys = (sample[name].to_numpy() for name in ("label", "page_key"))
+    name_weights, name_scores = TokenMatrix(sample["names"].to_pylist()).fit(labels, page_keys)
     examples = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    return fit_boosted_trees(examples.T, sample["label"].to_numpy())
+    columns = np.vstack([examples.T, name_scores.astype(np.float32)])
+    return Extractor(name_weights, fit_boosted_trees(columns, labels))
 
 
 def decode_tree(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
-    """The set of nodes with the greatest summed log-odds that includes every member's parent."""
-    best = log_odds.copy()
+    """The nodes to keep, such that the ratings that are overruled have the least summed strength.
+
+    A kept node has its parent kept, and has text of its own or a kept child. Ratings below a node
+    that is dropped do not count. Where keeping and dropping cost the same, a node is kept.
+    """
+    # How much cheaper it is to keep a node than to drop it, with the best choice below it.
+    margin = np.where(forest.in_subtree(forest.own_chars) > 0, log_odds, -np.inf)
+    cost_of_dropping, best_child = np.maximum(margin, 0), np.where(forest.own_chars, 0, -np.inf)
     for level in reversed(forest.levels):
-        np.add.at(best, forest.parent[level], np.maximum(best[level], 0))
-    is_kept = best >= 0
+        margin[level] += np.minimum(best_child[level], 0)
+        least_cost = cost_of_dropping[level] - np.maximum(margin[level], 0)
+        np.subtract.at(margin, forest.parent[level], least_cost)
+        np.maximum.at(best_child, forest.parent[level], margin[level])
+    best = np.flatnonzero((margin == best_child[forest.parent]) & (forest.depth > 0))
+    is_kept = np.where(forest.depth > 0, margin, margin + np.minimum(best_child, 0)) >= 0
+    first_best = best[np.unique(forest.parent[best], return_index=True)[1]]
+    is_kept[first_best] |= forest.own_chars[forest.parent[first_best]] == 0
     for level in forest.levels:
         is_kept[level] &= is_kept[forest.parent[level]]
     return is_kept
@@ -66,28 +122,28 @@ def text_of(page: Page, is_kept: list[bool]) -> str:
     """The text of the chosen nodes, as blocks with an empty line between them."""
     kept_runs = (run for run in page.runs if is_kept[run.node])
     blocks = (
-        " ".join("".join([run.text for run in runs]).split())
+        b" ".join("".join([run.text for run in runs]).encode().split())
         for _, runs in groupby(kept_runs, attrgetter("block"))
     )
-    return "\n\n".join(filter(None, blocks))
+    return b"\n\n".join(filter(None, blocks)).decode()
 
 
-def main_texts(htmls: list[str], model: BoostedTrees) -> list[str]:
+def main_texts(htmls: list[str], model: Extractor) -> list[str]:
     """The main text of each of a few pages."""
     pages = [parse_page(html) for html in htmls]
     forest = Forest(pages)
-    has_text = forest.in_subtree(forest.own_chars) > 0
-    is_kept = decode_tree(forest, model.log_odds(node_features(forest)) * has_text)
-    choices = np.split(is_kept, forest.bounds[1:-1])
+    choices = np.split(decode_tree(forest, model.log_odds(forest)), forest.bounds[1:-1])
     return [text_of(page, choice.tolist()) for page, choice in zip(pages, choices)]
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Add `text`: the article in `html`, without menus, adverts, forms, comments and the like.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by an empty line. A page that is null, empty or has no main text gives an empty text.
-    Repeated rows give the same text, and it replaces a column of the same name.
+    Character references are decoded, and blocks are joined by an empty line. Within a block, ASCII
+    white space becomes one space; as in a browser, a no-break space stays. A page that is null,
+    empty or has no main text gives an empty text, and one of any length or depth is read whole. A
+    node that is as likely main text as not is kept. Repeated rows give the same text, which
+    replaces a column of the same name, and an empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -3,9 +3,15 @@
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from snapdrift.llm.batches import bounds_of, owners
-from snapdrift.llm.pages.dom import HINTS, ROLES, Page
+from snapdrift.llm.pages.dom import ROLES, Page
+from snapdrift.llm.pages.names import words_of
+
+# What a run of text may have: the end of a sentence, a number, or the signs of adverts and menus.
+_SIGNS = {"full_stop": r"[.。]\s*$", "number": "[0-9]", "mark": "[!?©|·»%$€]"}
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -21,7 +27,8 @@ class Forest:
         self.root = self.bounds[owners(n_nodes)]
         fields = chain.from_iterable(chain.from_iterable(page.nodes for page in pages))
         nodes = np.fromiter(fields, np.int64).reshape(self.bounds[-1], -1)
-        parent, self.depth, self.role, self.hints, self.label = nodes.T
+        parent, self.depth, self.role, self.label = nodes.T
+        self.names = [names for page in pages for names in page.names]
         self.parent = parent + self.root
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, bounds_of(np.bincount(self.depth))[1:-1])[1:]
@@ -34,6 +41,11 @@ class Forest:
         self.own_chars = np.bincount(run_node, lengths, len(nodes))
         self.own_link_chars = np.bincount(run_node, lengths * is_link, len(nodes))
         self.own_runs = np.bincount(run_node, minlength=len(nodes))
+        texts = pa.array([run.text for run in runs], pa.string())
+        self.own_signs = {
+            name: np.bincount(run_node, pc.match_substring_regex(texts, pattern), len(nodes)) > 0
+            for name, pattern in _SIGNS.items()
+        }
         self.own_start = np.full(len(nodes), np.inf)
         np.minimum.at(self.own_start, run_node, bounds_of(lengths)[:-1].astype(float))
 
@@ -41,10 +53,6 @@ class Forest:
         """Which nodes play one of these roles."""
         return np.isin(self.role, [ROLES[role] for role in roles])
 
-    def has_hint(self, *hints: str) -> np.ndarray:
-        """Which nodes carry one of these hints."""
-        return self.hints & sum(HINTS[hint] for hint in hints) != 0
-
     def in_subtree(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """Combine each node's value with those of all its descendants."""
         totals = values.astype(float)
@@ -65,83 +73,98 @@ class Forest:
             found[level] = np.where(marked[level], level, found[self.parent[level]])
         return found
 
+    def before_among_siblings(self, values: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The summed values of the siblings whose text has an earlier `start`."""
+        order = np.lexsort((start, self.parent))
+        sums = np.append(0, np.cumsum((values * (self.depth > 0))[order]))
+        eldest = np.searchsorted(self.parent[order], self.parent[order])
+        return (sums[:-1] - sums[eldest])[np.argsort(order)]
+
+    def n_alike(self, kinds: np.ndarray) -> np.ndarray:
+        """How many children of each node's parent are of its kind, which is a small number."""
+        _, kind, counts = np.unique(self.parent << 32 | kinds, False, True, True)
+        return counts[kind]
 
-def _text_features(forest: Forest, chars: np.ndarray) -> dict[str, np.ndarray]:
+
+def _text_features(forest: Forest, chars: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
     """How much text a subtree has, how dense it is, and how it compares with its siblings."""
-    parent, page_chars = forest.parent, chars[forest.root]
+    parent, root = forest.parent, forest.root
     link_chars = forest.in_subtree(forest.own_link_chars)
+    n_blocks = forest.in_subtree(forest.own_chars > 0)
     is_prose = forest.has_role("paragraph", "quotation", "text")
-    prose = forest.among_children((chars - link_chars) * is_prose)
+    own_prose = (chars - link_chars) * is_prose
+    prose, all_prose = forest.among_children(own_prose), forest.in_subtree(own_prose)
     most_prose = forest.in_subtree(prose, np.maximum)
-    is_richest = (prose == most_prose[forest.root]) & (prose > 0)
-    start = forest.in_subtree(forest.own_start, np.minimum)
-    start = np.where(np.isinf(start), 0, start)
+    prose_before = forest.before_among_siblings(own_prose, start)
     own = {
         "chars": chars,
-        "page_share": _ratio(chars, page_chars),
+        "page_share": _ratio(chars, chars[root]),
         "link_density": _ratio(link_chars, chars),
-        "chars_per_run": _ratio(chars, forest.in_subtree(forest.own_runs)),
-        "prose_share": _ratio(prose, most_prose[forest.root]),
+        "chars_per_block": _ratio(chars, n_blocks),
+        "prose_share": _ratio(prose, most_prose[root]),
         "n_prose_children": forest.among_children(is_prose),
         "n_children": forest.among_children(chars > 0),
-        "sibling_share": _ratio(chars, chars[parent]),
+        **{key: _ratio(forest.in_subtree(has), n_blocks) for key, has in forest.own_signs.items()},
     }
     return {
         **own,
         **{f"parent_{name}": values[parent] for name, values in own.items()},
         "depth": forest.depth,
+        "runs_per_block": _ratio(forest.in_subtree(forest.own_runs), n_blocks),
+        "block_length_to_parents": _ratio(own["chars_per_block"], own["chars_per_block"][parent]),
+        "sibling_share": _ratio(chars, chars[parent]),
         "share_of_largest_sibling": _ratio(chars, forest.among_children(chars, np.maximum)[parent]),
-        "place_in_page": _ratio(start - start[forest.root], page_chars),
+        "share_of_parents_prose": _ratio(all_prose, all_prose[parent]),
+        "holds_richest": _ratio(most_prose, most_prose[parent]),
         "place_in_parent": _ratio(start - start[parent], chars[parent]),
-        "holds_richest": _ratio(most_prose, most_prose[forest.root]),
-        "in_richest": is_richest[forest.nearest(is_richest)],
+        "rest_of_parent": _ratio((start + chars)[parent] - start - chars, chars[parent]),
+        "prose_before": prose_before,
+        "prose_after": prose[parent] - prose_before - own_prose,
     }
 
 
-def _markup_features(forest: Forest, chars: np.ndarray) -> dict[str, np.ndarray]:
-    """What the tags and attribute words of a node, its ancestors and its descendants say."""
-    is_header = forest.has_role("header") | forest.has_hint("header")
-    other_hints = [hint for hint in HINTS if hint not in ("content", "header")]
-    looks_aside = forest.has_role("furniture", "control") | forest.has_hint(*other_hints)
-    # A form or a "with-sidebar" wrapper around the title and most of the page is no furniture.
-    holds_title = forest.in_subtree(forest.has_role("title", "main")) > 0
-    is_aside = looks_aside & ~(holds_title & (2 * chars > chars[forest.root]))
-    in_aside, in_header = (marks[forest.nearest(marks)] for marks in (is_aside, is_header))
-    is_free = ~in_aside & ~in_header
-
-    n_titles = forest.in_subtree(forest.has_role("title") & ~in_aside)
-    free_chars = forest.in_subtree((forest.own_chars - forest.own_link_chars) * is_free)
-    body_chars = forest.in_subtree(forest.own_chars * is_free * ~forest.has_role("title"))
-    has_both = (n_titles > 0) & (body_chars > 0)
-    regions = {
-        "article": forest.has_role("article") & is_free,
-        "main": forest.has_role("main") & is_free,
-        "content": forest.has_hint("content") & is_free,
-        "titled": has_both & (forest.among_children(has_both) == 0),
+def _tag_features(forest: Forest, chars: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+    """What the tags of a node, its ancestors, its siblings and its descendants say."""
+    parent = forest.parent
+    features = {f"is_{role}": forest.role == number for role, number in ROLES.items()}
+    for role in ("title", "article", "main", "heading", "control"):
+        n_held = forest.in_subtree(forest.has_role(role))
+        features |= {f"n_{role}": n_held, f"n_{role}_beside": n_held[parent] - n_held}
+    for roles in (["article"], ["main"], ["header"], ["list", "table"], ["paragraph", "heading"]):
+        marks = forest.has_role(*roles)
+        features[f"in_{roles[0]}"] = marks[forest.nearest(marks)][parent]
+    for role in ("title", "heading"):
+        first = forest.in_subtree(np.where(forest.has_role(role), start, np.inf), np.minimum)
+        features |= {f"opens_with_{role}": first == start, f"follows_{role}": first[parent] < start}
+    is_furniture = forest.has_role("furniture", "control")
+    furniture_chars = forest.in_subtree(chars * is_furniture) - chars * is_furniture
+    return {
+        **features,
+        "furniture_share": np.minimum(_ratio(furniture_chars, chars), 1),
+        "n_same_role": forest.n_alike(forest.role),
     }
-    features = {
-        **{f"is_{role}": forest.role == number for role, number in ROLES.items()},
-        **{f"hints_{hint}": forest.has_hint(hint) for hint in HINTS},
-        "looks_aside": looks_aside,
-        "in_aside": in_aside,
-        "in_header": in_header,
-        "n_titles": n_titles,
-        "parent_n_titles": n_titles[forest.parent],
-        "free_share": _ratio(free_chars, free_chars[forest.root]),
-        "parent_free_share": _ratio(free_chars, free_chars[forest.root])[forest.parent],
+
+
+def _name_features(forest: Forest) -> dict[str, np.ndarray]:
+    """How a node is named, and whether it or its children are cast from one mould."""
+    names = pa.array(forest.names, pa.string()).dictionary_encode()
+    name_no, distinct = names.indices.to_numpy(), names.dictionary
+    classes = pc.replace_substring_regex(distinct, r" ?#\S*", "")
+    moulds = classes.dictionary_encode().indices.to_numpy()[name_no]
+    n_twins = forest.n_alike(moulds * len(ROLES) + forest.role)
+    is_box = forest.has_role("container", "section", "article", "item")
+    return {
+        "n_name_words": np.array([len(words_of(one)) for one in distinct.to_pylist()])[name_no],
+        "has_class": np.array(pc.not_equal(classes, ""))[name_no],
+        "has_id": np.array(pc.not_equal(classes, distinct))[name_no],
+        "n_twins": n_twins,
+        "n_twin_boxes_inside": forest.among_children(n_twins * is_box, np.maximum),
     }
-    for name, marks in regions.items():
-        region, n_held = forest.nearest(marks), forest.in_subtree(marks)
-        # Inside such a region 3, around one 2, on a page without any 1, and beside one 0.
-        features[f"at_{name}"] = np.select(
-            [marks[region], n_held > 0, n_held[forest.root] == 0], [3, 2, 1]
-        )
-        features[f"{name}_share"] = features["free_share"][region] * marks[region]
-    return features
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with a row for each feature and a column for each node."""
     chars = forest.in_subtree(forest.own_chars)
-    features = {**_text_features(forest, chars), **_markup_features(forest, chars)}
-    return np.array(list(features.values()), np.float32)
+    start = np.nan_to_num(forest.in_subtree(forest.own_start, np.minimum), posinf=chars.sum())
+    features = _text_features(forest, chars, start) | _tag_features(forest, chars, start)
+    return np.array([*features.values(), *_name_features(forest).values()], np.float32)

@@ -1,25 +1,49 @@
 """Labelled pages for those who have none: articles set into the layouts that sites commonly use.
 
-A page is marked up with semantic tags, with telling class names, or with nothing but nested `div`s,
-so that a model learns to trust markup where there is some, and the shape of the text elsewhere.
-The model never sees words, so the text is filler.
+A page is marked up with semantic tags, with class names, or with nothing but nested `div`s. Its
+names are as unreliable as those of real sites: some are in no dictionary or in another language,
+and a section of the article may well be called `search` or `comments`. So a model has to learn the
+shape of the text too. It never sees words, and the text is filler.
 """
 
 import random
+import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapdrift.llm.pages.dom import HINT_WORDS, LABEL_ATTRIBUTE
+from snapdrift.llm.pages.dom import LABEL_ATTRIBUTE
 
+# Words that sites commonly name the parts of a page with.
+NAME_WORDS = {
+    "content": "article articlebody blog body content entry main post prose story text",
+    "section": "chapter lead intro part section summary",
+    "callout": "callout caption code example highlight math note quote table tip warning",
+    "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip",
+    "header": "banner header masthead topbar",
+    "margin": "aside complementary rail side sidebar",
+    "footer": "colophon contentinfo copyright foot footer",
+    "advert": "ad ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
+    "notice": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup",
+    "appeal": "login newsletter search share sharing signup social subscribe toolbar",
+    "teaser": "popular recommended related tags teaser trending widget",
+    "comment": "comment comment comments comments discussion disqus replies reply respond",
+    "neutral": "area block bottom box col container inner list page row site slot top wrap",
+}
+_FURNITURE = ("navigation", "header", "margin", "advert", "notice", "appeal", "teaser", "comment")
 _MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
 
-class _Composer(random.Random):
-    """Composes one page from its seed."""
+class _Writer(random.Random):
+    """Filler text and names in the manner of one site."""
 
     def __init__(self, seed: int):
         super().__init__(seed)
-        self.markup = self.choice(["tags", "tags", "classes", "classes", "none"])
+        self.markup = self.choice(["tags"] * 3 + ["classes"] * 2 + ["none"])
+        self.letter = self.choice("xxxxxxx7")
+        self.is_punctuated = self.random() < 0.7
+        self.strangeness = self.choice([0.05, 0.05, 0.3, 0.9])
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random() < chance else ""
@@ -27,135 +51,265 @@ class _Composer(random.Random):
     def amount(self, least: int, most: int) -> int:
         return round(least * (most / least) ** self.random())
 
-    def words(self, least: int, most: int) -> str:
-        return " ".join("x" * self.randint(2, 9) for _ in range(self.amount(least, most)))
+    def several(self, most: int, inner) -> str:
+        return "".join(inner() for _ in range(self.amount(1, most)))
 
-    def several(self, tag: str, most: int, inner) -> str:
-        return "".join(f"<{tag}>{inner()}</{tag}>" for _ in range(self.amount(1, most)))
+    def words(self, least: int, most: int, endings: str = " ") -> str:
+        sizes = self.choices(range(1, 9), k=self.amount(least, most))
+        text = " ".join("x" + self.letter * size for size in sizes)
+        return text + self.choice(endings).strip() * self.is_punctuated
 
-    def link(self) -> str:
-        return f'<a href="/">{self.words(1, 5)}</a>'
+    def link(self, most: int = 5) -> str:
+        return f'<a href="/">{self.words(1, most)}</a>'
 
-    def links(self) -> str:
-        if self.random() < 0.3:
-            return " | ".join(self.link() for _ in range(self.amount(2, 8)))
-        return f"<ul>{self.several('li', 8, self.link)}</ul>"
+    def links(self, most: int = 3) -> str:
+        if self.random() < 0.35:
+            between = self.choice([" | ", " "])
+            return between.join(self.link(most) for _ in range(self.amount(1, 8)))
+        return f"<ul>{self.several(12, lambda: f'<li>{self.link(most)}</li>')}</ul>"
 
-    def prose(self) -> str:
-        least = 15 if self.markup == "none" else 1
-        return self.words(least, 150) + self.maybe(0.2, f" {self.link()} {self.words(1, 40)}")
+    def unknown(self) -> str:
+        return "".join(self.choices(string.ascii_lowercase, k=self.randint(2, 9)))
 
-    def blurb(self) -> str:
-        text = self.words(3, 15 if self.markup == "none" else 120) + self.maybe(0.4, self.link())
-        return self.choice([text, f"<p>{text}</p>"])
+    def word(self, *kinds: str) -> str:
+        """A word for such a part: a usual one, its cognate in another language, or any."""
+        word = self.choice(NAME_WORDS[self.choice(kinds)].split())
+        if self.random() >= self.strangeness:
+            return word
+        at = self.randrange(len(word))
+        cognate = word[:at] + self.unknown()[0] + word[at + 1 :] + self.unknown()[:3]
+        return self.choice([cognate, self.unknown()])
+
+    def name(self, kind: str, chance: float = 1.0, modified: float = 0.0) -> str:
+        """The attribute that names a part, perhaps `modified` by a class about other parts."""
+        if self.markup == "none" or self.random() >= chance:
+            return ""
+        words = [self.maybe(0.2, self.word("neutral", "content")), self.word(kind)]
+        words += [self.maybe(0.3, self.choice([self.word("neutral"), self.unknown()]))]
+        joint = self.choice(["-", "-", "_", ""])
+        names = [joint.join(filter(None, words)), self.maybe(0.15, self.unknown())]
+        while self.random() < modified:
+            lead = self.choice(["has", "with", "no", "category", "tag", self.unknown()])
+            names += [f"{lead}-{self.word(*_FURNITURE)}"]
+        attribute = "class" if any(names[1:]) else self.choice(["class", "class", "id"])
+        return f' {attribute}="{" ".join(names)}"'
 
-    def box(self, tag: str, hint: str, inner: str) -> str:
+    def topic(self, chance: float) -> str:
+        """The `id` that a section has from its title, which may be about anything."""
+        words = [self.unknown() for _ in range(self.choice([0] + [1, 1, 1, 2, 3] * 2))]
+        if not words or self.random() < 0.7:
+            words.insert(self.randint(0, len(words)), self.word(*_FURNITURE))
+        return self.maybe(chance, f' id="{"-".join(words)}"')
+
+
+class _Composer(_Writer):
+    """Composes one page from its seed."""
+
+    def box(self, tag: str, kind: str, inner: str) -> str:
         """A part of the page that is not main text."""
-        tag = tag if self.markup == "tags" or tag in ("form", "span") else "div"
-        is_named = self.markup != "none" and (tag in ("div", "span") or self.random() < 0.3)
-        name = f' class="{self.choice(HINT_WORDS[hint].split())}"' if is_named else ""
-        return f"<{tag}{name}{_OTHER}>{inner}</{tag}>"
+        tag = tag if self.markup == "tags" or tag in ("form", "span", "p") else "div"
+        chance = 1.0 if tag in ("div", "span", "p", "section") else 0.3
+        return f"<{tag}{self.name(kind, chance)}{_OTHER}>{inner}</{tag}>"
+
+    def blurb(self, endings: str = "..! ") -> str:
+        most = 15 if self.markup == "none" else self.choice([20, 20, 120])
+        text = self.words(1, most, endings) + self.maybe(0.35, f" {self.link()}")
+        return self.choice([text, f"<p>{text}</p>"])
+
+    def caption(self, chance: float) -> str:
+        tag = self.choice(["h2", "h3", "h4"])
+        return self.maybe(chance, f"<{tag}>{self.maybe(0.2, '12 ')}{self.words(1, 3)}</{tag}>")
+
+    def form(self) -> str:
+        controls = f"<label>{self.words(1, 3)}</label><button>{self.words(1, 2)}</button>"
+        inner = self.maybe(0.6, self.blurb())
+        return self.box("form", "appeal", inner + self.maybe(0.6 if inner else 1, controls))
 
     def comments(self) -> str:
+        tags = ["div", "div", "li"] + ["p", "p"] * (self.markup != "none")
+        tag = self.choice(tags + ["article"] * 2 * (self.markup == "tags"))
+        name = self.name("comment", 0.2 if tag == "p" else 0.6)
+        signed = ["<b>{}</b>: "] + ["<div>{} 12.3.</div>", "<p>{} 2 x</p>"] * (tag != "p")
+        author = self.choice(signed + [""] * (self.markup != "none"))
+        reply = self.maybe(0.3, f" {self.link(1)}")
+        body = "{}" if tag == "p" else self.choice(["{}", "<p>{}</p>", "<p>{}</p>"])
+        most = self.choice([15, 40] + [100] * (self.markup != "none"))
+
         def comment() -> str:
-            return f"<div>{self.link()}</div>{self.blurb()}"
+            who = author.format(self.choice([self.link(2), self.words(1, 2)]))
+            return f"<{tag}{name}>{who}{body.format(self.words(4, most, '...!? '))}{reply}</{tag}>"
 
-        tag = self.choice(["article", "div", "li"]) if self.markup == "tags" else "div"
-        heading = self.maybe(0.6, f"<h3>{self.words(1, 3)}</h3>")
-        return self.box("div", "comment", heading + self.several(tag, 6, comment))
+        thread = self.several(12, comment)
+        thread = f"<ol>{thread}</ol>" if tag == "li" else thread
+        if name and tag != "li" and self.random() < 0.3:
+            return thread.replace(f"<{tag}{name}>", f"<{tag}{name}{_OTHER}>")
+        inner = self.caption(0.6) + thread + self.maybe(0.2, self.form())
+        return self.box(self.choice(["div", "section"]), "comment", inner)
+
+    def lookalike(self) -> str:
+        """Paragraphs that only their tag or name tells from a part of the article."""
+        inner = self.caption(0.6) + self.several(5, lambda: f"<p>{self.words(6, 90, '....!')}</p>")
+        if self.markup == "tags" and self.random() < 0.4:
+            return self.box("aside", "margin", self.choice([inner, self.words(6, 120, ". ")]))
+        kind = self.choice(["comment", "comment", "comment", "margin", "advert"])
+        return self.maybe(self.strangeness < 0.5, self.box("section", kind, inner))
+
+    def teasers(self) -> str:
+        tag = self.choice(["div", "li"] + ["article"] * (self.markup == "tags"))
+        card = f"<{tag}><h3>{{}}</h3><p>{{}}</p></{tag}>"
+        return self.several(6, lambda: card.format(self.link(9), self.words(4, 25, ". ")))
 
     def insert(self) -> str:
         """Something that sites put before, after or into an article."""
-        kind = self.choice(["advert", "advert", "notice", "appeal", "teaser", "margin", "form"])
+        kind = self.choice(["advert"] * 3 + ["notice", "appeal", "teaser", "margin", "form", "nav"])
         if kind == "form":
-            controls = f"<label>{self.words(1, 3)}</label><button>{self.words(1, 2)}</button>"
-            return self.box("form", "appeal", self.maybe(0.5, self.blurb()) + controls)
-        if kind in ("advert", "notice"):
-            return self.box("div", kind, self.blurb())
-        heading = self.maybe(0.5, f"<h3>{self.words(1, 4)}</h3>")
-        inner = heading + (self.maybe(0.7, self.links()) or self.blurb())
-        return self.box("aside" if kind == "margin" else "div", kind, inner)
+            return self.form()
+        if kind == "nav":
+            return self.box("nav", "navigation", self.caption(0.2) + self.links())
+        if kind == "notice":
+            return self.box("div", kind, self.blurb() + self.maybe(0.5, "<button>xx</button>"))
+        if kind == "advert":
+            as_paragraph = self.box("p", kind, self.words(1, 20, ".! "))
+            is_telling = self.strangeness < 0.1 and self.markup != "none"
+            return self.maybe(0.1 * is_telling, as_paragraph) or self.box("div", kind, self.blurb())
+        inner = self.choice([self.links(8), self.links(), self.teasers(), self.blurb()])
+        tag = "aside" if kind == "margin" else self.choice(["div", "div", "section"])
+        return self.box(tag, kind, self.caption(0.5) + inner)
+
+    def prose(self) -> str:
+        least = 12 if self.markup == "none" else self.choice([1, 8, 15])
+        kind = self.choice(["section", "callout", "neutral", "appeal", "header"])
+        marked = f"<span{self.name(kind, modified=0.2)}>{self.words(1, 6)}</span>"
+        inline = self.choice([self.link(), self.link(), marked, f"<b>{self.words(1, 4)}</b>"])
+        opening = self.maybe(0.25, f"{self.words(1, 40)} {inline} ")
+        return opening + self.words(least, 200, "......? ")
 
     def block(self) -> str:
         """One block of an article, with what interrupts it."""
-        odds = {"p": 20, "h2": 3, "ul": 2, "blockquote": 1, "table": 1, "insert": 2}
+        odds = {"p": 24, "h2": 3, "list": 2, "quote": 2, "table": 1, "callout": 1.5, "insert": 3}
         [kind] = self.choices(list(odds), list(odds.values()))
-        if kind == "ul":
-            return f"<ul>{self.several('li', 5, lambda: self.words(1, 25))}</ul>"
+        if kind == "h2":
+            title = self.choice([self.words(1, 9)] * 9 + [self.link(6)])
+            return f"<h2{self.name('header', 0.2)}{self.topic(0.5)}>{title}</h2>"
+        if kind == "list":
+            cited = self.maybe(0.2, f" {self.link(3)}")
+            items = self.several(6, lambda: f"<li>{self.words(1, 25)}{cited}</li>")
+            return f"<ul{self.name('neutral', 0.3)}>{items}</ul>"
         if kind == "table":
-            row = self.several("td", 3, lambda: self.words(1, 6))
-            return f"<table>{self.several('tr', 3, lambda: row)}</table>"
+            row = self.several(4, lambda: f"<td>{self.choice([self.words(1, 6), '12'])}</td>")
+            rows = self.several(4, lambda: f"<tr>{row}</tr>")
+            return f"<table{self.name('neutral', 0.3)}>{rows}</table>"
+        if kind == "quote":
+            tags = self.choice(["blockquote", "blockquote p", "pre", "figure figcaption"]).split()
+            opening, closing = "><".join(tags), "></".join(reversed(tags))
+            return f"<{opening}{self.name('callout', 0.3)}>{self.words(1, 50, '. ')}</{closing}>"
+        if kind == "callout":
+            inner = self.choice(["<pre>{}</pre>", "<p>{}</p>", "<p>xxxx</p><p>{}</p>"])
+            return f"<div{self.name('callout', 0.8)}>{inner.format(self.words(6, 60, '.'))}</div>"
         if kind == "insert":
             inline = f"<p>{self.prose()}{self.box('span', 'advert', self.words(1, 9))}</p>"
-            return "" if self.markup == "none" else self.maybe(0.85, self.insert()) or inline
-        return f"<{kind}>{self.words(1, 9) if kind == 'h2' else self.prose()}</{kind}>"
+            inserted = self.maybe(0.15, self.lookalike()) or self.maybe(0.92, self.insert())
+            return "" if self.markup == "none" else inserted or inline
+        return f"<p{self.name('section', 0.05) or self.topic(0.02)}>{self.prose()}</p>"
+
+    def blocks(self, least: int, most: int) -> str:
+        first = self.choice(["<p>{}</p>"] * 12 + ["{}"]).format(self.prose())
+        return first + "".join(self.block() for _ in range(self.amount(least, most) - 1))
+
+    def body(self) -> str:
+        """The text of an article, in one piece or in sections."""
+        if self.markup == "none":
+            return self.blocks(2, 25)
+        if self.random() < 0.5:
+            body = self.blocks(1, 30)
+            in_divs = body.replace("<p>", "<div>").replace("</p>", "</div>")
+            return self.maybe(0.1 * ("<p " not in body), in_divs) or body
+        tag = self.choice(["div"] + ["section"] * 4 * (self.markup == "tags"))
+        name, has_ids = self.name("section", 0.3), self.choice([0, 1, 1, 1])
+
+        def section() -> str:
+            heading = self.maybe(0.85, f"<h2>{self.words(1, 6)}</h2>")
+            return f"<{tag}{name}{self.topic(has_ids)}>{heading}{self.blocks(1, 4)}</{tag}>"
+
+        opening, ending = self.maybe(0.6, self.blocks(1, 5)), self.maybe(0.25, self.blocks(1, 2))
+        return opening + self.several(6, section) + self.maybe(bool(name), section()) + ending
+
+    def wrapper(self, kind: str) -> str:
+        return f"<div{self.name(kind, 0.8, modified=0.3)}>{{}}</div>"
 
     def article(self) -> str:
-        n_blocks = self.amount(3 if self.markup == "none" else 1, 40)
-        body = self.choice(["<p>{}</p>"] * 9 + ["{}"]).format(self.prose())
-        body += "".join(self.block() for _ in range(n_blocks - 1))
-        title = self.maybe(0.9, f"<h1>{self.words(1, 14)}</h1>")
+        tag = self.choice(["h1"] * 6 + ["h2"])
+        title = self.choice([self.words(1, 14, "    .")] * 12 + [self.link(9)])
+        title = self.maybe(0.92, f"<{tag}{self.topic(0.1)}{_MAIN}>{title}</{tag}>")
+        inner = self.choice(["{}", "{}", self.wrapper("content")]).format(self.body())
         if self.markup == "none":
-            return f"<div{_MAIN}>{title}{self.choice([body, body, f'<div>{body}</div>'])}</div>"
-        if self.random() < 0.1:
-            body = body.replace("<p>", "<div>").replace("</p>", "</div>")
-        wrapper = self.choice(
-            ["{}"] * 4 + ['<div class="content">{}</div>', "<section>{}</section>"]
-        )
-        heading = self.choice(["{}"] * 4 + ["<header>{}</header>", '<div class="header">{}</div>'])
-        after = self.maybe(0.15, self.box("footer", "margin", self.blurb()))
-        inner = heading.format(title) + wrapper.format(body) + after
-        inner += self.maybe(0.15, self.comments())
-        if self.markup == "classes":
-            return f'<div class="{self.choice(HINT_WORDS["content"].split())}"{_MAIN}>{inner}</div>'
-        tag = self.choice(["article", "article", "article", "main"])
-        return f"<{tag}{_MAIN}>{inner}</{tag}>"
+            return f"<div{_MAIN}>{title}{inner}</div>"
+        title += self.maybe(0.15, f"<p{self.name('section')}{_MAIN}>{self.words(3, 30)}</p>")
+        heading = ["{}"] * 6 + ["<header>{}</header>", self.wrapper("header")]
+        title = self.choice(heading).format(title)
+        inner += self.maybe(0.12, self.box("footer", "footer", self.blurb()))
+        inner += self.maybe(0.15, self.insert())
+        inner += self.maybe(0.25, self.comments()) or self.maybe(0.25, self.lookalike())
+        inner = self.maybe(0.1, self.choice([self.insert, self.lookalike])()) + inner
+        tag = self.choice(["article"] * 4 + ["main"]) if self.markup == "tags" else "div"
+        name = self.name("content", 0.4 if self.markup == "tags" else 1, modified=0.35)
+        if self.random() < 0.15:
+            return f"{title}<{tag}{name}{_MAIN}>{inner}</{tag}>"
+        return f"<{tag}{name}{_MAIN}>{title}{inner}</{tag}>"
 
     def beside_article(self) -> str:
-        """Inserts, some of them under a name that no list of words knows."""
-        unnamed = f"<div>{self.choice([self.blurb(), self.links()])}</div>"
-        return self.maybe(0.5, self.insert()) + self.maybe(0.25, unnamed)
+        """Inserts, some of them without any name."""
+        unnamed = f"<div>{self.choice([self.words(1, 12), self.links()])}</div>"
+        return self.maybe(0.4, self.insert()) + self.maybe(0.15, unnamed)
 
-    def page(self) -> str:
+    def page(self, article: str) -> str:
         menu = self.box("nav", "navigation", self.links())
         name = self.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>", "{}"]).format(
-            self.choice([self.link(), self.words(1, 6)])
+            self.choice([self.link(), self.words(1, 4)])
         )
-        header = self.box("header", "header", name + self.maybe(0.5, menu))
-        middle = self.beside_article() + self.article() + self.beside_article()
-        middle += self.maybe(0.4, self.comments())
-        wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
-        if self.markup != "none":
-            wrappers += ['<div id="main">{}</div>']
-        if "<article" + _MAIN in middle:
-            wrappers += ["<main>{}</main>"]
-        sidebar = self.box("aside", "margin", self.links() + self.maybe(0.5, self.blurb()))
-        columns = [self.choice(wrappers).format(middle), self.maybe(0.5, sidebar)]
+        header = self.box("header", "header", name + self.maybe(0.6, menu))
+        middle = self.beside_article() + article + self.beside_article()
+        middle += self.maybe(0.4 * bool(article), self.comments())
+        wrappers = ["{}", "{}", self.wrapper("neutral"), self.wrapper("content")]
+        if "<article" in article:
+            wrappers += ["<main>{}</main>"] * 2
+        widgets = [self.links, self.blurb]
+        margin = self.several(3, lambda: self.caption(0.4) + self.choice(widgets)())
+        columns = [self.choice(wrappers).format(middle)]
+        columns += [self.maybe(0.5, self.box("aside", "margin", margin))]
         self.shuffle(columns)
-        footer = self.box("footer", "margin", self.maybe(0.4, self.links()) + self.blurb())
-        top = self.maybe(0.6, header) + self.maybe(0.8, menu)
-        body = top + self.choice(wrappers[:3]).format("".join(columns)) + self.maybe(0.9, footer)
-        as_one_form = ["<form>{}</form>"] if "<h1" in body else []
-        outer = self.choice(["{}"] * 12 + ["<div>{}</div>"] * 6 + as_one_form)
-        return self.choice(["<body>{}</body>"] * 9 + ["{}"]).format(outer.format(body))
+        table = "<table><tr><td>{}</td><td>{}</td></tr><tr><td>{}</td></tr></table>"
+        in_table = self.maybe(0.3 * (self.markup == "none"), table.format(*columns, self.links()))
+        columns = in_table or self.choice(wrappers[:4]).format("".join(columns))
+        credit = self.maybe(0.4, self.links()) + self.maybe(0.5, "&copy; ") + self.blurb(". ")
+        body = self.maybe(0.55, header) + self.maybe(0.6, menu) + columns
+        body += self.maybe(0.8, self.box("footer", "footer", credit))
+        as_one_form = ["<form>{}</form>"] if "<h1" in article else []
+        outer = self.choice(["{}"] * 12 + [self.wrapper("neutral")] * 6 + as_one_form)
+        return self.choice(["<body>{}</body>"] * 3 + ["{}"]).format(outer.format(body))
 
     def bare_page(self) -> str:
         """A page whose text stands in the body itself, with little or nothing around it."""
         self.markup = "tags"
         title = self.maybe(0.5, f"<h1>{self.words(1, 14)}</h1>")
-        blocks = "".join(self.block() for _ in range(self.amount(1, 8)))
         menu = self.maybe(0.3, self.box("nav", "navigation", self.links()))
-        footer = self.maybe(0.3, self.box("footer", "margin", self.blurb()))
-        text = self.choice([title + blocks, title + blocks, self.prose()])
+        footer = self.maybe(0.3, self.box("footer", "footer", self.blurb()))
+        text = self.choice([title + self.body()] * 2 + [self.article()] * 3 + [self.prose()])
         return f"<body{_MAIN}>{menu}{text}{footer}</body>"
 
 
 def composed_page(seed: int) -> str:
     """A page whose elements say whether they are main text. The same seed gives the same page."""
     composer = _Composer(seed)
-    return composer.bare_page() if seed % 8 == 0 else composer.page()
+    if seed % 7 == 0:
+        return composer.bare_page()
+    return composer.page(composer.maybe(0.97, composer.article()))
 
 
-def composed_pages(spark: SparkSession, n_pages: int = 1_000) -> DataFrame:
+def composed_pages(spark: SparkSession, n_pages: int = 3_000) -> DataFrame:
     """So many composed pages, as a column `html`."""
-    return spark.createDataFrame([(composed_page(seed),) for seed in range(n_pages)], "html string")
+
+    def compose(seeds: pa.Array) -> pa.Array:
+        return pa.array(map(composed_page, seeds.to_pylist()), pa.string())
+
+    return spark.range(n_pages).select(F.arrow_udf(compose, "string")("id").alias("html"))

@@ -11,7 +11,7 @@ from snapdrift.llm.jaccard_join import near_duplicate_groups
 from snapdrift.llm.languages.identification import fit_languages, identify_languages
 from snapdrift.llm.line_dedup import remove_boilerplate_lines
 from snapdrift.llm.mixing import assign_copies, cyclic_weights, document_sizes
-from snapdrift.llm.pages.extraction import extract_main_text, fit_extractor
+from snapdrift.llm.pages.extraction import Extractor, extract_main_text, fit_extractor
 from snapdrift.llm.pages.layouts import composed_pages
 from snapdrift.llm.parity_sketches import Similarity
 from snapdrift.llm.quality import judge_quality
@@ -46,9 +46,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every web page, with a model trained on composed layouts."""
-    model = fit_extractor(composed_pages(spark))
+def page_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Extract the article of every web page.
+
+    `model_dir` names a saved `Extractor`. Without it, one is trained on composed layouts.
+    """
+    model = Extractor.load(spark, model_dir) if model_dir else fit_extractor(composed_pages(spark))
     return extract_main_text(read_table(spark, data_dir, "pages"), model).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )

@@ -19,6 +19,7 @@ from snapdrift.llm.pages.extraction import (
 )
 from snapdrift.llm.pages.features import Forest
 from snapdrift.llm.pages.layouts import composed_page, composed_pages
+from tests.llm import sites
 from tests.llm.corpus import prose, with_clashes
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 70)
@@ -60,6 +61,33 @@ def test_the_article_is_found_in_each_layout(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [f"Title\n\n{ONE}\n\n{TWO}"]
 
 
+@pytest.mark.parametrize("name", sites.MISLEADING)
+def test_one_word_in_a_name_does_not_decide(model, name):
+    for seed in range(3):
+        page, words = sites.filled(sites.MISLEADING[name], seed)
+        assert main_texts([page], model)[0].split() == words
+
+
+def test_word_precision_and_recall_on_hand_written_sites(model):
+    pages, expected = zip(*map(sites.filled, (sites.VARIED | sites.MISLEADING).values()))
+    found = [text.split() for text in main_texts(pages, model)]
+    n_right = np.array([sum("z" not in word for word in words) for words in found])
+    assert len(pages) >= 30
+    assert np.mean(n_right / list(map(len, found))) > 0.95
+    assert np.mean(n_right / list(map(len, expected))) > 0.95
+
+
+@pytest.mark.parametrize("depth", [0, 7, 8, 300])
+def test_block_breaks_do_not_depend_on_depth(depth):
+    page = parse_page(f"<b>{'<i>' * depth}<div>one</b> block</div>next")
+    assert text_of(page, [True] * len(page.nodes)) == "one block\n\nnext"
+
+
+def test_only_ascii_white_space_is_collapsed(model):
+    page = f"<article><p>{ONE} 5&nbsp;km \x1c\u2003 \r\n\x0c\x0b end"
+    assert main_texts([page], model) == [f"{ONE} 5\xa0km \x1c\u2003 end"]
+
+
 def test_blocks_are_decoded_trimmed_and_joined(model):
     page = """<nav><a href="/">Home</a></nav><ARTICLE><h1> A &amp; B </h1>
         <p>un<b>broken</b> <i>words</i>,\n\t&lt;p&gt; &#x1F600; &eacute;<br>next<p><b>open
@@ -78,9 +106,15 @@ def test_unseen_composed_pages_are_mostly_exact(model):
     assert np.mean([one == other for one, other in zip(found, expected)]) > 0.9
 
 
-def test_the_sample_gives_exactly_its_articles(spark, sample_dir, model):
-    pages = extract_main_text(queries.read_table(spark, sample_dir, "pages"), model)
-    for row in pages.collect():
+def test_the_job_gives_exactly_the_articles_of_the_sample(spark, sample_dir, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    pages = queries.read_table(spark, sample_dir, "pages")
+    result = queries.page_texts(spark, sample_dir, f"{tmp_path}/model")
+    assert result.columns == ["page_id", "url", "text", "n_chars"]
+    rows = result.join(pages.select("page_id", "html"), "page_id").collect()
+    assert len(rows) == pages.count()
+    for row in rows:
+        assert row.n_chars == len(row.text)
         article = "".join(re.findall("(?s)<article>(.*)</article>", row.html or ""))
         blocks = (re.sub("<.*?>", " ", block) for block in re.split("</?(?:p|h1)>", article))
         texts = (" ".join(html.unescape(block).split()) for block in blocks)
@@ -122,13 +156,22 @@ def test_any_markup_gives_a_text(model, pieces):
     assert isinstance(main_texts(["".join(pieces)], model)[0], str)
 
 
-@given(st.lists(st.integers(-5, 5), min_size=8, max_size=8))
-def test_decoding_gives_the_best_choice_without_orphans(scores):
+@settings(deadline=None)
+@given(st.lists(st.integers(-5, 5), min_size=8, max_size=8).map(np.array))
+def test_decoding_gives_the_consistent_choice_that_overrules_least(scores):
     forest = Forest([parse_page("<div><div><p>a<p>b</div><p>c</div><div><p>d</div>")])
-    choices = map(np.array, product([False, True], repeat=8))
-    best = max(choice @ scores for choice in choices if (choice <= choice[forest.parent]).all())
-    chosen = decode_tree(forest, np.array(scores, float))
-    assert (chosen <= chosen[forest.parent]).all() and chosen @ scores == best
+
+    def is_consistent(choice: np.ndarray) -> bool:
+        has_content = forest.own_chars + forest.among_children(choice) > 0
+        return (choice <= choice[forest.parent] & has_content).all()
+
+    def overruled(choice: np.ndarray) -> int:
+        counts = choice[forest.parent] | (forest.depth == 0)
+        return np.abs(scores)[counts & (choice != (scores > 0))].sum()
+
+    choices = filter(is_consistent, map(np.array, product([False, True], repeat=8)))
+    chosen = decode_tree(forest, scores.astype(float))
+    assert is_consistent(chosen) and overruled(chosen) == min(map(overruled, choices))
 
 
 def test_boosted_trees_learn_an_interaction():
