@@ -80,7 +80,8 @@ def find_contamination(
     Returns one row per row of `docs`: `doc_id`, `text_key`, `n_words`, the `spans` of the windows
     that occur, the `n_hit` words within them, their `item_ids`, and whether it is `contaminated`.
     A share exactly at the limit is. Null and empty texts have no words, on either side, and so no
-    hits. An item without an id hits words but is not listed. Other columns are ignored.
+    hits. An item without an id hits words but is not listed. A text of any length is indexed
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
 

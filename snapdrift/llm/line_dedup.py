@@ -72,7 +72,8 @@ def remove_boilerplate_lines(
     Adds `n_lines`, the number of lines before, and `removed_lines`, their numbers from 0. Blank
     lines and the order of lines stay. A text that loses all lines becomes empty, and a null text
     stays null, with no lines. Null counts as one site, and repeated rows add no site. The added
-    columns replace those of the same name.
+    columns replace those of the same name. A text of any length is cleaned to its end, and an empty
+    table stays empty.
     """
     occurrences = materialize(line_occurrences(docs, site))
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits))

@@ -210,7 +210,8 @@ def assign_copies(sized: DataFrame, weigh: Weigh, max_copies: int = 3, seed: int
     than `max_copies` times its own size. A source misses its target by at most half the size of a
     document, and reruns agree. Null is a source like any other. A row of null or no size costs
     nothing and has one copy. Rows equal in all three columns are rounded together, like a single
-    document. The added columns replace those of the same name.
+    document. A very long document is taken whole or not at all. The added columns replace those of
+    the same name, and an empty table stays empty.
     """
     plan = plan_mix(sized, weigh, max_copies, seed)
     rows = packed(sized, group=_group(), doc_id=F.col("doc_id"), size=_size())

@@ -147,7 +147,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - `kept`: neither that, nor too many characters in repeats, nor too long a repeat.
 
     A value exactly at its limit passes. A null or empty text has zeros throughout and fails.
-    Repeated rows are judged alike, and the added columns replace those of the same name.
+    Repeated rows are judged alike, and the added columns replace those of the same name. A text of
+    any length is judged whole, and an empty table stays empty.
     """
 
     def measure_repetition(texts: pa.Array) -> pa.Array:

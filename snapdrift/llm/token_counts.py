@@ -92,7 +92,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add each text's `n_bytes` in UTF-8 and its `n_tokens` under a byte-level BPE tokenizer.
 
     No begin or end token is counted, and nothing is truncated. A null or empty text has 0 of both.
-    Repeated rows are counted alike, and the added columns replace those of the same name.
+    Repeated rows are counted alike, and the added columns replace those of the same name. A text
+    of any length is counted whole, and an empty table stays empty.
     """
     counter = per_worker(docs.sparkSession, merge_rules(tokenizer_path), TokenCounter)
 

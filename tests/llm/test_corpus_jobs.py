@@ -10,9 +10,11 @@ import pytest
 import corpus_pipeline
 from snapdrift.llm import queries
 from snapdrift.llm.infilling import fill_in_middle
+from snapdrift.llm.jaccard_join import near_duplicate_groups
 from snapdrift.llm.languages.identification import LanguageModel, identify_languages
 from snapdrift.llm.languages.ngrams import NGrams
 from snapdrift.llm.line_dedup import remove_boilerplate_lines
+from snapdrift.llm.mixing import assign_copies, cyclic_weights, document_sizes
 from snapdrift.llm.quality import judge_quality
 from snapdrift.llm.secret_scan import scan_for_secrets
 from snapdrift.llm.token_counts import count_tokens
@@ -45,6 +47,7 @@ def data_dir(spark, tmp_path) -> str:
 def awkward(spark):
     rows = [(number, text, None) for number, text in enumerate(ODD_TEXTS)]
     rows += [(20, prose(1, 30), "a")] * 2 + [(None, prose(2, 30), "b"), (None, None, None)]
+    rows += [(21, prose(3, 120_000), "a")]
     return with_clashes(table(spark, rows))
 
 
@@ -76,6 +79,12 @@ def test_an_operator_passes_other_columns_through(awkward, operator):
     assert operator(awkward.where("doc_id < 0")).collect() == []
 
 
+def test_empty_tables_give_no_groups_and_no_copies(spark):
+    nothing = table(spark, [])
+    assert near_duplicate_groups(nothing).isEmpty()
+    assert assign_copies(document_sizes(nothing), cyclic_weights([1])).isEmpty()
+
+
 @pytest.mark.parametrize("name", ROW_OPERATORS)
 def test_a_row_operator_runs_once_and_shuffles_nothing(spark, sample_dir, name):
     result = ROW_OPERATORS[name](queries.read_table(spark, sample_dir, "documents"))
@@ -92,7 +101,7 @@ def test_a_stage_takes_awkward_rows_and_no_rows(spark, data_dir, awkward, name,
         assert bag(result.select("doc_id")) == bag(awkward.select("doc_id"))
     else:
         assert result.dtypes == awkward.dtypes
-        assert set() < set(bag(result)) <= set(bag(awkward))
+        assert set(bag(awkward.where("doc_id = 21"))) <= set(bag(result)) <= set(bag(awkward))
     nothing = stage(spark, awkward.where("doc_id < 0"), data_dir)
     assert (nothing.columns, nothing.collect()) == (result.columns, [])
 

@@ -1,7 +1,11 @@
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from snapdrift.llm.line_dedup import line_occurrences, remove_boilerplate_lines, widespread_lines
 from tests.llm.corpus import in_order, table
+from tests.support import assert_rows
 
 
 def test_lines_go_by_their_sites_not_by_their_occurrences(spark):
@@ -28,6 +32,24 @@ def test_lines_go_by_their_sites_not_by_their_occurrences(spark):
     ]
 
 
+def test_random_texts_are_cleaned_as_by_counting_sites_in_sets(spark):
+    rng, sites = random.Random(5), defaultdict(set)
+    lines = ["", " ", *(f"{pad}line {number}{pad}" for number in range(150) for pad in ("", "\t"))]
+    rows = [
+        (number, "\n".join(rng.choices(lines, k=number % 9)), rng.choice([None, *"aaaaabcdefgh"]))
+        for number in range(300)
+    ]
+    for _, text, site in rows:
+        for line in filter(None, map(str.strip, text.split("\n"))):
+            sites[line].add(site)
+    expected = [
+        (number, "\n".join(line for line in text.split("\n") if len(sites[line.strip()]) < 5))
+        for number, text, _ in rows
+    ]
+    assert {4, 5} <= set(map(len, sites.values()))
+    assert_rows(remove_boilerplate_lines(table(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [10, *range(1_990, 2_010), 6_000]
     held = F.filter(F.lit(spreads), lambda spread: F.col("id") < spread).cast("array<string>")
