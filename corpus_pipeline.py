@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Every stage takes all that the one before it kept. All but the last return rows of `documents` with
-their columns unchanged, extra ones included, and an empty table stays empty throughout.
+their columns unchanged, extra ones included, and an empty table stays empty throughout. No stage
+shortens a text: however long it is, it is judged, and kept or dropped, as a whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
