@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.functions.columns import ColumnOrName, as_column, lookup, reused
+from snapdrift.functions.columns import ColumnOrName, as_column, entries, lookup, reused
 from snapdrift.functions.names import safe
 from snapdrift.functions.text import CRLF, fill, unless_blank
-from snapdrift.operators.joins import join_many_to_many
+from snapdrift.operators.joins import join_many_to_many, join_skewed
+from snapdrift.sources.scratch import materialize
 
 EXPORT, DRIFT_CHECK, OFF = "Export", "DriftCheck", "Off"
 MODES = (EXPORT, DRIFT_CHECK, OFF)
@@ -15,6 +16,7 @@ DEFAULT_ENVIRONMENT = "PROD"
 DEFAULT_MAX_ROWS = 10_000
 SERVER_ROOT = "_Server"
 FACT_SHEET = "database.json"
+FEW_TWINS = 8
 
 HEALTH_LEVELS = {"ok": "INFO", "absent": "WARN", "offline": "WARN", "failed": "ERROR"}
 
@@ -45,6 +47,21 @@ def server_profiles(servers: DataFrame) -> DataFrame:
     )
 
 
+def export_roots(servers: DataFrame) -> DataFrame:
+    """The `given_root` of each server that publishes or checks: its `ExportRoot`, if it has one."""
+    is_wanted = F.coalesce(_setting("ExportMode"), F.lit(EXPORT)).isin(EXPORT, DRIFT_CHECK)
+    given = F.trim(_setting("ExportRoot")).alias("given_root")
+    return servers.where(is_wanted).select("server_id", given).dropna()
+
+
+def with_mode(servers: DataFrame, mode: str) -> DataFrame:
+    """The servers, all with this `ExportMode` in place of their own."""
+    others = F.filter(entries("settings"), lambda entry: entry["setting_key"] != "ExportMode")
+    setting = F.struct(F.lit("ExportMode"), F.lit(mode), F.lit(None))
+    listed = F.array(setting).cast(servers.schema["settings"].dataType)
+    return servers.withColumn("settings", F.concat(others, listed))
+
+
 def active_targets(servers: DataFrame, sources: DataFrame) -> DataFrame:
     """The active sources with their `folder`, `environment`, `base_path` and `health`.
 
@@ -126,11 +143,16 @@ def twins(targets: DataFrame, prod: str = "PROD", test: str = "TEST") -> DataFra
 def twin_sides(pairs: DataFrame, rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """The rows of each pair's PROD side and of its TEST side, labelled with the pair.
 
-    For every key of the rows, `pairs` has the columns `prod_<key>` and `test_<key>`.
+    For every key of the rows, `pairs` has the columns `prod_<key>` and `test_<key>`. Rows are
+    copied once per twin, so the join is tiled as soon as any side has more than `FEW_TWINS`.
     """
+    pairs = materialize(pairs)
+    prod, test = (pairs.select(*(f"{end}_{key}" for key in keys)) for end in ("prod", "test"))
+    crowded = prod.union(test).groupBy(prod.columns).count().where(F.col("count") > FEW_TWINS)
+    join = join_skewed if crowded.isEmpty() else join_many_to_many
 
     def side(prefix: str) -> DataFrame:
         renamed = {key: f"{prefix}_{key}" for key in keys}
-        return rows.withColumnsRenamed(renamed).join(pairs, list(renamed.values()))
+        return join(rows.withColumnsRenamed(renamed), pairs, list(renamed.values()))
 
     return side("prod"), side("test")

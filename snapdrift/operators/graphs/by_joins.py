@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
-from snapdrift.operators.joins import join_skewed, union_all
+from snapdrift.operators.joins import join_many_to_many, join_skewed, union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.scratch import materialize
 
@@ -160,9 +160,9 @@ def reach(edges: DataFrame) -> DataFrame:
     while not (frontier := found[-1].where(F.col("distance") == covered)).isEmpty():
         known = union_all(found)
         onward, stride = (direct, 1) if covered < SINGLE_STEPS else (known, covered)
+        arrivals = frontier.select("graph", "src", F.col("dst").alias("via"))
         further = (
-            frontier.select("graph", "src", F.col("dst").alias("via"))
-            .join(onward.withColumnRenamed("src", "via"), ["graph", "via"])
+            join_many_to_many(arrivals, onward.withColumnRenamed("src", "via"), ["graph", "via"])
             .where(F.col("src") != F.col("dst"))
             .groupBy("graph", "src", "dst")
             .agg((F.min("distance") + covered).alias("distance"))

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 1_000
+from snapdrift.session import shuffle_partitions
+
+TILE_ROWS = 500
 
 # The key filter has at most this many 64-bit words. That makes it safe to broadcast whatever the
 # number of keys, and it passes about 5 % of other rows at 20 million keys.
@@ -70,15 +72,25 @@ def drop_few(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFra
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 
-    Spark judges skew by input size, so it would produce all of that output in one task. Here the
-    right rows of each key are dealt into tiles of about `TILE_ROWS`, and every tile is a join key
-    of its own. Keys with few rows have a single tile and cost nothing extra.
+    Spark judges skew by input size, so it would produce all of that output in one task. Here each
+    side's rows of a key are dealt into piles of about `TILE_ROWS`, and every two piles are a join
+    key of their own. Keys with few rows have a single tile, and none of their rows is copied.
     """
-    tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    dealt = join_skewed(right, tiles, on).withColumn(
-        "_tile", F.pmod(F.xxhash64(*right.columns), "_tiles")
-    )
-    repeated = join_skewed(left, tiles, on).withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    left_piles, right_piles = (
+        side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+        for side, name in ((left, "_n_left"), (right, "_n_right"))
     )
-    return repeated.join(dealt, [*on, "_tiles", "_tile"]).drop("_tiles", "_tile")
+    piles, tile = left_piles.join(right_piles, list(on)), [*on, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Given no number of partitions, Spark would merge the tiles again for being small.
+        return (
+            join_skewed(rows, piles, on)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"_n{own}"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
+            .drop("_n_left", "_n_right")
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    tiles = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile)
+    return tiles.drop("_left", "_right")
