@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapdrift.configdata.policy import config_tables
 from snapdrift.control.tables import open_fleet
 from snapdrift.control.targets import active_targets, twins
-from snapdrift.drift import compare, environments, explain, ownership
+from snapdrift.drift import compare, environments, explain, ownership, rollout
 from snapdrift.functions.columns import or_zero
 from snapdrift.plans.state import State
 from snapdrift.snapshot.deliveries import FILE
@@ -129,6 +129,18 @@ def compare_environments(
     return environments.compare_folders(State.open(spark, data_dir, out_dir, root).tree_digests())
 
 
+def rollout_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Show how far each change has come: stored for TEST, rolled out, promoted, and live in PROD.
+
+    `waiting_for` is the first place that the file's stored TEST text has not reached, and a drop
+    travels like any change. `in_order` is false where a later place has gone its own way.
+    """
+    state = State.open(spark, data_dir, out_dir, root)
+    return rollout.rollout_progress(state.tree_digests(), state.snapshot_digests())
+
+
 def diff_schemas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List how the tables and columns of each TEST database differ from its PROD twin's."""
     fleet, _ = open_fleet(spark, data_dir, out_dir)

@@ -184,3 +184,39 @@ def test_column_changes_are_traced_through_the_catalog_files(spark, fleet):
             (4, "dbo.t", "c", "added", None, "bit"),
         ],
     )
+
+
+def test_a_change_waits_for_the_first_place_that_it_has_not_reached(spark, fleet):
+    journeys = {
+        "done.sql": (["new\r\n", "new\n", "\ufeffnew\n", "new\r"], None, 1, True),
+        "written.sql": (["new", "old", "old", "old"], "test_snapshot", 2, True),
+        "views/tested.sql": (["new", "new", None, None], "prod_stored", 2, True),
+        "dropped.sql": ([None, None, None, "old"], "prod_snapshot", 2, True),
+        "untested.sql": (["new", "old", "new", "new"], "test_snapshot", 2, False),
+        "hotfix.sql": (["new", "new", "old", "fix"], "prod_stored", 3, False),
+        "empty.txt": (["", None, None, None], "test_snapshot", 2, True),
+    }
+    ignored = dict.fromkeys(["database.json", "notes.md"], (["a", "b", "c", "d"],))
+    for sub_path, (texts, *_) in (journeys | ignored).items():
+        for place, text in enumerate(texts):
+            add = fleet.delivered if place % 2 else fleet.stored
+            if text is not None:
+                add(f"Shop/{'TEST' if place < 2 else 'Prod'}/{sub_path}", text)
+    for server_id, text in ((2, "new"), (3, "new"), (4, "other")):
+        fleet.delivered("Shop/TEST/split.sql", text, server_id=server_id)
+    fleet.stored("SHOP/TEST/split.sql", "new")
+    fleet.delivered("Alone/PROD/a.sql", "x")
+    fleet.stored("Alone/TEST/a.sql", "y")
+
+    expected = [("shop", sub_path, *verdict) for sub_path, (_, *verdict) in journeys.items()]
+    expected.append(("shop", "split.sql", "test_snapshot", 3, False))
+    assert_rows(queries.rollout_status(spark, fleet.write()), expected)
+
+
+def test_a_database_with_many_twins_is_compared_with_each(spark, fleet):
+    for db_id in range(1, 12):
+        fleet.source(db_id, server_id=db_id, environment="PROD" if db_id == 1 else "TEST")
+        fleet.object(1, "U", "T", db_id=db_id)
+        fleet.column(1, 1, "Id", db_id=db_id, is_nullable=db_id % 2 == 0)
+    pairs = queries.diff_schemas(spark, fleet.write()).select("prod_db_id", "test_db_id")
+    assert_rows(pairs, [(1, db_id) for db_id in range(2, 12, 2)])
