@@ -14,9 +14,14 @@ from snapdrift.control.targets import DRIFT_CHECK
 from snapdrift.drift import sync
 from snapdrift.operators.documents import whole_hashes
 from snapdrift.plans import export, folder, reconfiguring, rendering, writer
-from snapdrift.plans.night import review_night, run_night
+from snapdrift.plans.changes import export_both_states
+from snapdrift.plans.night import review_night, run_night, run_night_in_folders
 from snapdrift.plans.state import State
+from snapdrift.plans.working_copies import WorkingCopies
 from snapdrift.snapshot.deliveries import SCOPE
+from snapdrift.sources.fleet import Fleet
+from snapdrift.sources.tree import OwnTree
+from snapdrift.sources.warehouse import Warehouse
 
 
 def export_run(
@@ -87,14 +92,71 @@ def sync_summary(
 
 
 def nightly_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, night: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    night: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Run a whole night: build each server's snapshot, then publish or check it.
 
-    A failed scope stops the second step of its own server, and of no other. Returns one summary
-    row per server.
+    A failed scope stops the second step of its own server, and of no other. That step works on the
+    stored tree or, given a `root`, on real files as `working_copy_night` does. Returns one summary
+    row per server. Its last three counts are null if a missing root could not be checked.
+    """
+    state = State.open(spark, data_dir, out_dir)
+    if root is None:
+        servers = run_night(state, night)
+    else:
+        _, servers = run_night_in_folders(state, WorkingCopies(state, root), night)
+    counts = (
+        F.when(F.col("second_step") == "none", 0).otherwise(F.col(name)).alias(name)
+        for name in ("n_written", "n_deleted", "n_drifted")
+    )
+    return servers.select(
+        *("server_id", "export_mode", "n_refreshed", "n_kept", "n_failed", "n_retired"),
+        *("second_step", *counts),
+    )
+
+
+def working_copy_night(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    night: str | None = None,
+    root: OwnTree | str | None = None,
+) -> DataFrame:
+    """Run a night that ends in the working copies, and give each server its counts and exit code.
+
+    Each server publishes into its `ExportRoot` or checks the files there, unless one `root` is
+    given for all. Every check sees the files as they were before any publishing, edits by hand
+    included. The code is 1 for an invalid mode, a failed scope, an unusable root or a check of a
+    missing one, and 2 if a check finds drift. The counts are null where there was no second step.
+
+    Files are deleted only from an `OwnTree`. Those that should go from a folder of yours are listed
+    in `obsolete_files`, and reported by every later run with this `out_dir` until they are gone.
+    """
+    state = State.open(spark, data_dir, out_dir)
+    _, servers = run_night_in_folders(state, WorkingCopies(state, root), night)
+    return servers.select(
+        "server_id",
+        "second_step",
+        (F.col("n_changed") + F.col("n_unchanged")).alias("n_compared"),
+        *("n_changed", "n_missing", "n_stored_only", "n_created", "n_deleted", "exit_code"),
+    )
+
+
+def database_change_export(
+    spark: SparkSession, data_dir: str, earlier_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show which files of a working copy the databases' changes since an earlier reading touch.
+
+    The tables in `earlier_dir` and then those in `data_dir` are published, by all servers, into a
+    new folder below `rehearsals`. Each path is added, deleted, shared by several publishers,
+    modified or unchanged. The snapshot and the stored tree at `out_dir` stay as they are.
     """
-    return run_night(State.open(spark, data_dir, out_dir), night)
+    rehearsal = Warehouse(spark, Warehouse(spark, out_dir).new_folder("rehearsals"))
+    return export_both_states(Fleet(spark, earlier_dir), Fleet(spark, data_dir), rehearsal)
 
 
 def night_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,6 +207,7 @@ def folder_sync(
 
     Without a `root`, the stored tree is laid out in a new folder, and obsolete files are deleted
     there. From your own `root` nothing is ever deleted: such files are listed in `obsolete_files`
-    for you to remove, those of a retired folder only once. The log goes to `folder_log`.
+    for you to remove, and count as stored only in every run with this `out_dir` until they are
+    gone. Each server's exit code goes to `folder_verdicts`, and the log to `folder_log`.
     """
     return folder.sync_folder(State.open(spark, data_dir, out_dir), root, mode)

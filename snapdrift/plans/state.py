@@ -2,27 +2,27 @@
 
 import datetime
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control.tables import open_fleet
 from snapdrift.drift import compare, ownership
-from snapdrift.functions.columns import or_zero
 from snapdrift.functions.paths import path_key
 from snapdrift.functions.times import utc_now
 from snapdrift.operators.documents import as_single_part, with_part_hashes
 from snapdrift.operators.joins import union_all
-from snapdrift.snapshot.deliveries import FILE, MANIFEST, as_snapshot_rows, current_rows
+from snapdrift.runs.order import OPENED_RUNS
+from snapdrift.snapshot.deliveries import FILE, as_snapshot_rows, current_rows
 from snapdrift.snapshot.table import SNAPSHOT, SnapshotTable
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.scratch import materialize
-from snapdrift.sources.tree import read_files, write_tree
+from snapdrift.sources.tree import OwnTree, list_tree, read_parts
 from snapdrift.sources.warehouse import ScopedTable, Warehouse
 
 STORED_TREE = "stored_tree"
-OPENED_RUNS, RUNS, NIGHTS = "opened_runs", "runs", "nights"
+RUNS, NIGHTS, FINISHED_NIGHTS = "runs", "nights", "finished_nights"
 EXPORT_LOG, PUBLISH_LOG, CHECK_LOG = "export_log", "publish_log", "check_log"
 FOLDER_LOG, LAKE_LOG = "folder_log", "lake_log"
 
@@ -39,12 +39,14 @@ class State:
 
     Each starts out as in the input tables, and is carried on in the warehouse from the first run
     that writes it. Files are held as parts; see `snapdrift.operators.documents`. If `other_tree` is
-    set, comparisons look at it instead of the stored tree.
+    set, comparisons look at it instead of the stored tree, and with a `snapshot_version` they see
+    the snapshot as it was then.
     """
 
     fleet: Fleet
     warehouse: Warehouse
     other_tree: DataFrame | None = None
+    snapshot_version: int | None = None
 
     @classmethod
     def open(
@@ -59,29 +61,18 @@ class State:
 
     def looking_at(self, root: str) -> "State":
         """This state, with the files that are now below a real folder as its tree."""
-        files = read_files(self.spark, root).withColumn("modified_at", utc_now())
+        files = read_parts(list_tree(self.spark, root)).withColumn("modified_at", utc_now())
         return replace(self, other_tree=as_tree_rows(files))
 
-    def after_reading(self, root: str) -> "State":
-        """Like `looking_at`, but read once and kept, so that the folder may change afterwards.
-
-        Only manifests keep their content. Each file gets the `file_hash` of its bytes instead.
-        """
-        manifests = self.snapshot().where(F.col("object_type") == MANIFEST).select(path_key())
-        content = F.when(ownership.could_be_manifest(manifests), F.col("content"))
-        files = self.looking_at(root).tree()
-        kept = files.withColumns({"file_hash": F.sha2("content", 256), "content": content})
-        return replace(self, other_tree=materialize(kept))
-
     @property
     def spark(self) -> SparkSession:
         return self.fleet.spark
 
-    @property
+    @cached_property
     def snapshot_table(self) -> SnapshotTable:
         return SnapshotTable(self.warehouse)
 
-    @property
+    @cached_property
     def tree_table(self) -> ScopedTable:
         return self.warehouse.scoped_table(STORED_TREE, ["path_key"])
 
@@ -90,11 +81,16 @@ class State:
         return self.warehouse.has(SNAPSHOT)
 
     def snapshot(self) -> DataFrame:
-        """The files of all servers. Rows may repeat while they come from the deliveries."""
+        """The files of all servers, with the runs that wrote them. Delivered rows may repeat."""
         if self.has_own_snapshot():
-            return self.snapshot_table.read()
+            return self.snapshot_table.read(as_of=self.snapshot_version)
         return current_rows(as_snapshot_rows(self.fleet.deliveries))
 
+    def snapshot_listing(self) -> DataFrame:
+        """The snapshot without its contents, and with the last run that refreshed each file."""
+        listing = self.snapshot().drop("content")
+        return self.snapshot_table.dated(listing) if self.has_own_snapshot() else listing
+
     def adopt_deliveries(self) -> None:
         """Start the warehouse's snapshot from the deliveries, unless it has one."""
         if not self.has_own_snapshot():
@@ -103,7 +99,7 @@ class State:
     def snapshot_digests(self) -> DataFrame:
         """The path and hash of each snapshot file."""
         if self.has_own_snapshot():
-            return compare.file_digests(self.snapshot())
+            return compare.file_digests(self.snapshot_listing())
         return current_rows(compare.file_digests(self.fleet.deliveries))
 
     def _has_input_tree(self) -> bool:
@@ -140,9 +136,13 @@ class State:
         expected = self.snapshot_digests()
         return compare.compare_files(expected, claimed, self.stored_hashes(), ["server_id"])
 
+    def own_checkout(self) -> OwnTree:
+        """Lay the stored tree out as real files in a new folder."""
+        return OwnTree(self.tree(), self.warehouse.new_folder("checkout"))
+
     def check_out(self) -> str:
-        """Lay the stored tree out as real files in a new folder, and return its root."""
-        return write_tree(self.tree(), self.warehouse.new_folder("checkout"))
+        """The root of a new `own_checkout`."""
+        return self.own_checkout().root
 
     def check_in(self, root: str) -> None:
         """Make a folder of real files, such as a working copy with edits, the stored tree."""
@@ -157,7 +157,7 @@ class State:
         if self.warehouse.has(RUNS):
             ends = self.warehouse.table(RUNS).read_all().select("run_id", "finished_at")
             own = own.join(ends, "run_id", "left")
-        return union_all([given, own]).select(*given.columns)
+        return union_all([given, own]).select(*given.columns, "after_run_id")
 
     def own_log(self) -> list[DataFrame]:
         """The log tables that jobs have written to the warehouse."""
@@ -168,10 +168,12 @@ class State:
         """All log rows."""
         return union_all([self.fleet.run_log, *self.own_log()])
 
-    def last_run_id(self) -> Column:
-        """The highest run id in use."""
-        used = self.runs().select("run_id").union(self.fleet.deliveries.select("run_id"))
-        return or_zero(used.agg(F.max("run_id")).scalar())
+    def known_runs(self) -> DataFrame:
+        """Every run that the run tables, the deliveries or the snapshot know of, with repeats."""
+        runs = [self.runs(), self.fleet.deliveries.select("server_id", "run_id")]
+        if self.has_own_snapshot():
+            runs.append(self.snapshot_table.scope_runs())
+        return union_all(runs)
 
     def _nights_in(self, name: str) -> list[str]:
         return [version.tag for version in self.warehouse.table(name).versions()]
@@ -182,7 +184,7 @@ class State:
 
     def did_both_steps(self, night: str | None) -> bool:
         """Whether a night has built its snapshot, and published and checked it."""
-        return all(night in self._nights_in(name) for name in (RUNS, PUBLISH_LOG, CHECK_LOG))
+        return night in self._nights_in(FINISHED_NIGHTS)
 
     def next_night(self, both_steps: bool = False) -> str:
         """The last night if it was stopped before the wanted steps were done, or else a new one.

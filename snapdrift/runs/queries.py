@@ -58,7 +58,7 @@ def source_outages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stale_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how old each active source's snapshot is, since failures keep old files silently."""
     state = State.open(spark, data_dir, out_dir)
-    return health.staleness(state.fleet.sources, state.snapshot(), state.runs())
+    return health.staleness(state.fleet.sources, state.snapshot_listing(), state.runs())
 
 
 def run_duration_outliers(

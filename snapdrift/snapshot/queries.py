@@ -66,7 +66,7 @@ def replace_scopes(
     if not state.has_own_snapshot():
         table.replace(snapshot_files(deliveries.where(~is_new)))
     previous, batch = table.read(), deliveries.where(is_new)
-    replaced = materialize(upkeep.arriving_scopes(previous, batch).where("is_newer"))
+    replaced = materialize(upkeep.arriving_scopes(table.scope_runs(), batch).where("is_newer"))
     if not replaced.isEmpty():
         table.replace(batch.join(replaced, DELIVERY, "left_semi").dropDuplicates(FILE))
 
@@ -78,7 +78,8 @@ def replace_scopes(
         .when(before["text_hash"] == after["text_hash"], "same")
         .otherwise("changed")
     )
-    versions = (file_digests(files).drop("path_key") for files in (previous, table.read()))
+    digests = (file_digests(files).drop("path_key") for files in (previous, table.read()))
+    versions = map(table.dated, digests)
     return diff.align(*versions, FILE).select(*FILE, effect.alias("effect"), "after.run_id")
 
 
@@ -96,7 +97,7 @@ def retire_inactive_scopes(
         F.max("run_id").alias("run_id"), F.count_distinct("file_path").alias("n_files")
     )
     is_retired = F.col("verdict").isin(*upkeep.RETIRED_VERDICTS)
-    scopes = materialize(upkeep.with_verdict(sizes, state.fleet.sources))
+    scopes = materialize(upkeep.with_verdict(table.dated(sizes), state.fleet.sources))
     retired = scopes.where(is_retired)
     if not state.has_own_snapshot():
         table.replace(files.join(retired, SCOPE, "left_anti").dropDuplicates(FILE))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdrift.operators.joins import join_skewed
+from snapdrift.runs.order import OPENED_RUNS
 from snapdrift.snapshot.deliveries import DELIVERY, SCOPE, as_snapshot_rows, newest_runs
 from snapdrift.sources.warehouse import ScopedTable, Warehouse
 
@@ -10,35 +12,43 @@ SNAPSHOT = "snapshot"
 
 
 class SnapshotTable(ScopedTable):
-    """The files of all scopes, in parts.
+    """The files of all scopes, in parts, each with the run that wrote it.
 
     A scope is written only when its files change. A run that finds them as they were just confirms
-    the scope in `snapshot_runs`, and its files then read as that run's.
+    them in `snapshot_runs`. That is joined only to rows without contents, by `dated`.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.table(SNAPSHOT), SCOPE)
         self._confirmed = warehouse.table("snapshot_runs")
+        self._night_runs = warehouse.table(OPENED_RUNS)
 
     def replace(
         self, rows: DataFrame, scopes: DataFrame | None = None, tag: str | None = None
     ) -> DataFrame:
         return super().replace(as_snapshot_rows(rows), scopes, tag)
 
-    def read(self, scopes: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        files = super().read(scopes, as_of)
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Narrow rows about this table's files, with the last run that wrote or confirmed them."""
         if not self._confirmed.versions():
-            return files
-        confirmed = self._confirmed.read().withColumnRenamed("run_id", "confirmed_by")
-        run_id = F.greatest("run_id", "confirmed_by")
-        dated = files.join(confirmed, SCOPE, "left").withColumn("run_id", run_id)
-        return dated.select(files.columns)
-
-    def confirm(self, deliveries: DataFrame, tag: str) -> None:
-        """Record that these runs gave their scopes the files that the table now holds."""
-        runs = deliveries.select(*DELIVERY)
+            return rows
+        joined = join_skewed(rows, self._confirmed.read(), DELIVERY, "left")
+        run_id = F.coalesce("confirmed_by", "run_id")
+        return joined.withColumn("run_id", run_id).select(rows.columns)
+
+    def scope_runs(self) -> DataFrame:
+        """Each scope's last `run_id`, with its `after_run_id` if a night opened that run."""
+        runs = self.dated(newest_runs(self.read()))
+        if not self._night_runs.versions():
+            return runs
+        nights = self._night_runs.read_all().select("server_id", "run_id", "after_run_id")
+        return runs.join(nights, ["server_id", "run_id"], "left")
+
+    def confirm(self, scopes: DataFrame, tag: str) -> None:
+        """Record that each scope's `run_id` rendered what is still held from `held_run_id`."""
+        runs = scopes.selectExpr(*SCOPE, "held_run_id AS run_id", "run_id AS confirmed_by")
         if self._confirmed.versions():
-            runs = newest_runs(runs.unionByName(self._confirmed.read()))
+            runs = runs.unionByName(self._confirmed.read().join(scopes, SCOPE, "left_anti"))
         self._confirmed.write(runs, tag)
 
     def is_confirmed(self, tag: str) -> bool:

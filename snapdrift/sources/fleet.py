@@ -12,6 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows. The limit lets Spark see that, and plan nothing for it."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def _table(name: str) -> cached_property[DataFrame]:
     def read(fleet: "Fleet") -> DataFrame:
         return fleet.spark.read.schema(SCHEMAS[name]).parquet(table_path(fleet.data_dir, name))

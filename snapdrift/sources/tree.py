@@ -2,15 +2,21 @@
 
 Spark's file sources choose their own file names, and skip empty files and names that start with
 `_` or `.`. A stored tree needs all of those, so this module uses Arrow's file systems instead.
+A file is named by the URI of its `root` and its relative `file_path`.
 """
 
+import hashlib
+import io
+import posixpath
 import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from functools import cache
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.functions.paths import ancestors, directory
-from snapdrift.functions.text import BOM, without_bom
+from snapdrift.functions.text import BOM, text_if, without_bom
 from snapdrift.functions.workers import send_with_tasks
+from snapdrift.operators import documents
 from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.folders import exists, full_uri
@@ -34,6 +41,7 @@ MAX_SEGMENT_BYTES = 200
 LISTING_BUDGET = 20_000
 _BATCH_BYTES = 32 << 20
 _UNFINISHED = ".snapdrift-unfinished"
+_FILE = "root string, file_path string"
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -41,9 +49,38 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def spread(df: DataFrame, column: str) -> DataFrame:
+def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out evenly, for work that depends on their number rather than on their size."""
-    return df.repartition(shuffle_partitions(df.sparkSession), column)
+    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+
+
+def locate_roots(roots: DataFrame, min_length: int) -> DataFrame:
+    """For each distinct `given_root`, the URI as `root`, and whether that `root_exists`.
+
+    Left out are those that are no absolute path or URI which executors can reach, that are a file,
+    or whose path has fewer than `min_length` characters.
+    """
+    top = full_uri(roots.sparkSession, "/").removesuffix("/")
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for [given] in _rows_of(batches):
+            is_path = re.match("/[^/]", given)
+            uri = top + quote(posixpath.normpath(given)) if is_path else given.rstrip("/")
+            try:
+                file_system, path = open_file_system(uri)
+                entry = file_system.get_file_info(path)
+            except (pa.ArrowException, OSError):
+                continue
+            if len(posixpath.normpath(path)) >= min_length and uri[0] != "/" and not entry.is_file:
+                row = [given], [uri], [entry.type == fs.FileType.Directory]
+                yield pa.record_batch(list(row), ["given_root", "root", "root_exists"])
+
+    distinct = spread(roots.select("given_root").distinct(), "given_root")
+    return distinct.mapInArrow(locate, "given_root string, root string, root_exists boolean")
 
 
 def is_storable_path() -> Column:
@@ -73,20 +110,17 @@ def _in_tasks(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None])
     rows.mapInArrow(run, "file_path string").write.format("noop").mode("append").save()
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Create or overwrite files below a root, given whole or in parts and with storable paths.
+def write_files(files: DataFrame) -> None:
+    """Create or overwrite files with storable paths, given whole or in parts that may be repeated.
 
     Each file is written under a passing name and then renamed, so a task that is lost or run twice
     never leaves half a file. A folder that is a link to somewhere outside the root fails the job.
     """
-    uri = full_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
-        file_system, base = open_file_system(uri)
-        parts = chain.from_iterable(
-            zip(batch["file_path"].to_pylist(), batch["content"]) for batch in batches
-        )
-        for path, own_parts in groupby(parts, key=itemgetter(0)):
+        opened = cache(open_file_system)
+        for (root, path), parts in groupby(_rows_of(batches), key=itemgetter(0, 1)):
+            file_system, base = opened(root)
             folder = f"{base}/{path}".rpartition("/")[0]
             if file_system.type_name == "local":
                 if not Path(folder).resolve().is_relative_to(Path(base).resolve()):
@@ -94,12 +128,13 @@ def write_files(files: DataFrame, root: str) -> None:
             file_system.create_dir(folder)
             unfinished = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
             with file_system.open_output_stream(unfinished, compression=None) as stream:
-                for _, content in own_parts:
-                    stream.write(content.as_buffer())
+                for _, copies in groupby(parts, key=itemgetter(2)):
+                    stream.write(next(copies)[-1])
             file_system.move(unfinished, f"{base}/{path}")
 
-    order = [name for name in ("file_path", "part_no") if name in files.columns]
-    rows = spread(files.select(*order, "content"), "file_path")
+    order = ["root", "file_path", "part_no"]
+    parts = files if "part_no" in files.columns else documents.as_single_part(files)
+    rows = spread(parts.select(*order, F.col("content").cast("binary")), "root", "file_path")
     _in_tasks(rows.sortWithinPartitions(*order), write)
 
 
@@ -118,7 +153,7 @@ class OwnTree:
             raise FileExistsError(f"{folder} already exists.")
         self.root = f"{folder}/tree"
         create_folder(spark, self.root)
-        write_files(storable_files(files), self.root)
+        write_files(storable_files(files).withColumn("root", F.lit(full_uri(spark, self.root))))
         file_system, base = open_file_system(full_uri(spark, folder))
         file_system.open_output_stream(f"{base}/_SUCCESS").close()
 
@@ -172,62 +207,98 @@ def _descend(file_system: fs.FileSystem, paths: list[str]) -> list[fs.FileInfo]:
     return [*files, *pending]
 
 
-def list_tree(spark: SparkSession, root: str, start: list[str] | None = None) -> DataFrame:
-    """The relative `file_path` of every file below the root, or below its `start` entries.
+def list_trees(starts: DataFrame) -> DataFrame:
+    """The `root` and `file_path` of every file at or below the given ones, which need not exist.
 
     Folders are listed in passes, each spread over the cluster, so no task walks a whole tree.
     """
-    uri = full_uri(spark, root)
-    if not exists(spark, root):
-        raise FileNotFoundError(f"{root} does not exist.")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_file_system(uri)
-        schema = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_()})
+        schema = pa.schema({"root": pa.string(), "file_path": pa.string(), "is_folder": pa.bool_()})
         for batch in batches:
-            paths = [f"{base}/{path}".rstrip("/") for path in batch["file_path"].to_pylist()]
-            listed = _descend(file_system, paths)
-            relative = [entry.path.removeprefix(f"{base}/") for entry in listed]
-            yield pa.record_batch([relative, [not entry.is_file for entry in listed]], schema)
-
-    pending = spark.range(1).select(F.explode(F.lit(start or [""])).alias("file_path")).coalesce(1)
-    passes = []
+            for root, own in groupby(sorted(_rows_of([batch])), key=itemgetter(0)):
+                file_system, base = open_file_system(root)
+                listed = _descend(file_system, [f"{base}/{path}".rstrip("/") for _, path in own])
+                relative = [entry.path.removeprefix(f"{base}/") for entry in listed]
+                is_folder = [not entry.is_file for entry in listed]
+                yield pa.record_batch([[root] * len(listed), relative, is_folder], schema)
+
+    pending, passes = starts.select("root", "file_path"), []
     while True:
-        listed = materialize(pending.mapInArrow(walk, "file_path string, is_folder boolean"))
+        listed = materialize(pending.mapInArrow(walk, f"{_FILE}, is_folder boolean"))
         passes.append(listed)
         if listed.where("is_folder").isEmpty():
-            return union_all(passes).where(~F.col("is_folder")).select("file_path")
-        pending = spread(listed.where("is_folder"), "file_path")
+            return union_all(passes).where(~F.col("is_folder")).drop("is_folder")
+        pending = spread(listed.where("is_folder").drop("is_folder"), "root", "file_path")
+
 
+def list_tree(spark: SparkSession, root: str, start: list[str] | None = None) -> DataFrame:
+    """As `list_trees`, for one root that must exist, or for its `start` entries."""
+    if not exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist.")
+    starts = {"root": F.lit(full_uri(spark, root)), "file_path": F.explode(F.lit(start or [""]))}
+    return list_trees(spark.range(1, numPartitions=1).withColumns(starts))
+
+
+def _pieces(stream: pa.NativeFile, n_lines: int | None) -> Iterator[bytes]:
+    """A file's bytes, cut after every `n_lines` lines of any ending; one piece even if empty."""
+    if n_lines is None or stream.size() <= n_lines:
+        yield stream.read()
+        return
+    # In this encoding every byte is a character, so nothing is changed on the way.
+    lines = io.TextIOWrapper(io.BufferedReader(stream, 1 << 20), "latin-1", newline="")
+    while piece := "".join(islice(lines, n_lines)):
+        yield piece.encode("latin-1")
+
+
+def _read(listed: DataFrame, n_lines: int | None) -> DataFrame:
+    def pieces(files: Iterator[tuple]) -> Iterator[tuple]:
+        opened = cache(open_file_system)
+        for root, path in files:
+            (file_system, base), digest = opened(root), hashlib.sha256()
+            with file_system.open_input_file(f"{base}/{path}") as stream:
+                for part_no, data in enumerate(_pieces(stream, n_lines)):
+                    digest.update(data)
+                    yield root, path, part_no, digest.hexdigest(), data
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below the root: its `file_path`, and its `content` byte for byte."""
-    uri = full_uri(spark, root)
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_file_system(uri)
-        paths, contents, size = [], [], 0
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with file_system.open_input_file(f"{base}/{path}") as stream:
-                contents.append(stream.read())
-            paths.append(path)
-            size += len(path) + len(contents[-1])
+        rows, size = [], 0
+        for row in pieces(_rows_of(batches)):
+            rows.append(row)
+            size += len(row[-1]) + MAX_PATH_BYTES
             if size >= _BATCH_BYTES:
-                yield pa.record_batch({"file_path": paths, "bytes": contents})
-                paths, contents, size = [], [], 0
-        if paths:
-            yield pa.record_batch({"file_path": paths, "bytes": contents})
+                yield as_batch(rows)
+                rows, size = [], 0
+        if rows:
+            yield as_batch(rows)
 
+    names = ["root", "file_path", "part_no", "hash_so_far", "content"]
     return (
-        spread(list_tree(spark, root), "file_path")
-        .mapInArrow(read, "file_path string, bytes binary")
-        .select("file_path", F.col("bytes").cast("string").alias("content"))
+        spread(listed.select("root", "file_path"), "root", "file_path")
+        .mapInArrow(read, f"{_FILE}, part_no bigint, hash_so_far string, content binary")
+        .withColumn("part_no", F.col("part_no").cast("int"))
+        .withColumn("content", F.col("content").cast("string"))
     )
 
 
+def read_parts(listed: DataFrame) -> DataFrame:
+    """The listed files byte for byte, as the parts of `documents`, so that none is held whole.
+
+    A part has its `part_hashes`, and as `hash_so_far` the SHA-256 of its file's bytes up to its
+    end.
+    """
+    # Only the file's first character can be a byte order mark, so later parts get one to lose.
+    marked = F.concat(text_if(F.col("part_no") > 0, BOM), "content")
+    parts = _read(listed, documents.PART_LINES)
+    return parts.withColumn("part_hashes", documents.part_hashes(marked))
+
+
 def read_artifact_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below the root: `file_path`, `n_bytes`, `has_bom`, and `content` without it."""
-    return read_files(spark, root).select(
+    return _read(list_tree(spark, root), n_lines=None).select(
         "file_path",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.col("content").startswith(BOM).alias("has_bom"),

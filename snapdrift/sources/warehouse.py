@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapdrift.operators.joins import join_few
+from snapdrift.operators.joins import drop_few, join_few
 from snapdrift.operators.ordering import sort_evenly
 from snapdrift.sources import folders
 from snapdrift.sources.scratch import scratch_path
@@ -26,6 +26,8 @@ _TAG = re.compile(r"[\w.-]+")
 _MERGED_TAG = re.compile(r"merged-from-(\d+)-tier-(\d+)")
 
 MERGE_FAN_IN = 8
+# Up to so many keys of outdated scopes are sent to every task that reads their table.
+MAX_BROADCAST_KEYS = 500_000
 
 
 class Version(NamedTuple):
@@ -177,12 +179,13 @@ class ScopedTable(_MergingTable):
     """A table in which a write replaces some scopes whole and leaves the others untouched.
 
     A write costs only as much as the scopes it replaces. Readers take each scope from the newest
-    version that names it.
+    version that names it, and the rows that they get pass no shuffle on the way.
     """
 
     def __init__(self, log: VersionedTable, scope: Sequence[str]):
         super().__init__(log)
         self._scope = list(scope)
+        self._n_outdated: dict[tuple[Version, ...], int] = {}
 
     def replace(
         self, rows: DataFrame, scopes: DataFrame | None = None, tag: str | None = None
@@ -210,14 +213,23 @@ class ScopedTable(_MergingTable):
         return self._rows(entries)
 
     def _newest(self, versions: Sequence[Version]) -> DataFrame:
-        """The entries that count. Only the writes after the oldest, the small ones, are grouped."""
+        """The entries that count. Which do not is told from the keys of the later, small writes."""
         entries = self._log.read_versions(versions)
         if len(versions) == 1:
             return entries
-        later = self._log.read_versions(versions[1:])
-        replaced = later.groupBy(*self._scope).agg(F.max("_version").alias("_newest"))
-        is_current = F.coalesce(F.col("_version") == F.col("_newest"), F.lit(True))
-        return entries.join(replaced, self._scope, "left").where(is_current).select(entries.columns)
+        oldest, numbers = F.lit(versions[0].number), F.collect_set("_version")
+        earlier = F.array_append(F.array_remove(numbers, F.max("_version")), oldest)
+        outdated = (
+            self._log.read_versions(versions[1:])
+            .groupBy(*self._scope)
+            .agg(F.explode(earlier).alias("_write"))
+        )
+        if tuple(versions) not in self._n_outdated:
+            self._n_outdated[tuple(versions)] = outdated.count()
+        keyed = entries.withColumn("_write", F.greatest("_version", oldest))
+        if self._n_outdated[tuple(versions)] > MAX_BROADCAST_KEYS:
+            return drop_few(keyed, outdated, outdated.columns).select(entries.columns)
+        return keyed.join(F.broadcast(outdated), outdated.columns, "anti").select(entries.columns)
 
     def _merged(self, versions: Sequence[Version], has_older: bool) -> DataFrame:
         # That a scope was emptied must be remembered for as long as older rows of it remain.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdrift.drift import compare
 from snapdrift.functions.paths import has_export_extension, leading_folder
 from snapdrift.functions.text import fill
-from snapdrift.operators.joins import join_skewed
+from snapdrift.operators.joins import join_few, join_many_to_many, join_skewed
 from snapdrift.snapshot import history, upkeep
 from snapdrift.snapshot.deliveries import (
     DELIVERY,
@@ -38,11 +38,14 @@ class LiveSnapshot:
         if not self.table.n_versions():
             self.table.replace(snapshot_files(arrived), tag=tag)
             return
-        # Files from before the batch's oldest run are replaced in any case, and need not be read.
-        [oldest_run] = batch.agg(F.min("run_id")).first()
-        rivals = self.table.read().where(F.col("run_id") >= F.lit(oldest_run))
-        scopes = materialize(upkeep.arriving_scopes(rivals, batch))
-        files = rivals.unionByName(arrived).join(scopes, DELIVERY, "left_semi")
+        scopes = materialize(upkeep.arriving_scopes(self.table.scope_runs(), batch))
+        files = join_skewed(arrived, scopes, DELIVERY, "left_semi")
+        continued = scopes.where(~F.col("is_newer")).select(*DELIVERY)
+        first_run, last_run = continued.agg(F.min("run_id"), F.max("run_id")).first()
+        if first_run is not None:
+            # Stored contents are read only for deliveries that began in an earlier batch.
+            recent = self.table.read().where(F.col("run_id").between(first_run, last_run))
+            files = files.unionByName(join_few(recent, continued, DELIVERY))
         self.table.replace(files.dropDuplicates([*FILE, "part_no"]), tag=tag)
 
 
@@ -74,12 +77,11 @@ class DriftFindings:
         folder = leading_folder("path_key")
         in_jobs = F.col("path_key").startswith(fill("{}/jobs/", folder))
         claimable = self._stored.where(has_export_extension("path_key") & ~in_jobs)
-        claimed = (
-            expected.select(*DELIVERY, folder.alias("folder"))
-            .distinct()
-            .join(claimable.select("path_key", folder.alias("folder")), "folder")
-            .drop("folder")
-        )
+        claimed = join_many_to_many(
+            expected.select(*DELIVERY, folder.alias("folder")).distinct(),
+            claimable.select("path_key", folder.alias("folder")),
+            ["folder"],
+        ).drop("folder")
         statuses = compare.compare_files(expected, claimed, self._stored, owner=DELIVERY)
         self.table.replace(statuses.where(F.col("status") != compare.UNCHANGED), touched, tag)
 

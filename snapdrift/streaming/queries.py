@@ -14,7 +14,7 @@ from snapdrift.operators.documents import text_hashes
 from snapdrift.plans.state import State
 from snapdrift.snapshot.deliveries import FILE
 from snapdrift.sources.fleet import Fleet
-from snapdrift.sources.warehouse import Warehouse
+from snapdrift.sources.warehouse import ScopedTable, Warehouse
 from snapdrift.streaming import runner
 from snapdrift.streaming.deliveries import ChangeFeed, DriftFindings, LiveSnapshot
 from snapdrift.streaming.log import HealthBoard, Incidents
@@ -27,22 +27,26 @@ def _catch_up(
     out_dir: str | None,
     batch_bytes: int,
     open_maintainer: Callable[[Warehouse], runner.Maintainer],
-) -> DataFrame:
+) -> ScopedTable:
     warehouse = Warehouse(fleet.spark, out_dir, sole_writer=True)
     maintainer = open_maintainer(warehouse)
     stream = runner.table_stream(fleet, source, warehouse, batch_bytes)
     runner.start(stream, maintainer, warehouse).awaitTermination()
     if not maintainer.table.n_versions():
         maintainer.absorb(getattr(fleet, source).limit(0), "empty")
-    return maintainer.table.read()
+    return maintainer.table
 
 
 def stream_snapshot_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep the `snapshot` current as deliveries arrive, unharmed by late or repeated ones."""
+    """Keep the `snapshot` current as deliveries arrive, unharmed by late or repeated ones.
+
+    Nights may write the same table. A delivery of a run that a night did not yet know of replaces
+    what that night rendered, and one of an earlier run is late.
+    """
     snapshot = _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, LiveSnapshot)
-    return text_hashes(snapshot, [*FILE, "run_id", "object_type"])
+    return snapshot.dated(text_hashes(snapshot.read(), [*FILE, "run_id", "object_type"]))
 
 
 def stream_drift_check(
@@ -51,25 +55,25 @@ def stream_drift_check(
     """Check each database delivery against the stored tree as it arrives."""
     state = State.open(spark, data_dir, out_dir)
     findings = partial(DriftFindings, stored_hashes=state.stored_hashes())
-    return _catch_up(state.fleet, "deliveries", out_dir, batch_bytes, findings)
+    return _catch_up(state.fleet, "deliveries", out_dir, batch_bytes, findings).read()
 
 
 def stream_artifact_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a feed of what each delivery changed, corrected when an older one arrives late."""
-    return _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, ChangeFeed)
+    return _catch_up(Fleet(spark, data_dir), "deliveries", out_dir, batch_bytes, ChangeFeed).read()
 
 
 def stream_source_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a live board of each database's last attempt, last success and failures since."""
-    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, HealthBoard)
+    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, HealthBoard).read()
 
 
 def stream_log_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Group each server's warnings and errors into incidents as they stream in."""
-    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, Incidents)
+    return _catch_up(Fleet(spark, data_dir), "run_log", out_dir, batch_bytes, Incidents).read()

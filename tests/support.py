@@ -62,3 +62,9 @@ def assert_agrees_with_sql(spark: SparkSession, job: Callable, data_dir: str) ->
 def by_key(df: DataFrame, key: str, value: str) -> dict:
     """Two columns as a dictionary."""
     return dict(df.select(key, value).collect())
+
+
+def files_below(root: Path) -> dict[str, str]:
+    """The text of every file below a folder, by its relative path."""
+    files = (path for path in root.rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}

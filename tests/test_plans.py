@@ -1,6 +1,7 @@
 """The shape of the physical plans when nothing is small enough to broadcast."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pytest
@@ -11,11 +12,14 @@ from snapdrift.control.targets import server_profiles
 from snapdrift.drift import queries as drift
 from snapdrift.jobs import all_jobs
 from snapdrift.operators import joins, masking
+from snapdrift.operators.graphs import by_joins
 from snapdrift.plans.rendering import Renderer, scope_sources
 from snapdrift.runs.queries import latest_run_gate
 from snapdrift.snapshot.queries import fingerprint_artifacts
+from snapdrift.snapshot.table import SnapshotTable
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -23,15 +27,20 @@ def static_plans(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
 
 
-def operators(df: DataFrame) -> Iterator[tuple[str, list[str]]]:
-    """The name and output columns of every operator in the plan."""
+def nodes(df: DataFrame) -> Iterator:
+    """Every operator in the plan."""
     pending = [df._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
-        yield node.nodeName().strip(), list(node.schema().fieldNames())
+        yield node
         pending += [node.children().apply(index) for index in range(node.children().size())]
 
 
+def operators(df: DataFrame) -> Iterator[tuple[str, list[str]]]:
+    """The name and output columns of every operator in the plan."""
+    return ((node.nodeName().strip(), list(node.schema().fieldNames())) for node in nodes(df))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -89,6 +98,53 @@ def test_unready_databases_are_left_out_before_anything_is_rendered(spark, fleet
         assert max(row_counts) == 1
 
 
+@pytest.mark.parametrize(("max_keys", "n_shuffled"), [(100, 0), (0, 40)])
+def test_reading_the_snapshot_shuffles_no_content_that_counts(
+    spark, warehouse, static_plans, monkeypatch, max_keys, n_shuffled
+):
+    monkeypatch.setattr("snapdrift.sources.warehouse.MAX_BROADCAST_KEYS", max_keys)
+
+    def delivered(n_scopes: int, run_id: int) -> DataFrame:
+        return spark.range(10 * n_scopes).selectExpr(
+            *("1L AS server_id", "string(id div 10) AS scope_name", f"{run_id}L AS run_id"),
+            *("string(id) AS file_path", "'Table' AS object_type", f"'{run_id}' AS content"),
+        )
+
+    table = SnapshotTable(warehouse)
+    for run_id, n_scopes in enumerate([500, 3, 1], start=1):
+        table.replace(delivered(n_scopes, run_id))
+    unchanged = delivered(10, 9).dropDuplicates(["scope_name"])
+    table.confirm(unchanged.withColumn("held_run_id", F.lit(1).cast("long")), "night")
+
+    files = table.read()
+    assert Counter(row.content for row in files.collect()) == {"1": 4_970, "2": 20, "3": 10}
+    exchanges = (node for node in nodes(files) if node.nodeName() == "Exchange")
+    wide = (node for node in exchanges if "content" in node.schema().fieldNames())
+    # With too many keys to broadcast, just the 40 replaced rows are shuffled.
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide) == n_shuffled
+    run_ids = table.dated(files.drop("content")).groupBy("run_id").count()
+    assert_rows(run_ids, [(1, 4_900), (9, 70), (2, 20), (3, 10)])
+
+
+def test_the_pairs_of_a_hub_come_from_several_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
+    monkeypatch.setattr(joins, "TILE_ROWS", 50)
+    made = []
+
+    def recorded(*arguments) -> DataFrame:
+        made.append(joins.join_many_to_many(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(by_joins, "join_many_to_many", recorded)
+    ends = ("if(id <= 300, id, 0) AS src", "if(id > 300, id, 0) AS dst")
+    reached = by_joins.reach(materialize(spark.range(1, 601).selectExpr("1 AS graph", *ends)))
+
+    counts = reached.groupBy("n_direct", "n_total", "max_distance").count()
+    assert_rows(counts, [(1, 301, 2, 300), (300, 300, 1, 1)])
+    per_task = [row[1] for row in made[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 300 and max(per_task) < sum(per_task) / 3
+
+
 def test_the_newest_runs_are_picked_before_the_shuffle(spark, sample_dir, static_plans):
     names = [name for name, _ in operators(latest_run_gate(spark, sample_dir))]
     assert names.count("WindowGroupLimit") == 2

@@ -1,11 +1,14 @@
 """Versioned tables, scratch space, text files and file trees."""
 
+import hashlib
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from snapdrift.operators import documents
 from snapdrift.sources import scratch, text_files, tree
 from snapdrift.sources.warehouse import Warehouse
 from tests.support import assert_rows, by_key
@@ -113,3 +116,18 @@ def test_a_tree_holds_any_name_and_nothing_escapes_it(spark, tmp_path, monkeypat
     assert on_disk == {Path(root, name) for name in stored} | {folder / "_SUCCESS"}
     with pytest.raises(FileExistsError):
         tree.write_tree(files, str(folder))
+
+
+def test_files_are_read_in_parts_that_compare_like_the_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "PART_LINES", 2)
+    texts = ["", "a", "a\nb\n", "\ufeffé\r\n\r\n\ufeffb\rc\r\n\x85\x0c\n\nend", "\n" * 5]
+    files = spark.createDataFrame(list(zip("abcde", texts)), "file_path string, content string")
+
+    parts = tree.read_parts(tree.list_tree(spark, tree.write_tree(files, f"{tmp_path}/files")))
+
+    rows = sorted(parts.collect(), key=lambda row: row.part_no)
+    for whole in documents.with_part_hashes(files).collect():
+        own = [row for row in rows if row.file_path == whole.file_path]
+        assert "".join(row.content for row in own) == whole.content
+        assert [row.part_hashes for row in own] == re.findall(".{64}", whole.part_hashes)
+        assert own[-1].hash_so_far == hashlib.sha256(whole.content.encode()).hexdigest()
