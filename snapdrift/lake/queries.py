@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdrift.control.targets import DEFAULT_MAX_ROWS
-from snapdrift.lake import export, harvest, scripts
+from snapdrift.lake import export, harvest, replay, scripts
 from snapdrift.lake.export import Policy
-from snapdrift.lake.specs import read_registry
+from snapdrift.lake.specs import Registry, read_registry
 from snapdrift.operators.joins import union_all
 from snapdrift.plans.state import LAKE_LOG, State
 from snapdrift.runs.log import BUILDER, WARN, log_rows
 from snapdrift.session import concurrently
-from snapdrift.sources import folders, text_files
+from snapdrift.sources import folders, text_files, tree
 from snapdrift.sources.fleet import table_path
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse, marked_writer
@@ -157,6 +157,30 @@ def data_script(
     return export.reload_script(rows, table, policies[table])
 
 
+def _export_lake(
+    state: State,
+    registry: Registry,
+    server_id: int,
+    folder: str,
+    defined: Sequence[str] | None = None,
+) -> DataFrame:
+    stored = scripts.store_scripts(state, registry.policies, server_id, folder, defined)
+    messages = F.explode(F.lit(scripts.warnings(registry)).cast("array<string>"))
+    warnings = state.spark.range(server_id, server_id + 1, numPartitions=1).select(
+        F.col("id").alias("server_id"), messages.alias("message")
+    )
+    state.warehouse.table(LAKE_LOG).write(log_rows(warnings, BUILDER, F.lit(WARN)))
+    return stored
+
+
+def _open_state(spark: SparkSession, data_dir: str, out_dir: str | None) -> State:
+    """The state at `out_dir`, whose snapshot has the databases' files if any were delivered."""
+    state = State.open(spark, data_dir, out_dir)
+    if out_dir and folders.exists(spark, table_path(data_dir, "deliveries")):
+        state.adopt_deliveries()
+    return state
+
+
 def registered_lake_export(
     spark: SparkSession,
     data_dir: str,
@@ -173,11 +197,42 @@ def registered_lake_export(
     warnings to `lake_log`.
     """
     registry = read_registry(spark, data_dir, specs)
-    state = State.open(spark, data_dir, out_dir)
-    if out_dir and folders.exists(spark, table_path(data_dir, "deliveries")):
-        state.adopt_deliveries()
-    stored = scripts.store_scripts(state, registry.policies, server_id, folder)
-    messages = [(server_id, message) for message in scripts.warnings(registry)]
-    warnings = spark.createDataFrame(messages, "server_id bigint, message string").coalesce(1)
-    state.warehouse.table(LAKE_LOG).write(log_rows(warnings, BUILDER, F.lit(WARN)))
-    return scripts.numbered_inserts(stored)
+    state = _open_state(spark, data_dir, out_dir)
+    return scripts.numbered_inserts(_export_lake(state, registry, server_id, folder))
+
+
+def lake_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[str] | None = LAKE_TABLES,
+    specs: DataFrame | str | None = None,
+    server_id: int = 1,
+    folder: str = "Lake/PROD",
+) -> DataFrame:
+    """Version a lake's definitions beside its exported rows, and prove that they rebuild it.
+
+    As `registered_lake_export`, but the `tables` also get a definition each and a catalog. The
+    files are laid out in `lake_scripts`, and from those alone a new lake is built in
+    `rebuilt_lake`. The job fails unless that exports the same again. Returns what `lake_restore`
+    does.
+    """
+    registry = read_registry(spark, data_dir, specs)
+    state = _open_state(spark, data_dir, out_dir)
+    stored = _export_lake(state, registry, server_id, folder, tables or list(registry.policies))
+    root = tree.write_tree(stored, state.warehouse.new_folder("lake_scripts"))
+    lake_dir = state.warehouse.new_folder("rebuilt_lake")
+    lake = replay.rebuild_lake(spark, f"{root}/{folder.strip('/')}", lake_dir)
+    lake.verify(registry.policies)
+    return lake.profile()
+
+
+def lake_restore(spark: SparkSession, root: str, lake_dir: str) -> DataFrame:
+    """Build a lake in the empty `lake_dir` from a folder of scripts, and profile its columns.
+
+    `root` holds the directories `Tables` and `ConfigData`; neither the original tables nor their
+    specs are needed. Tables without a reload script stay empty, excluded columns are null, and
+    masked ones stay masked. A statement that cannot be replayed fails the job, which names its
+    file.
+    """
+    return replay.rebuild_lake(spark, root, lake_dir).profile()
