@@ -7,7 +7,6 @@ from snapdrift.functions.columns import ColumnOrName, as_column, entries, lookup
 from snapdrift.functions.names import safe
 from snapdrift.functions.text import CRLF, fill, unless_blank
 from snapdrift.operators.joins import join_many_to_many, join_skewed
-from snapdrift.sources.scratch import materialize
 
 EXPORT, DRIFT_CHECK, OFF = "Export", "DriftCheck", "Off"
 MODES = (EXPORT, DRIFT_CHECK, OFF)
@@ -143,10 +142,9 @@ def twins(targets: DataFrame, prod: str = "PROD", test: str = "TEST") -> DataFra
 def twin_sides(pairs: DataFrame, rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """The rows of each pair's PROD side and of its TEST side, labelled with the pair.
 
-    For every key of the rows, `pairs` has the columns `prod_<key>` and `test_<key>`. Rows are
-    copied once per twin, so the join is tiled as soon as any side has more than `FEW_TWINS`.
+    For every key of the rows, `pairs` has the columns `prod_<key>` and `test_<key>`; it is read
+    several times. Rows are copied once per twin, so the join is tiled if any has over `FEW_TWINS`.
     """
-    pairs = materialize(pairs)
     prod, test = (pairs.select(*(f"{end}_{key}" for key in keys)) for end in ("prod", "test"))
     crowded = prod.union(test).groupBy(prod.columns).count().where(F.col("count") > FEW_TWINS)
     join = join_skewed if crowded.isEmpty() else join_many_to_many

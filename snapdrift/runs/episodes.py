@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapdrift.control.targets import DRIFT_CHECK
 from snapdrift.operators.ordering import number_rows
 from snapdrift.runs.log import WRITER, drift_reports
+from snapdrift.runs.order import run_order
 
 
 def episodes(runs: DataFrame, log: DataFrame) -> DataFrame:
@@ -17,16 +18,17 @@ def episodes(runs: DataFrame, log: DataFrame) -> DataFrame:
     checked = runs.where(F.col("export_mode") == DRIFT_CHECK).join(
         log.where(F.col("origin") == WRITER).select("run_id").distinct(), "run_id"
     )
-    checks = number_rows(checked, ["run_id"], ["server_id"], "check_no", ["server_id", "run_id"])
+    order = [run_order(runs)]
+    checks = number_rows(checked, order, ["server_id"], "check_no", ["server_id", "run_id"])
     reports = drift_reports(log).select("run_id", "path_key").distinct().join(checks, "run_id")
     # Along a stretch both numbers rise by one, so their difference identifies it.
-    report_no = F.row_number().over(Window.partitionBy("server_id", "path_key").orderBy("run_id"))
+    report_no = F.row_number().over(Window.partitionBy("server_id", "path_key").orderBy("check_no"))
     return (
         reports.withColumn("stretch", F.col("check_no") - report_no)
         .groupBy("server_id", "path_key", "stretch")
         .agg(
-            F.min("run_id").alias("first_run_id"),
-            F.max("run_id").alias("last_run_id"),
+            F.min_by("run_id", "check_no").alias("first_run_id"),
+            F.max_by("run_id", "check_no").alias("last_run_id"),
             F.count("*").alias("n_checks"),
             (F.max("check_no") + 1).alias("check_no"),
         )

@@ -9,6 +9,7 @@ from snapdrift.functions.text import text_if
 from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.operators.ordering import aggregate_preceding
 from snapdrift.runs.log import BUILDER, DATABASE, ERROR, INFO
+from snapdrift.runs.order import run_order
 from snapdrift.snapshot.deliveries import newest_runs
 
 ATTEMPT = [*DATABASE, "run_id"]
@@ -40,19 +41,20 @@ def outcome() -> Column:
 
 def outages(tried: DataFrame) -> DataFrame:
     """One row per longest stretch of bad `attempts`: all that share their next good one."""
-    good = F.when(outcome() == "ok", F.struct("run_id", "logged_at"))
+    order = run_order(tried)
+    good = F.when(outcome() == "ok", F.struct(order, "logged_at"))
     return (
         aggregate_preceding(
-            tried.withColumn("good", good), [F.desc("run_id")], DATABASE, "good", F.min, "recovery"
+            tried.withColumn("good", good), [order.desc()], DATABASE, "good", F.min, "recovery"
         )
         .where(F.col("good").isNull())
         .groupBy(*DATABASE, "recovery")
         .agg(
-            F.min("run_id").alias("first_run_id"),
-            F.max("run_id").alias("last_run_id"),
+            F.min_by("run_id", order).alias("first_run_id"),
+            F.max_by("run_id", order).alias("last_run_id"),
             F.count("*").alias("n_runs"),
             F.count_if("has_error").alias("n_failed"),
-            F.min_by("logged_at", "run_id").alias("began_at"),
+            F.min_by("logged_at", order).alias("began_at"),
         )
         .withColumn("recovered_at", F.col("recovery.logged_at"))
         .drop("recovery")
@@ -109,20 +111,21 @@ def staleness(sources: DataFrame, deliveries: DataFrame, runs: DataFrame) -> Dat
     Snapshots are sorted in among their server's runs, newest first, so the runs that a snapshot
     has missed are simply those before it. No source is paired with every run.
     """
+    run = [name for name in ("run_id", "after_run_id") if name in runs.columns]
     delivered = (
         newest_runs(deliveries)
         .withColumnRenamed("scope_name", "database_name")
-        .join(runs.select("run_id", "started_at"), "run_id", "left")
+        .join(runs.select(*run, "started_at"), "run_id", "left")
     )
     snapshots = (
         sources.where("is_active")
         .join(delivered, DATABASE, "left")
-        .select("db_id", "server_id", "run_id", "started_at", F.lit(0).alias("n_runs"))
+        .select("db_id", "server_id", *run, "started_at", F.lit(0).alias("n_runs"))
     )
     counted = runs.where(F.col("export_mode") != OFF).select(
-        "server_id", "run_id", F.lit(1).cast("bigint").alias("n_runs")
+        "server_id", *run, F.lit(1).cast("bigint").alias("n_runs")
     )
-    order = [F.desc_nulls_last("run_id"), "n_runs"]
+    order = [run_order(runs).desc_nulls_last(), "n_runs"]
     today = runs.agg(F.max("started_at").cast("date")).scalar()
     freshness = (
         F.when(F.col("run_id").isNull(), "never")

@@ -8,9 +8,13 @@ time. It comes after that run and after earlier nights, but before whatever the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdrift.operators.joins import join_skewed
+from snapdrift.sources.warehouse import Warehouse
+
 OPENED_RUNS = "opened_runs"
 FIRST_NIGHT_RUN_ID = 10**15 + 1
 
+_RUN = ["server_id", "run_id"]
 _BEFORE_ALL_RUNS = -(2**63)
 
 
@@ -19,9 +23,19 @@ def last_own_run(runs: DataFrame) -> Column:
     return F.coalesce(*(name for name in ("after_run_id", "run_id") if name in runs.columns))
 
 
-def newest_first(runs: DataFrame) -> list[Column]:
-    """The order of one server's runs."""
-    return [last_own_run(runs).desc(), F.desc("run_id")]
+def run_order(runs: DataFrame) -> Column:
+    """What one server's runs sort by, oldest first. It is null for a row without a run."""
+    if "after_run_id" not in runs.columns:
+        return F.col("run_id")
+    return F.when(F.col("run_id").isNotNull(), F.array(last_own_run(runs), "run_id"))
+
+
+def with_after_run_id(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Prepare rows with a `server_id` and a `run_id` for `run_order`."""
+    if not warehouse.has(OPENED_RUNS):
+        return rows
+    nights = warehouse.table(OPENED_RUNS).read_all().select(*_RUN, "after_run_id")
+    return join_skewed(rows, nights, _RUN, "left")
 
 
 def with_new_runs(servers: DataFrame, earlier: DataFrame) -> DataFrame:

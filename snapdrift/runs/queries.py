@@ -12,6 +12,7 @@ from snapdrift.plans.state import State
 from snapdrift.runs import health, status
 from snapdrift.runs.episodes import episodes
 from snapdrift.runs.log import drift_reports
+from snapdrift.runs.order import run_order, with_after_run_id
 
 RECENT_RUNS = 10
 MIN_RECENT_RUNS = 5
@@ -52,7 +53,8 @@ def latest_run_gate(
 
 def source_outages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each stretch of runs in which a database could not be exported, and its recovery."""
-    return health.outages(health.attempts(State.open(spark, data_dir, out_dir).log()))
+    state = State.open(spark, data_dir, out_dir)
+    return health.outages(with_after_run_id(health.attempts(state.log()), state.warehouse))
 
 
 def stale_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,16 +68,14 @@ def run_duration_outliers(
 ) -> DataFrame:
     """Flag runs that took over three times the median of their server's ten preceding runs."""
     duration = seconds_between("started_at", "finished_at")
-    timed = (
-        State.open(spark, data_dir, out_dir)
-        .runs()
-        .where((F.col("export_mode") != OFF) & (duration >= 0))
-        .select("run_id", "server_id", duration.alias("duration"))
+    runs = State.open(spark, data_dir, out_dir).runs()
+    timed = runs.where((F.col("export_mode") != OFF) & (duration >= 0)).select(
+        "run_id", "server_id", duration.alias("duration"), run_order(runs).alias("order")
     )
     recent, n_recent = F.sort_array("recent"), F.size("recent")
     lower, upper = (F.get(recent, (n / 2).cast("int")) for n in (n_recent - 1, n_recent))
     usual = F.when(n_recent >= MIN_RECENT_RUNS, (lower + upper) / 2)
-    runs = recent_values(timed, ["run_id"], ["server_id"], "duration", RECENT_RUNS, "recent")
+    runs = recent_values(timed, ["order"], ["server_id"], "duration", RECENT_RUNS, "recent")
     return runs.select(
         "run_id",
         "server_id",

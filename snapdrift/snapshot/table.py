@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.operators.joins import join_skewed
-from snapdrift.runs.order import OPENED_RUNS
+from snapdrift.runs.order import with_after_run_id
 from snapdrift.snapshot.deliveries import DELIVERY, SCOPE, as_snapshot_rows, newest_runs
 from snapdrift.sources.warehouse import ScopedTable, Warehouse
 
@@ -21,7 +21,7 @@ class SnapshotTable(ScopedTable):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.table(SNAPSHOT), SCOPE)
         self._confirmed = warehouse.table("snapshot_runs")
-        self._night_runs = warehouse.table(OPENED_RUNS)
+        self._warehouse = warehouse
 
     def replace(
         self, rows: DataFrame, scopes: DataFrame | None = None, tag: str | None = None
@@ -38,11 +38,7 @@ class SnapshotTable(ScopedTable):
 
     def scope_runs(self) -> DataFrame:
         """Each scope's last `run_id`, with its `after_run_id` if a night opened that run."""
-        runs = self.dated(newest_runs(self.read()))
-        if not self._night_runs.versions():
-            return runs
-        nights = self._night_runs.read_all().select("server_id", "run_id", "after_run_id")
-        return runs.join(nights, ["server_id", "run_id"], "left")
+        return with_after_run_id(self.dated(newest_runs(self.read())), self._warehouse)
 
     def confirm(self, scopes: DataFrame, tag: str) -> None:
         """Record that each scope's `run_id` rendered what is still held from `held_run_id`."""
