@@ -87,6 +87,8 @@ def _key_at(text: str, start: int, skip_signs: bool) -> Finding | None:
             continue
         data = from_base64("".join(lines))
         n_wanted = claimed_length(data)
+        if 4 * n_wanted > 3 * (len(text) - start):
+            break
         if n_wanted <= len(data):
             # The words after a key that was cut short neither end where it should nor line up.
             fits = n_wanted == len(data) or all(len(one) >= len(line[0]) for one in lines)

@@ -143,6 +143,13 @@ def test_what_only_looks_like_a_key_is_not_confirmed():
         assert confirmed(f"{wrapped(data)} and {data.hex()}") == []
 
 
+def test_openings_that_claim_more_than_the_text_holds_are_not_read_to_its_end():
+    opening = wrapped(bytes.fromhex("3083ffffff020100ff"))
+    assert confirmed(f"{opening} " * 30_000 + wrapped(rsa_key())) == [
+        ("rsa_private_key", wrapped(rsa_key()))
+    ]
+
+
 def test_a_token_needs_an_algorithm_that_fits_its_signature():
     good = token({"alg": "HS256", "typ": "JWT"}, 32)
     assert confirmed(f"Bearer {good}.") == [("signed_token", good)]
