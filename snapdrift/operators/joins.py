@@ -69,6 +69,13 @@ def drop_few(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFra
     return rows.join(words, may_match, "left_anti").unionByName(doubtful)
 
 
+def attach_few(rows: DataFrame, details: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The left join that goes with `join_few`: rows that cannot match bypass the shuffle."""
+    words, may_match = _key_filter(rows, details, on)
+    doubtful = join_skewed(rows.join(words, may_match, "left_semi"), details, on, "left")
+    return union_all([doubtful, rows.join(words, may_match, "left_anti")])
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapdrift.control.targets import server_profiles
 from snapdrift.drift import queries as drift
 from snapdrift.jobs import all_jobs
-from snapdrift.operators import joins, masking
+from snapdrift.operators import documents, joins, masking
 from snapdrift.operators.graphs import by_joins
 from snapdrift.plans.rendering import Renderer, scope_sources
 from snapdrift.runs.queries import latest_run_gate
@@ -19,6 +19,7 @@ from snapdrift.snapshot.queries import fingerprint_artifacts
 from snapdrift.snapshot.table import SnapshotTable
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
+from tests import observatory
 from tests.support import assert_rows
 
 
@@ -41,6 +42,13 @@ def operators(df: DataFrame) -> Iterator[tuple[str, list[str]]]:
     return ((node.nodeName().strip(), list(node.schema().fieldNames())) for node in nodes(df))
 
 
+def n_rows_shuffled(df: DataFrame, column: str) -> int:
+    """How many rows with this column went through a shuffle when the DataFrame was collected."""
+    exchanges = (node for node in nodes(df) if node.nodeName() == "Exchange")
+    wide = (node for node in exchanges if column in node.schema().fieldNames())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -98,6 +106,42 @@ def test_unready_databases_are_left_out_before_anything_is_rendered(spark, fleet
         assert max(row_counts) == 1
 
 
+def test_rendered_texts_are_compared_where_they_are_made(spark, fleet, static_plans, monkeypatch):
+    monkeypatch.setattr(documents, "PART_LINES", 3)
+    fleet.server(1)
+    observatory.add_observatory(fleet)
+    tables = Fleet(spark, fleet.write())
+    servers = materialize(server_profiles(tables.servers).withColumn("run_id", F.lit(1)))
+    sources = materialize(scope_sources(tables))
+    plans = materialize(Renderer(tables, servers, sources).data_plans())
+
+    def rendered(held: DataFrame | None) -> DataFrame:
+        renderer = Renderer(tables, servers, sources, held)
+        kinds = [renderer.definitions(), renderer.config_data(plans), renderer.catalogs()]
+        return joins.union_all(kinds)
+
+    whole = rendered(None)
+    parts = sorted(whole.collect(), key=lambda row: (row.file_path, row.part_no))
+    assert max(row.part_no for row in parts) > 1
+    same, altered, new = (parts[start::3] for start in range(3))
+    held = [*map(tuple, same), *((*row[:-1], "other hashes") for row in altered)]
+
+    files = rendered(spark.createDataFrame(held, whole.schema))
+
+    assert_rows(files, [*((*row[:-2], None, row.part_hashes) for row in same), *altered, *new])
+    assert n_rows_shuffled(files, "content") == 0
+
+
+def test_rows_without_details_bypass_the_shuffle(spark, static_plans):
+    rows = spark.range(3_000).selectExpr("nullif(id % 1000, 7) AS key", "string(id) AS content")
+    details = spark.createDataFrame([(1, 10), (1, 11), (2, None), (None, 12)], "key int, n int")
+    attached = joins.attach_few(rows, details, ["key"])
+    assert_rows(attached, rows.join(details, "key", "left"))
+    # Three rows have each of the keys 1, 2 and null.
+    assert n_rows_shuffled(attached, "content") == 9
+    assert joins.attach_few(rows, details.limit(0), ["key"]).count() == 3_000
+
+
 @pytest.mark.parametrize(("max_keys", "n_shuffled"), [(100, 0), (0, 40)])
 def test_reading_the_snapshot_shuffles_no_content_that_counts(
     spark, warehouse, static_plans, monkeypatch, max_keys, n_shuffled
@@ -118,10 +162,8 @@ def test_reading_the_snapshot_shuffles_no_content_that_counts(
 
     files = table.read()
     assert Counter(row.content for row in files.collect()) == {"1": 4_970, "2": 20, "3": 10}
-    exchanges = (node for node in nodes(files) if node.nodeName() == "Exchange")
-    wide = (node for node in exchanges if "content" in node.schema().fieldNames())
     # With too many keys to broadcast, just the 40 replaced rows are shuffled.
-    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in wide) == n_shuffled
+    assert n_rows_shuffled(files, "content") == n_shuffled
     run_ids = table.dated(files.drop("content")).groupBy("run_id").count()
     assert_rows(run_ids, [(1, 4_900), (9, 70), (2, 20), (3, 10)])
 
