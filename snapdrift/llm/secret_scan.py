@@ -6,6 +6,7 @@ certificates and public keys are not. Each text is scanned whole in the task tha
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +43,7 @@ _KEY_START = re.compile(rf"(?={_KEY_OPENING})(?:(?<![A-Za-z0-9])|(?<=\\[rnt]))")
 # What a key's lines are read from: an escaped space, the end of the key, or a run of digits.
 _KEY_PIECE = re.compile(rf"\\[rnt]|(=|-----)|((?:(?!-----){_DIGIT})++)")
 _SIGNS = re.compile(r"[+/_-]{1,3}")
+_LINE = re.compile(r"[^\n]+")
 _PADDING = re.compile(r"={0,2}")
 _BASE64 = re.compile(rf"(?<![\\A-Za-z0-9]){_DIGIT}(?:{_LINE_BREAK}?{_DIGIT}){{39,}}+={{0,2}}")
 _BASE64_LINE = re.compile(rf"(?<!\\){_DIGIT}++={{0,2}}")
@@ -77,10 +79,40 @@ def _key_lines(text: str, start: int, skip_signs: bool) -> Iterator[re.Match]:
             yield piece
 
 
-def _key_at(text: str, start: int, skip_signs: bool) -> Finding | None:
-    """Read as many lines as the key that starts here says it has, and parse them."""
+def _runs(text: str, start: int, end: int) -> Iterator[re.Match]:
+    pieces = _KEY_PIECE.finditer(text, start, end)
+    return (piece for piece in pieces if piece[2] and not _SIGNS.fullmatch(piece[2]))
+
+
+def _framed_lines(text: str, start: int) -> Iterator[re.Match]:
+    """One run per line, for a key with words around each of its lines, as in logs and scripts.
+
+    It is the run with as many others after it as the first has. Only the last may differ in width.
+    """
+    first = next(_runs(text, start, len(text)))
+    width = len(first[0])
+    if 3 * width // 4 < HEAD_BYTES:
+        return
+    yield first
+    lines = (list(_runs(text, *line.span())) for line in _LINE.finditer(text, start))
+    _, *after = next(lines)
+    if any(len(run[0]) == width for run in after):
+        return
+    for runs in takewhile(lambda runs: len(runs) > len(after), lines):
+        yield (run := runs[-1 - len(after)])
+        if len(run[0]) != width:
+            return
+
+
+def _key_at(
+    text: str, start: int, reading: Iterator[re.Match], is_exact: bool = False
+) -> Finding | None:
+    """Read as many lines as the key that starts here says it has, and parse them.
+
+    Unless the reading `is_exact`, its last line may go on beyond the key.
+    """
     lines, n_digits, n_wanted = [], 0, HEAD_BYTES
-    for line in _key_lines(text, start, skip_signs):
+    for line in reading:
         lines.append(line[0])
         n_digits += len(line[0])
         if 3 * n_digits // 4 < n_wanted:
@@ -91,7 +123,8 @@ def _key_at(text: str, start: int, skip_signs: bool) -> Finding | None:
             break
         if n_wanted <= len(data):
             # The words after a key that was cut short neither end where it should nor line up.
-            fits = n_wanted == len(data) or all(len(one) >= len(line[0]) for one in lines)
+            lines_up = all(len(one) >= len(line[0]) for one in lines)
+            fits = n_wanted == len(data) or (lines_up and not is_exact)
             kind = private_key_kind(data) if n_wanted and fits else None
             return (kind, start, _PADDING.match(text, line.end()).end()) if kind else None
     return None
@@ -101,7 +134,11 @@ def _base64_keys(text: str) -> Iterator[Finding]:
     at = 0
     while opening := _KEY_START.search(text, at):
         start = opening.start()
-        key = _key_at(text, start, skip_signs=True) or _key_at(text, start, skip_signs=False)
+        key = (
+            _key_at(text, start, _framed_lines(text, start), is_exact=True)
+            or _key_at(text, start, _key_lines(text, start, skip_signs=True))
+            or _key_at(text, start, _key_lines(text, start, skip_signs=False))
+        )
         if key:
             yield key
         at = key[2] if key else start + 1
@@ -167,11 +204,11 @@ def scan_for_secrets(docs: DataFrame) -> DataFrame:
 
     Unconfirmed findings are the whole matches of `PATTERN_KINDS`, leftmost and without overlap
     within a kind. Confirmed ones are private keys (PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH) in base64
-    or hex, and signed JSON Web Tokens. A key may have armour or none, be quoted or commented out
-    line by line, and be encoded again any number of times. Findings are sorted by start, with the
-    pattern kinds first and in their order. A null or empty text has an empty list, and one of any
-    length is scanned whole. Repeated rows get the same list, which replaces a column of the same
-    name. An empty table stays empty.
+    or hex, and signed JSON Web Tokens. A key may have armour or none, be quoted, commented out,
+    logged or appended line by line, and be encoded again any number of times. Findings are sorted
+    by start, with the pattern kinds first and in their order. A null or empty text has an empty
+    list, and one of any length is scanned whole. Repeated rows get the same list, which replaces a
+    column of the same name. An empty table stays empty.
     """
 
     def find_secrets(texts: pa.Array) -> pa.Array:

@@ -98,6 +98,34 @@ def test_a_key_is_confirmed_as_pages_mail_and_code_lay_it_out(between, width):
             assert confirmed(text) == [(kind, body)]
 
 
+@pytest.mark.parametrize("width", [20, 32, 64, 70])
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        ("2025-03-04T10:15:00Z INFO [worker-3] loader: ", ""),
+        ('key += "', '\\n";'),
+        ('    text.append("', '").append(NEWLINE);\r'),
+        ("echo '", "' >> /etc/app/key.pem"),
+        ('{"level":"debug","line":"', '","pid":4711}'),
+        ('<span class="line">', "</span><br>"),
+    ],
+)
+def test_a_key_is_confirmed_with_words_around_each_line(before, after, width):
+    between = f"{after}\n{before}"
+    for kind, key in KEYS.items():
+        body = wrapped(key, between, width)
+        armoured = between.join(["-----BEGIN TEST DATA-----", body, "-----END TEST DATA-----"])
+        assert confirmed(f"{before}{armoured}{between}{body}{after}") == [(kind, body)] * 2
+    assert confirmed(f"{before}{wrapped(rsa_key(error=2), between, width)}{after}") == []
+
+
+def test_keys_on_a_line_each_are_not_read_downwards():
+    for kind, key in KEYS.items():
+        for width in (32, 64):
+            body = wrapped(key, " ", width)
+            assert confirmed("\n".join([body] * 20)) == [(kind, body)] * 20
+
+
 def test_a_key_is_found_under_any_number_of_encodings_and_at_any_depth():
     text = wrapped(rsa_key())
     for width in (32, 76, 20, 10_000, 64, 48):
