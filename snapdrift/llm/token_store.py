@@ -17,7 +17,7 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from snapdrift.functions.columns import or_zero
 from snapdrift.llm.batches import (
@@ -50,11 +50,20 @@ logger = logging.getLogger(__name__)
 MAGIC = b"TOKZSTD1"
 SAMPLE_CHARS = 2_048
 READ_TOKENS = 1 << 20
+LINE_WORDS = 64
 
 _FRAME = pa.struct({"frame": pa.binary(), "n_tokens": pa.int64()})
 _PROBE = "It's 12.5%, isn't it?  Yes:\n\n\tcaf\u00e9, (na\u00efve) U.S.A.\u00a0 end.\r\n \"x\"+y. "
 
 
+def _word_ends(tokenizer: Tokenizer) -> list[int]:
+    """The ids that end a word, if the tokenizer has one for whatever byte a word ends in."""
+    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if suffix and all(byte + suffix in ids for byte in pre_tokenizers.ByteLevel.alphabet()):
+        return [number for token, number in ids.items() if token.endswith(suffix)]
+    return []
+
+
 class IdEncoder:
     """Turns texts into their serialized ids, each followed by the end id.
 
@@ -72,17 +81,39 @@ class IdEncoder:
         self.id_bytes = 2 if highest_id < 1 << 16 else 4
         self._id_type = np.dtype(f"<u{self.id_bytes}")
         self._end = end_id.to_bytes(self.id_bytes, "little")
-        self._known = WordMemo(self._each_alone)
+        self._word_ends = _word_ends(self._tokenizer)
+        self._known = WordMemo(self._in_lines if self._word_ends else self._each_alone)
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = [_PROBE + "".join(f"a{special}, {special} b" for special in specials)]
         self._splits_at_words = self._by_words(pa.array(probe)) == self._each_alone(probe)
 
-    def _each_alone(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = chain.from_iterable(encoding.ids for encoding in encodings)
-        data = np.fromiter(ids, self._id_type).tobytes()
-        bounds = bounds_of(list(map(len, encodings))) * self.id_bytes
-        return [data[begin:end] for begin, end in pairwise(bounds.tolist())]
+        return np.fromiter(ids, self._id_type), bounds_of(list(map(len, encodings)))
+
+    def _cut(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        data = ids.tobytes()
+        return [data[begin:end] for begin, end in pairwise((bounds * self.id_bytes).tolist())]
+
+    def _each_alone(self, texts: list[str]) -> list[bytes]:
+        return self._cut(*self._encode(texts))
+
+    def _in_lines(self, chunks: list[str]) -> list[bytes]:
+        """Like `_each_alone` in half the time: plain words are encoded in lines, then cut apart.
+
+        Each gives at least one word end, so if there are no more ends than words, each has one.
+        """
+        is_plain = [chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks]
+        words = list(compress(chunks, is_plain))
+        starts = range(0, len(words), LINE_WORDS)
+        ids, _ = self._encode(["".join(words[at : at + LINE_WORDS]) for at in starts])
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(words):
+            return self._each_alone(chunks)
+        in_lines = iter(self._cut(ids, np.append(0, ends)))
+        alone = iter(self._each_alone([one for one, plain in zip(chunks, is_plain) if not plain]))
+        return [next(in_lines if plain else alone) for plain in is_plain]
 
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         chunks = split_chunks(texts)

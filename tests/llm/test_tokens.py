@@ -64,6 +64,15 @@ def test_counts_and_ids_equal_the_librarys(texts):
             assert np.frombuffer(serialized, "<u2").tolist() == [*ids_of(text, name), 2]
 
 
+def test_words_that_are_encoded_in_lines_keep_their_own_ids():
+    letters = [chr(code) for code in range(0x20000) if chr(code).isalpha()]
+    # Normalizing takes the last of these apart into a letter and a mark, which are two words.
+    for alphabet in (letters[:400], letters[400::23], ["b", "c", "\u0958"]):
+        texts = [f" a{letter}z" for letter in alphabet]
+        found = (np.frombuffer(one, "<u2") for one in encoder(WORDS).serialize(pa.array(texts)))
+        assert [ids.tolist() for ids in found] == [[*ids_of(text, WORDS), 2] for text in texts]
+
+
 def test_no_kind_of_white_space_is_cut_apart():
     spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
     texts = [f"a{space}\n\n{space}  b{space}" for space in spaces]
