@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import entries
 from snapdrift.llm.rows import packed, text_key, unpacked
-from snapdrift.operators.joins import join_few, join_skewed
+from snapdrift.operators.joins import attach_few, join_few
 from snapdrift.sources.scratch import materialize
 
 # An estimate decides alone only if it is this many standard errors away from the threshold.
@@ -73,17 +73,17 @@ def remove_boilerplate_lines(
     lines and the order of lines stay. A text that loses all lines becomes empty, and a null text
     stays null, with no lines. Null counts as one site, and repeated rows add no site. The added
     columns replace those of the same name. A text of any length is cleaned to its end, and an empty
-    table stays empty.
+    table stays empty. Texts that lose no line bypass the shuffle.
     """
     occurrences = materialize(line_occurrences(docs, site))
     boilerplate = materialize(widespread_lines(occurrences, min_sites, sketch_bits))
-    removals = (
+    removals = materialize(
         join_few(occurrences.drop("site_key"), boilerplate.select("line_key"), ["line_key"])
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     )
     text = F.col("row.text").cast("string")
-    joined = join_skewed(packed(docs, text_key=text_key()), removals, "text_key", "left")
+    joined = attach_few(packed(docs, text_key=text_key()), removals, ["text_key"])
     rows = joined.withColumns({"lines": entries(_lines(text)), "removed": entries("removed")})
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(remaining, lambda at: F.get("lines", at)), "\n")
