@@ -126,7 +126,7 @@ def test_rendered_texts_are_compared_where_they_are_made(spark, fleet, static_pl
     same, altered, new = (parts[start::3] for start in range(3))
     held = [*map(tuple, same), *((*row[:-1], "other hashes") for row in altered)]
 
-    files = rendered(spark.createDataFrame(held, whole.schema))
+    files = rendered(spark.createDataFrame(held * 2, whole.schema))
 
     assert_rows(files, [*((*row[:-2], None, row.part_hashes) for row in same), *altered, *new])
     assert n_rows_shuffled(files, "content") == 0
