@@ -141,10 +141,7 @@ def keyless_table_dump(
 
 
 def data_script(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "customer",
-    specs: DataFrame | str | None = None,
+    spark: SparkSession, data_dir: str, table: str, specs: DataFrame | str | None = None
 ) -> DataFrame:
     """Render a lake table, under its spec, as the numbered lines of a script that reloads it.
 
@@ -191,10 +188,10 @@ def registered_lake_export(
 ) -> DataFrame:
     """Put a masked, ordered reload script of every lake table with a spec into the snapshot.
 
-    `specs` is a table of `specs.SPEC_SCHEMA`, or its path. The scripts lie in the `ConfigData`
-    directory of `folder`, and the given server publishes or checks them with its other files. A
-    table that loses its spec loses its script. Returns the INSERT lines as read back, and writes
-    warnings to `lake_log`.
+    `specs` is a table of `specs.SPEC_SCHEMA` or its path, by default the lake's own `lake_specs`.
+    The scripts lie in the `ConfigData` directory of `folder`, and the given server publishes or
+    checks them with its other files. A table that loses its spec loses its script. Returns the
+    INSERT lines as read back, and writes warnings to `lake_log`.
     """
     registry = read_registry(spark, data_dir, specs)
     state = _open_state(spark, data_dir, out_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.lake import export, queries
 from snapdrift.lake.export import Policy
-from snapdrift.lake.specs import SPEC_SCHEMA
+from snapdrift.lake.specs import SPEC_SCHEMA, read_registry
 from snapdrift.operators import documents
 from snapdrift.plans.queries import nightly_export
 from snapdrift.plans.state import State
@@ -124,7 +124,9 @@ def test_a_reload_script_sorts_by_a_masked_column_without_showing_it(spark):
 
 
 def test_the_data_script_has_a_line_for_every_row(spark, sample_dir):
-    lines = dict(queries.data_script(spark, sample_dir).collect())
+    spec = ("customer", True, "c_mktsegment, [C_ACCTBAL]", None, "c_name, c_acctbal")
+    specs = spark.createDataFrame([spec], SPEC_SCHEMA)
+    lines = dict(queries.data_script(spark, sample_dir, "customer", specs).collect())
     n_rows = pq.read_metadata(f"{sample_dir}/customer.parquet").num_rows
     assert sorted(lines) == list(range(1, n_rows + 8))
     assert sum("N'***'" in line for line in lines.values()) == n_rows
@@ -160,12 +162,22 @@ def test_harvesting_finds_folders_empty_tables_and_disagreeing_files(spark, tmp_
 
 def test_a_table_without_a_spec_gets_no_script(spark, lake):
     with pytest.raises(ValueError, match="active spec"):
-        queries.data_script(spark, lake, "odd")
+        queries.data_script(spark, lake, "odd", spark.createDataFrame([], SPEC_SCHEMA))
     rows = [("odd", True, None, None, "pin"), ("ODD", True, None, None, None)]
     with pytest.raises(ValueError, match="differ"):
         queries.data_script(spark, lake, "odd", spark.createDataFrame(rows, SPEC_SCHEMA))
 
 
+def test_specs_come_from_the_lake_itself_and_must_be_there(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1], "name": ["a"]}), tmp_path / "people.parquet")
+    with pytest.raises(FileNotFoundError, match="lake_specs"):
+        queries.registered_lake_export(spark, str(tmp_path))
+    specs = spark.createDataFrame([("People", True, None, None, "name")], SPEC_SCHEMA)
+    specs.write.parquet(f"{tmp_path}/lake_specs.parquet")
+    policies = read_registry(spark, str(tmp_path), None).policies
+    assert {name: policy.mask for name, policy in policies.items()} == {"people": ["name"]}
+
+
 def test_a_table_exactly_at_the_row_limit_is_not_skipped(spark, lake):
     assert_rows(queries.row_cap_guard(spark, lake, ["odd"], max_rows=6), [("odd", 6, False)])
     assert_rows(queries.row_cap_guard(spark, lake, ["odd"], max_rows=5), [("odd", 6, True)])
