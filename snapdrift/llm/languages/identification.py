@@ -20,8 +20,8 @@ from snapdrift.llm.batches import (
     SLICE_BYTES,
     bounds_of,
     list_array,
+    owners,
     per_worker,
-    run_sums,
     struct_array,
     text_function,
     text_slices,
@@ -37,6 +37,8 @@ UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 << 20
 # A longer run of letters, as in scripts without spaces, counts as several words.
 WORD_LETTERS = 12
+# Words are rated so many bytes at a time, as their n-grams take far more memory than they do.
+RATED_BYTES = 1 << 17
 
 _SHARES = pa.list_(pa.struct({"lang": pa.string(), "share": pa.float64()}))
 _RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": _SHARES})
@@ -116,22 +118,40 @@ def fit_languages(examples: DataFrame, ngrams: NGrams = NGrams()) -> LanguageMod
     return LanguageModel(list(compress(names, is_learned)), counts[is_learned], ngrams)
 
 
+def _word_weights(n_letters: np.ndarray) -> np.ndarray:
+    return np.maximum(n_letters / WORD_LETTERS, 1).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class _Identifier:
     model: LanguageModel
     mixing: Mixing
 
+    def _rate(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's relative likelihood per language, and its number of letters."""
+        likelihoods = np.empty((len(self.model.languages), len(vocabulary)), np.float32)
+        n_letters = np.empty(len(vocabulary), np.int64)
+        for some in text_slices(vocabulary, RATED_BYTES):
+            spellings = spell(vocabulary[some])
+            n_letters[some] = spellings.n_letters
+            logs = self.model.ngrams.log_likelihoods(spellings, self.model.counts)
+            logs /= _word_weights(spellings.n_letters)
+            own = np.exp(logs - logs.max(axis=0))
+            mean = sum(own) / len(own)
+            likelihoods[:, some] = own + np.float32(self.mixing.borrowed) * (mean - own)
+        return likelihoods, n_letters
+
     def _evidence(self, texts: pa.Array) -> tuple[Evidence, np.ndarray]:
-        """The words that have a letter, and which of the texts have any."""
+        """Each text's distinct words that have a letter, and which of the texts have any."""
         words = split_words(texts, LETTERS, fold_case=True)
-        spellings = spell(words.vocabulary)
-        weights = np.maximum(spellings.n_letters / WORD_LETTERS, 1).astype(np.float32)
-        logs = self.model.ngrams.log_likelihoods(spellings, self.model.counts) / weights
-        own = np.exp(logs - logs.max(axis=0))
-        likelihoods = own + np.float32(self.mixing.borrowed) * (own.mean(axis=0) - own)
-        has_letter = (spellings.n_letters > 0)[words.ids]
-        ids, lengths = words.ids[has_letter], run_sums(has_letter, words.bounds)
-        return Evidence(likelihoods.take(ids, 1), weights[ids], lengths[lengths > 0]), lengths > 0
+        likelihoods, n_letters = self._rate(words.vocabulary)
+        uses = (owners(words.counts) << 32 | words.ids)[(n_letters > 0)[words.ids]]
+        # In order of first use, a text's sums are rounded alike whatever else its batch holds.
+        counted = pc.value_counts(pa.array(uses))
+        distinct, n_uses = (counted.field(name).to_numpy() for name in ("values", "counts"))
+        ids, lengths = distinct & 0xFFFFFFFF, np.bincount(distinct >> 32, minlength=len(texts))
+        weights = _word_weights(n_letters)[ids] * n_uses.astype(np.float32)
+        return Evidence(likelihoods.take(ids, 1), weights, lengths[lengths > 0]), lengths > 0
 
     def identify(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.model.languages, UNDETERMINED])
@@ -160,8 +180,8 @@ def identify_languages(
     `lang_pred` is the first of them, or of equal shares the least name. `score` is its share times
     the chance that these words are in that language rather than another. A text without a letter,
     null included, has no languages, the prediction `und` and the score 0; so has every text if the
-    model has no language. Only `text` is read, so repeated texts get equal results. An empty table
-    stays empty.
+    model has no language. Only `text` is read, so repeated texts get equal results. A text of any
+    length counts whole, and a word that it repeats is weighed once. An empty table stays empty.
     """
     settings = asdict(model.ngrams)
     identifier = per_worker(
@@ -169,7 +189,7 @@ def identify_languages(
         (model.languages, model.counts),
         lambda fields: _Identifier(LanguageModel(*fields, NGrams(**settings)), mixing),
     )
-    # A slice takes memory for each of its words in each language.
+    # A slice takes memory in each language for the distinct words of each of its texts.
     slice_bytes = 4 * SLICE_BYTES // max(len(model.languages), 4)
 
     def identify(texts: pa.Array) -> pa.Array:

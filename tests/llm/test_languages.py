@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -100,6 +101,23 @@ def test_mixed_texts_get_their_languages_and_proportions(spark, model):
         assert (row.lang_pred, row.score) == pytest.approx(row.languages[0])
 
 
+def test_a_long_text_takes_memory_per_language_only_for_its_distinct_words(model):
+    names = [f"{name}{copy}" for copy in range(20) for name in model.languages]
+    many = LanguageModel(names, np.tile(model.counts, (20, 1)))
+    identifier = identification._Identifier(many, identification.Mixing())
+    n_words = 400_000
+    texts = pa.array([f"{speak('south', 150)} {speak('north', 50)} " * (n_words // 200)])
+
+    tracemalloc.start()
+    [result] = identifier.identify(texts).to_pylist()
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    shares = {entry["lang"]: entry["share"] for entry in result["languages"]}
+    assert shares == pytest.approx({"south0": 0.75, "north0": 0.25}, abs=0.02)
+    assert peak_bytes < 4 * n_words * len(names) / 5
+
+
 def test_a_loan_word_is_no_language_and_a_script_without_spaces_is(spark, model):
     texts = [f"{speak('south', 80)} КАРО", f"{speak('unspaced', 200)} {speak('west', 4)}", "Oring"]
     loan, unspaced, doubtful = in_order(identify_languages(documents(spark, texts), model))
