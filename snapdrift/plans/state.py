@@ -15,7 +15,7 @@ from snapdrift.functions.times import utc_now
 from snapdrift.operators.documents import as_single_part, with_part_hashes
 from snapdrift.operators.joins import union_all
 from snapdrift.runs.order import OPENED_RUNS
-from snapdrift.snapshot.deliveries import FILE, as_snapshot_rows, current_rows
+from snapdrift.snapshot.deliveries import as_snapshot_rows, current_rows
 from snapdrift.snapshot.table import SNAPSHOT, SnapshotTable
 from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.tree import OwnTree, list_tree, read_parts
@@ -94,7 +94,7 @@ class State:
     def adopt_deliveries(self) -> None:
         """Start the warehouse's snapshot from the deliveries, unless it has one."""
         if not self.has_own_snapshot():
-            self.snapshot_table.replace(self.snapshot().dropDuplicates(FILE))
+            self.snapshot_table.merge(self.fleet.deliveries)
 
     def snapshot_digests(self) -> DataFrame:
         """The path and hash of each snapshot file."""

@@ -51,6 +51,25 @@ def manifest_files(profiles: DataFrame, database_files: DataFrame) -> DataFrame:
     )
 
 
+def also_listing(files: DataFrame, other_files: DataFrame) -> DataFrame:
+    """The files, with a line added to each manifest for its server's unlisted other folders."""
+    folders = other_files.groupBy("server_id").agg(
+        F.sort_array(F.collect_set(leading_folder("file_path"))).alias("folders")
+    )
+    unlisted = F.filter(
+        entries("folders"), lambda one: ~F.array_contains(listed_folders("content"), F.lower(one))
+    )
+    ending = F.when(F.col("content").rlike(r"[^\r\n]\z"), CRLF).otherwise("")
+    longer = F.concat("content", ending, F.array_join(unlisted, CRLF), F.lit(CRLF))
+    is_manifest = F.col("object_type") == MANIFEST
+    manifests = (
+        files.where(is_manifest)
+        .join(folders, "server_id", "left")
+        .withColumn("content", F.when(F.size(unlisted) > 0, longer).otherwise(F.col("content")))
+    )
+    return files.where(~is_manifest).unionByName(manifests.drop("folders"))
+
+
 def listed_folders(content: ColumnOrName) -> Column:
     """The lower-cased folders, of two or more segments, that a manifest safely lists."""
     lines = F.filter(filled_lines(content), lambda line: ~line.rlike(_UNSAFE_LINE))

@@ -64,11 +64,9 @@ def replace_scopes(
     table, deliveries = state.snapshot_table, state.fleet.deliveries
     is_new = F.col("received_at") >= moment(batch_start)
     if not state.has_own_snapshot():
-        table.replace(snapshot_files(deliveries.where(~is_new)))
-    previous, batch = table.read(), deliveries.where(is_new)
-    replaced = materialize(upkeep.arriving_scopes(table.scope_runs(), batch).where("is_newer"))
-    if not replaced.isEmpty():
-        table.replace(batch.join(replaced, DELIVERY, "left_semi").dropDuplicates(FILE))
+        table.merge(deliveries.where(~is_new))
+    previous = table.read()
+    table.merge(deliveries.where(is_new))
 
     before, after = F.col("before"), F.col("after")
     effect = (
@@ -92,6 +90,7 @@ def retire_inactive_scopes(
     Returns the verdict on each scope.
     """
     state = State.open(spark, data_dir, out_dir)
+    state.adopt_deliveries()
     files, table = state.snapshot(), state.snapshot_table
     sizes = files.groupBy(*SCOPE).agg(
         F.max("run_id").alias("run_id"), F.count_distinct("file_path").alias("n_files")
@@ -99,9 +98,7 @@ def retire_inactive_scopes(
     is_retired = F.col("verdict").isin(*upkeep.RETIRED_VERDICTS)
     scopes = materialize(upkeep.with_verdict(table.dated(sizes), state.fleet.sources))
     retired = scopes.where(is_retired)
-    if not state.has_own_snapshot():
-        table.replace(files.join(retired, SCOPE, "left_anti").dropDuplicates(FILE))
-    elif not retired.isEmpty():
+    if not retired.isEmpty():
         table.replace(files.limit(0), retired)
     message = fill("Retired {} files of {} databases.", F.sum("n_files"), F.count("*"))
     losses = retired.groupBy("server_id").agg(message.alias("message"))

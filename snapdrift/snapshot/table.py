@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdrift.operators.joins import join_skewed
+from snapdrift.operators.joins import join_skewed, union_all
 from snapdrift.runs.order import with_after_run_id
-from snapdrift.snapshot.deliveries import DELIVERY, SCOPE, as_snapshot_rows, newest_runs
-from snapdrift.sources.warehouse import ScopedTable, Warehouse
+from snapdrift.session import concurrently
+from snapdrift.snapshot.arrivals import CLEAN, CONTINUING, REPEATING, Arrivals
+from snapdrift.snapshot.deliveries import DELIVERY, LAKE_SCOPE, SCOPE, as_snapshot_rows, newest_runs
+from snapdrift.snapshot.manifest import also_listing
+from snapdrift.sources.warehouse import IS_ADDITION, ScopedTable, Warehouse
 
 SNAPSHOT = "snapshot"
 
@@ -28,6 +31,36 @@ class SnapshotTable(ScopedTable):
     ) -> DataFrame:
         return super().replace(as_snapshot_rows(rows), scopes, tag)
 
+    def merge(self, batch: DataFrame, tag: str | None = None, continuing: bool = False) -> None:
+        """Take in a batch of delivered files by one write, so that all of it counts or none.
+
+        A scope is replaced by its newest delivery, unless it holds that run or a later one. With
+        `continuing`, files that the held delivery lacks are added to it. A batch without news
+        makes a version only if it has a tag or is the table's first.
+
+        Servers know nothing of the lake files that are published in their name. Their manifests get
+        those folders added, or a script that is withdrawn later would never be cleaned up.
+        """
+        if not self.n_versions():
+            self.replace(Arrivals(batch, None).replacements(), tag=tag)
+            return
+        held, held_runs = self.read(), self.scope_runs()
+        lake_files = held.where(F.col("scope_name").startswith(LAKE_SCOPE))
+        arrivals, has_no_lake = concurrently(
+            held.sparkSession, lambda: Arrivals(batch, held_runs), lake_files.isEmpty
+        )
+
+        def as_stored(files: DataFrame) -> DataFrame:
+            return as_snapshot_rows(files if has_no_lake else also_listing(files, lake_files))
+
+        rows = as_stored(arrivals.replacements())
+        has_additions = continuing and arrivals.has(CONTINUING)
+        if has_additions:
+            additions = as_stored(arrivals.additions(held))
+            rows = union_all([rows, additions.withColumn(IS_ADDITION, F.lit(True))])
+        if tag or has_additions or arrivals.has(CLEAN, REPEATING):
+            super().replace(rows, tag=tag)
+
     def dated(self, rows: DataFrame) -> DataFrame:
         """Narrow rows about this table's files, with the last run that wrote or confirmed them."""
         if not self._confirmed.versions():

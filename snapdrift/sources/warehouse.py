@@ -26,8 +26,10 @@ _TAG = re.compile(r"[\w.-]+")
 _MERGED_TAG = re.compile(r"merged-from-(\d+)-tier-(\d+)")
 
 MERGE_FAN_IN = 8
-# Up to so many keys of outdated scopes are sent to every task that reads their table.
+# Up to so many keys of scopes are sent to every task that reads or writes their table.
 MAX_BROADCAST_KEYS = 500_000
+# A row in which this column is true joins what its scope holds, instead of replacing that.
+IS_ADDITION = "_is_addition"
 
 
 class Version(NamedTuple):
@@ -179,7 +181,7 @@ class ScopedTable(_MergingTable):
     """A table in which a write replaces some scopes whole and leaves the others untouched.
 
     A write costs only as much as the scopes it replaces. Readers take each scope from the newest
-    version that names it, and the rows that they get pass no shuffle on the way.
+    version that replaced it, with what was added since, and those rows pass no shuffle on the way.
     """
 
     def __init__(self, log: VersionedTable, scope: Sequence[str]):
@@ -190,13 +192,17 @@ class ScopedTable(_MergingTable):
     def replace(
         self, rows: DataFrame, scopes: DataFrame | None = None, tag: str | None = None
     ) -> DataFrame:
-        """Replace the scopes that have `rows`, empty any other `scopes`, and return the rows."""
+        """Replace the scopes that have `rows`, empty any other `scopes`, and return the rows.
+
+        Rows that are marked by `IS_ADDITION` replace nothing.
+        """
         entries = rows.withColumn("_is_row", F.lit(True))
         if scopes is not None and self._log.versions():
             markers = scopes.select(*self._scope, F.lit(False).alias("_is_row"))
             entries = entries.unionByName(markers, allowMissingColumns=True)
-        number = self._log.next_version().number
-        written = self._log.write(entries.withColumn("_version", F.lit(number)), tag)
+        adds = F.col(IS_ADDITION).eqNullSafe(True) if IS_ADDITION in rows.columns else F.lit(False)
+        number = F.lit(self._log.next_version().number)
+        written = self._log.write(entries.withColumns({IS_ADDITION: adds, "_version": number}), tag)
         self.compact()
         return self._rows(written)
 
@@ -217,12 +223,15 @@ class ScopedTable(_MergingTable):
         entries = self._log.read_versions(versions)
         if len(versions) == 1:
             return entries
-        oldest, numbers = F.lit(versions[0].number), F.collect_set("_version")
-        earlier = F.array_append(F.array_remove(numbers, F.max("_version")), oldest)
+        oldest = F.lit(versions[0].number)
+        writes = F.explode(F.array_append(F.collect_set("_version"), oldest))
+        replaced = F.max(F.when(~F.col(IS_ADDITION), F.col("_version")))
         outdated = (
             self._log.read_versions(versions[1:])
             .groupBy(*self._scope)
-            .agg(F.explode(earlier).alias("_write"))
+            .agg(writes.alias("_write"), replaced.alias("_replaced"))
+            .where("_write < _replaced")
+            .drop("_replaced")
         )
         if tuple(versions) not in self._n_outdated:
             self._n_outdated[tuple(versions)] = outdated.count()
@@ -237,7 +246,7 @@ class ScopedTable(_MergingTable):
 
     @staticmethod
     def _rows(entries: DataFrame) -> DataFrame:
-        return entries.where("_is_row").drop("_is_row", "_version")
+        return entries.where("_is_row").drop("_is_row", IS_ADDITION, "_version")
 
 
 class History(_MergingTable):

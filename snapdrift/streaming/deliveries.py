@@ -8,18 +8,9 @@ from pyspark.sql import functions as F
 from snapdrift.drift import compare
 from snapdrift.functions.paths import has_export_extension, leading_folder
 from snapdrift.functions.text import fill
-from snapdrift.operators.joins import join_few, join_many_to_many, join_skewed
-from snapdrift.snapshot import history, upkeep
-from snapdrift.snapshot.deliveries import (
-    DELIVERY,
-    FILE,
-    SCOPE,
-    SERVER_SCOPE,
-    as_snapshot_rows,
-    hashed_files,
-    snapshot_files,
-    timeline,
-)
+from snapdrift.operators.joins import join_many_to_many, join_skewed
+from snapdrift.snapshot import history
+from snapdrift.snapshot.deliveries import DELIVERY, SCOPE, SERVER_SCOPE, hashed_files, timeline
 from snapdrift.snapshot.table import SnapshotTable
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import Warehouse
@@ -34,19 +25,7 @@ class LiveSnapshot:
         self.table = SnapshotTable(warehouse)
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
-        arrived = as_snapshot_rows(batch)
-        if not self.table.n_versions():
-            self.table.replace(snapshot_files(arrived), tag=tag)
-            return
-        scopes = materialize(upkeep.arriving_scopes(self.table.scope_runs(), batch))
-        files = join_skewed(arrived, scopes, DELIVERY, "left_semi")
-        continued = scopes.where(~F.col("is_newer")).select(*DELIVERY)
-        first_run, last_run = continued.agg(F.min("run_id"), F.max("run_id")).first()
-        if first_run is not None:
-            # Stored contents are read only for deliveries that began in an earlier batch.
-            recent = self.table.read().where(F.col("run_id").between(first_run, last_run))
-            files = files.unionByName(join_few(recent, continued, DELIVERY))
-        self.table.replace(files.dropDuplicates([*FILE, "part_no"]), tag=tag)
+        self.table.merge(batch, tag, continuing=True)
 
 
 class DriftFindings:

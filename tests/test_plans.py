@@ -15,6 +15,7 @@ from snapdrift.operators import documents, joins, masking
 from snapdrift.operators.graphs import by_joins
 from snapdrift.plans.rendering import Renderer, scope_sources
 from snapdrift.runs.queries import latest_run_gate
+from snapdrift.snapshot import arrivals
 from snapdrift.snapshot.queries import fingerprint_artifacts
 from snapdrift.snapshot.table import SnapshotTable
 from snapdrift.sources.fleet import Fleet
@@ -168,6 +169,26 @@ def test_reading_the_snapshot_shuffles_no_content_that_counts(
     assert_rows(run_ids, [(1, 4_900), (9, 70), (2, 20), (3, 10)])
 
 
+@pytest.mark.parametrize(("max_keys", "n_shuffled"), [(1_000, 10), (0, 80)])
+def test_merging_shuffles_no_content_of_a_delivery_that_came_once(
+    spark, static_plans, monkeypatch, max_keys, n_shuffled
+):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_KEYS", max_keys)
+    newest = spark.range(3_000).selectExpr(
+        *("1L AS server_id", "string(least(id div 10, 200)) AS scope_name", "2L AS run_id"),
+        *("string(id) AS file_path", "string(-id) AS content"),
+    )
+    again = newest.where("scope_name = '0'")
+    older = newest.where("scope_name IN ('1', '2', '3')").withColumn("run_id", F.lit(1))
+    batch = materialize(joins.union_all([newest, again, older]).coalesce(1))
+
+    files = arrivals.Arrivals(batch, None).replacements().select(newest.columns)
+
+    assert_rows(files, newest)
+    # With too many keys to broadcast, the 30 older rows pass a join, and the 20 repeating ones two.
+    assert n_rows_shuffled(files, "file_path") == n_shuffled
+
+
 def test_the_pairs_of_a_hub_come_from_several_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
     monkeypatch.setattr(joins, "TILE_ROWS", 50)
