@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdrift.catalog.model import COLUMN, OBJECT
 from snapdrift.functions.columns import ColumnOrName, as_column
-from snapdrift.operators.joins import union_all
+from snapdrift.operators.joins import never_broadcast, union_all
 
 
 def _link(rule: str, to_object: str, to_column: ColumnOrName | None = None) -> Column:
@@ -67,8 +67,8 @@ def breaches(objects: DataFrame, columns: DataFrame, indexes: DataFrame) -> Data
     """
     an_object = ["db_id", "missing_object_id"]
     a_column = [*an_object, "missing_column_id"]
-    known_objects = objects.select(*OBJECT).toDF(*an_object)
-    known_columns = columns.select(*COLUMN).toDF(*a_column)
+    known_objects = never_broadcast(objects.select(*OBJECT).toDF(*an_object))
+    known_columns = never_broadcast(columns.select(*COLUMN).toDF(*a_column))
     dangling = union_all(
         [
             _links_to_objects(objects, columns, indexes).join(known_objects, an_object, "anti"),
