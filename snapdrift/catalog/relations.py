@@ -16,7 +16,7 @@ from snapdrift.functions.names import (
     type_text,
 )
 from snapdrift.functions.text import text_if
-from snapdrift.operators.joins import union_all
+from snapdrift.operators.joins import never_broadcast, union_all
 from snapdrift.sources.scratch import materialize
 
 
@@ -72,7 +72,7 @@ def column_rows(objects: DataFrame, columns: DataFrame) -> DataFrame:
     )
     rows = (
         model.with_alias_type(columns, objects)
-        .join(owners.select(*OBJECT, "properties"), OBJECT)
+        .join(never_broadcast(owners.select(*OBJECT, "properties")), OBJECT)
         .withColumns(
             {"description": model.description(F.col("column_id")), "declared_type": type_text()}
         )
@@ -100,7 +100,7 @@ def column_rows(objects: DataFrame, columns: DataFrame) -> DataFrame:
 
 def _own_indexes(objects: DataFrame, columns: DataFrame, indexes: DataFrame) -> DataFrame:
     owners = user_objects(objects, model.TABLE, model.VIEW, model.TABLE_TYPE)
-    own = model.real_indexes(indexes).join(owners, OBJECT, "left_semi")
+    own = model.real_indexes(indexes).join(never_broadcast(owners), OBJECT, "left_semi")
     return model.with_index_columns(own, columns)
 
 
@@ -153,7 +153,7 @@ def foreign_key_column_rows(keys: DataFrame, columns: DataFrame) -> DataFrame:
     """The column pairs of foreign keys, by name, and whether both have the same type."""
 
     def side(role: str, id_column: str) -> DataFrame:
-        return columns.select(
+        return never_broadcast(columns).select(
             "db_id",
             F.col("object_id").alias(f"{role}_id"),
             F.col("column_id").alias(id_column),
