@@ -8,7 +8,7 @@ from snapdrift.catalog.model import OBJECT
 from snapdrift.functions.columns import or_zero
 from snapdrift.functions.names import QUOTED_PATTERN, qualified
 from snapdrift.operators import graphs
-from snapdrift.operators.joins import join_skewed
+from snapdrift.operators.joins import join_skewed, never_broadcast
 from snapdrift.sources.scratch import materialize
 
 # A lookahead finds overlapping names too, such as both pairs in `[db].[dbo].[Truck]`.
@@ -25,7 +25,7 @@ def _by_object(measures: DataFrame) -> DataFrame:
 
 def table_links(objects: DataFrame) -> DataFrame:
     """The foreign keys between two user tables, disabled ones included."""
-    tables = model.user_objects(objects, model.TABLE).select(*OBJECT)
+    tables = never_broadcast(model.user_objects(objects, model.TABLE).select(*OBJECT))
     links = objects.where(model.is_kind(model.FOREIGN_KEY))
     for end in ("parent_id", "referenced_id"):
         links = links.join(tables.toDF("db_id", end), ["db_id", end], "left_semi")
@@ -34,7 +34,7 @@ def table_links(objects: DataFrame) -> DataFrame:
 
 def _on_cycles(links: DataFrame, components: DataFrame) -> DataFrame:
     """The links whose two tables share a component, which is added as `group_id`."""
-    groups = components.select("graph", "node", "component")
+    groups = never_broadcast(components.select("graph", "node", "component"))
     return links.join(groups.toDF("db_id", "parent_id", "group_id"), ["db_id", "parent_id"]).join(
         groups.toDF("db_id", "referenced_id", "group_id"), ["db_id", "referenced_id", "group_id"]
     )
@@ -52,13 +52,13 @@ def cyclic_links(objects: DataFrame, task_edges: int = graphs.TASK_EDGES) -> Dat
 
 def load_levels(objects: DataFrame, task_edges: int = graphs.TASK_EDGES) -> DataFrame:
     """Each user table's wave in a rebuild, its keys that must wait, and its cluster."""
-    links = table_links(objects)
+    links = materialize(table_links(objects))
     layers = materialize(graphs.layers(_edges(links, "parent_id", "referenced_id"), task_edges))
     deferred = _on_cycles(links, layers).groupBy("db_id", "parent_id").count()
     return (
         model.user_objects(objects, model.TABLE)
-        .join(_by_object(layers), OBJECT, "left")
-        .join(deferred.toDF(*OBJECT, "n_deferred"), OBJECT, "left")
+        .join(never_broadcast(_by_object(layers)), OBJECT, "left")
+        .join(never_broadcast(deferred.toDF(*OBJECT, "n_deferred")), OBJECT, "left")
         .select(
             *OBJECT,
             or_zero("level").alias("load_level"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.functions.columns import or_zero
-from snapdrift.operators.joins import join_many_to_many, join_skewed, union_all
+from snapdrift.operators.joins import join_many_to_many, join_skewed, never_broadcast, union_all
 from snapdrift.session import concurrently
 from snapdrift.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Attach a node column to each edge, as `src_<column>` and `dst_<column>`."""
     for end in ("src", "dst"):
         values = nodes.select("graph", "node", column).toDF("graph", end, f"{end}_{column}")
-        edges = edges.join(values, ["graph", end])
+        edges = edges.join(never_broadcast(values), ["graph", end])
     return edges
 
 
@@ -61,8 +61,9 @@ def _leaders(edges: DataFrame) -> DataFrame:
     while True:
         known = state.select("graph", "node", "pair")
         hops = edges.union(state.select("graph", F.inline(F.array_distinct(shortcuts))))
+        givers = never_broadcast(known)
         offers = [
-            hops.join(known.withColumnRenamed("node", giver), ["graph", giver]).select(
+            hops.join(givers.withColumnRenamed("node", giver), ["graph", giver]).select(
                 "graph", F.col(taker).alias("node"), f"pair.{leader}"
             )
             for taker, giver, leader in (("src", "dst", "ahead"), ("dst", "src", "behind"))
@@ -96,8 +97,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
     members = union_all(settled)
     lowest = members.groupBy("graph", "ahead").agg(F.min("node").alias("lowest"))
-    labelled = join_skewed(members, lowest, ["graph", "ahead"])
-    return nodes.join(labelled, ["graph", "node"], "left").select(
+    labelled = join_skewed(members, never_broadcast(lowest), ["graph", "ahead"])
+    return nodes.join(never_broadcast(labelled), ["graph", "node"], "left").select(
         "graph", "node", F.coalesce("lowest", "node").alias("component")
     )
 
@@ -110,7 +111,8 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
         known = state.select("graph", "node", "end", "level")
         shortcuts = known.toDF("graph", "src", "dst", "length")
         hops = edges.withColumn("length", F.lit(1)).unionByName(shortcuts)
-        offers = hops.join(known.withColumnRenamed("node", "dst"), ["graph", "dst"]).select(
+        givers = never_broadcast(known.withColumnRenamed("node", "dst"))
+        offers = hops.join(givers, ["graph", "dst"]).select(
             "graph",
             F.col("src").alias("node"),
             "end",
@@ -140,7 +142,8 @@ def _levels(edges: DataFrame) -> DataFrame:
         .where(F.col("src_component") != F.col("dst_component"))
         .select("graph", "src", "dst")
     )
-    return components.join(_longest_paths(acyclic), ["graph", "node"], "left").select(
+    paths = never_broadcast(_longest_paths(acyclic))
+    return components.join(paths, ["graph", "node"], "left").select(
         "graph", "node", "component", or_zero("level").alias("level")
     )
 
@@ -150,7 +153,7 @@ def layers(edges: DataFrame) -> DataFrame:
     levels, clusters = concurrently(
         edges.sparkSession, lambda: _levels(edges), lambda: _clusters(edges)
     )
-    return levels.join(clusters, ["graph", "node"])
+    return levels.join(never_broadcast(clusters), ["graph", "node"])
 
 
 def reach(edges: DataFrame) -> DataFrame:
