@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from snapdrift.functions.columns import ColumnOrName, as_column, column_named, or_zero
 from snapdrift.functions.json import LOSSLESS_JSON
-from snapdrift.functions.text import CRLF
+from snapdrift.functions.text import CRLF, fill
 from snapdrift.operators.ordering import aggregate_over_slices, sort_evenly
 from snapdrift.session import shuffle_partitions
 from snapdrift.sources.scratch import materialize
@@ -16,6 +16,10 @@ from snapdrift.sources.warehouse import marked_writer
 
 LINES_PER_FILE = 100_000
 
+_NULL = "null"
+# A cast to text and back loses nothing of these types.
+_PLAIN_TYPES = (T.BooleanType, T.NumericType, T.DateType, T.TimestampNTZType)
+
 
 def write_lines(
     df: DataFrame,
@@ -65,7 +69,7 @@ def read_numbered_lines(
         splits, task_no, F.struct(file_no, *split), [], "_size", F.sum, "_earlier"
     )
     row_no = or_zero("_earlier") + F.col("_line") - F.col("_first") + 1
-    return rows.join(starts, list(split)).select(
+    return rows.join(materialize(starts), list(split)).select(
         row_no.alias("row_no"), *map(column_named, rows.columns[3:])
     )
 
@@ -75,6 +79,43 @@ def json_line(columns: Sequence[ColumnOrName]) -> Column:
     return F.to_json(F.struct(*columns), LOSSLESS_JSON)
 
 
-def json_columns(line: ColumnOrName, schema: StructType) -> Column:
+def json_columns(line: ColumnOrName, schema: T.StructType) -> Column:
     """Invert `json_line` into one column per field, parsing once and failing on a damaged line."""
     return F.inline(F.array(F.from_json(line, schema, {**LOSSLESS_JSON, "mode": "FAILFAST"})))
+
+
+def values_line(columns: Sequence[Column], schema: T.StructType) -> Column:
+    """The columns' values without their names, separated by tabs.
+
+    Numbers, flags, dates and times without a zone are plain text. Null and all else is JSON, in
+    which neither a tab nor a line break can stand.
+    """
+
+    def text(value: Column, field: T.StructField) -> Column:
+        if isinstance(field.dataType, _PLAIN_TYPES):
+            return F.coalesce(value.cast("string"), F.lit(_NULL))
+        in_brackets = F.to_json(F.array(value), LOSSLESS_JSON)
+        return F.substr(in_brackets, F.lit(2), F.length(in_brackets) - 2)
+
+    return F.concat_ws("\t", *map(text, columns, schema))
+
+
+def values_columns(line: ColumnOrName, schema: T.StructType) -> list[Column]:
+    """Invert `values_line` into one column per field, failing on a damaged line."""
+    texts = F.split(line, "\t")
+    damaged = F.raise_error("A line does not hold one fitting value for each column.")
+
+    def value(index: int, field: T.StructField) -> Column:
+        text = F.get(texts, index)
+        if isinstance(field.dataType, _PLAIN_TYPES):
+            parsed = text.try_cast(field.dataType)
+        else:
+            strict = {**LOSSLESS_JSON, "mode": "FAILFAST"}
+            parsed = F.get(F.from_json(fill("[{}]", text), T.ArrayType(field.dataType), strict), 0)
+        return (
+            F.when(F.size(texts) != len(schema), damaged)
+            .when(text != _NULL, F.coalesce(parsed, damaged))
+            .alias(field.name)
+        )
+
+    return [value(*numbered) for numbered in enumerate(schema)]

@@ -17,6 +17,7 @@ from snapdrift.lake.specs import SPEC_SCHEMA, read_registry
 from snapdrift.operators import documents
 from snapdrift.plans.queries import nightly_export
 from snapdrift.plans.state import State
+from snapdrift.sources import text_files
 from tests.support import assert_rows, by_key
 
 # The PINs are made up.
@@ -224,3 +225,23 @@ def test_a_spec_row_puts_a_table_into_the_snapshot_and_the_tree(
     assert len(warehouse.table("snapshot").versions()) == n_versions
     assert queries.registered_lake_export(spark, data_dir, warehouse.root, specs.limit(0)).isEmpty()
     assert {row.object_type for row in state.snapshot().collect()} == {"Manifest"}
+
+
+def test_a_dump_names_its_columns_once(spark, tmp_path, warehouse):
+    rows = {"id": [1, 2, None], "note": ["a\tb", "null", None], "price": [0.5, None, 1e-7]}
+    pq.write_table(pa.table(rows), tmp_path / "notes.parquet")
+
+    dumped = queries.keyless_table_dump(spark, str(tmp_path), warehouse.root, table="notes")
+
+    assert_rows(dumped.drop("row_no"), zip(*rows.values()))
+    lines = ["null\tnull\t1.0E-7", '1\t"a\\tb"\t0.5', '2\t"null"\tnull', ""]
+    assert exported_text(warehouse, "dump_notes").split("\r\n") == lines
+
+
+# These lines are made up, and damaged on purpose.
+@pytest.mark.parametrize("line", ["1", "1\t2\t3", "1\tx"])
+def test_a_damaged_line_of_a_dump_is_refused(spark, line):
+    schema = spark.range(1).selectExpr("id AS a", "id AS b").schema
+    lines = spark.createDataFrame([(line,)], "line string")
+    with pytest.raises(Exception, match="one fitting value"):
+        lines.select(*text_files.values_columns("line", schema)).collect()
