@@ -4,19 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdrift.configdata.scripts import OBJECT_TYPE
+from snapdrift.control import requests
+from snapdrift.control.targets import active_targets
 from snapdrift.functions.columns import or_zero
 from snapdrift.functions.paths import path_key
 from snapdrift.functions.text import CRLF
 from snapdrift.operators import diff
 from snapdrift.operators.inserts import is_insert
 from snapdrift.operators.joins import join_few
+from snapdrift.plans.rendering import is_ready
 from snapdrift.snapshot.deliveries import MANIFEST, SCOPE
+from snapdrift.sources.fleet import Fleet
 from snapdrift.sources.scratch import materialize
 
 _PATH = [*SCOPE, "path_key"]
 _PART = [*_PATH, "part_no", "part_hashes"]
 
 
+def targets_of_either_run(fleet: Fleet) -> DataFrame:
+    """The ready targets, with those sources counted in that the pending requests switch on."""
+    merged = requests.merged_sources(requests.sources_table(fleet.sources), fleet.config_requests)
+    later = merged.where("is_active").select("db_id", F.lit(True).alias("is_active_later"))
+    sources = fleet.sources.join(later, "db_id", "left").withColumn(
+        "is_active", F.coalesce("is_active_later", "is_active")
+    )
+    return active_targets(fleet.servers, sources).where(is_ready())
+
+
 def _insert_changes(before: DataFrame, after: DataFrame, runs: DataFrame) -> DataFrame:
     """Per path, the INSERT lines that only one side has, in the scripts that `runs` rendered.
 
