catalog_jsonl_export: write no checksum file beside each catalog

Symptom: Writing one small text file per database was the job's costliest stage, and on a local or mounted disk Hadoop created a hidden .crc file beside every one.
Evidence: At ten times sf0.1 that stage took 16 of the job's 40 CPU seconds, and 78 task seconds, for 89 MB of text.
Fix: write_lines can leave out the checksum files on file: targets, and the catalog export does so. The catalog files are the same; HDFS, object stores and the other exports are not affected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2116 -> 2089 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 485 -> 485 MB; at 6 GB of input CPU 10194 -> 7600 s, shuffle 8.69 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 88 -> 64 s, peak JVM execution memory of a task 349 -> 349 MB; with hot keys, at 1 GB of input CPU 2833 -> 1671 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 485 -> 485 MB.

@@ -158,7 +158,9 @@ def catalog_jsonl_export(
     )
     lines = materialize(records.as_json_lines(documents))
     folder = warehouse.new_folder("catalog_jsonl")
-    write_lines(lines, "record", folder, order=["line_no"], partition_by=["db_id"])
+    write_lines(
+        lines, "record", folder, order=["line_no"], partition_by=["db_id"], checksum_files=False
+    )
     return lines
 
 

@@ -11,11 +11,18 @@ from snapdrift.functions.json import LOSSLESS_JSON
 from snapdrift.functions.text import CRLF, fill
 from snapdrift.operators.ordering import aggregate_over_slices, sort_evenly
 from snapdrift.session import shuffle_partitions
+from snapdrift.sources.folders import full_uri
 from snapdrift.sources.scratch import materialize
 from snapdrift.sources.warehouse import marked_writer
 
 LINES_PER_FILE = 100_000
 
+# For `file:` targets only: the clients of other stores need the usual local file system.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _NULL = "null"
 # A cast to text and back loses nothing of these types.
 _PLAIN_TYPES = (T.BooleanType, T.NumericType, T.DateType, T.TimestampNTZType)
@@ -28,14 +35,21 @@ def write_lines(
     order: Sequence[ColumnOrName] = (),
     partition_by: Sequence[str] = (),
     lines_per_file: int = LINES_PER_FILE,
+    checksum_files: bool = True,
 ) -> None:
-    """Write one line per row into a new folder. Its files, in name order, follow `order`."""
+    """Write one line per row into a new folder. Its files, in name order, follow `order`.
+
+    On a local or mounted disk, Hadoop adds a hidden `.crc` file to each, which only it reads. For
+    small files that doubles the work of creating them, so `checksum_files` can be turned off.
+    """
+    is_bare = not checksum_files and full_uri(df.sparkSession, path).startswith("file:")
     # Opening many small files takes long however few bytes they hold, so tasks are not merged.
     tasks = shuffle_partitions(df.sparkSession) if partition_by else None
     rows = sort_evenly(df, [*partition_by, *order], tasks) if order else df
     (
         marked_writer(rows.select(*partition_by, as_column(line).alias("line")))
         .option("maxRecordsPerFile", lines_per_file)
+        .options(**(_NO_CHECKSUM_FILES if is_bare else {}))
         .partitionBy(*partition_by)
         .text(path, lineSep=CRLF)
     )

@@ -12,10 +12,11 @@ from snapdrift.configdata.queries import secret_leak_scan
 from snapdrift.control.queries import apply_configuration, export_targets
 from snapdrift.snapshot import history
 from snapdrift.snapshot import queries as snapshot
+from snapdrift.sources.text_files import write_lines
 from tests import observatory
 from tests.awkward import fill_awkwardly
 from tests.fleets import at
-from tests.support import assert_agrees_with_sql, assert_rows, by_key
+from tests.support import assert_agrees_with_sql, assert_rows, by_key, files_below
 
 CONTROL_TABLES = ("settings", "sources", "table_specs", "job_patterns")
 
@@ -108,6 +109,39 @@ def test_catalog_lines_are_written_in_order_and_read_back_typed(
     assert rejects == {8: "malformed", 9: "repeated"}
 
 
+def test_odd_catalogs_are_written_without_side_files(spark, fleet, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+
+    def exported() -> list[tuple[str, list[str | None]]]:
+        catalog.catalog_jsonl_export(spark, fleet.write(), warehouse.root)
+        files = files_below(Path(warehouse.table("catalog_jsonl").versions()[-1].path))
+        return sorted(
+            (path.split("/")[0], [json.loads(line).get("name") for line in text.split("\r\n")[:-1]])
+            for path, text in files.items()
+        )
+
+    for db_id, object_id, name in [(1, 1, "Größe"), (1, 2, None), (2, 1, ""), (None, 1, "Lost")]:
+        fleet.object(object_id, "V", name, db_id=db_id)
+    assert exported() == [("_SUCCESS", []), ("db_id=1", [None, "Größe"]), ("db_id=2", [""])]
+    fleet.tables["sys_objects"].clear()
+    assert exported() == [("_SUCCESS", [])]
+
+
+def test_odd_lines_are_the_same_with_and_without_checksum_files(spark, tmp_path):
+    rows = [(1, 1, "twice"), (1, 1, "twice"), (1, 2, None), (2, 1, ""), (None, 1, "no key")]
+    lines = spark.createDataFrame(rows, "key int, line_no int, text string")
+    expected = {"1": "twice\r\ntwice\r\n\r\n", "2": "\r\n", "__HIVE_*": "no key\r\n"}
+
+    for wanted in (False, True):
+        folder = tmp_path / str(wanted)
+        write_lines(lines, "text", str(folder), ["line_no"], ["key"], checksum_files=wanted)
+
+        assert any(folder.rglob("*.crc")) == wanted
+        for key, text in expected.items():
+            files = sorted(folder.glob(f"key={key}/part-*"))
+            assert b"".join(map(Path.read_bytes, files)).decode() == text
+
+
 def test_offending_catalog_rows_are_written_with_what_they_miss(spark, fleet, warehouse):
     fleet.object(1, "U", "T", history_id=7)
     fleet.index(1, 2, "IX", [5])
